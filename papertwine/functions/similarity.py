@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from papertwine.functions.edit_distance import edit_distance
 from papertwine.functions.numbers import exact_floor, ratio
 
 
@@ -13,25 +14,30 @@ def edit_budget(longer_length: Column, threshold: float) -> Column:
     return exact_floor(longer_length * (1.0 - threshold))
 
 
-def edit_similarity(left: Column, right: Column, at_least: float | None = None) -> Column:
-    """``1 - Levenshtein distance / longer length``; an empty text resembles nothing.
+def edit_similarity(left: Column, right: Column) -> Column:
+    """``1 - Levenshtein distance / longer length``; an empty text resembles nothing."""
+    distance = edit_distance(F.nullif(left, right), F.nullif(right, left))
+    return F.coalesce(1.0 - F.try_divide(distance, _longer_length(left, right)), F.lit(0.0))
 
-    With ``at_least`` the distance computation gives up as soon as that score is out of reach,
-    and the result is null for such pairs.
+
+def bounded_edit_similarity(left: Column, right: Column, threshold: float) -> Column:
+    """:func:`edit_similarity` where it reaches ``threshold``, else null.
+
+    This stays in the JVM and gives up on a pair as soon as the threshold is out of reach.
     """
-    longer = F.greatest(F.length(left), F.length(right))
-    if at_least is None:
-        distance = F.levenshtein(left, right)
-    else:
-        distance = F.call_function("levenshtein", left, right, edit_budget(longer, at_least))
-        distance = F.get(F.array_remove(F.array(distance), -1), 0)
-    return (
-        F.when((left == "") | (right == ""), F.lit(0.0 if at_least is None else None))
-        .when(left == right, 1.0)
-        .otherwise(1.0 - distance / longer)
+    longer = _longer_length(left, right)
+    distance = F.call_function("levenshtein", left, right, edit_budget(longer, threshold))
+    # Spark reports a distance beyond the budget as -1. Unlike nullif, this evaluates it once.
+    within_budget = F.get(F.array_remove(F.array(distance), -1), 0)
+    return F.when(left != right, 1.0 - within_budget / longer).when(
+        (left == right) & (left != ""), 1.0
     )
 
 
+def _longer_length(left: Column, right: Column) -> Column:
+    return F.greatest(F.length(left), F.length(right))
+
+
 def jaccard(left: Column, right: Column) -> Column:
     """Shared elements over all elements of two duplicate-free arrays; 0 if both are empty."""
     shared = F.size(F.array_intersect(left, right))

@@ -56,8 +56,6 @@ CANDIDATE_RULES = (
     BlockingRule(("pub_year", "venue")),
     BlockingRule(("pub_year",), "authors", 10),
     BlockingRule(("pub_year",), "title", 16),
-    BlockingRule(("pub_year", "venue"), "authors", 6),
-    BlockingRule((), "authors", 20),
     BlockingRule((), "title", 28),
 )
 

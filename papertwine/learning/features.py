@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.functions.similarity import containment, edit_similarity, jaccard
+from papertwine.functions.similarity import bounded_edit_similarity, containment, jaccard
 from papertwine.functions.text import key_text, numerals, simplify, terms
 from papertwine.operators.matching import EDIT_RULE
 
@@ -69,10 +69,10 @@ def compare() -> Column:
         return F.least(*map(F.size, both(f"{field}_words"))) == 0
 
     same_year = sql("{a}.pub_year = {b}.pub_year")
-    similar_text = edit_similarity(*both("text"), at_least=EDIT_RULE.threshold).isNotNull()
+    similar_text = bounded_edit_similarity(*both("text"), EDIT_RULE.threshold).isNotNull()
     features = {
         "plain_rule": same_year & similar_text,
-        "title_edit": edit_similarity(*both("title"), at_least=LEAST_TITLE_SIMILARITY),
+        "title_edit": bounded_edit_similarity(*both("title"), LEAST_TITLE_SIMILARITY),
         "title_equal": sql("{a}.title = {b}.title AND {a}.title != ''"),
         "title_words": jaccard(*both("title_words")),
         "title_contained": containment(*both("title_words")),

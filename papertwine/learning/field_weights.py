@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertwine.functions.similarity import edit_similarity
+from papertwine.functions.similarity import bounded_edit_similarity
 from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS, NgramBlocking, candidate_pairs
 from papertwine.runtime import small_frame, spread
 from papertwine.schema import PAPER_FIELDS
@@ -40,7 +40,7 @@ def count_patterns(
 
     def similar(field: str):
         values = F.col(f"left_{field}"), F.col(f"right_{field}")
-        return edit_similarity(*values, at_least=threshold).isNotNull()
+        return bounded_edit_similarity(*values, threshold).isNotNull()
 
     same_venue = F.expr("coalesce(left_venue = right_venue AND left_venue != '', false)")
     left, right = (side.groupBy(*PAPER_FIELDS).count() for side in (left, right))

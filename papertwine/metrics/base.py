@@ -28,6 +28,10 @@ class Signatures(ABC):
     def plausible(self, left: str, right: str) -> Column:
         """A cheap test on the two named sketch columns that no similar pair fails."""
 
+    def least_hits(self, left: str, right: str) -> Column:
+        """How many signatures a similar pair with these sketches is sure to share."""
+        return F.lit(1)
+
     def most_signatures(self, side: str, texts: int, letters: int) -> float:
         """An upper bound on the rows :meth:`emit` makes of so many texts with so many letters."""
         return math.inf

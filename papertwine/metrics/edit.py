@@ -17,15 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import EPSILON
-from papertwine.functions.similarity import edit_budget, edit_similarity
+from papertwine.functions.similarity import bounded_edit_similarity, edit_budget, edit_similarity
 from papertwine.metrics.base import Metric, Signatures
 
 # Segments this far from their end of the text share one signature slot, which keeps the number
 # of probes linear in the length of very long texts.
 SHARED_SLOT_DEPTH = 8
-# From this threshold up, cutting only the left side still leaves selective segments. Below it
-# the longer text of each pair is cut, which needs fewer and so wider segments.
-ONE_WAY_THRESHOLD = 0.85
+# Any two long texts share some segment by chance. Every so many letters get a spare segment,
+# and each spare one is one more that a similar text must share.
+LETTERS_PER_SPARE = 160
+# From this threshold up, cutting only the left side still leaves selective segments, and Spark's
+# banded distance is the quicker one. Below it the longer text of each pair is cut, which takes
+# fewer and so wider segments.
+TIGHT_THRESHOLD = 0.85
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,9 @@ class EditSimilarity(Metric):
         return edit_similarity(left, right)
 
     def score_at_least(self, left: Column, right: Column, threshold: float) -> Column:
-        return edit_similarity(left, right, at_least=threshold)
+        if threshold >= TIGHT_THRESHOLD:
+            return bounded_edit_similarity(left, right, threshold)
+        return super().score_at_least(left, right, threshold)
 
     def signatures(self, threshold: float) -> Signatures:
         return SegmentSignatures(threshold, max(threshold, self.exact_from))
@@ -60,45 +66,43 @@ class LetterCounts(Signatures):
 
     threshold: float
 
-    @property
-    def _depth(self) -> int:
-        return min(6, max(2, round(20 * (1 - self.threshold))))
-
     def sketch(self, profiles: DataFrame) -> DataFrame:
         bits = "transform(split(text, ''), letter -> shiftleft(1L, ascii(letter)))"
         halves = profiles.selectExpr("*", f"{bits} AS bits").selectExpr(
-            "*",
-            f"{self._count('slice(bits, 1, size(bits) DIV 2)')} AS front",
-            f"{self._count('slice(bits, size(bits) DIV 2 + 1, size(bits))')} AS back",
+            "* EXCEPT (bits)",
+            "sort_array(slice(bits, 1, size(bits) DIV 2)) AS front",
+            "sort_array(slice(bits, size(bits) DIV 2 + 1, size(bits))) AS back",
         )
-        words = ", ".join(f"{half}.w{n} AS {half}{n}" for half, n in self._words)
+
+        def word(half: str, n: int) -> str:
+            # In sorted order, a letter that occurs more than n times meets itself n places on.
+            later = f"slice({half}, {n + 1}, size({half}))"
+            repeated = f"zip_with({half}, {later}, (a, b) -> a & b)" if n else half
+            return f"aggregate({repeated}, 0L, (word, bit) -> word | coalesce(bit, 0L))"
+
+        words = ", ".join(f"{word(half, n)} AS {half}{n}" for half, n in self._words)
         sketch = f"struct(length(text) AS size, {words}) AS sketch"
-        return halves.selectExpr("* EXCEPT (bits, front, back)", sketch)
+        return halves.selectExpr("* EXCEPT (front, back)", sketch)
 
     def plausible(self, left: str, right: str) -> Column:
         budget = edit_budget(F.expr(f"greatest({left}.size, {right}.size)"), self.threshold)
 
-        def least_edits(own: str, other: str) -> str:
-            lacking = " + ".join(f"bit_count({own}.{h}{n} & ~{other}.{h}{n})" for h, n in self._words)
+        def least_edits(own: str, other: str) -> Column:
+            lacking = (f"bit_count({own}.{half}{n} & ~{other}.{half}{n})" for half, n in self._words)
             # Texts of unequal length are halved at different places, which moves the bound by
             # half the difference.
-            return f"{lacking} - shiftright({own}.size - {other}.size + 1, 1)"
+            return F.expr(f"{' + '.join(lacking)} - shiftright({own}.size - {other}.size + 1, 1)")
 
-        bounds = f"greatest({least_edits(left, right)}, {least_edits(right, left)})"
-        return (F.expr(f"abs({left}.size - {right}.size)") <= budget) & (F.expr(bounds) <= budget)
+        return (
+            (F.expr(f"abs({left}.size - {right}.size)") <= budget)
+            & (least_edits(left, right) <= budget)
+            & (least_edits(right, left) <= budget)
+        )
 
     @property
     def _words(self) -> list[tuple[str, int]]:
-        return [(half, n) for half in ("front", "back") for n in range(self._depth)]
-
-    def _count(self, bits: str) -> str:
-        """Counts in unary: each letter sets its bit in the first word that lacks it."""
-        empty = ", ".join(f"0L AS w{n}" for n in range(self._depth))
-        carried = "".join(
-            f", seen.w{n} | (seen.w{n - 1} & bit) AS w{n}" for n in range(1, self._depth)
-        )
-        step = f"(seen, bit) -> struct(seen.w0 | bit AS w0{carried})"
-        return f"aggregate({bits}, struct({empty}), {step})"
+        depth = min(6, max(2, round(20 * (1 - self.threshold))))
+        return [(half, n) for half in ("front", "back") for n in range(depth)]
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ class SegmentSignatures(LetterCounts):
 
     @property
     def _one_way(self) -> bool:
-        return self.exact_from >= ONE_WAY_THRESHOLD
+        return self.exact_from >= TIGHT_THRESHOLD
 
     @property
     def _cut_rate(self) -> float:
@@ -126,25 +130,50 @@ class SegmentSignatures(LetterCounts):
         else:
             other = "right" if side == "left" else "left"
             places = self._cuts(texts, side).unionByName(self._probes(texts, other))
+            is_cut = F.col("cut_side") == side
+            places = places.withColumn("sketch", F.col("sketch").withField("is_cut", is_cut))
         start = "if(slot % 2 = 0, offset, size - offset - width)"
         segment = f"substr(letters, 4 * {start} + 1, 4 * width)"
         return places.selectExpr("*", f"xxhash64(cut_side, slot, {segment}) AS signature")
 
+    def plausible(self, left: str, right: str) -> Column:
+        alike = super().plausible(left, right)
+        if self._one_way:
+            return alike
+        return F.expr(f"if({left}.size >= {right}.size, {left}.is_cut, {right}.is_cut)") & alike
+
+    def least_hits(self, left: str, right: str) -> Column:
+        longer = f"greatest({left}.size, {right}.size)"
+        cut = f"{left}.size" if self._one_way else longer
+        if self.exact_from > self.threshold:
+            return F.expr(f"{self._segments(cut)} - {self._edits(cut)}")
+        return F.expr(self._segments(cut)) - edit_budget(F.expr(longer), self.threshold)
+
     def most_signatures(self, side: str, texts: int, letters: int) -> float:
-        if not self._one_way or self.exact_from > self.threshold:
-            return math.inf
-        if side == "left":
-            return texts + letters * self._cut_rate
+        if self._one_way and side == "left":
+            return texts + letters * (self._cut_rate + 1 / LETTERS_PER_SPARE)
         # A text probes with at most two widths, and with each at most twice per letter.
-        return 4 * letters
+        return 4 * letters if self.threshold >= TIGHT_THRESHOLD else math.inf
+
+    def _edits(self, size: str) -> str:
+        """The most edits between a cut text of ``size`` and any partner that must be found."""
+        return f"int({self._cut_rate}D * {size} + {EPSILON}D)"
 
     def _width(self, size: str) -> str:
         """Segment width for a text of ``size``. It never falls as the size grows."""
         return f"greatest(1, int({size} / ({self._cut_rate}D * {size} + 1)))"
 
+    def _wanted_segments(self, size: str) -> str:
+        return f"({self._edits(size)} + 1 + int({size} / {LETTERS_PER_SPARE}))"
+
+    def _segments(self, size: str) -> str:
+        return f"least({self._wanted_segments(size)}, int({size} / {self._width(size)}))"
+
     def _cuts(self, texts: DataFrame, cut_side: str) -> DataFrame:
-        numbered = texts.selectExpr("*", f"{self._width('size')} AS width").selectExpr(
-            "*", f"explode(sequence(0, int({self._cut_rate}D * size + {EPSILON}D))) AS number"
+        numbered = texts.selectExpr(
+            "*",
+            f"{self._width('size')} AS width",
+            f"explode(sequence(0, {self._segments('size')} - 1)) AS number",
         )
         return numbered.selectExpr(
             "* EXCEPT (number)",
@@ -156,15 +185,15 @@ class SegmentSignatures(LetterCounts):
     def _probes(self, texts: DataFrame, cut_side: str) -> DataFrame:
         shortest = f"ceil(size * {self.threshold}D - {EPSILON}D)" if self._one_way else "size"
         longest = f"floor(size / {self.threshold}D + {EPSILON}D)"
-        edits = f"floor(size * {(1 - self.exact_from) / self.exact_from}D + {EPSILON}D)"
-        deepest = f"if(slot < {2 * SHARED_SLOT_DEPTH}, slot, {edits}) DIV 2"
+        last_number = f"{self._wanted_segments(longest)} - 1"
         slots = texts.selectExpr(
             "*", f"explode(sequence({self._width(shortest)}, {self._width(longest)})) AS width"
         ).selectExpr(
-            "*", f"explode(sequence(0, int(least({edits}, {2 * SHARED_SLOT_DEPTH + 1})))) AS slot"
+            "*", f"explode(sequence(0, least({last_number}, {2 * SHARED_SLOT_DEPTH + 1}))) AS slot"
         )
+        deepest = f"int(if(slot < {2 * SHARED_SLOT_DEPTH}, slot, {last_number}) / 2)"
         first = "int(slot / 2) * (width - 1)"
-        last = f"int(least(({deepest}) * (width + 1), size - width))"
+        last = f"least({deepest} * (width + 1), size - width)"
         return slots.where(f"{first} <= {last}").selectExpr(
             "*", f"explode(sequence({first}, {last})) AS offset", f"'{cut_side}' AS cut_side"
         )

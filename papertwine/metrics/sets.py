@@ -38,6 +38,9 @@ def covering_masks() -> list[int]:
 class SetMetric(Metric):
     """A similarity of the sets drawn from two texts; Jaccard unless a subclass says otherwise."""
 
+    # Each step up doubles the signatures per part and lets the parts be larger.
+    radius = 4
+
     @abstractmethod
     def elements(self, text: Column) -> Column:
         """The set of ``text`` as an array without duplicates."""
@@ -57,12 +60,15 @@ class SetMetric(Metric):
         return jaccard(left, right)
 
     def signatures(self, threshold: float) -> Signatures:
-        return CoveringSignatures(self.least_jaccard(threshold), self.code)
+        return CoveringSignatures(self.least_jaccard(threshold), self.radius, self.code)
 
 
 class CharJaccard(SetMetric):
     """Jaccard similarity of the code points in two texts."""
 
+    # All texts draw on one small alphabet, so small parts would tell them apart poorly.
+    radius = MAX_RADIUS
+
     def elements(self, text: Column) -> Column:
         return character_set(text)
 
@@ -82,6 +88,7 @@ class CoveringSignatures(Signatures):
     """Masked words, of which any two sets with Jaccard similarity ``threshold`` share one."""
 
     threshold: float
+    radius: int
     code: Callable[[Column], Column]
 
     def sketch(self, profiles: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ class CoveringSignatures(Signatures):
         smallest = f"ceil(sketch.size * {self.threshold}D - {EPSILON}D)"
         levels = f"sequence({self._level(smallest)}, {self._level('sketch.size')})"
         members = "filter(codes, code -> pmod(hash(code), shiftleft(1, level)) = part)"
-        radius = f"least({MAX_RADIUS}, shiftright({self._differences('sketch.size')}, level))"
+        radius = f"least({self.radius}, shiftright({self._differences('sketch.size')}, level))"
         masks = ", ".join(f"{mask}L" for mask in covering_masks())
         return (
             profiles.where("sketch.size > 0")
@@ -117,7 +124,7 @@ class CoveringSignatures(Signatures):
 
     def _level(self, size: str) -> str:
         """How often a set of ``size`` must be halved to bring one part within the radius."""
-        radii = f"({self._differences(size)} DIV {MAX_RADIUS + 1})"
+        radii = f"({self._differences(size)} DIV {self.radius + 1})"
         return f"if({radii} = 0, 0, length(bin({radii})))"
 
 

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.functions.numbers import reaches, total
+from papertwine.functions.numbers import EPSILON, reaches, total
 from papertwine.functions.text import char_ngrams, ngram_set
 from papertwine.metrics import SetMetric, get_metric
 from papertwine.operators import key_blocking
@@ -22,14 +22,14 @@ from papertwine.runtime import broadcast_if_small, materialize, small_frame, spr
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 # A gram at the reporting limit is expected this often in the sample. It is shortlisted at half
-# that, seven standard deviations lower.
-SHORTLIST_HITS = 200
+# that, five standard deviations lower.
+SHORTLIST_HITS = 100
 
-# Pair sampling: the most rows of a side that meet in one bucket, the sample size at which any
-# count is within 10% or a hundred-thousandth of the candidates, and the hits that give 10%.
-BUCKET_ROWS = 256
+# With this many sampled pairs, any count is within 10% or a hundred-thousandth of the candidates.
 ENOUGH_PAIRS = 25_000_000
+# With this many hits, 10% is five standard deviations, however few pairs were sampled.
 ENOUGH_HITS = 2_500
+MIN_BUCKETS = 2
 
 
 def estimate_block_counts(
@@ -41,7 +41,8 @@ def estimate_block_counts(
     """
     rows = stack_sides(left, right).dropna(subset=by).select("side", by, blocking.column)
     sketches = (
-        rows.withColumn("gram", F.explode_outer(char_ngrams(blocking.column, blocking.length)))
+        spread(rows.distinct(), by, blocking.column)
+        .withColumn("gram", F.explode_outer(char_ngrams(blocking.column, blocking.length)))
         .groupBy(by, "side")
         .agg(F.hll_sketch_agg("gram", HLL_PRECISION).alias("sketch"))
     )
@@ -65,23 +66,22 @@ def find_hot_ngrams(
         raise ValueError(f"share must be in (0, 1], got {share}")
     values = left.select(blocking.column).unionByName(right.select(blocking.column)).toDF("value")
     limit = share * values.count()
-    fraction = min(1.0, SHORTLIST_HITS / max(limit, 1))
     gram = F.explode(ngram_set("value", blocking.length))
-    sampled = spread(values.sample(fraction, seed=0).groupBy("value").count(), "value")
-    shortlist = materialize(
-        sampled.withColumn("gram", gram)
-        .groupBy("gram")
-        .agg(F.sum("count").alias("hits"))
-        .where(F.col("hits") >= limit * fraction / 2)
-        .select("gram")
-    )
+    grams = value_counts(left, right, blocking.column).withColumn("gram", gram)
+    if limit > SHORTLIST_HITS:
+        sample = values.sample(SHORTLIST_HITS / limit, seed=0).groupBy("value").count()
+        shortlist = (
+            spread(sample, "value")
+            .withColumn("gram", gram)
+            .groupBy("gram")
+            .agg(F.sum("count").alias("hits"))
+            .where(F.col("hits") >= SHORTLIST_HITS / 2)
+        )
+        grams = grams.join(broadcast_if_small(materialize(shortlist)), "gram", "left_semi")
     return (
-        value_counts(left, right, blocking.column)
-        .withColumn("gram", gram)
-        .join(broadcast_if_small(shortlist), "gram", "left_semi")
-        .groupBy("gram")
+        grams.groupBy("gram")
         .agg(F.expr("sum(left_rows + right_rows) AS estimated_rows"))
-        .where(F.col("estimated_rows") >= limit * (1 - 1e-9))
+        .where(F.col("estimated_rows") >= limit * (1 - EPSILON))
     )
 
 
@@ -91,22 +91,17 @@ def estimate_match_counts(
     """``threshold, candidates, estimated_matches``: row pairs that a set metric would return.
 
     Rows are dealt into random buckets and only pairs within a bucket are scored, so every
-    candidate has the same small chance of being seen. Where matches are too rare for that
-    sample, they are also cheap to find, and are counted exactly.
+    candidate has the same chance of being seen, and the sample stops growing with the data.
+    Where small catalogs give too few hits, the matches are cheap to find and counted exactly.
     """
     if not isinstance(get_metric(rule.metric), SetMetric):
         raise ValueError("match counts can be estimated for set metrics only")
     rules = [replace(rule, threshold=threshold) for threshold in sorted(set(thresholds))]
-    sizes = key_blocking.block_sizes(left, right, rule.keys)
-    candidates, largest = sizes.agg(
-        total("pairs"), F.max(F.greatest("left_rows", "right_rows"))
-    ).first()
-    buckets = max(math.ceil((largest or 0) / BUCKET_ROWS), candidates // ENOUGH_PAIRS)
-    counts = []
-    if buckets > 1:
-        is_ample = candidates >= buckets * ENOUGH_PAIRS
-        hits = _sampled_hits(left, right, rules, buckets)
-        counts = [found * buckets for found in hits if is_ample or found >= ENOUGH_HITS]
+    candidates = key_blocking.block_sizes(left, right, rule.keys).agg(total("pairs")).first()[0]
+    buckets = max(MIN_BUCKETS, candidates // ENOUGH_PAIRS)
+    is_ample = candidates >= buckets * ENOUGH_PAIRS
+    hits = _sampled_hits(left, right, rules, buckets)
+    counts = [min(candidates, n * buckets) for n in hits if is_ample or n >= ENOUGH_HITS]
     if rare := rules[len(counts) :]:
         links = match_texts(left, right, rare[0]).selectExpr("*", "left_copies * right_copies pairs")
         exact = _count_reaching(links, rare)

@@ -12,7 +12,7 @@ from papertwine.functions.numbers import total
 from papertwine.functions.text import char_ngrams, digest, ngram_set, shares_ngram
 from papertwine.metrics.base import Signatures
 from papertwine.operators.sides import count_sides, require_columns, side_name, stack_sides
-from papertwine.operators.text_join import attach_texts, pair_rows, profile_texts, signature_hits
+from papertwine.operators.text_join import attach_texts, find_candidates, pair_rows, profile_texts
 from papertwine.runtime import materialize, spread
 from papertwine.schema import SIDES
 
@@ -93,10 +93,8 @@ def link_values(
         skipped = materialize(oversized_blocks(left, right, blocking))
     signatures = _GramSignatures(blocking, skipped)
     profiles = profile_texts(left, right, on, signatures, by=[blocking.column])
-    shared = (
-        signature_hits(*profiles, on, signatures)
-        .groupBy("left_text_id", "right_text_id")
-        .agg(F.count("*").cast("int").alias("shared_grams"))
+    shared = find_candidates(*profiles, on, signatures).selectExpr(
+        "* EXCEPT (hits)", "int(hits) AS shared_grams"
     )
     return materialize(attach_texts(shared, *profiles, on, [blocking.column]))
 

@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertwine.functions.numbers import uniform_hash
 from papertwine.metrics.base import Metric, Signatures
 from papertwine.operators.sides import is_left, prefixed, side_name, stack_sides
 from papertwine.operators.skew import TILE_ROWS, key_loads, plan_tiles, tiled_join
@@ -95,8 +96,9 @@ def link_profiles(
 ) -> DataFrame:
     """:func:`link_texts` for sides that are profiled already."""
     columns = [name for name in left.texts.columns if name in (*by, "features")]
-    hits = signature_hits(left, right, on, signatures).distinct()
-    return materialize(keep_similar(attach_texts(hits, left, right, on, columns), metric, threshold))
+    pairs = find_candidates(left, right, on, signatures).drop("hits")
+    pairs = attach_texts(pairs, left, right, on, columns)
+    return materialize(keep_similar(pairs, metric, threshold))
 
 
 def keep_similar(pairs: DataFrame, metric: Metric, threshold: float) -> DataFrame:
@@ -107,13 +109,13 @@ def keep_similar(pairs: DataFrame, metric: Metric, threshold: float) -> DataFram
     return scored.where("similarity IS NOT NULL").drop("left_features", "right_features")
 
 
-def signature_hits(
+def find_candidates(
     left: Profile, right: Profile, on: Sequence[str], signatures: Signatures
 ) -> DataFrame:
-    """``left_text_id, right_text_id``, once per signature that a plausible pair shares."""
+    """``left_text_id, right_text_id, hits``: plausible pairs and the signatures they share."""
 
-    def emit(texts: DataFrame, side: str) -> DataFrame:
-        return signatures.emit(texts, side).select(
+    def emit(profile: Profile, side: str) -> DataFrame:
+        return signatures.emit(profile.texts, side).select(
             F.xxhash64(*on, "signature").alias("signature"),
             F.col("text_id").alias(f"{side}_text_id"),
             F.col("sketch").alias(f"{side}_sketch"),
@@ -123,27 +125,33 @@ def signature_hits(
         most = signatures.most_signatures(side, profile.count, profile.letters)
         return most <= MAX_BROADCAST_ROWS
 
-    def hot_signatures() -> DataFrame | None:
-        if left.count * right.count <= MAX_UNTILED_PAIRS:
-            return None
-        sampled = stack_sides(
-            emit(left.texts.sample(1 / LOAD_SAMPLING, seed=0), "left").select("signature"),
-            emit(right.texts.sample(1 / LOAD_SAMPLING, seed=0), "right").select("signature"),
-        )
-        loads = (F.count_if(is_left()) * LOAD_SAMPLING, F.count_if(~is_left()) * LOAD_SAMPLING)
-        return plan_tiles(key_loads(sampled, ["signature"], *loads))
-
-    lefts, rights = emit(left.texts, "left"), emit(right.texts, "right")
+    lefts, rights = emit(left, "left"), emit(right, "right")
     if is_small(left, "left"):
         joined = rights.join(F.broadcast(lefts), "signature")
     elif is_small(right, "right"):
         joined = lefts.join(F.broadcast(rights), "signature")
     else:
+        may_be_hot = left.count * right.count > MAX_UNTILED_PAIRS
+        grids = _hot_signatures(lefts, rights) if may_be_hot else None
         # Spark's size estimates ignore how far signatures fan out; the hint keeps it from
         # broadcasting on their word.
-        joined = tiled_join(lefts.hint("merge"), rights, ["signature"], hot_signatures())
-    hits = joined.where(signatures.plausible("left_sketch", "right_sketch"))
-    return spread(hits.select("left_text_id", "right_text_id"), "left_text_id")
+        joined = tiled_join(lefts.hint("merge"), rights, ["signature"], grids)
+    pair, sketches = ["left_text_id", "right_text_id"], ["left_sketch", "right_sketch"]
+    hits = joined.where(signatures.plausible(*sketches)).select(
+        *pair, signatures.least_hits(*sketches).alias("needed")
+    )
+    counted = spread(hits, "left_text_id").groupBy(*pair, "needed").agg(F.count("*").alias("hits"))
+    return counted.where("hits >= needed").drop("needed")
+
+
+def _hot_signatures(lefts: DataFrame, rights: DataFrame) -> DataFrame | None:
+    def sampled(signed: DataFrame, side: str) -> DataFrame:
+        is_drawn = uniform_hash(0, f"{side}_text_id") < 1 / LOAD_SAMPLING
+        return signed.where(is_drawn).select("signature")
+
+    sample = stack_sides(sampled(lefts, "left"), sampled(rights, "right"))
+    loads = (F.count_if(is_left()) * LOAD_SAMPLING, F.count_if(~is_left()) * LOAD_SAMPLING)
+    return plan_tiles(key_loads(sample, ["signature"], *loads))
 
 
 def attach_texts(

@@ -33,6 +33,8 @@ ANY_YEAR = {"block_on": (), "require_equal": ()}
 class TrigramDice(SetMetric):
     """Dice similarity of character trigrams, as an example of a metric added from outside."""
 
+    radius = 2
+
     def elements(self, text: Column) -> Column:
         return ngram_set(text, 3)
 

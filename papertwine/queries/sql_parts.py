@@ -81,9 +81,10 @@ def matches(score: str, threshold: float = 0.9, pairs: str = SAME_YEAR, also: st
 
 def edit_matches(threshold: float = 0.9, pairs: str = SAME_YEAR, also: str = "") -> str:
     """:func:`matches` by edit similarity. Every letter one text lacks takes at least one edit."""
-    least_edits = """greatest(abs(length(l.text) - length(r.text)),
-        greatest(len(l.letters), len(r.letters)) - len(list_intersect(l.letters, r.letters)))"""
-    score = f"CASE WHEN {least_edits} <= (1 - {threshold}) * {_LONGER} THEN {LEVENSHTEIN} END"
+    budget = f"(1 - {threshold}) * {_LONGER}"
+    score = f"""CASE WHEN abs(length(l.text) - length(r.text)) > {budget} THEN NULL
+        WHEN len(l.letters) - len(list_intersect(l.letters, r.letters)) > {budget} THEN NULL
+        ELSE {LEVENSHTEIN} END"""
     return matches(score, threshold, pairs, also)
 
 

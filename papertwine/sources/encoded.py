@@ -18,16 +18,14 @@ CHARSETS = ("UTF-8", "ISO-8859-1", "UTF-16LE")
 
 # Valid UTF-16LE, seen byte by byte: units outside the surrogates, or a high and a low surrogate.
 _UTF_16LE = r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z"
-_LANDED_FILE = (
-    "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY,"
-    " side STRING, charset_name STRING"
-)
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LANDING_PATH = r"/([^/]+)/([^/]+)/([^/]+?)(?:\.txt)?\z"
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id, side, charset_name, file_bytes`` for the files in a landing folder.
 
-    A file lands as ``<folder>/side=<side>/charset_name=<encoding>/<file_id>.txt``.
+    A file lands as ``<folder>/<side>/<declared encoding>/<file_id>.txt``.
     """
     return _load(spark.read, folder)
 
@@ -78,8 +76,7 @@ def parse_files(decoded: DataFrame) -> DataFrame:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_LANDED_FILE).load(folder)
-    file_id = F.regexp_extract("path", r"/(-?[0-9]+)\.txt\z", 1).try_cast("bigint")
-    return files.select(
-        file_id.alias("file_id"), "side", "charset_name", F.col("content").alias("file_bytes")
-    )
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    side, charset, name = (F.regexp_extract("path", _LANDING_PATH, group) for group in (1, 2, 3))
+    columns = name.try_cast("bigint"), side, charset, "content"
+    return files.select(*columns).toDF("file_id", "side", "charset_name", "file_bytes")

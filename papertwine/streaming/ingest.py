@@ -12,6 +12,16 @@ from papertwine.sources.store import Table
 from papertwine.streaming.job import StreamJob
 
 
+def watch_bundles(spark: SparkSession, folder: str, max_bundles: int = 1_000) -> DataFrame:
+    """A stream of the dump files that land in ``folder`` packed as rows of Parquet bundles.
+
+    Listing costs more than parsing when dumps are small and many. For loose files, see
+    :func:`papertwine.sources.encoded.watch_landed_files`.
+    """
+    reader = spark.readStream.schema(DUMP_FILES).option("maxFilesPerTrigger", max_bundles)
+    return reader.parquet(folder)
+
+
 class DumpIngestion(StreamJob):
     """Appends each file's selected papers to ``papers`` once; bad files go to ``quarantine``."""
 

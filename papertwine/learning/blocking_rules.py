@@ -25,7 +25,8 @@ from papertwine.schema import PAIR_KEY, PAPER_KEY
 class BlockingRule:
     """Rows share a block if they agree in ``keys`` and, if given, in a gram of ``gram_column``.
 
-    Text is compared simplified: in lower case and without punctuation.
+    Text is compared simplified: in lower case and without punctuation. Besides the paper
+    columns, ``first_surname`` and ``last_surname`` can serve as keys.
     """
 
     keys: tuple[str, ...] = ()
@@ -54,6 +55,9 @@ CANDIDATE_RULES = (
     BlockingRule(("pub_year", "title")),
     BlockingRule(("pub_year", "authors")),
     BlockingRule(("pub_year", "venue")),
+    BlockingRule(("pub_year", "first_surname")),
+    BlockingRule(("pub_year", "last_surname")),
+    BlockingRule(("first_surname", "last_surname")),
     BlockingRule(("pub_year",), "authors", 10),
     BlockingRule(("pub_year",), "title", 16),
     BlockingRule((), "title", 28),
@@ -76,8 +80,7 @@ def learn_blocking_rules(
     ``total_comparisons``, ``reduction`` and both recalls describe the rules chosen so far.
     """
     papers = stack_sides(left, right)
-    simplified = {name: empty_to_null(simplify(name)) for name in ("title", "authors", "venue")}
-    papers = materialize(spread(papers, *papers.columns).withColumns(simplified))
+    papers = materialize(_simplified(spread(papers, *papers.columns)))
     costs, (training, held_out), all_pairs = together(
         lambda: _costs(papers, rules),
         lambda: _coverage(papers, labels, rules, is_held_out(held_out_share, seed)),
@@ -97,6 +100,14 @@ def learn_blocking_rules(
     return small_frame(left.sparkSession, rows, schema)
 
 
+def _simplified(papers: DataFrame) -> DataFrame:
+    first_author = F.substring_index("authors", ",", 1)
+    texts = {name: simplify(name) for name in ("title", "authors", "venue")}
+    texts["first_surname"] = F.substring_index(simplify(first_author), " ", -1)
+    texts["last_surname"] = F.substring_index(texts["authors"], " ", -1)
+    return papers.withColumns({name: empty_to_null(text) for name, text in texts.items()})
+
+
 def _blocks(papers: DataFrame, rules: Sequence[BlockingRule], *keep: str) -> DataFrame:
     by_rule = F.posexplode(F.array(*(rule.blocks() for rule in rules))).alias("rule", "blocks")
     return papers.select(*keep, by_rule).select(*keep, "rule", F.explode("blocks").alias("block"))

@@ -59,16 +59,22 @@ def grid_shape(left_rows: int, right_rows: int, max_tiles: int) -> tuple[int, in
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], grids: DataFrame | None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    grids: DataFrame | None,
+    rows_repeat: bool = True,
 ) -> DataFrame:
-    """The inner join of ``left`` and ``right``, with the keys in ``grids`` cut into tiles."""
+    """The inner join of ``left`` and ``right``, with the keys in ``grids`` cut into tiles.
+
+    Passing ``rows_repeat=False`` saves a sort when a hot key is never one row many times over.
+    """
     if grids is None:
         return left.join(right, list(on))
-    keys = [*on, "_row", "_column"]
-    left = _deal(left, on, grids, dealt="_row", repeated="_column")
-    right = _deal(right, on, grids, dealt="_column", repeated="_row")
-    joined = spread(left, *keys).hint("merge").join(spread(right, *keys), keys)
-    return joined.drop("_row", "_column")
+    keys = ["_tile", *on]
+    left = _deal(left, on, grids, rows_repeat, dealt="_row", repeated="_column")
+    right = _deal(right, on, grids, rows_repeat, dealt="_column", repeated="_row")
+    return spread(left, *keys).hint("merge").join(spread(right, *keys), keys).drop("_tile")
 
 
 def _key(on: Sequence[str]) -> Column:
@@ -77,18 +83,28 @@ def _key(on: Sequence[str]) -> Column:
 
 
 def _deal(
-    frame: DataFrame, on: Sequence[str], grids: DataFrame, dealt: str, repeated: str
+    frame: DataFrame,
+    on: Sequence[str],
+    grids: DataFrame,
+    rows_repeat: bool,
+    dealt: str,
+    repeated: str,
 ) -> DataFrame:
-    """Deal rows out along one axis of their key's grid and repeat them along the other.
-
-    Dealing by position separates identical rows, which a hash would not. Sorting first makes
-    the positions repeatable, so a task that runs again fills the same tiles.
-    """
-    positioned = frame.sortWithinPartitions(F.xxhash64(*frame.columns), *frame.columns).withColumn(
-        "_position", F.monotonically_increasing_id()
-    )
-    return positioned.join(F.broadcast(grids), _key(on) == F.col("_hot_key"), "left").select(
-        *frame.columns,
-        F.pmod(F.hash("_position"), F.coalesce(f"{dealt}s", F.lit(1))).alias(dealt),
-        F.explode(F.sequence(F.lit(0), F.coalesce(f"{repeated}s", F.lit(1)) - 1)).alias(repeated),
+    """Deal rows out along one axis of their key's grid and repeat them along the other."""
+    columns = frame.columns
+    lot = F.xxhash64(*columns)
+    if rows_repeat:
+        # Positions separate identical rows, which a hash cannot. Sorting first makes them
+        # repeatable, so a task that runs again fills the same tiles.
+        frame = frame.sortWithinPartitions(lot, *columns)
+        lot = F.xxhash64(F.monotonically_increasing_id())
+    return (
+        frame.withColumn("_lot", lot)
+        .join(F.broadcast(grids), _key(on) == F.col("_hot_key"), "left")
+        .selectExpr(
+            "*",
+            f"pmod(_lot, coalesce({dealt}s, 1)) AS {dealt}",
+            f"explode(sequence(0L, coalesce({repeated}s, 1) - 1L)) AS {repeated}",
+        )
+        .select(*columns, F.xxhash64(_key(on), "_row", "_column").alias("_tile"))
     )

@@ -72,7 +72,7 @@ def _describe(papers: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _trusted_edges(links: DataFrame, members: DataFrame, rule: MatchRule) -> DataFrame:
-    """``node, partner, similarity`` in both directions for the links that pass the checks."""
+    """``node, partner, rank`` in both directions for the links that pass the checks."""
     pairs = pair_rows(links, *split_sides(members.drop("paper_id").distinct()), rule.keys)
     venues = F.col("left_stock_venue"), F.col("right_stock_venue")
     like_venue = containment(*map(token_set, venues)) > VENUE_OVERLAP
@@ -80,29 +80,49 @@ def _trusted_edges(links: DataFrame, members: DataFrame, rule: MatchRule) -> Dat
         venues[0].isNull() | venues[1].isNull() | like_venue
     )
     both_ways = "stack(2, left_node, right_node, right_node, left_node) AS (node, partner)"
-    return materialize(trusted.selectExpr(both_ways, "similarity"))
+    # Ties are broken at random, so that a chain of equal links falls apart in few passes.
+    link = "concat(left_node, right_node)"
+    rank = f"struct(similarity, xxhash64({link}) AS lot, {link} AS link) AS rank"
+    return materialize(trusted.selectExpr(both_ways, rank))
 
 
 def _grow_around_cores(edges: DataFrame) -> DataFrame:
     """``node, group, similarity``. Each pass forms cores and removes them with their neighbours."""
-    # Both directions of a link rank the same, so the strongest link left is always a core.
-    link = "concat(least(node, partner), greatest(node, partner))"
     passes = []
     while True:
-        best = edges.groupBy("node").agg(
-            F.expr(f"max(struct(similarity, xxhash64({link}), {link} AS link)).link AS link")
+        cores = _find_cores(edges).selectExpr("node AS partner", "core")
+        nearest = F.expr("max(struct(rank, core)) AS nearest")
+        joined = edges.join(cores, "partner").groupBy("node").agg(nearest)
+        passes.append(
+            materialize(joined.selectExpr("node", "nearest.core.link `group`", "nearest.rank.similarity"))
         )
-        cores = (
-            best.groupBy("link")
-            .agg(F.min("node").alias("group"), F.max("node").alias("other"))
-            .where("`group` != other")
-            .selectExpr("explode(array(`group`, other)) AS partner", "`group`")
-        )
-        nearest = f"max(struct(similarity, xxhash64({link}), `group`)) AS nearest"
-        joined = edges.join(cores, "partner").groupBy("node").agg(F.expr(nearest))
-        passes.append(materialize(joined.select("node", "nearest.group", "nearest.similarity")))
         for end in ("node", "partner"):
             edges = edges.join(passes[-1].selectExpr(f"node AS {end}"), end, "left_anti")
         edges = materialize(edges)
         if not has_rows(edges):
             return union_all(passes)
+
+
+def _find_cores(edges: DataFrame) -> DataFrame:
+    """``node, core`` for both ends of each link that is the best of either.
+
+    A core whose two texts are both linked to a stronger core is more of the same paper and
+    gives way. The strongest link of all never does, so every pass makes progress.
+    """
+    mutual = materialize(
+        edges.groupBy("node")
+        .agg(F.max("rank").alias("core"))
+        .groupBy("core")
+        .agg(F.collect_list("node").alias("ends"))
+        .where("size(ends) = 2")
+        .selectExpr("explode(ends) AS node", "core")
+    )
+    absorbed = (
+        edges.join(mutual, "node")
+        .join(mutual.toDF("partner", "stronger"), "partner")
+        .where("stronger > core")
+        .groupBy("core", "stronger")
+        .count()
+        .where("count = 2")
+    )
+    return mutual.join(absorbed, "core", "left_anti")

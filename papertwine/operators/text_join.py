@@ -135,7 +135,7 @@ def find_candidates(
         grids = _hot_signatures(lefts, rights) if may_be_hot else None
         # Spark's size estimates ignore how far signatures fan out; the hint keeps it from
         # broadcasting on their word.
-        joined = tiled_join(lefts.hint("merge"), rights, ["signature"], grids)
+        joined = tiled_join(lefts.hint("merge"), rights, ["signature"], grids, rows_repeat=False)
     pair, sketches = ["left_text_id", "right_text_id"], ["left_sketch", "right_sketch"]
     hits = joined.where(signatures.plausible(*sketches)).select(
         *pair, signatures.least_hits(*sketches).alias("needed")

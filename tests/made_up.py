@@ -191,3 +191,12 @@ def odd_tables():
         "csv_lines": as_files(csv_lines),
         "dump_files": dump_files(),
     }
+
+
+def land_files(folder, files):
+    """Write rows of dump files to a landing folder, and return them by column name."""
+    for file_id, side, charset, content, _ in files:
+        path = folder / side / (charset or "undeclared") / f"{file_id}.txt"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return [dict(zip(COLUMNS["dump_files"], file, strict=True)) for file in files]

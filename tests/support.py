@@ -1,7 +1,9 @@
 """Building frames, running DuckDB, and comparing results."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from papertwine.runtime import small_frame
 from papertwine.schema import PAPERS
 from papertwine.sources.datasets import TABLE_SCHEMAS
+from papertwine.sources.store import Table
 
 
 def papers(spark, rows):
@@ -55,6 +58,20 @@ def run_ahead(request, check):
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def stop_before_writing(table_path):
+    """Within this block the job must get as far as writing the table, and is stopped there."""
+    write = Table._write
+
+    def write_or_stop(table, *arguments, **named):
+        if table.path == table_path:
+            raise RuntimeError("stopped by the test")
+        write(table, *arguments, **named)
+
+    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 

@@ -127,12 +127,15 @@ def _sampled_hits(
         )
     )
     # The random buckets are fixed in storage before anything is shuffled by them.
-    rows = materialize(signatures.sketch(metric.with_features(spread(materialize(rows), *on))))
-    lefts, rights = split_sides(rows.select("side", *on, "features", "sketch"))
+    texts = spread(materialize(rows).groupBy("side", *on, "text").count(), "text")
+    texts = materialize(signatures.sketch(metric.with_features(texts)))
+    lefts, rights = (
+        spread(side, *on) for side in split_sides(texts.select("side", *on, "count", "features", "sketch"))
+    )
     pairs = prefixed(lefts, "left", on).hint("merge").join(prefixed(rights, "right", on), on)
     pairs = pairs.where(signatures.plausible("left_sketch", "right_sketch"))
     similar = keep_similar(pairs, metric, loosest.threshold)
-    return _count_reaching(similar.withColumn("pairs", F.lit(1)), rules)
+    return _count_reaching(similar.selectExpr("*", "left_count * right_count AS pairs"), rules)
 
 
 def _count_reaching(scored: DataFrame, rules: Sequence[MatchRule]) -> list[int]:

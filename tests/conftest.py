@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
-    "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

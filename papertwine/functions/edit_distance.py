@@ -42,8 +42,9 @@ def edit_distances(lefts: Iterable[str], rights: Iterable[str]) -> np.ndarray:
     owner = np.repeat(np.arange(len(pairs)), lanes)
     delay = np.arange(len(owner)) - (np.cumsum(lanes) - lanes)[owner]
 
-    longer = (pairs[i][0].ljust(64 * n) for i, n in zip(order.tolist(), lanes.tolist(), strict=True))
-    letters = _number_letters("".join([*longer, *(pairs[i][1] for i in order.tolist()), " "]))
+    pairs = [pairs[i] for i in order.tolist()]
+    longer = (text + " " * (-len(text) % 64) for text, _ in pairs)
+    letters = _number_letters("".join([*longer, *(text for _, text in pairs), " "]))
     rows, columns = np.split(letters, [64 * len(owner)])
     tables = _occurrence_tables(rows, int(letters.max()))
     start = (np.cumsum(widths) - widths)[owner]
@@ -83,7 +84,8 @@ def _last_columns(
     rising, falling = up.copy(), down.copy()
     gain_in, loss_in = (np.zeros(len(start) + 1, np.uint64) for _ in range(2))
     is_top = (delay == 0).astype(np.uint64)
-    is_lower, base, first, end = is_top ^ 1, 16 * np.arange(len(start)), start - delay, delay + width
+    is_lower = is_top ^ 1
+    base, first, end = 16 * np.arange(len(start)), start - delay, delay + width
     steps, last_delay = np.arange(end.max(initial=0)), delay.max(initial=0)
     at_work = len(end) - np.searchsorted(np.maximum.accumulate(end[::-1]), steps, side="right")
     for step, n in enumerate(at_work.tolist()):

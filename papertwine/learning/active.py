@@ -12,7 +12,7 @@ from papertwine.learning.classifier import (
     is_held_out,
     labelled_examples,
 )
-from papertwine.operators.evaluation import confusion, with_scores
+from papertwine.operators.evaluation import rate_each
 from papertwine.runtime import materialize, together, union_all
 from papertwine.schema import PAIR_KEY
 
@@ -57,15 +57,13 @@ def learn_actively(
         models.append(PairClassifier.train(materialize(answerable.join(asked, key, "left_semi"))))
         unasked = answerable.join(asked, key, "left_anti")
     unjudged = candidates.join(examples, key, "left_anti")
-    chosen.append(least_certain(unjudged, models[-1], batch_size).withColumn("step", F.lit(steps + 1)))
+    picked = least_certain(unjudged, models[-1], batch_size)
+    chosen.append(picked.withColumn("step", F.lit(steps + 1)))
 
-    ratings = [
-        F.struct(F.lit(step).alias("step"), *confusion(F.col("is_match"), model.probability() >= 0.5))
-        for step, model in enumerate(models, 1)
-    ]
-    curve = examples.where(held_out).agg(F.array(*ratings).alias("ratings"))
+    predictions = [({"step": n}, model.probability() >= 0.5) for n, model in enumerate(models, 1)]
+    curve = rate_each(examples.where(held_out), F.col("is_match"), predictions)
     return (
         union_all(chosen)
-        .join(with_scores(curve.select(F.inline("ratings"))), "step")
-        .selectExpr("step", *key, "probability", f"step <= {steps} AS answered", "f1 AS held_out_f1")
+        .join(curve, "step")
+        .selectExpr("step", *key, "probability", f"step <= {steps} answered", "f1 AS held_out_f1")
     )

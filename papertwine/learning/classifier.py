@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from papertwine.functions.numbers import uniform_hash
 from papertwine.functions.text import digest
 from papertwine.learning.features import AGREEMENTS, FEATURES, FLAGS, compare, describe
-from papertwine.operators.evaluation import confusion, with_scores
+from papertwine.operators.evaluation import rate_each
 from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS, NgramBlocking, candidate_pairs
 from papertwine.operators.scoring import listed_papers, row_pairs
 from papertwine.operators.sides import split_sides, stack_sides
@@ -74,7 +74,7 @@ class PairClassifier:
 
 
 def labelled_examples(left: DataFrame, right: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labels with a verdict on two known papers, with the ``features`` of their closest rows."""
+    """The verdicts on two known papers, with the ``features`` of their closest rows."""
     verdicts = labels.where("is_match IS NOT NULL")
     papers = spread(listed_papers(stack_sides(left, right), verdicts), *PAPER_KEY, "title")
     closeness = f"aggregate(slice(features, 1, {len(AGREEMENTS)}), 0D, (sum, value) -> sum + value)"
@@ -96,7 +96,9 @@ def candidate_features(
     described = materialize(describe(spread(rows, "row")))
     pairs = spread(candidate_pairs(*split_sides(described), blocking), "left_row", "right_row")
     compared = materialize(
-        pairs.select("left_row", "right_row", "left_copies", "right_copies", compare().alias("features"))
+        pairs.withColumn("features", compare()).select(
+            "left_row", "right_row", "left_copies", "right_copies", "features"
+        )
     )
     holders = split_sides(papers.select(*PAPER_KEY, "row").distinct())
     return pair_rows(compared, *holders, on=[], by=["row"]).select(*PAIR_KEY, "features")
@@ -110,7 +112,7 @@ def is_held_out(share: float, seed: int) -> Column:
 def cross_validate(examples: DataFrame, folds: int = 5, seed: int = 0) -> DataFrame:
     """Add ``probability`` and ``predicted`` from a model that saw no label of the same id pair."""
     fold = F.floor(uniform_hash(seed, *PAIR_KEY) * folds).cast("int")
-    models = in_parallel(lambda own: PairClassifier.train(examples.where(fold != own)), range(folds))
+    models = in_parallel(PairClassifier.train, [examples.where(fold != n) for n in range(folds)])
     probability = F.get(F.array(*(model.probability() for model in models)), fold)
     return examples.withColumn("probability", probability).selectExpr(
         "*", "probability >= 0.5 AS predicted"
@@ -119,15 +121,11 @@ def cross_validate(examples: DataFrame, folds: int = 5, seed: int = 0) -> DataFr
 
 def rate_predictions(examples: DataFrame) -> DataFrame:
     """Precision, recall and F1 of ``predicted`` and of the plain rule, by ``predictor``."""
-    predictors = {
-        "model": F.col("predicted"),
-        "plain_rule": F.col("features")[FEATURES.index("plain_rule")] > 0,
-    }
-    ratings = [
-        F.struct(F.lit(name).alias("predictor"), *confusion(F.col("is_match"), predicted))
-        for name, predicted in predictors.items()
+    predictions = [
+        ({"predictor": "model"}, F.col("predicted")),
+        ({"predictor": "plain_rule"}, F.col("features")[FEATURES.index("plain_rule")] > 0),
     ]
-    return with_scores(examples.agg(F.array(*ratings).alias("ratings")).select(F.inline("ratings")))
+    return rate_each(examples, F.col("is_match"), predictions)
 
 
 def classify(candidates: DataFrame, model: PairClassifier) -> DataFrame:

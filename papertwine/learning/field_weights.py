@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertwine.functions.similarity import bounded_edit_similarity
@@ -38,7 +38,7 @@ def count_patterns(
     Null and empty values never agree.
     """
 
-    def similar(field: str):
+    def similar(field: str) -> Column:
         values = F.col(f"left_{field}"), F.col(f"right_{field}")
         return bounded_edit_similarity(*values, threshold).isNotNull()
 
@@ -86,7 +86,8 @@ class FieldWeights:
 
     def _posteriors(self, pattern: Pattern) -> tuple[float, float]:
         def likelihood(chances: tuple[float, ...]) -> float:
-            return math.prod(p if agrees else 1 - p for agrees, p in zip(pattern, chances, strict=True))
+            fields = zip(pattern, chances, strict=True)
+            return math.prod(chance if agrees else 1 - chance for agrees, chance in fields)
 
         match = self.match_share * likelihood(self.in_match)
         non_match = (1 - self.match_share) * likelihood(self.in_non_match)

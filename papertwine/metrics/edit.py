@@ -88,7 +88,8 @@ class LetterCounts(Signatures):
         budget = edit_budget(F.expr(f"greatest({left}.size, {right}.size)"), self.threshold)
 
         def least_edits(own: str, other: str) -> Column:
-            lacking = (f"bit_count({own}.{half}{n} & ~{other}.{half}{n})" for half, n in self._words)
+            words = (f"{half}{n}" for half, n in self._words)
+            lacking = (f"bit_count({own}.{word} & ~{other}.{word})" for word in words)
             # Texts of unequal length are halved at different places, which moves the bound by
             # half the difference.
             return F.expr(f"{' + '.join(lacking)} - shiftright({own}.size - {other}.size + 1, 1)")

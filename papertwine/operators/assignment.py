@@ -14,10 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.operators.entities import link_edges, paper_nodes
+from papertwine.operators.entities import edges_among, link_edges, paper_nodes
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
 from papertwine.operators.ranking import first_per_group, with_positions
 from papertwine.operators.sides import stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.runtime import materialize, union_all
 from papertwine.schema import PAPER_KEY
 
@@ -41,9 +42,7 @@ def one_to_one(
         accepted.append(materialize(_certain_pairs(free, edges)))
         taken = "stack(2, 'left', left_id, 'right', right_id) AS (side, paper_id)"
         free = materialize(free.join(accepted[-1].selectExpr(taken), list(PAPER_KEY), "left_anti"))
-        for end in ("left_node", "right_node"):
-            edges = edges.join(free.selectExpr(f"node AS {end}").distinct(), end, "left_semi")
-        edges = materialize(edges)
+        edges = materialize(edges_among(edges, free))
         open_links = edges.count()
         if not open_links:
             return union_all(accepted)
@@ -54,18 +53,18 @@ def one_to_one(
 
 def _on_edges(free: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("explode(array(left_node, right_node)) AS node").distinct()
-    return free.join(ends, "node", "left_semi")
+    return lookup(free, ends, ["node"], "left_semi")
 
 
 def _certain_pairs(free: DataFrame, edges: DataFrame) -> DataFrame:
     """Zip the queues of two texts that prefer each other, as far as nobody has a better offer."""
     heads = free.groupBy("node").agg(F.min("paper_id").alias("head")).toDF("partner", "head")
     both_ways = "stack(2, left_node, right_node, right_node, left_node) AS (node, partner)"
-    offers = edges.selectExpr(both_ways, "-similarity AS cost").join(heads, "partner")
+    offers = lookup(edges.selectExpr(both_ways, "-similarity AS cost"), heads, ["partner"])
     order = ["cost", "head", "partner", "node"]
     offers = first_per_group(offers, ["node"], order, 2).drop("place")
     # Two texts of one paper can lead to the same partner. Both papers then choose by left text.
-    own = free.join(offers, "node").selectExpr("*", "if(side = 'left', node, partner) AS route")
+    own = lookup(free, offers, ["node"]).selectExpr("*", "if(side = 'left', node, partner) route")
     choices = (
         first_per_group(own, PAPER_KEY, ["cost", "head", "route", "partner", "node"], 2)
         .groupBy(*PAPER_KEY)
@@ -88,7 +87,7 @@ def _certain_pairs(free: DataFrame, edges: DataFrame) -> DataFrame:
     zipped = queues.where("side = 'left'").join(rights, ["node", "partner", "position"], "left")
     stops = zipped.where(f"NOT ({certain})").groupBy("node").agg(F.min("position").alias("stop"))
     return (
-        zipped.join(stops, "node", "left")
+        lookup(zipped, stops, ["node"], "left")
         .where("stop IS NULL OR position < stop")
         .selectExpr("paper_id AS left_id", "right_id", "-cost AS similarity")
     )
@@ -123,5 +122,5 @@ def _settle_tail(free: DataFrame, edges: DataFrame) -> DataFrame:
             heapq.heappush(heap, (cost, *pair, link))
         return pd.DataFrame(accepted, columns=["left_id", "right_id", "similarity"])
 
-    papers, links = (frame.withColumn("tail", F.lit(True)).groupBy("tail") for frame in (free, edges))
+    papers, links = (rows.selectExpr("*", "true AS tail").groupBy("tail") for rows in (free, edges))
     return papers.cogroup(links).applyInPandas(greedy, LINKS)

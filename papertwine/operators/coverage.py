@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import ratio, total
+from papertwine.operators.arrivals import StandingPapers
 from papertwine.operators.cohorts import STAND_IN_COLUMNS, id_pairs, stand_ins
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
 from papertwine.operators.sides import is_left, other_side, split_sides, stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import linked_texts
+from papertwine.runtime import in_parallel, materialize, union_all
 from papertwine.schema import PAIR_KEY, PAPER_KEY
 
 
 def mark_linked(papers: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
     """``side, paper_id, *keys, linked``: whether each row of the stacked ``papers`` has a match."""
     linked = linked_texts(match_texts(*split_sides(papers), rule), rule.keys)
-    return (
-        rule.texts(papers, *PAPER_KEY)
-        .join(linked.withColumn("linked", F.lit(True)), ["side", *rule.keys, "text"], "left")
-        .select(*PAPER_KEY, *rule.keys, F.col("linked").isNotNull().alias("linked"))
-    )
+    texts = rule.texts(papers, *PAPER_KEY)
+    marked = lookup(texts, linked.withColumn("linked", F.lit(True)), linked.columns, "left")
+    return marked.select(*PAPER_KEY, *rule.keys, F.col("linked").isNotNull().alias("linked"))
 
 
 def unmatched_papers(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
@@ -39,8 +41,7 @@ def unmatched_papers(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_R
         .otherwise("below_threshold")
     )
     return (
-        mark_linked(papers, rule)
-        .join(offered.distinct(), ["side", "pub_year"], "left")
+        lookup(mark_linked(papers, rule), offered.distinct(), ["side", "pub_year"], "left")
         .groupBy(*PAPER_KEY)
         .agg(F.bool_or("linked").alias("linked"), reason.alias("reason"))
         .where("NOT linked")
@@ -48,6 +49,48 @@ def unmatched_papers(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_R
     )
 
 
+def count_matches(left: DataFrame, right: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
+    """``metric, threshold, matches``: the matching row pairs of each rule, counted, not listed."""
+
+    def count(rule: MatchRule) -> DataFrame:
+        return match_texts(left, right, rule).select(
+            F.lit(str(rule.metric)).alias("metric"),
+            F.lit(float(rule.threshold)).alias("threshold"),
+            total(F.col("left_copies") * F.col("right_copies")).alias("matches"),
+        )
+
+    return union_all(in_parallel(count, rules))
+
+
+def suggest_years(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
+    """``side, paper_id, suggested_year, similarity`` for papers that year blocking cannot reach.
+
+    A paper without any year is given that of the most similar dated row of the other source,
+    ties to the earlier year.
+    """
+    rule = replace(rule, block_on=(), require_equal=())
+    papers = stack_sides(left, right)
+    dated = papers.where("pub_year IS NOT NULL")
+    undated = papers.where("pub_year IS NULL")
+    undated = materialize(lookup(undated, dated.select(*PAPER_KEY).distinct(), PAPER_KEY, "anti"))
+    years = (
+        rule.texts(dated, "side", "pub_year")
+        .groupBy(other_side().alias("side"), F.col("text").alias("standing_text"))
+        .agg(F.min("pub_year").alias("pub_year"))
+    )
+    best_of_text = (
+        lookup(StandingPapers(dated, rule).link(undated), years, ["side", "standing_text"])
+        .groupBy("side", F.col("arrival_text").alias("text"))
+        .agg(F.expr("min(struct(-similarity AS cost, pub_year)) AS best"))
+    )
+    return (
+        lookup(rule.texts(undated, *PAPER_KEY), best_of_text, ["side", "text"])
+        .groupBy(*PAPER_KEY)
+        .agg(F.min("best").alias("best"))
+        .selectExpr(*PAPER_KEY, "best.pub_year AS suggested_year", "-best.cost AS similarity")
+    )
+
+
 def coverage_by_block(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
     """Per block: each side's ids, the matching id pairs, and the share of ids with a match."""
     keys = rule.keys

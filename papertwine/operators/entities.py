@@ -18,6 +18,7 @@ from papertwine.operators.components import connected_components
 from papertwine.operators.evaluation import with_scores
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
 from papertwine.operators.sides import count_sides, split_sides, stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import pair_rows
 from papertwine.runtime import in_parallel, materialize
 from papertwine.schema import PAIR_KEY, PAPER_KEY, SIDES
@@ -40,29 +41,36 @@ def link_edges(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return links.select(*nodes, "similarity")
 
 
+def edges_among(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``edges`` whose two nodes both occur in ``members``."""
+    nodes = members.select("node").distinct()
+    for end in ("left_node", "right_node"):
+        edges = lookup(edges, nodes.toDF(end), [end], "left_semi")
+    return edges
+
+
 def assign_entities(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """``side, paper_id, entity_id, entity_size`` from :func:`paper_nodes` and :func:`link_edges`."""
+    """``side, paper_id, entity_id, entity_size`` from :func:`paper_nodes` and their edges."""
     edges = edges.selectExpr("left_node AS a", "right_node AS b")
     ends = edges.selectExpr("explode(array(a, b)) AS node", "true AS linked").distinct()
-    members = materialize(members.distinct().join(ends, "node", "left"))
+    members = materialize(lookup(members.distinct(), ends, ["node"], "left"))
     # A paper with several linked texts ties them together.
     linked = members.where("linked")
     anchors = linked.groupBy(*PAPER_KEY).agg(F.min("node").alias("b"), F.count("*").alias("texts"))
-    ties = linked.join(anchors.where("texts > 1"), list(PAPER_KEY)).selectExpr("node AS a", "b")
+    ties = lookup(linked, anchors.where("texts > 1"), PAPER_KEY).selectExpr("node AS a", "b")
     components = connected_components(materialize(edges.unionByName(ties)))
     placed = members.join(components, "node", "left").groupBy(*PAPER_KEY)
     return name_groups(placed.agg(F.max("component").alias("group")), "entity")
 
 
 def name_groups(papers: DataFrame, noun: str) -> DataFrame:
-    """Swap ``group`` for ``<noun>_id`` and ``<noun>_size``; a paper without a group stands alone."""
+    """Swap ``group`` for ``<noun>_id`` and ``<noun>_size``; a paper without one stands alone."""
     label = paper_label()
     papers = materialize(papers.withColumn("group", F.coalesce(F.hex("group"), label)))
     groups = papers.groupBy("group").agg(
         F.min(label).alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size")
     )
-    # Joined to a finished table, a huge group is split by adaptive execution.
-    return papers.join(materialize(groups), "group").drop("group")
+    return lookup(papers, groups, ["group"]).drop("group")
 
 
 def resolve_entities(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
@@ -93,7 +101,10 @@ def merge_catalogs(papers: DataFrame, entities: DataFrame) -> DataFrame:
         .groupBy("entity_id", "field", "text", "number")
         .count()
         .groupBy("entity_id")
-        .agg(*(winner(f, "text") for f in ("title", "authors", "venue")), winner("pub_year", "number"))
+        .agg(
+            *(winner(field, "text") for field in ("title", "authors", "venue")),
+            winner("pub_year", "number"),
+        )
     )
     members = entities.groupBy("entity_id").agg(*count_sides("members"))
     return records.join(members, "entity_id", "right")
@@ -109,7 +120,7 @@ def audit_entities(
     papers = stack_sides(left, right)
     links = match_texts(left, right, rule)
     entities = assign_entities(paper_nodes(papers, rule), link_edges(links, rule.keys))
-    large = entities.where(F.col("entity_size") >= min_size)
+    large = materialize(entities.where(F.col("entity_size") >= min_size))
     chosen = stand_ins(papers.join(large, list(PAPER_KEY)), [*rule.input_columns, "entity_id"])
     sides = split_sides(rule.texts(chosen, "side", "entity_id", *STAND_IN_COLUMNS))
     strength = (

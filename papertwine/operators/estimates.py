@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import EPSILON, reaches, total
@@ -46,12 +45,14 @@ def estimate_block_counts(
         .groupBy(by, "side")
         .agg(F.hll_sketch_agg("gram", HLL_PRECISION).alias("sketch"))
     )
-    parts = {"left": is_left(), "right": ~is_left(), "all": F.lit(True)}
+
+    def distinct_grams(among: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(among, F.col("sketch"))))
+
     return sketches.groupBy(by).agg(
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(part, F.col("sketch")))).alias(f"{name}_blocks")
-            for name, part in parts.items()
-        )
+        distinct_grams(is_left()).alias("left_blocks"),
+        distinct_grams(~is_left()).alias("right_blocks"),
+        distinct_grams(F.lit(True)).alias("all_blocks"),
     )
 
 
@@ -103,7 +104,8 @@ def estimate_match_counts(
     hits = _sampled_hits(left, right, rules, buckets)
     counts = [min(candidates, n * buckets) for n in hits if is_ample or n >= ENOUGH_HITS]
     if rare := rules[len(counts) :]:
-        links = match_texts(left, right, rare[0]).selectExpr("*", "left_copies * right_copies pairs")
+        links = match_texts(left, right, rare[0])
+        links = links.selectExpr("similarity", "left_copies * right_copies AS pairs")
         exact = _count_reaching(links, rare)
         counts = [max(count, exact[0]) for count in counts] + exact
     return small_frame(
@@ -130,7 +132,7 @@ def _sampled_hits(
     texts = spread(materialize(rows).groupBy("side", *on, "text").count(), "text")
     texts = materialize(signatures.sketch(metric.with_features(texts)))
     lefts, rights = (
-        spread(side, *on) for side in split_sides(texts.select("side", *on, "count", "features", "sketch"))
+        spread(side.select(*on, "count", "features", "sketch"), *on) for side in split_sides(texts)
     )
     pairs = prefixed(lefts, "left", on).hint("merge").join(prefixed(rights, "right", on), on)
     pairs = pairs.where(signatures.plausible("left_sketch", "right_sketch"))

@@ -12,6 +12,7 @@ from papertwine.functions.numbers import total
 from papertwine.functions.text import char_ngrams, digest, ngram_set, shares_ngram
 from papertwine.metrics.base import Signatures
 from papertwine.operators.sides import count_sides, require_columns, side_name, stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import attach_texts, find_candidates, pair_rows, profile_texts
 from papertwine.runtime import materialize, spread
 from papertwine.schema import SIDES
@@ -131,7 +132,7 @@ def keep_sharing(
         .select("_values")
         .distinct()
     )
-    return pairs.join(usable, "_values", "left_semi").drop("_values")
+    return lookup(pairs, usable, ["_values"], "left_semi").drop("_values")
 
 
 @dataclass(frozen=True, eq=False)

@@ -49,7 +49,9 @@ def propagate_by_authors(
         rows = [rule.texts(side, "paper_id", "authors") for side in (left, right)]
         names = _NameSignatures(weak)
         profiles = profile_texts(*rows, rule.keys, names, by=_TEXT_AND_AUTHORS)
-        links = link_profiles(*profiles, rule.keys, names, EditSimilarity(), weak, _TEXT_AND_AUTHORS)
+        links = link_profiles(
+            *profiles, rule.keys, names, EditSimilarity(), weak, by=_TEXT_AND_AUTHORS
+        )
         return pair_rows(_spread_trust(links, strong), *rows, rule.keys, _TEXT_AND_AUTHORS)
 
     found = together(strong_pairs, weak_pairs)
@@ -74,7 +76,8 @@ def _spread_trust(links: DataFrame, strong: float) -> DataFrame:
             .distinct()
         )
         marked = materialize(waiting.join(vouched, _LINK_KEY, "left"))
-        latest, waiting = marked.where("step IS NOT NULL"), marked.where("step IS NULL").drop("step")
+        latest = marked.where("step IS NOT NULL")
+        waiting = marked.where("step IS NULL").drop("step")
         accepted.append(latest)
         if not has_rows(latest):
             return union_all(accepted)

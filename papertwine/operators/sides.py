@@ -32,7 +32,8 @@ def other_side() -> Column:
 
 def prefixed(frame: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
     """Name all but the ``shared`` columns after ``side``: ``left_title``, and ``left_id``."""
-    return frame.toDF(*(name if name in shared else side_name(side, name) for name in frame.columns))
+    names = (name if name in shared else side_name(side, name) for name in frame.columns)
+    return frame.toDF(*names)
 
 
 def side_name(side: str, column: str) -> str:

@@ -1,9 +1,10 @@
-"""Many-to-many equi-joins that spread hot keys over the cluster.
+"""Equi-joins that spread hot keys over the cluster.
 
-Adaptive execution splits a join partition when its *input* is large. A key with 50,000 rows on
-each side is tiny as input and still makes billions of pairs. Such keys are cut into a grid of
-tiles here: each left row goes to one grid row, each right row to one grid column, and every
-pair meets in exactly one tile.
+Adaptive execution splits a join partition when its *input* is large, which is all that a
+many-to-one :func:`lookup` needs. In a many-to-many join, though, a key with 50,000 rows on each
+side is tiny as input and still makes billions of pairs. :func:`tiled_join` cuts such keys into a
+grid: each left row goes to one grid row, each right row to one grid column, and every pair meets
+in exactly one tile.
 """
 
 from __future__ import annotations
@@ -22,6 +23,15 @@ TILES_PER_TASK = 8
 MAX_HOT_KEYS = 20_000
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may crowd on one key, to a ``table`` that was aggregated by that key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Spark would reuse the aggregate's partitions instead, so they are given up first.
+    """
+    return rows.join(table.hint("rebalance"), list(on), how)
+
+
 def key_loads(frame: DataFrame, on: Sequence[str], left: Column, right: Column) -> DataFrame:
     """Rows per join key on each side, from the aggregates ``left`` and ``right``."""
     return frame.groupBy(_key(on).alias("key")).agg(left.alias("left"), right.alias("right"))

@@ -93,9 +93,8 @@ def _grow_around_cores(edges: DataFrame) -> DataFrame:
         cores = _find_cores(edges).selectExpr("node AS partner", "core")
         nearest = F.expr("max(struct(rank, core)) AS nearest")
         joined = edges.join(cores, "partner").groupBy("node").agg(nearest)
-        passes.append(
-            materialize(joined.selectExpr("node", "nearest.core.link `group`", "nearest.rank.similarity"))
-        )
+        placed = joined.selectExpr("node", "nearest.core.link `group`", "nearest.rank.similarity")
+        passes.append(materialize(placed))
         for end in ("node", "partner"):
             edges = edges.join(passes[-1].selectExpr(f"node AS {end}"), end, "left_anti")
         edges = materialize(edges)

@@ -80,7 +80,8 @@ def profile_texts(
 
     def profile(side: str) -> Profile:
         own = texts.selectExpr("* EXCEPT (left_rows, right_rows)", f"{side}_rows AS copies")
-        return Profile(own.where("copies > 0"), sizes[f"{side}_count"], sizes[f"{side}_letters"] or 0)
+        count, letters = sizes[f"{side}_count"], sizes[f"{side}_letters"]
+        return Profile(own.where("copies > 0"), count, letters or 0)
 
     return profile("left"), profile("right")
 

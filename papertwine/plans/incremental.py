@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from papertwine.metrics import TfidfCosine, get_metric
 from papertwine.operators.arrivals import StandingPapers, by_source
-from papertwine.operators.entities import assign_entities, link_edges, paper_nodes
+from papertwine.operators.entities import assign_entities, edges_among, link_edges, paper_nodes
 from papertwine.operators.matching import (
     EDIT_RULE,
     MatchRule,
@@ -18,6 +18,7 @@ from papertwine.operators.matching import (
     match_texts,
 )
 from papertwine.operators.sides import stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.plans.catalog import VERSIONED_PAPERS, StoredCatalog
 from papertwine.runtime import has_rows, materialize, union_all
 from papertwine.schema import PAIR_KEY, PAPER_COLUMNS, PAPER_KEY, SIDES
@@ -117,20 +118,19 @@ class StoredEntities(CatalogView):
         fresh = by_source(StandingPapers(papers, self.rule).link(changed), "text")
         fresh = link_edges(fresh, self.rule.keys)
         self._links.append(fresh)
-        members = materialize(paper_nodes(papers, self.rule).join(self.assignment.read(), key, "left"))
+        members = paper_nodes(papers, self.rule).join(self.assignment.read(), key, "left")
+        members = materialize(members.fillna("new", ["entity_id"]))
 
         # An entity can split only if it has a changed paper, and merge only through a new link.
         newly_linked = fresh.selectExpr("explode(array(left_node, right_node)) AS node")
         touched = members.join(changed, key, "left_semi").unionByName(
             members.join(newly_linked, "node", "left_semi")
         )
-        entities = touched.select(F.col("entity_id").alias("touched")).distinct()
-        affected = materialize(members.join(entities, F.expr("entity_id <=> touched"), "left_semi"))
+        entities = touched.select("entity_id").distinct()
+        affected = materialize(lookup(members, entities, ["entity_id"], "left_semi"))
 
-        edges = self._links.read()
-        for end in ("left_node", "right_node"):
-            edges = edges.join(affected.selectExpr(f"node AS {end}").distinct(), end, "left_semi")
-        resolved = assign_entities(affected.drop("entity_id"), materialize(edges))
+        edges = materialize(edges_among(self._links.read(), affected))
+        resolved = assign_entities(affected.drop("entity_id"), edges)
         self.assignment.upsert(
             resolved.drop("entity_size").join(affected, [*key, "entity_id"], "left_anti")
         )

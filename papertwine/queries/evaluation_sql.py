@@ -51,6 +51,24 @@ SIMILARITY_HISTOGRAM = f"""
     FROM (SELECT {sql.STRING_SCORES} FROM {sql.CANDIDATES})
     UNPIVOT (score FOR metric IN ({_METRICS})) GROUP BY metric, bucket"""
 
+MATCH_COUNTS = f"""
+    WITH {sql.sides()}, {sql.COSINES}
+    SELECT 'levenshtein' AS metric, 0.9::DOUBLE AS threshold, count(*) AS matches
+    FROM ({sql.edit_matches()})
+    UNION ALL SELECT 'char_jaccard', 0.9, count(*) FROM ({sql.matches(sql.CHAR_JACCARD)})
+    UNION ALL SELECT 'token_jaccard', 0.9, count(*) FROM ({sql.matches(sql.TOKEN_JACCARD)})
+    UNION ALL SELECT 'tfidf', 0.9, count(*)
+    FROM ({sql.matches(sql.TFIDF, pairs=f"{sql.SAME_YEAR} {sql.WITH_COSINE}")})"""
+
+_UNDATED_WITH_DATED = """
+    (FROM papers QUALIFY count(pub_year) OVER (PARTITION BY side, paper_id) = 0) l
+    JOIN papers r ON l.side != r.side AND r.pub_year IS NOT NULL"""
+SUGGESTED_YEARS = f"""
+    WITH {sql.sides()}
+    SELECT side, left_id AS paper_id, pub_year AS suggested_year, similarity
+    FROM ({sql.edit_matches(pairs=_UNDATED_WITH_DATED, also="l.side, r.pub_year")})
+    QUALIFY row_number() OVER (PARTITION BY side, left_id ORDER BY similarity DESC, pub_year) = 1"""
+
 COVERAGE_BY_YEAR = f"""
     WITH {sql.sides()},
     years AS (

@@ -74,6 +74,16 @@ def match_ngram_levenshtein(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_pairs(spark, data_dir, MatchRule(ngrams=AUTHOR_NGRAMS))
 
 
+def match_ngram_char_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row pairs that match under the baseline metric and share an author 10-gram."""
+    return _row_pairs(spark, data_dir, MatchRule("char_jaccard", ngrams=AUTHOR_NGRAMS))
+
+
+def match_ngram_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row pairs that match by TF-IDF cosine and share an author 10-gram."""
+    return _row_pairs(spark, data_dir, MatchRule("tfidf", ngrams=AUTHOR_NGRAMS))
+
+
 def match_ngram_without_hot_blocks(
     spark: SparkSession, data_dir: str, max_block_size: int = 20
 ) -> DataFrame:
@@ -84,7 +94,8 @@ def match_ngram_without_hot_blocks(
     report.replace(oversized_blocks(left, right, blocking))
     skipped = report.read()
     matches = match_ids(left, right, MatchRule(ngrams=blocking), skipped)
-    return finish("skip_hot_blocks", matches, skipped_grams=skipped.count(), report=report.path).rows
+    figures = {"skipped_grams": skipped.count(), "report": report.path}
+    return finish("skip_hot_blocks", matches, **figures).rows
 
 
 def match_titles_within_venue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,13 @@ TFIDF_MATCHES = f"""
 
 NGRAM_EDIT_MATCHES = f"WITH {sql.sides()} {sql.edit_matches(pairs=sql.CANDIDATES)}"
 
+NGRAM_CHAR_JACCARD_MATCHES = f"""
+    WITH {sql.sides()} {sql.matches(sql.CHAR_JACCARD, pairs=sql.CANDIDATES)}"""
+
+NGRAM_TFIDF_MATCHES = f"""
+    WITH {sql.sides()}, {sql.COSINES}
+    {sql.matches(sql.TFIDF, pairs=f"{sql.CANDIDATES} {sql.WITH_COSINE}")}"""
+
 MATCHES_THROUGH_SMALL_BLOCKS = f"""
     WITH {sql.sides()},
     small AS (

@@ -66,7 +66,8 @@ def cross_validate_match_classifier(spark: SparkSession, data_dir: str) -> DataF
     """Each verdict as predicted by a classifier that never saw its pair; ratings are logged."""
     examples = classifier.labelled_examples(*_labelled_catalogs(spark, data_dir))
     predictions = classifier.cross_validate(examples)
-    ratings = {row.predictor: row.asDict() for row in classifier.rate_predictions(predictions).collect()}
+    rated = classifier.rate_predictions(predictions).collect()
+    ratings = {row.predictor: row.asDict() for row in rated}
     rows = predictions.select("label_id", "is_match", "probability", "predicted")
     return finish("cross_validate", rows, **ratings).rows
 

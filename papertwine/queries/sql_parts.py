@@ -65,7 +65,8 @@ def _one_byte_per_letter(side: str) -> str:
 
 
 _LONGER = "greatest(length(l.text), length(r.text))"
-LEVENSHTEIN = f"1 - levenshtein({_one_byte_per_letter('l')}, {_one_byte_per_letter('r')}) / {_LONGER}"
+_DISTANCE = f"levenshtein({_one_byte_per_letter('l')}, {_one_byte_per_letter('r')})"
+LEVENSHTEIN = f"1 - {_DISTANCE} / {_LONGER}"
 CHAR_JACCARD = _jaccard("letters")
 TOKEN_JACCARD = _jaccard("tokens")
 STRING_SCORES = f"""{LEVENSHTEIN} AS levenshtein, {CHAR_JACCARD} AS char_jaccard,
@@ -90,7 +91,8 @@ def edit_matches(threshold: float = 0.9, pairs: str = SAME_YEAR, also: str = "")
 
 def best(row_pairs: str) -> str:
     """Each id pair once, at its highest similarity."""
-    return f"SELECT left_id, right_id, max(similarity) AS similarity FROM ({row_pairs}) GROUP BY ALL"
+    return f"""
+    SELECT left_id, right_id, max(similarity) AS similarity FROM ({row_pairs}) GROUP BY ALL"""
 
 
 def term_counts(source: str) -> str:

@@ -74,7 +74,10 @@ def assemble_records(lines: DataFrame, dialect: str) -> DataFrame:
     in_order = Window.partitionBy(*file, "home").orderBy("split", "piece")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = pieces.withColumns(
-        {"record": F.count_if(F.col("piece") > 0).over(so_far), "order": F.row_number().over(so_far)}
+        {
+            "record": F.count_if(F.col("piece") > 0).over(so_far),
+            "order": F.row_number().over(so_far),
+        }
     )
     records = numbered.groupBy(*file, "home", "record").agg(
         *(F.expr(f"max_by({f}, if({f} IS NULL, NULL, `order`)) AS {f}") for f in TAGS),

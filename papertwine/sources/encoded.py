@@ -6,7 +6,7 @@ belong with :func:`papertwine.sources.dumps.read_dumps`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -42,10 +42,11 @@ def decode_files(files: DataFrame) -> DataFrame:
     """
     content, charset = F.col("file_bytes"), F.col("charset_name")
     byte_by_byte = F.decode(content, "ISO-8859-1")
+    is_utf_16le = (charset == "UTF-16LE") & byte_by_byte.rlike(_UTF_16LE)
     text = (
         F.when(charset == "UTF-8", F.try_validate_utf8(content.cast("string")))
         .when(charset == "ISO-8859-1", byte_by_byte)
-        .when((charset == "UTF-16LE") & byte_by_byte.rlike(_UTF_16LE), F.decode(content, "UTF-16LE"))
+        .when(is_utf_16le, F.decode(content, "UTF-16LE"))
     )
     failed = F.col("text").isNull()
     problem = F.when(charset.isin(*CHARSETS), "invalid_bytes").otherwise("unknown_charset")
@@ -67,7 +68,7 @@ def parse_files(decoded: DataFrame) -> DataFrame:
         "block", F.concat(F.lit("\n"), "block")
     )
 
-    def last_value(tag: str):
+    def last_value(tag: str) -> Column:
         rest = F.substring_index("block", f"\n{tag}", -1)
         return F.when(F.col("block").contains(f"\n{tag}"), F.substring_index(rest, "\n", 1))
 

@@ -9,7 +9,7 @@ holds only the change. Commits before the last full one can be expired at any ti
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -36,7 +36,7 @@ class Table:
     """A Parquet table at ``path``, unless ``format``, ``options`` and ``schema`` say otherwise.
 
     ``key`` names the columns by which :meth:`upsert` replaces rows. A write that carries a
-    ``label`` is skipped if the latest labelled commit has it, which makes a retry harmless.
+    ``label`` is skipped if the latest commit has it, which makes a retry harmless.
     A table has one writer at a time.
     """
 
@@ -49,11 +49,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return any(self._finished_newest_first())
 
     def last_label(self) -> str | None:
-        """The label of the latest finished write that had one."""
-        return next((commit.label for commit in reversed(self._commits()) if commit.label), None)
+        """The label of the latest finished write."""
+        return next((commit.label for commit in self._finished_newest_first()), None)
 
     def folders(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
@@ -77,11 +77,9 @@ class Table:
         kept = base.join(rows.select(*self.key), list(self.key), "left_anti")
         return kept.unionByName(changed).select(base.columns)
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, "full", label, partition_by)
+        self._write(rows, "full", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` to a table without a key."""
@@ -96,7 +94,7 @@ class Table:
         if not self.key:
             raise ValueError("a table without a key takes appends")
         if len(self._current()) > MAX_CHANGE_COMMITS:
-            self._write(self.read(), "full", label=None, carried_label=self.last_label())
+            self._commit(self.read(), "full", self.last_label())
         change = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
@@ -118,42 +116,46 @@ class Table:
             reader = reader.schema(self.schema + bookkeeping)
         return reader.load([commit.path for commit in commits])
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        label: str | None,
-        partition_by: Sequence[str] = (),
-        carried_label: str | None = None,
-    ) -> None:
-        if label is not None and label == self.last_label():
-            return
-        name = "-".join(filter(None, [f"{self._next_number():08d}", kind, label or carried_label]))
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        if label is None or label != self.last_label():
+            self._commit(rows, kind, label)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        name = "-".join(filter(None, [f"{self._next_number():08d}", kind, label]))
         writer = rows.write.format(self.format).options(**self.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).save(f"{self.path}/{name}")
+        writer.save(f"{self.path}/{name}")
 
     def _current(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
-
-    def _commits(self) -> list[Commit]:
-        return self._parse(marker.getParent() for marker in self._glob("*/_SUCCESS"))
+        commits = []
+        for commit in self._finished_newest_first():
+            commits.append(commit)
+            if commit.is_full:
+                break
+        return commits[::-1]
+
+    def _finished_newest_first(self) -> Iterator[Commit]:
+        for commit in reversed(self._started()):
+            file_system, marker = hadoop_path(self.spark, f"{commit.path}/_SUCCESS")
+            if file_system.exists(marker):
+                yield commit
 
     def _next_number(self) -> int:
         """One more than any number in use, be it by a write that never finished."""
-        return 1 + max((commit.number for commit in self._parse(self._glob("*"))), default=0)
+        return 1 + max((commit.number for commit in self._started()), default=0)
 
-    def _parse(self, folders) -> list[Commit]:
-        names = filter(None, (_COMMIT_NAME.fullmatch(folder.getName()) for folder in folders))
+    def _started(self) -> list[Commit]:
+        file_system, folder = hadoop_path(self.spark, self.path)
+        entries = file_system.listStatus(folder) if file_system.exists(folder) else []
+        names = (_COMMIT_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
         return sorted(
             Commit(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
             for name in names
+            if name
         )
 
-    def _glob(self, pattern: str) -> list:
-        """List through Hadoop, so that any file system Spark writes to will do."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [status.getPath() for status in file_system.globStatus(path) or []]
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects for ``path``, wherever Spark can write."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -25,7 +25,7 @@ class Validation(NamedTuple):
 
 
 def validate_dumps(lines: DataFrame) -> Validation:
-    """Judge every record, a run of non-blank lines, of a line frame with fixed positions.
+    """Check every record, a run of non-blank lines, of a line frame with fixed positions.
 
     The report counts ``records``, those with ``no_year`` or a ``bad_year``, and the ``accepted``
     rest; among these, ``no_id``, ``repeated_tag`` and ``repeated_id`` count the suspicious ones.

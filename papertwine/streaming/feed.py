@@ -105,7 +105,8 @@ class GrowingTfidfModel(StreamJob):
         known = self._corpus.read().join(offered, "digest", "left_semi")
         new = materialize(texts.join(known, "digest", "left_anti"))
         added = materialize(count_terms(new))
-        before = self._counts.read().join(broadcast_if_small(added.select("term")), "term", "left_semi")
+        touched = broadcast_if_small(added.select("term"))
+        before = self._counts.read().join(touched, "term", "left_semi")
         # The corpus is written last: until then a retry finds the same texts new.
         summed = before.unionByName(added).groupBy("term").agg(F.sum("df").alias("df"))
         self._counts.upsert(summed, label=label)

@@ -30,8 +30,10 @@ class DumpIngestion(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.selection = selection
-        self.papers = Table(spark, f"{folder}/papers", schema=f"file_id BIGINT, side STRING, {PAPERS}")
-        self.quarantine = Table(spark, f"{folder}/quarantine", schema=f"{DUMP_FILES}, problem STRING")
+        papers = f"file_id BIGINT, side STRING, {PAPERS}"
+        bad_files = f"{DUMP_FILES}, problem STRING"
+        self.papers = Table(spark, f"{folder}/papers", schema=papers)
+        self.quarantine = Table(spark, f"{folder}/quarantine", schema=bad_files)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return decode_files(stream)

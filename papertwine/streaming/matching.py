@@ -92,9 +92,11 @@ class FeedMatching(StreamJob):
             deliveries.where("is_new"), keep=["paper_id", "delivery_id", "received_at"]
         )
         apart = F.unix_micros("arrival_received_at") - F.unix_micros("standing_received_at")
-        timely = by_source(pairs.where(F.abs(apart) <= microseconds(self.within)), "delivery_id", "id")
+        timely = pairs.where(F.abs(apart) <= microseconds(self.within))
+        links = by_source(timely, "delivery_id", "id")
+        links = links.select(*self.links.key, *PAIR_KEY, "similarity").distinct()
         # Links are written first: until ``recent`` has the batch, a retry finds it new again.
-        self.links.upsert(timely.select(*self.links.key, *PAIR_KEY, "similarity").distinct(), label=label)
+        self.links.upsert(links, label=label)
 
         received = F.unix_micros("received_at")
         oldest = deliveries.select(F.max(received) - microseconds(self.within + self.disorder))

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from contextlib import suppress
 from fractions import Fraction
 from functools import cache
 
@@ -64,7 +65,8 @@ def scored_pairs(left, right, threshold):
 
 def greedy_links(left, right):
     taken_left, taken_right, links = set(), set(), []
-    for cost, a, b in sorted((-s, a.paper_id, b.paper_id) for a, b, s in scored_pairs(left, right, 0.9)):
+    pairs = [(-score, a.paper_id, b.paper_id) for a, b, score in scored_pairs(left, right, 0.9)]
+    for cost, a, b in sorted(pairs):
         if a not in taken_left and b not in taken_right:
             taken_left.add(a)
             taken_right.add(b)
@@ -111,7 +113,8 @@ def parse_dump(text, index_first=False):
         if line.startswith("#index") if index_first else not line:
             records.append({})
         for tag in tags:
-            if line.startswith(tag) and not (index_first and tag == "#t" and year(line[2:]) is None):
+            is_ignored = index_first and tag == "#t" and year(line[2:]) is None
+            if line.startswith(tag) and not is_ignored:
                 records[-1][tag] = line[len(tag) :]
     typed = [
         (*(record.get(tag, "") for tag in tags[:4]), year(record.get("#t", "")))
@@ -120,12 +123,17 @@ def parse_dump(text, index_first=False):
     return [paper for paper in typed if paper[-1] is not None]
 
 
-def parse_encoded(file):
-    """The papers of a row of dump files; none if it cannot be decoded."""
-    if file["charset_name"] not in ("UTF-8", "ISO-8859-1", "UTF-16LE"):
-        return []
-    try:
-        text = bytes(file["file_bytes"]).decode(file["charset_name"])
-    except UnicodeDecodeError:
-        return []
-    return [(file["file_id"], file["side"], *paper) for paper in parse_dump(text)]
+def parse_encoded(files):
+    """The papers in those rows of dump files that can be decoded."""
+    papers = []
+    for file in files:
+        if file["charset_name"] in ("UTF-8", "ISO-8859-1", "UTF-16LE"):
+            with suppress(UnicodeDecodeError):
+                text = bytes(file["file_bytes"]).decode(file["charset_name"])
+                papers += [(file["file_id"], file["side"], *paper) for paper in parse_dump(text)]
+    return papers
+
+
+def selected(papers):
+    """The rows, ending in venue and year, of the standard selection."""
+    return [p for p in papers if 1995 <= p[-1] <= 2004 and re.search("(?ai)vldb|sigmod", p[-2])]

@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 Paper = namedtuple(
     "Paper", "paper_id title authors venue pub_year", defaults=["Ann Lee", "VLDB", 2000]
 )
-Delivery = namedtuple("Delivery", ["delivery_id", "side", *Paper._fields, "changed_at", "received_at"])
+Delivery = namedtuple(
+    "Delivery", ["delivery_id", "side", *Paper._fields, "changed_at", "received_at"]
+)
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
 WORDS = "query index stream Join of the views Café naïve δίκτυο запрос 数据库 𝒩-way log_2".split()
@@ -91,7 +93,7 @@ def _variant(rng, paper):
     changes = [
         {"title": mistype(rng, paper.title, rng.randint(1, 4))},
         {"title": mistype(rng, paper.title, rng.randint(5, 18))},
-        {"title": paper.title.upper().replace("É", "É") + "."},
+        {"title": paper.title.upper().replace("É", "E\u0301") + "."},
         {"title": paper.title.replace(" ", "\xa0 ", 1)},
         {"authors": rng.choice([None, paper.authors + ", et al."])},
         {"venue": rng.choice(VENUES)},
@@ -111,10 +113,12 @@ def feed(seed=0):
     deliveries = []
     for number in range(110):
         paper = rng.choice(known)
-        paper = paper._replace(paper_id=rng.choice([paper.paper_id, rng.choice(known)[0], f"n{number}"]))
+        paper_id = rng.choice([paper.paper_id, rng.choice(known).paper_id, f"n{number}"])
+        paper = paper._replace(paper_id=paper_id)
         changed = START + timedelta(hours=12 * rng.randrange(50))
         received = changed + timedelta(hours=rng.choice([-12, 0, 0, 24, 36, 480]))
-        deliveries.append(Delivery(number, rng.choice(["left", "right"]), *paper, changed, received))
+        side = rng.choice(["left", "right"])
+        deliveries.append(Delivery(number, side, *paper, changed, received))
     return deliveries + rng.sample(deliveries, 15)
 
 
@@ -131,7 +135,8 @@ def labels():
 def dump_lines(papers, index_first=False, seed=0):
     rng = random.Random(seed)
     junk = ["#t n.d.", "#t+2001", "#t２００１", "#t99999999999", "#t 1999\xa0", " #t1998", "#cited 3"]
-    junk += ["#*Again\x0cand again\x85", "#%17", "#!" + "long " * 40, "#T2000", "#index", "#@"]
+    junk += ["#*Again\x0cand\u2028again\x85", "#%17", "#!" + "long " * 40]
+    junk += ["#T2000", "#index", "#@"]
     lines = ["Export of records", "#t2000"]
     for paper in papers:
         values = zip(("#index", "#*", "#@", "#c", "#t"), paper, strict=True)
@@ -164,7 +169,8 @@ def dump_files():
     good = "#index1\n#cVLDB\n#t2000\n"
     wide = good.encode("UTF-16LE")
     contents += [(None, good.encode()), ("unknown", good.encode()), ("UTF-8", b"")]
-    contents += [("UTF-8", good.encode() + tail) for tail in (b"\xff", b"\xed\xa0\x80", b"\xc0\xaf")]
+    invalid_utf_8 = (b"\xff", b"\xed\xa0\x80", b"\xc0\xaf")
+    contents += [("UTF-8", good.encode() + tail) for tail in invalid_utf_8]
     contents += [("UTF-16LE", wide + tail) for tail in (b"a", b"\x00\xd8", b"\x00\xdca\x00")]
     return [
         (number, ("left", "right")[number % 2], *content, START + timedelta(days=number))

@@ -68,7 +68,8 @@ def stop_before_writing(table_path):
             raise RuntimeError("stopped by the test")
         write(table, *arguments, **named)
 
-    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="by the test"):
+    stopped = pytest.raises(Exception, match="stopped by the test")
+    with patch.object(Table, "_write", write_or_stop), stopped:
         yield
 
 

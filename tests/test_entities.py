@@ -69,7 +69,8 @@ def test_propagation_in_odd_catalogs(spark, data_dirs):
 
 def test_chains_stock_titles_and_sequels_are_split(spark):
     left, right = made_up.chain(20)
-    place = {p.paper_id: n for n, p in enumerate(p for pair in zip(left, right, strict=True) for p in pair)}
+    in_order = [paper for pair in zip(left, right, strict=True) for paper in pair]
+    place = {paper.paper_id: n for n, paper in enumerate(in_order)}
     long_title = "A rather long title about linking records, Part "
     for side in (left, right):
         side += [Paper(venue, "Editorial", None, venue) for venue in ("VLDB", "ICDE")]
@@ -90,8 +91,9 @@ def test_chains_stock_titles_and_sequels_are_split(spark):
 
 def test_splitting_refines_entities_and_keeps_true_pairs_together(spark, data_dirs):
     rows = entities.split_chained_entities(spark, data_dirs["small"]).collect()
-    assert_same_rows([row[:4] for row in rows], run_sql(entities_sql.ENTITY_CLUSTERS, data_dirs["small"])[1])
-    assert len({(row.entity_id, row.group_id) for row in rows}) == len({row.group_id for row in rows})
+    _, whole_entities = run_sql(entities_sql.ENTITY_CLUSTERS, data_dirs["small"])
+    assert_same_rows([row[:4] for row in rows], whole_entities)
+    assert all(len(ids) == 1 for ids in grouped((row.entity_id, row.group_id) for row in rows))
     assert max(row.group_size for row in rows) < max(row.entity_size for row in rows)
 
     paper = {(row.side, row.paper_id): row for row in rows}
@@ -103,7 +105,11 @@ def test_splitting_refines_entities_and_keeps_true_pairs_together(spark, data_di
 
 @pytest.mark.parametrize(
     "query",
-    [entities.one_to_one_links, entities.split_chained_entities, matching.propagate_matches_by_authors],
+    [
+        entities.one_to_one_links,
+        entities.split_chained_entities,
+        matching.propagate_matches_by_authors,
+    ],
 )
 def test_empty_catalogs(spark, data_dirs, query):
     assert query(spark, data_dirs["empty"]).count() == 0

@@ -6,7 +6,14 @@ from collections import Counter
 import pytest
 
 from papertwine.operators import estimates, review
-from papertwine.queries import blocking, blocking_sql, evaluation, evaluation_sql, matching, matching_sql
+from papertwine.queries import (
+    blocking,
+    blocking_sql,
+    evaluation,
+    evaluation_sql,
+    matching,
+    matching_sql,
+)
 from papertwine.sources.datasets import read_catalogs
 from tests.support import run_sql
 
@@ -41,8 +48,9 @@ def test_nearly_all_nearest_papers_are_found(spark, data_dir):
 
 
 def test_block_counts(spark, data_dir):
-    true = {year: counts for year, *counts in run_sql(blocking_sql.NGRAM_BLOCKS_PER_YEAR, data_dir)[1]}
-    found = {year: counts for year, *counts in blocking.approx_ngram_block_counts(spark, data_dir).collect()}
+    _, exact = run_sql(blocking_sql.NGRAM_BLOCKS_PER_YEAR, data_dir)
+    estimated = blocking.approx_ngram_block_counts(spark, data_dir).collect()
+    true, found = ({year: counts for year, *counts in rows} for rows in (exact, estimated))
     assert found.keys() == true.keys()
     for year, counts in true.items():
         assert found[year] == pytest.approx(counts, rel=0.05, abs=2)

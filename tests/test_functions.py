@@ -25,7 +25,13 @@ def apply(spark):
 
 @pytest.mark.parametrize(
     ("left", "right", "expected"),
-    [("kitten", "sitting", 1 - 3 / 7), ("é", "e", 0), ("a𠮷", "a𝒩", 0.5), (" ", " ", 1), ("", "", 0)],
+    [
+        ("kitten", "sitting", 1 - 3 / 7),
+        ("é", "e", 0),
+        ("a𠮷", "a𝒩", 0.5),
+        (" ", " ", 1),
+        ("", "", 0),
+    ],
 )
 def test_edit_similarity_counts_code_points(apply, left, right, expected):
     assert apply(edit_similarity, left, right) == expected
@@ -59,7 +65,7 @@ def test_bit_parallel_distance_with_a_large_alphabet():
         (text.character_set, "abc", "abd", 0.5),
         (text.character_set, "a𠮷a", "𠮷a", 1),
         (text.token_set, "a b", "b a c", 2 / 3),
-        (text.token_set, " a\xa0b ", "a b", 1),
+        (text.token_set, " a\xa0b\u2003", "a b", 1),
         (text.token_set, " ", " ", 0),
     ],
 )
@@ -84,11 +90,11 @@ def test_parse_year(apply, value, expected):
 
 
 def test_terms_end_at_combining_marks(apply):
-    assert apply(text.terms, "A Cafés log_2 ΟΔΟΣ a-b") == ["cafe", "log_2", "οδος"]
+    assert apply(text.terms, "A Cafe\u0301s log_2 ΟΔΟΣ a-b") == ["cafe", "log_2", "οδος"]
 
 
 def test_normalize_evens_out_case_accents_and_punctuation(apply):
-    assert apply(text.normalize, " CAFÉ, café\xa0– Łódź! ") == "cafe cafe łodz"
+    assert apply(text.normalize, " CAFÉ, cafe\u0301\xa0– Łódź! ") == "cafe cafe łodz"
 
 
 def test_digest_tells_null_from_empty_and_keeps_values_apart(apply):

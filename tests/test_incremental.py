@@ -59,12 +59,14 @@ def test_the_next_update_completes_a_stopped_one(
 
 def test_an_entity_splits_and_merges_again(spark, tmp_path):
     def entity_sizes():
-        return sorted(row["count"] for row in stored.assignment.read().groupBy("entity_id").count().collect())
+        sizes = stored.assignment.read().groupBy("entity_id").count()
+        return sorted(size for _, size in sizes.collect())
 
     left, right = made_up.chain(9)
     stored = StoredEntities(spark, str(tmp_path))
     stored.create(papers(spark, left), papers(spark, right))
-    for number, (paper, sizes) in enumerate([(left[2]._replace(title="?"), [1, 4, 4]), (left[2], [9])]):
+    versions = [(left[2]._replace(title="?"), [1, 4, 4]), (left[2], [9])]
+    for number, (paper, sizes) in enumerate(versions):
         stored.update(small_frame(spark, [Delivery(number, "left", *paper, START, START)], FEED))
         assert entity_sizes() == sizes
 

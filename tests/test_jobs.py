@@ -1,7 +1,6 @@
 """The file-to-file jobs, run through the command line. The dumps are made up for the tests."""
 
 import json
-import re
 
 import pytest
 
@@ -23,9 +22,7 @@ def dumps(tmp_path_factory):
         (folder / name).write_text(text)
         paths.append(str(folder / name))
         parsed = map(Paper._make, brute_force.parse_dump(text))
-        selected.append(
-            [p for p in parsed if 1995 <= p.pub_year <= 2004 and re.search("(?i)vldb|sigmod", p.venue)]
-        )
+        selected.append(brute_force.selected(parsed))
     return paths, selected
 
 

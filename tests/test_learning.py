@@ -63,7 +63,8 @@ def test_cross_validation_beats_the_plain_rule_and_repeats(spark, data_dirs, ver
     assert all(row.predicted == (row.probability >= 0.5) for row in rows)
     plain = f1(verdict[1:] for verdict in verdicts.values())
     assert f1((row.is_match, row.predicted) for row in rows) > plain + 0.05
-    assert rows == sorted(models.cross_validate_match_classifier(spark, data_dirs["small"]).collect())
+    again = models.cross_validate_match_classifier(spark, data_dirs["small"])
+    assert rows == sorted(again.collect())
 
 
 def test_a_prediction_does_not_depend_on_its_own_verdicts(spark, data_dirs):

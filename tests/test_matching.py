@@ -24,7 +24,8 @@ def edited_texts(rng, threshold):
         evenly = {round(i * length / edits) for i in range(edits)}
         spaced = "".join("#" if i in evenly else letter for i, letter in enumerate(text))
         partners = [text, spaced, text[edits:], text[: length - edits], "#" * gain + text]
-        partners += [text[: length // 2] + "#" * gain + text[length // 2 :], text + "#" * (gain + 1)]
+        middle = length // 2
+        partners += [text[:middle] + "#" * gain + text[middle:], text + "#" * (gain + 1)]
         partners += ["#" * (edits // 2) + text[: length - edits // 2]]
         yield [text], partners + [made_up.mistype(rng, text, edits + more) for more in range(3)]
 
@@ -35,7 +36,8 @@ def overlapping_sets(rng, threshold):
         words = [chr(0x4E00 + n) * 2 for n in rng.sample(range(5000), 3 * size + 3)]
         allowed = int(size * (1 - threshold) + 1e-9)
         shifts = [(0, 0), (allowed, 0), (allowed + 1, 0), (allowed // 2, allowed // 2 + 1)]
-        shifts += [(0, min(2 * size, int(size / threshold + 1e-9) - size) + more) for more in (0, 1)]
+        gain = min(2 * size, int(size / threshold + 1e-9) - size)
+        shifts += [(0, gain), (0, gain + 1)]
         yield [" ".join(words[:size])], [" ".join(words[a : size + b]) for a, b in shifts]
 
 
@@ -122,8 +124,9 @@ def test_some_mask_hides_any_few_bits(radius):
 
 
 def test_the_year_gate_holds_under_any_blocking(spark):
-    left = papers(spark, [Paper("a", "Same title", pub_year=1999), Paper("n", "Undated", pub_year=None)])
-    right = papers(spark, [Paper("b", "Same title", pub_year=2000), Paper("m", "Undated", pub_year=None)])
+    undated = Paper("n", "Undated", pub_year=None)
+    left = papers(spark, [Paper("a", "Same title", pub_year=1999), undated])
+    right = papers(spark, [Paper("b", "Same title", pub_year=2000), undated])
     assert match_ids(left, right, MatchRule(block_on=("venue",))).count() == 0
     assert match_ids(left, right, MatchRule(block_on=("venue",), require_equal=())).count() == 2
 

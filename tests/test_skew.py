@@ -8,7 +8,7 @@ from papertwine.operators import entities, review
 from papertwine.operators.key_blocking import block_pages
 from papertwine.operators.ranking import with_positions
 from papertwine.operators.sides import stack_sides
-from papertwine.operators.skew import grid_shape, key_loads, plan_tiles, tiled_join
+from papertwine.operators.skew import grid_shape, key_loads, lookup, plan_tiles, tiled_join
 from papertwine.runtime import materialize
 from tests import made_up
 from tests.support import assert_same_rows, papers
@@ -33,6 +33,17 @@ def rows_per_task(frame):
     return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def test_a_lookup_on_a_crowded_key_is_split(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(0, 90_000, 1, 9).selectExpr("if(id % 30 = 0, id, 1) AS k", "hash(id) AS v")
+    joined = lookup(rows, rows.groupBy("k").agg(F.max("v").alias("top")), ["k"], "left")
+    shares = rows_per_task(joined.where("coalesce(top, v) >= v"))
+    assert sum(shares) == 90_000
+    assert max(shares) < 30_000
+
+
 def test_a_tiled_join_returns_each_pair_once(spark):
     left = spark.range(3000).selectExpr("if(id < 2500, 0, id) AS k", "id AS a")
     right = spark.range(3000).selectExpr("if(id < 1100, 0, id) AS k", "id AS b")
@@ -40,7 +51,8 @@ def test_a_tiled_join_returns_each_pair_once(spark):
     fingerprint = F.count("*"), F.bit_xor(F.xxhash64("k", "a", "b"))
     assert grids.count() == 1
     assert_same_rows(
-        tiled_join(left, right, ["k"], grids).agg(*fingerprint), left.join(right, "k").agg(*fingerprint)
+        tiled_join(left, right, ["k"], grids).agg(*fingerprint),
+        left.join(right, "k").agg(*fingerprint),
     )
 
 
@@ -90,7 +102,7 @@ def test_copies_form_one_dense_entity(spark):
 
 def test_copies_are_paired_off_in_order(spark):
     links = one_to_one(copies(spark, COPIES), copies(spark, COPIES - 1), max_tail_rows=0)
-    assert_same_rows(links.selectExpr("count(*)", "count_if(left_id = right_id)"), [[COPIES - 1] * 2])
+    assert links.count() == links.where("left_id = right_id").count() == COPIES - 1
 
 
 def test_copies_get_the_same_suggestions(spark):

@@ -82,7 +82,7 @@ def test_dropped_records_keep_their_raw_lines(spark, tmp_path, configure):
 def test_undecodable_files_are_set_aside(spark, tmp_path):
     files = made_up.land_files(tmp_path / "landing", made_up.dump_files())
     result = load_landed_files(spark, str(tmp_path / "landing"), str(tmp_path / "bad"))
-    assert_same_rows(result.rows, [row for file in files for row in brute_force.parse_encoded(file)])
+    assert_same_rows(result.rows, brute_force.parse_encoded(files))
     assert_same_rows(
         Table(spark, str(tmp_path / "bad")).read().groupBy("problem").count(),
         [("unknown_charset", 2), ("invalid_bytes", 6)],
@@ -108,7 +108,7 @@ def test_each_csv_line_stands_alone(spark, tmp_path):
 
 
 def test_written_papers_come_back_unchanged_through_either_reader(spark, tmp_path):
-    awkward = ['"', '""', '"a"', 'a,"b"\\', '\\"', " a ", "NA", "null", "#x", "\t", "\x85 ", "𠮷"]
+    awkward = ['"', '""', '"a"', 'a,"b"\\', '\\"', " a ", "NA", "null", "#x", "\t", "\x85\u2028", "𠮷"]
     rows = [Paper(f"00{n}", text, text, text) for n, text in enumerate(awkward)]
     paper_csv.write_papers(papers(spark, [Paper("old", "Replaced")]), str(tmp_path))
     written = paper_csv.write_papers(papers(spark, [*rows, Paper("1e5", "", None)]), str(tmp_path))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -83,7 +84,7 @@ def test_links_to_the_catalog(replay):
     pairs += brute_force.scored_pairs(of_side("right"), left, 0.9)
     best = {(*d[:3], paper.paper_id): s for d, paper, s in sorted(pairs, key=lambda pair: pair[2])}
     job = replay(
-        lambda spark, folder: CatalogMatching(spark, folder, papers(spark, left), papers(spark, right)),
+        partial(CatalogMatching, left=papers(spark, left), right=papers(spark, right)),
         SHUFFLED,
         "links",
     )
@@ -113,9 +114,5 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     with stop_before_writing(job.papers.path):
         job.catch_up(watch_landed_files(spark, str(landing)))
     job.catch_up(watch_landed_files(spark, str(landing)))
-    parsed = [paper for file in landed for paper in brute_force.parse_encoded(file)]
-    assert_same_rows(
-        job.result(),
-        [p for p in parsed if 1995 <= p[-1] <= 2004 and re.search("(?i)vldb|sigmod", p[-2])],
-    )
+    assert_same_rows(job.result(), brute_force.selected(brute_force.parse_encoded(landed)))
     assert job.quarantine.read().count() == 8

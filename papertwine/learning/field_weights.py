@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.similarity import bounded_edit_similarity
 from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS, NgramBlocking, candidate_pairs
-from papertwine.runtime import small_frame, spread
+from papertwine.runtime import small_frame
 from papertwine.schema import PAPER_FIELDS
 
 FIELDS = ("title", "authors", "venue")
@@ -45,7 +45,7 @@ def count_patterns(
     same_venue = F.expr("coalesce(left_venue = right_venue AND left_venue != '', false)")
     left, right = (side.groupBy(*PAPER_FIELDS).count() for side in (left, right))
     counts = (
-        spread(candidate_pairs(left, right, blocking), "left_title", "right_title", "left_authors")
+        candidate_pairs(left, right, blocking)
         .groupBy(similar("title"), similar("authors"), same_venue)
         .agg(F.sum(F.col("left_count") * F.col("right_count")))
     )

@@ -5,7 +5,8 @@ unchanged in every similar text. Moreover, counted from the nearer end of the te
 segment number ``i`` has at most ``i`` edits before it and has moved by at most ``i`` places
 (Li, Deng, Wang and Feng, "Pass-Join", 2011). One side is therefore *cut* into segments, laid
 alternately from its front and its back, and the other side *probes* the few places where each
-of them could have ended up.
+of them could have ended up. Every *spare* segment beyond ``k + 1`` is one more that a similar
+text must share, which weeds out pairs that share a segment by chance.
 """
 
 from __future__ import annotations
@@ -19,17 +20,14 @@ from pyspark.sql import functions as F
 from papertwine.functions.numbers import EPSILON
 from papertwine.functions.similarity import bounded_edit_similarity, edit_budget, edit_similarity
 from papertwine.metrics.base import Metric, Signatures
+from papertwine.metrics.letter_counts import LetterCounts
 
-# Segments this far from their end of the text share one signature slot, which keeps the number
-# of probes linear in the length of very long texts.
-SHARED_SLOT_DEPTH = 8
-# Any two long texts share some segment by chance. Every so many letters get a spare segment,
-# and each spare one is one more that a similar text must share.
-LETTERS_PER_SPARE = 160
 # From this threshold up, cutting only the left side still leaves selective segments, and Spark's
-# banded distance is the quicker one. Below it the longer text of each pair is cut, which takes
-# fewer and so wider segments.
+# banded distance is the quicker one.
 TIGHT_THRESHOLD = 0.85
+# Segments from this number on share two signature slots, one per end of the text. That keeps the
+# number of probes linear in the length of very long texts.
+FIRST_SHARED_SLOT = 16
 
 
 @dataclass(frozen=True)
@@ -37,11 +35,15 @@ class EditSimilarity(Metric):
     """``1 - Levenshtein distance / longer length``.
 
     The search is exact unless ``exact_from`` is set above the match threshold. Pairs reaching
-    ``exact_from`` are then all found, and weaker ones whenever their edits leave a segment
-    intact, which is nearly always since real edits cluster. Scores are exact either way.
+    ``exact_from`` are then all found, and weaker ones whenever their edits leave a segment or
+    two intact, which is nearly always since real edits cluster. Scores are exact either way.
     """
 
-    exact_from: float = 0.0
+    exact_from: float | None = None
+
+    def __post_init__(self) -> None:
+        if self.exact_from is not None and not TIGHT_THRESHOLD <= self.exact_from <= 1:
+            raise ValueError(f"exact_from must be in [{TIGHT_THRESHOLD}, 1], got {self.exact_from}")
 
     def score(self, left: Column, right: Column) -> Column:
         return edit_similarity(left, right)
@@ -52,149 +54,184 @@ class EditSimilarity(Metric):
         return super().score_at_least(left, right, threshold)
 
     def signatures(self, threshold: float) -> Signatures:
-        return SegmentSignatures(threshold, max(threshold, self.exact_from))
+        if self.exact_from is not None and self.exact_from > threshold:
+            return CutSparsely(threshold, self.exact_from)
+        return CutLeft(threshold) if threshold >= TIGHT_THRESHOLD else CutLonger(threshold)
 
 
 @dataclass(frozen=True)
-class LetterCounts(Signatures):
-    """Rules pairs out by their lengths and by the letters in each half of their texts.
+class Segments:
+    """How to cut a text that may be ``edit_rate`` edits per letter away from its partners.
 
-    Letters fall into 64 classes. Word ``n`` of a half has a bit for each class that occurs more
-    than ``n`` times there. An edit removes at most one letter, so the bits one text has and the
-    other lacks bound the distance from below. Looser thresholds need more words to tell.
+    Methods that take a ``size`` take and return SQL expressions.
     """
 
-    threshold: float
+    edit_rate: float
+    letters_per_spare: int
 
-    def sketch(self, profiles: DataFrame) -> DataFrame:
-        bits = "transform(split(text, ''), letter -> shiftleft(1L, ascii(letter)))"
-        halves = profiles.selectExpr("*", f"{bits} AS bits").selectExpr(
-            "* EXCEPT (bits)",
-            "sort_array(slice(bits, 1, size(bits) DIV 2)) AS front",
-            "sort_array(slice(bits, size(bits) DIV 2 + 1, size(bits))) AS back",
-        )
+    def edits(self, size: str) -> str:
+        """The most edits between a text of ``size`` and any of its partners."""
+        return f"int({self.edit_rate}D * {size} + {EPSILON}D)"
 
-        def word(half: str, n: int) -> str:
-            # In sorted order, a letter that occurs more than n times meets itself n places on.
-            later = f"slice({half}, {n + 1}, size({half}))"
-            repeated = f"zip_with({half}, {later}, (a, b) -> a & b)" if n else half
-            return f"aggregate({repeated}, 0L, (word, bit) -> word | coalesce(bit, 0L))"
+    def width(self, size: str) -> str:
+        """The width of its segments, which never falls as the size grows."""
+        return f"greatest(1, int({size} / ({self.edit_rate}D * {size} + 1)))"
 
-        words = ", ".join(f"{word(half, n)} AS {half}{n}" for half, n in self._words)
-        sketch = f"struct(length(text) AS size, {words}) AS sketch"
-        return halves.selectExpr("* EXCEPT (front, back)", sketch)
+    def wanted(self, size: str) -> str:
+        """The number of segments it should have, spare ones included."""
+        return f"({self.edits(size)} + 1 + int({size} / {self.letters_per_spare}))"
 
-    def plausible(self, left: str, right: str) -> Column:
-        budget = edit_budget(F.expr(f"greatest({left}.size, {right}.size)"), self.threshold)
+    def count(self, size: str) -> str:
+        """As many of those as fit."""
+        return f"least({self.wanted(size)}, int({size} / {self.width(size)}))"
+
+    def cut(self, profiles: DataFrame) -> DataFrame:
+        """A row and a ``signature`` per segment."""
+        numbered = self._with_letters(profiles).selectExpr(
+            "*",
+            f"{self.width('size')} AS width",
+            f"explode(sequence(0, {self.count('size')} - 1)) AS number",
+        )
+        slot = f"least(number, {FIRST_SHARED_SLOT} + number % 2)"
+        return self._signed(numbered, profiles, slot, offset="int(number / 2) * width")
+
+    def probe(self, profiles: DataFrame, shortest: str, longest: str, count: str) -> DataFrame:
+        """The places of the first ``count`` segments of any partner within the two sizes."""
+        last_number = f"{count} - 1"
+        widths = f"sequence({self.width(shortest)}, {self.width(longest)})"
+        deepest = f"int(if(slot < {FIRST_SHARED_SLOT}, slot, {last_number}) / 2)"
+        first, last = "int(slot / 2) * (width - 1)", f"least({deepest} * (width + 1), size - width)"
+        slots = f"sequence(0, least({last_number}, {FIRST_SHARED_SLOT + 1}))"
+        places = (
+            self._with_letters(profiles)
+            .selectExpr("*", f"explode({widths}) AS width")
+            .selectExpr("*", f"explode({slots}) AS slot")
+            .where(f"{first} <= {last}")
+            .selectExpr("*", f"explode(sequence({first}, {last})) AS offset")
+        )
+        return self._signed(places, profiles, "slot", "offset")
 
-        def least_edits(own: str, other: str) -> Column:
-            words = (f"{half}{n}" for half, n in self._words)
-            lacking = (f"bit_count({own}.{word} & ~{other}.{word})" for word in words)
-            # Texts of unequal length are halved at different places, which moves the bound by
-            # half the difference.
-            return F.expr(f"{' + '.join(lacking)} - shiftright({own}.size - {other}.size + 1, 1)")
-
-        return (
-            (F.expr(f"abs({left}.size - {right}.size)") <= budget)
-            & (least_edits(left, right) <= budget)
-            & (least_edits(right, left) <= budget)
+    @staticmethod
+    def _with_letters(profiles: DataFrame) -> DataFrame:
+        # Fixed-width bytes make a substring cost the same anywhere in the text.
+        return profiles.where("text != ''").selectExpr(
+            "*", "sketch.size AS size", "encode(text, 'UTF-32') AS letters"
         )
 
-    @property
-    def _words(self) -> list[tuple[str, int]]:
-        depth = min(6, max(2, round(20 * (1 - self.threshold))))
-        return [(half, n) for half in ("front", "back") for n in range(depth)]
+    @staticmethod
+    def _signed(places: DataFrame, profiles: DataFrame, slot: str, offset: str) -> DataFrame:
+        start = f"if({slot} % 2 = 0, {offset}, size - {offset} - width)"
+        signature = f"xxhash64({slot}, substr(letters, 4 * {start} + 1, 4 * width))"
+        return places.select(*profiles.columns, F.expr(signature).alias("signature"))
 
 
 @dataclass(frozen=True)
-class SegmentSignatures(LetterCounts):
-    """Cuts and probes with enough segments to find every pair that reaches ``exact_from``."""
+class CutLeft(Signatures):
+    """For tight thresholds: the left side is cut for its longest partner, the right probes."""
 
-    exact_from: float
+    threshold: float
 
     @property
-    def _one_way(self) -> bool:
-        return self.exact_from >= TIGHT_THRESHOLD
+    def segments(self) -> Segments:
+        # Only long texts need spares: any two of them share some segment.
+        return Segments((1 - self.threshold) / self.threshold, letters_per_spare=160)
 
     @property
-    def _cut_rate(self) -> float:
-        """Edits to allow for per letter of the text that is cut."""
-        return (1 - self.exact_from) / (self.exact_from if self._one_way else 1)
+    def letters(self) -> LetterCounts:
+        return LetterCounts(depth=2)
+
+    def sketch(self, profiles: DataFrame) -> DataFrame:
+        return self.letters.sketch(profiles)
 
     def emit(self, profiles: DataFrame, side: str) -> DataFrame:
-        # Fixed-width bytes make a substring cost the same anywhere in the text.
-        texts = profiles.where("text != ''").selectExpr(
-            "*", "sketch.size AS size", "encode(text, 'UTF-32') AS letters"
-        )
-        if self._one_way:
-            places = self._cuts(texts, "left") if side == "left" else self._probes(texts, "left")
-        else:
-            other = "right" if side == "left" else "left"
-            places = self._cuts(texts, side).unionByName(self._probes(texts, other))
-            is_cut = F.col("cut_side") == side
-            places = places.withColumn("sketch", F.col("sketch").withField("is_cut", is_cut))
-        start = "if(slot % 2 = 0, offset, size - offset - width)"
-        segment = f"substr(letters, 4 * {start} + 1, 4 * width)"
-        return places.selectExpr("*", f"xxhash64(cut_side, slot, {segment}) AS signature")
+        if side == "left":
+            return self.segments.cut(profiles)
+        sizes = _partner_sizes(self.threshold)
+        return self.segments.probe(profiles, *sizes, self.segments.wanted("size"))
 
     def plausible(self, left: str, right: str) -> Column:
-        alike = super().plausible(left, right)
-        if self._one_way:
-            return alike
-        return F.expr(f"if({left}.size >= {right}.size, {left}.is_cut, {right}.is_cut)") & alike
+        return self.letters.may_reach(left, right, self.threshold)
 
     def least_hits(self, left: str, right: str) -> Column:
-        longer = f"greatest({left}.size, {right}.size)"
-        cut = f"{left}.size" if self._one_way else longer
-        if self.exact_from > self.threshold:
-            return F.expr(f"{self._segments(cut)} - {self._edits(cut)}")
-        return F.expr(self._segments(cut)) - edit_budget(F.expr(longer), self.threshold)
+        budget = edit_budget(F.expr(f"greatest({left}.size, {right}.size)"), self.threshold)
+        cut, probed = self.segments.count(f"{left}.size"), self.segments.wanted(f"{right}.size")
+        return F.expr(f"least({cut}, {probed})") - budget
 
     def most_signatures(self, side: str, texts: int, letters: int) -> float:
-        if self._one_way and side == "left":
-            return texts + letters * (self._cut_rate + 1 / LETTERS_PER_SPARE)
+        if side == "left":
+            return texts + letters * (self.segments.edit_rate + 1 / self.segments.letters_per_spare)
         # A text probes with at most two widths, and with each at most twice per letter.
         return 4 * letters if self.threshold >= TIGHT_THRESHOLD else math.inf
 
-    def _edits(self, size: str) -> str:
-        """The most edits between a cut text of ``size`` and any partner that must be found."""
-        return f"int({self._cut_rate}D * {size} + {EPSILON}D)"
 
-    def _width(self, size: str) -> str:
-        """Segment width for a text of ``size``. It never falls as the size grows."""
-        return f"greatest(1, int({size} / ({self._cut_rate}D * {size} + 1)))"
+@dataclass(frozen=True)
+class CutSparsely(CutLeft):
+    """The approximate search: segments as for ``exact_from``, partners as for ``threshold``."""
 
-    def _wanted_segments(self, size: str) -> str:
-        return f"({self._edits(size)} + 1 + int({size} / {LETTERS_PER_SPARE}))"
+    exact_from: float
 
-    def _segments(self, size: str) -> str:
-        return f"least({self._wanted_segments(size)}, int({size} / {self._width(size)}))"
+    @property
+    def segments(self) -> Segments:
+        return CutLeft(self.exact_from).segments
 
-    def _cuts(self, texts: DataFrame, cut_side: str) -> DataFrame:
-        numbered = texts.selectExpr(
-            "*",
-            f"{self._width('size')} AS width",
-            f"explode(sequence(0, {self._segments('size')} - 1)) AS number",
-        )
-        return numbered.selectExpr(
-            "* EXCEPT (number)",
-            f"least(number, {2 * SHARED_SLOT_DEPTH} + number % 2) AS slot",
-            "int(number / 2) * width AS offset",
-            f"'{cut_side}' AS cut_side",
-        )
+    @property
+    def letters(self) -> LetterCounts:
+        return LetterCounts(depth=6)
 
-    def _probes(self, texts: DataFrame, cut_side: str) -> DataFrame:
-        shortest = f"ceil(size * {self.threshold}D - {EPSILON}D)" if self._one_way else "size"
-        longest = f"floor(size / {self.threshold}D + {EPSILON}D)"
-        last_number = f"{self._wanted_segments(longest)} - 1"
-        slots = texts.selectExpr(
-            "*", f"explode(sequence({self._width(shortest)}, {self._width(longest)})) AS width"
-        ).selectExpr(
-            "*", f"explode(sequence(0, least({last_number}, {2 * SHARED_SLOT_DEPTH + 1}))) AS slot"
-        )
-        deepest = f"int(if(slot < {2 * SHARED_SLOT_DEPTH}, slot, {last_number}) / 2)"
-        first = "int(slot / 2) * (width - 1)"
-        last = f"least({deepest} * (width + 1), size - width)"
-        return slots.where(f"{first} <= {last}").selectExpr(
-            "*", f"explode(sequence({first}, {last})) AS offset", f"'{cut_side}' AS cut_side"
+    def least_hits(self, left: str, right: str) -> Column:
+        # A pair whose letters barely allow a match has to show a further segment.
+        is_close = self.letters.may_reach(left, right, (self.threshold + self.exact_from) / 2)
+        segments, cut, probed = self.segments, f"{left}.size", f"{right}.size"
+        sure = F.least(
+            F.expr(f"{segments.count(cut)} - {segments.edits(cut)}"),
+            F.expr(f"{segments.wanted(probed)} - {segments.edits(probed)}"),
         )
+        return sure + F.when(is_close, 0).otherwise(1)
+
+
+@dataclass(frozen=True)
+class CutLonger(Signatures):
+    """For loose thresholds: both sides cut and probe, and the longer text's segments count.
+
+    That doubles the signatures, but a text then needs fewer and so wider segments.
+    """
+
+    threshold: float
+
+    @property
+    def segments(self) -> Segments:
+        return Segments(1 - self.threshold, letters_per_spare=30)
+
+    @property
+    def letters(self) -> LetterCounts:
+        return LetterCounts(depth=3 if self.threshold >= 0.8 else 5)
+
+    def sketch(self, profiles: DataFrame) -> DataFrame:
+        return self.letters.sketch(profiles)
+
+    def emit(self, profiles: DataFrame, side: str) -> DataFrame:
+        def marked(signed: DataFrame, is_cut: bool) -> DataFrame:
+            left_is_cut = F.lit(is_cut == (side == "left"))
+            return signed.withColumns(
+                {
+                    "signature": F.xxhash64(left_is_cut, "signature"),
+                    "sketch": F.col("sketch").withField("is_cut", F.lit(is_cut)),
+                }
+            )
+
+        _, longest = _partner_sizes(self.threshold)
+        probes = self.segments.probe(profiles, "size", longest, self.segments.wanted(longest))
+        return marked(self.segments.cut(profiles), True).union(marked(probes, False))
+
+    def plausible(self, left: str, right: str) -> Column:
+        longer_is_cut = F.expr(f"if({left}.size >= {right}.size, {left}.is_cut, {right}.is_cut)")
+        return longer_is_cut & self.letters.may_reach(left, right, self.threshold)
+
+    def least_hits(self, left: str, right: str) -> Column:
+        longer = f"greatest({left}.size, {right}.size)"
+        return F.expr(f"{self.segments.count(longer)} - {self.segments.edits(longer)}")
+
+
+def _partner_sizes(threshold: float) -> tuple[str, str]:
+    """The least and the greatest size of a text that is similar to one of ``size``."""
+    return f"ceil(size * {threshold}D - {EPSILON}D)", f"int(size / {threshold}D + {EPSILON}D)"

@@ -13,7 +13,13 @@ from papertwine.functions.text import char_ngrams, digest, ngram_set, shares_ngr
 from papertwine.metrics.base import Signatures
 from papertwine.operators.sides import count_sides, require_columns, side_name, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.operators.text_join import attach_texts, find_candidates, pair_rows, profile_texts
+from papertwine.operators.text_join import (
+    Profile,
+    attach_texts,
+    find_candidates,
+    pair_rows,
+    profile_texts,
+)
 from papertwine.runtime import materialize, spread
 from papertwine.schema import SIDES
 
@@ -77,29 +83,6 @@ def block_index(papers: DataFrame, key: Sequence[str], blocking: NgramBlocking)
     )
 
 
-def link_values(
-    left: DataFrame,
-    right: DataFrame,
-    blocking: NgramBlocking,
-    on: Sequence[str] = ("pub_year",),
-    skipped: DataFrame | None = None,
-) -> DataFrame:
-    """Links between the distinct values of the column that agree in ``on`` and share a gram.
-
-    Returns ``*on``, ``shared_grams``, and each side's value and its number of ``copies``.
-    """
-    for side in (left, right):
-        require_columns(side, [*on, blocking.column])
-    if blocking.max_block_size is not None and skipped is None:
-        skipped = materialize(oversized_blocks(left, right, blocking))
-    signatures = _GramSignatures(blocking, skipped)
-    profiles = profile_texts(left, right, on, signatures, by=[blocking.column])
-    shared = find_candidates(*profiles, on, signatures).selectExpr(
-        "* EXCEPT (hits)", "int(hits) AS shared_grams"
-    )
-    return materialize(attach_texts(shared, *profiles, on, [blocking.column]))
-
-
 def candidate_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -110,10 +93,24 @@ def candidate_pairs(
     """Each pair of rows that agree in ``on`` and share a gram, once.
 
     Returns ``*on``, both rows' other columns with a side prefix, and ``shared_grams``. Grams are
-    joined between distinct values of the column, so repeated values add no comparisons.
+    joined between distinct values of the column, so repeated values add no comparisons. Pairs
+    can far outnumber rows, so they consist of ids until the last join.
     """
-    links = link_values(left, right, blocking, on, skipped)
-    return pair_rows(links, left, right, on, [blocking.column])
+    links, profiles = _link_values(left, right, blocking, on, skipped)
+    value = [*on, blocking.column]
+    left, right = (
+        rows.join(profile.texts.select(*value, "text_id"), value)
+        for rows, profile in zip((left, right), profiles, strict=True)
+    )
+    return pair_rows(links, left, right, on, by=["text_id"]).drop("left_text_id", "right_text_id")
+
+
+def count_candidates(
+    left: DataFrame, right: DataFrame, blocking: NgramBlocking, on: Sequence[str] = ("pub_year",)
+) -> int:
+    """The number of rows that :func:`candidate_pairs` would return."""
+    links, _ = _link_values(left, right, blocking, on, skipped=None)
+    return links.agg(total(F.col("left_copies") * F.col("right_copies"))).first()[0]
 
 
 def keep_sharing(
@@ -135,6 +132,25 @@ def keep_sharing(
     return lookup(pairs, usable, ["_values"], "left_semi").drop("_values")
 
 
+def _link_values(
+    left: DataFrame,
+    right: DataFrame,
+    blocking: NgramBlocking,
+    on: Sequence[str],
+    skipped: DataFrame | None,
+) -> tuple[DataFrame, tuple[Profile, Profile]]:
+    for side in (left, right):
+        require_columns(side, [*on, blocking.column])
+    if blocking.max_block_size is not None and skipped is None:
+        skipped = materialize(oversized_blocks(left, right, blocking))
+    signatures = _GramSignatures(blocking, skipped)
+    profiles = profile_texts(left, right, on, signatures, by=[blocking.column])
+    shared = find_candidates(*profiles, on, signatures).selectExpr(
+        "* EXCEPT (hits)", "int(hits) AS shared_grams"
+    )
+    return materialize(attach_texts(shared, *profiles, on, [])), profiles
+
+
 @dataclass(frozen=True, eq=False)
 class _GramSignatures(Signatures):
     """Every gram is a signature. It also travels as the sketch, so hits are counted exactly."""

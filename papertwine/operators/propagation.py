@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import reaches
 from papertwine.functions.text import author_names
-from papertwine.metrics.edit import EditSimilarity, LetterCounts
+from papertwine.metrics.base import Signatures
+from papertwine.metrics.edit import EditSimilarity
+from papertwine.metrics.letter_counts import LetterCounts
 from papertwine.operators.matching import MatchRule, distinct_rows, match_rows
 from papertwine.operators.text_join import link_profiles, pair_rows, profile_texts
 from papertwine.runtime import has_rows, materialize, together, union_all
@@ -21,12 +23,21 @@ _TEXT_AND_AUTHORS = ("text", "authors")
 
 
 @dataclass(frozen=True)
-class _NameSignatures(LetterCounts):
+class _NameSignatures(Signatures):
     """Only rows that share a name can be linked this way, so names are the signatures."""
 
+    threshold: float
+    letters: LetterCounts = LetterCounts(depth=6)
+
+    def sketch(self, profiles: DataFrame) -> DataFrame:
+        return self.letters.sketch(profiles)
+
     def emit(self, profiles: DataFrame, side: str) -> DataFrame:
         return profiles.withColumn("signature", F.explode(author_names("authors")))
 
+    def plausible(self, left: str, right: str) -> Column:
+        return self.letters.may_reach(left, right, self.threshold)
+
 
 def propagate_by_authors(
     left: DataFrame, right: DataFrame, strong: float = 0.9, weak: float = 0.7

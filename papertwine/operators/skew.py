@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from papertwine.runtime import small_frame, spread, task_count, union_all
 
-TILE_ROWS = 1024
+# A key is hot from this many rows on either side.
+TILE_ROWS = 256
 TILES_PER_TASK = 8
 # Bounds the broadcast list of grids. Keys that rank below it are joined whole.
 MAX_HOT_KEYS = 20_000

@@ -152,7 +152,9 @@ def _hot_signatures(lefts: DataFrame, rights: DataFrame) -> DataFrame | None:
 
     sample = stack_sides(sampled(lefts, "left"), sampled(rights, "right"))
     loads = (F.count_if(is_left()) * LOAD_SAMPLING, F.count_if(~is_left()) * LOAD_SAMPLING)
-    return plan_tiles(key_loads(sample, ["signature"], *loads))
+    # A pair costs only a sketch test here, so it takes more rows to make a key hot.
+    loads = key_loads(sample, ["signature"], *loads)
+    return plan_tiles(loads.where(F.greatest("left", "right") > 8 * TILE_ROWS))
 
 
 def attach_texts(
@@ -187,7 +189,8 @@ def pair_rows(
             key_loads(links, left_key, F.count("*"), F.max("left_copies")),
             key_loads(links, right_key, F.sum("left_copies"), F.max("right_copies")),
         )
-    links = links.drop("left_text_id", "right_text_id", "left_copies", "right_copies")
+    spent = [name for name in ("text_id", "copies") if name not in by]
+    links = links.drop(*(side_name(side, name) for side in SIDES for name in spent))
     with_left = tiled_join(links, prefixed(left, "left", on), left_key, grids)
     return tiled_join(with_left, prefixed(right, "right", on), right_key, grids)
 

@@ -11,7 +11,9 @@ from tests import made_up
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",

@@ -81,7 +81,7 @@ def test_set_and_cosine_joins_are_exact(spark, metric, threshold):
     assert_join_is_exact(spark, metric, threshold, blocks)
 
 
-@pytest.mark.parametrize("tile_rows", [2, 10**6], ids=["tiled", "shuffled"])
+@pytest.mark.parametrize("tile_rows", [1, 10**6], ids=["tiled", "shuffled"])
 def test_plans_for_large_inputs_give_the_same_pairs(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(text_join, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(text_join, "MAX_UNTILED_PAIRS", 0)
@@ -101,7 +101,7 @@ def test_the_bound_that_allows_a_broadcast_holds(spark, threshold):
     signatures = get_metric("levenshtein").signatures(threshold)
     texts = signatures.sketch(spark.range(1, 700).selectExpr("repeat('a', int(id)) AS text"))
     for side in ("left", "right"):
-        for length, rows in signatures.emit(texts, side).groupBy("size").count().collect():
+        for length, rows in signatures.emit(texts, side).groupBy("sketch.size").count().collect():
             assert rows <= signatures.most_signatures(side, 1, length) + 1e-9
 
 

@@ -108,7 +108,8 @@ def test_each_csv_line_stands_alone(spark, tmp_path):
 
 
 def test_written_papers_come_back_unchanged_through_either_reader(spark, tmp_path):
-    awkward = ['"', '""', '"a"', 'a,"b"\\', '\\"', " a ", "NA", "null", "#x", "\t", "\x85\u2028", "𠮷"]
+    awkward = ['"', '""', '"a"', 'a,"b"\\', '\\"', " a ", "NA", "null"]
+    awkward += ["#x", "\t", "\x85\u2028", "𠮷"]
     rows = [Paper(f"00{n}", text, text, text) for n, text in enumerate(awkward)]
     paper_csv.write_papers(papers(spark, [Paper("old", "Replaced")]), str(tmp_path))
     written = paper_csv.write_papers(papers(spark, [*rows, Paper("1e5", "", None)]), str(tmp_path))

@@ -78,7 +78,7 @@ def test_no_text_is_counted_twice(replay):
     )
 
 
-def test_links_to_the_catalog(replay):
+def test_links_to_the_catalog(spark, replay):
     left, right = made_up.catalogs()
     pairs = brute_force.scored_pairs(of_side("left"), right, 0.9)
     pairs += brute_force.scored_pairs(of_side("right"), left, 0.9)

@@ -11,12 +11,14 @@ from papertwine.metrics import get_metric
 from papertwine.operators.matching import EDIT_RULE, MatchRule
 from papertwine.operators.sides import is_left, other_side
 from papertwine.operators.text_join import Profile, link_profiles, pair_rows, profile_texts
+from papertwine.runtime import broadcast_if_small
 
 
 class StandingPapers:
     """The stacked ``papers`` of both sources, profiled once and then searched many times.
 
-    Each arrival is compared with the standing papers of the other side only. In the results,
+    Each arrival is compared with the standing papers of the other side only. A small batch of
+    arrivals is broadcast, so the standing papers are scanned but not shuffled. In the results,
     ``side`` is the arrival's; columns of the two rows are prefixed ``standing`` and ``arrival``.
     """
 
@@ -40,11 +42,15 @@ class StandingPapers:
 
     def match(self, arrivals: DataFrame, keep: Sequence[str] = ("paper_id",)) -> DataFrame:
         """One row per matching pair of rows, with those of the ``keep`` columns that each has."""
-        rows = [
+        links = self._links(arrivals)
+        standing, arrived = (
             self._rule.texts(papers, "side", *(name for name in keep if name in papers.columns))
             for papers in (self._papers, arrivals)
-        ]
-        pairs = pair_rows(self._links(arrivals), *(side.distinct() for side in rows), self._on)
+        )
+        # Only the standing rows with a linked text enter a shuffle.
+        linked = broadcast_if_small(links.select(F.xxhash64("left_text").alias("linked")))
+        standing = standing.join(linked, F.xxhash64("text") == F.col("linked"), "left_semi")
+        pairs = pair_rows(links, standing.distinct(), arrived.distinct(), self._on)
         return _name_roles(pairs.drop("left_text", "right_text"))
 
     def _links(self, arrivals: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.runtime import materialize
+from papertwine.runtime import materialize, write_pass
 
 # Once contraction has left no more edges than this, one task is quicker than further passes.
 MAX_TAIL_EDGES = 200_000
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, max_tail_edges: int = MAX_TAIL_EDGES)
     moves = []
     for seed in itertools.count():
         moves.append(materialize(_choose_targets(edges, seed)))
-        edges = materialize(_contract(edges, moves[-1]))
+        edges = write_pass(_contract(edges, moves[-1]))
         remaining = edges.count()
         if remaining <= max_tail_edges:
             if remaining:

@@ -18,7 +18,7 @@ from papertwine.operators.ngram_blocking import (
 )
 from papertwine.operators.sides import require_columns
 from papertwine.operators.text_join import keep_similar, link_texts, pair_rows
-from papertwine.runtime import materialize, spread
+from papertwine.runtime import materialize
 from papertwine.schema import PAIR_KEY, SIDES
 
 
@@ -45,6 +45,9 @@ class MatchRule:
     normalized: bool = False
 
     def __post_init__(self) -> None:
+        for name in ("columns", "block_on", "require_equal"):
+            given = getattr(self, name)
+            object.__setattr__(self, name, (given,) if isinstance(given, str) else tuple(given))
         get_metric(self.metric)
         if not 0 < self.threshold <= 1:
             raise ValueError(f"threshold must be in (0, 1], got {self.threshold}")
@@ -156,5 +159,4 @@ def _score_ngram_candidates(
 ) -> DataFrame:
     left, right = metric.with_features(left), metric.with_features(right)
     pairs = candidate_pairs(left, right, rule.ngrams, rule.keys, skipped).drop("shared_grams")
-    scored_by = [name for name in pairs.columns if not name.endswith("_features")]
-    return keep_similar(spread(pairs, *scored_by), metric, rule.threshold)
+    return keep_similar(pairs, metric, rule.threshold)

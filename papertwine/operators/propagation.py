@@ -14,8 +14,9 @@ from papertwine.metrics.base import Signatures
 from papertwine.metrics.edit import EditSimilarity
 from papertwine.metrics.letter_counts import LetterCounts
 from papertwine.operators.matching import MatchRule, distinct_rows, match_rows
+from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import link_profiles, pair_rows, profile_texts
-from papertwine.runtime import has_rows, materialize, together, union_all
+from papertwine.runtime import has_rows, materialize, together, union_all, write_pass
 from papertwine.schema import PAIR_KEY
 
 _LINK_KEY = ["left_text_id", "right_text_id"]
@@ -76,19 +77,14 @@ def propagate_by_authors(
 def _spread_trust(links: DataFrame, strong: float) -> DataFrame:
     """The weak ``links`` that get accepted, with their ``step``: a breadth-first search."""
     shared = F.array_intersect(author_names("left_authors"), author_names("right_authors"))
-    is_strong = reaches(F.col("similarity"), strong)
-    latest, waiting, accepted = links.where(is_strong), links.where(~is_strong), []
+    from_the_start = F.when(reaches(F.col("similarity"), strong), 0).alias("step")
+    names = write_pass(links.select(*_LINK_KEY, from_the_start, F.explode(shared).alias("name")))
+    accepted = []
     for step in itertools.count(1):
-        confirmed = latest.select(F.explode(shared).alias("name")).distinct()
-        vouched = (
-            waiting.select(*_LINK_KEY, F.explode(shared).alias("name"))
-            .join(confirmed, "name", "left_semi")
-            .select(*_LINK_KEY, F.lit(step).alias("step"))
-            .distinct()
-        )
-        marked = materialize(waiting.join(vouched, _LINK_KEY, "left"))
-        latest = marked.where("step IS NOT NULL")
-        waiting = marked.where("step IS NULL").drop("step")
-        accepted.append(latest)
-        if not has_rows(latest):
-            return union_all(accepted)
+        waiting = names.where("step IS NULL").drop("step")
+        confirmed = names.where("step IS NOT NULL").select("name").distinct()
+        vouched = lookup(waiting, confirmed, ["name"], "left_semi").select(_LINK_KEY).distinct()
+        names = write_pass(waiting.join(vouched.withColumn("step", F.lit(step)), _LINK_KEY, "left"))
+        accepted.append(names.where("step IS NOT NULL").drop("name"))
+        if not has_rows(accepted[-1]):
+            return materialize(links.join(union_all(accepted).distinct(), _LINK_KEY))

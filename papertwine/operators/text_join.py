@@ -23,9 +23,18 @@ from papertwine.functions.numbers import uniform_hash
 from papertwine.metrics.base import Metric, Signatures
 from papertwine.operators.sides import is_left, prefixed, side_name, stack_sides
 from papertwine.operators.skew import TILE_ROWS, key_loads, plan_tiles, tiled_join
-from papertwine.runtime import MAX_BROADCAST_ROWS, has_rows, materialize, spread, with_column_once
+from papertwine.runtime import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    has_rows,
+    materialize,
+    spread,
+    with_column_once,
+)
 from papertwine.schema import SIDES
 
+# A side's texts are broadcast only up to this many letters; with features, some 20 bytes each.
+MAX_BROADCAST_LETTERS = 2_000_000
 # With no more pairs of texts than this, no signature can keep a task busy for long.
 MAX_UNTILED_PAIRS = 250_000_000
 # Signature frequencies are estimated from one text in this many.
@@ -39,6 +48,11 @@ class Profile(NamedTuple):
     count: int
     letters: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the texts may be broadcast."""
+        return self.letters <= MAX_BROADCAST_LETTERS and self.count <= MAX_BROADCAST_ROWS
+
 
 def link_texts(
     left: DataFrame, right: DataFrame, on: Sequence[str], metric: Metric, threshold: float
@@ -98,6 +112,9 @@ def link_profiles(
     """:func:`link_texts` for sides that are profiled already."""
     columns = [name for name in left.texts.columns if name in (*by, "features")]
     pairs = find_candidates(left, right, on, signatures).drop("hits")
+    if left.is_small != right.is_small:
+        # A few texts against many have few candidates, and the many need not be shuffled.
+        pairs = broadcast_if_small(materialize(pairs))
     pairs = attach_texts(pairs, left, right, on, columns)
     return materialize(keep_similar(pairs, metric, threshold))
 
@@ -122,14 +139,14 @@ def find_candidates(
             F.col("sketch").alias(f"{side}_sketch"),
         )
 
-    def is_small(profile: Profile, side: str) -> bool:
+    def has_few_signatures(profile: Profile, side: str) -> bool:
         most = signatures.most_signatures(side, profile.count, profile.letters)
         return most <= MAX_BROADCAST_ROWS
 
     lefts, rights = emit(left, "left"), emit(right, "right")
-    if is_small(left, "left"):
+    if has_few_signatures(left, "left"):
         joined = rights.join(F.broadcast(lefts), "signature")
-    elif is_small(right, "right"):
+    elif has_few_signatures(right, "right"):
         joined = lefts.join(F.broadcast(rights), "signature")
     else:
         may_be_hot = left.count * right.count > MAX_UNTILED_PAIRS
@@ -164,10 +181,13 @@ def attach_texts(
 
     Signatures hold the block only as a hash; it is compared by value here.
     """
-    wanted = [*on, "text_id", "copies", *columns]
-    return pairs.join(prefixed(left.texts.select(wanted), "left", on), "left_text_id").join(
-        prefixed(right.texts.select(wanted), "right", on), ["right_text_id", *on]
-    )
+    key: list[str] = []
+    larger_first = sorted(zip(SIDES, (left, right), strict=True), key=lambda own: own[1].is_small)
+    for side, profile in larger_first:
+        texts = prefixed(profile.texts.select(*on, "text_id", "copies", *columns), side, on)
+        texts = texts.hint("broadcast" if profile.is_small else "merge")
+        pairs, key = pairs.join(texts, [f"{side}_text_id", *key]), list(on)
+    return pairs
 
 
 def pair_rows(

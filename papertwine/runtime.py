@@ -73,6 +73,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_pass(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for a frame that the next pass of a loop will join again.
+
+    A checkpoint keeps Spark's size estimate, which each join multiplies, until after some twenty
+    passes the planner spends all its time on that one number. A written table has a real size.
+    """
+    spark = frame.sparkSession
+    folder = work_folder(spark, "pass")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-bound stage: the configured shuffle width, at least one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -49,17 +49,17 @@ def test_one_to_one_links_of_odd_catalogs(spark, data_dirs):
     assert_same_rows(entities.one_to_one_links(spark, data_dirs["odd"]), expected)
 
 
-def test_trust_spreads_one_co_author_at_a_time(spark):
-    bylines = ["Ann", "Ann, Bob", "Bob,Cyd ", "Cyd, Dee", "Eve"]
+def test_trust_spreads_one_co_author_at_a_time_however_far(spark):
+    bylines = ["A0", *(f"A{n},A{n + 1} " for n in range(26)), "Stranger"]
     left, right = (
         [
-            Paper(str(n), letter * 24 + mark * 6 * (n > 0), byline)
-            for n, (letter, byline) in enumerate(zip("abcde", bylines, strict=True))
+            Paper(str(n), "t" * 24 + mark * 6 * (n > 0), byline, pub_year=n)
+            for n, byline in enumerate(bylines)
         ]
         for mark in "!?"
     )
     found = propagate_by_authors(papers(spark, left), papers(spark, right))
-    assert_same_rows(found.select("left_id", "first_round"), [(str(n), n) for n in range(4)])
+    assert_same_rows(found.select("left_id", "first_round"), [(str(n), n) for n in range(27)])
 
 
 def test_propagation_in_odd_catalogs(spark, data_dirs):

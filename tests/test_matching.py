@@ -84,6 +84,7 @@ def test_set_and_cosine_joins_are_exact(spark, metric, threshold):
 @pytest.mark.parametrize("tile_rows", [1, 10**6], ids=["tiled", "shuffled"])
 def test_plans_for_large_inputs_give_the_same_pairs(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(text_join, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(text_join, "MAX_BROADCAST_LETTERS", 0)
     monkeypatch.setattr(text_join, "MAX_UNTILED_PAIRS", 0)
     monkeypatch.setattr(text_join, "LOAD_SAMPLING", 2)
     monkeypatch.setattr(text_join, "TILE_ROWS", tile_rows)
@@ -96,6 +97,18 @@ def test_plans_for_large_inputs_give_the_same_pairs(spark, monkeypatch, tile_row
     )
 
 
+@pytest.mark.parametrize("few_on_the", ["left", "right"])
+def test_a_few_papers_against_many(spark, monkeypatch, few_on_the):
+    monkeypatch.setattr(text_join, "MAX_BROADCAST_ROWS", 400)
+    monkeypatch.setattr(text_join, "MAX_BROADCAST_LETTERS", 100)
+    few, many = [Paper("new", "Editorial.", made_up.PEOPLE[1])], made_up.catalogs()[0]
+    left, right = (few, many) if few_on_the == "left" else (many, few)
+    assert_same_rows(
+        match_rows(papers(spark, left), papers(spark, right)).select("left_id", "right_id"),
+        [(a.paper_id, b.paper_id) for a, b, _ in brute_force.scored_pairs(left, right, 0.9)],
+    )
+
+
 @pytest.mark.parametrize("threshold", [0.85, 0.9, 0.99])
 def test_the_bound_that_allows_a_broadcast_holds(spark, threshold):
     signatures = get_metric("levenshtein").signatures(threshold)

@@ -58,12 +58,22 @@ def test_a_dump_stored_in_parts_is_one_file(spark, tmp_path):
     )
 
 
-def test_encodings(spark, tmp_path):
-    (tmp_path / "dump").write_bytes("#*Café\xa0\n#t2000".encode("latin-1"))
-    assert read_dumps(spark, str(tmp_path), encoding="latin-1").first().title == "Café"
-    for refused in ({"encoding": "UTF-16"}, {"encoding": "no such"}, {"dialect": "xml"}):
-        with pytest.raises(ValueError):
-            read_dumps(spark, str(tmp_path), **refused)
+@pytest.mark.parametrize(
+    ("encoding", "title"), [("latin-1", "Café"), ("cp1252", "“Œuvre”"), ("koi8-r", "запрос")]
+)
+def test_one_byte_encodings(spark, tmp_path, encoding, title):
+    (tmp_path / "dump").write_bytes(f"#*{title}\xa0\n#t2000".encode(encoding))
+    assert read_dumps(spark, str(tmp_path), encoding=encoding).first().title == title
+
+
+@pytest.mark.parametrize(
+    "option",
+    [{"encoding": "UTF-16"}, {"encoding": "shift_jis"}, {"encoding": "none"}, {"dialect": "xml"}],
+    ids=str,
+)
+def test_unreadable_formats_are_refused(spark, tmp_path, option):
+    with pytest.raises(ValueError):
+        read_dumps(spark, str(tmp_path), **option)
 
 
 def test_dropped_records_keep_their_raw_lines(spark, tmp_path, configure):

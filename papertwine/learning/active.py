@@ -12,9 +12,11 @@ from papertwine.learning.classifier import (
     is_held_out,
     labelled_examples,
 )
+from papertwine.operators.cohorts import stand_ins
 from papertwine.operators.evaluation import rate_each
+from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.runtime import materialize, together, union_all
-from papertwine.schema import PAIR_KEY
+from papertwine.schema import PAIR_KEY, PAPER_FIELDS
 
 
 def least_certain(pairs: DataFrame, model: PairClassifier, count: int) -> DataFrame:
@@ -43,8 +45,14 @@ def learn_actively(
     pairs are never asked about.
     """
     key = list(PAIR_KEY)
+
+    def distinct_candidates() -> DataFrame:
+        # A verdict on one copy of a paper teaches as much as one on each.
+        papers = stand_ins(stack_sides(left, right), PAPER_FIELDS)
+        return candidate_features(*split_sides(papers))
+
     examples, candidates = together(
-        lambda: labelled_examples(left, right, labels), lambda: candidate_features(left, right)
+        lambda: labelled_examples(left, right, labels), distinct_candidates
     )
     held_out = is_held_out(held_out_share, seed)
     answerable = examples.where(~held_out)

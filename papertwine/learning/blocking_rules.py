@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from papertwine.functions.numbers import total
 from papertwine.functions.text import empty_to_null, ngram_set, simplify
 from papertwine.learning.classifier import is_held_out
-from papertwine.operators.sides import count_sides, stack_sides
+from papertwine.operators.scoring import listed_papers
+from papertwine.operators.sides import is_left, prefixed, split_sides, stack_sides
 from papertwine.runtime import materialize, small_frame, spread, together
-from papertwine.schema import PAIR_KEY, PAPER_KEY
+from papertwine.schema import PAIR_KEY, PAPER_FIELDS, PAPER_KEY, SIDES
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,6 @@ def learn_blocking_rules(
     ``total_comparisons``, ``reduction`` and both recalls describe the rules chosen so far.
     """
     papers = stack_sides(left, right)
-    papers = materialize(_simplified(spread(papers, *papers.columns)))
     costs, (training, held_out), all_pairs = together(
         lambda: _costs(papers, rules),
         lambda: _coverage(papers, labels, rules, is_held_out(held_out_share, seed)),
@@ -100,48 +101,59 @@ def learn_blocking_rules(
     return small_frame(left.sparkSession, rows, schema)
 
 
-def _simplified(papers: DataFrame) -> DataFrame:
+def _blocks(rows: DataFrame, rules: Sequence[BlockingRule], *keep: str) -> DataFrame:
+    """``*keep, rule, block`` for every block that a rule puts one of the distinct ``rows`` in."""
     first_author = F.substring_index("authors", ",", 1)
     texts = {name: simplify(name) for name in ("title", "authors", "venue")}
     texts["first_surname"] = F.substring_index(simplify(first_author), " ", -1)
     texts["last_surname"] = F.substring_index(texts["authors"], " ", -1)
-    return papers.withColumns({name: empty_to_null(text) for name, text in texts.items()})
-
-
-def _blocks(papers: DataFrame, rules: Sequence[BlockingRule], *keep: str) -> DataFrame:
     by_rule = F.posexplode(F.array(*(rule.blocks() for rule in rules))).alias("rule", "blocks")
-    return papers.select(*keep, by_rule).select(*keep, "rule", F.explode("blocks").alias("block"))
+    return (
+        spread(rows, *rows.columns)
+        .withColumns({name: empty_to_null(text) for name, text in texts.items()})
+        .select(*keep, by_rule)
+        .select(*keep, "rule", F.explode("blocks").alias("block"))
+    )
 
 
 def _costs(papers: DataFrame, rules: Sequence[BlockingRule]) -> dict[int, int]:
-    sizes = _blocks(papers, rules, "side").groupBy("rule", "block").agg(*count_sides("rows"))
-    return dict(sizes.groupBy("rule").agg(F.expr("sum(left_rows * right_rows)")).collect())
+    """The comparisons that each rule would cause, by its number."""
+    pairs = total("count", is_left()) * total("count", ~is_left())
+    sizes = (
+        _blocks(papers.groupBy("side", *PAPER_FIELDS).count(), rules, "side", "count")
+        .groupBy("rule", "block")
+        .agg(pairs.alias("pairs"))
+    )
+    return dict(sizes.groupBy("rule").sum("pairs").collect())
 
 
 def _coverage(
     papers: DataFrame, labels: DataFrame, rules: Sequence[BlockingRule], held_out: Column
 ) -> tuple[dict[frozenset, int], dict[frozenset, int]]:
     """For the training and the held-out true pairs: how many each set of rules covers."""
-    ends = "stack(2, 'left', left_id, 'right', right_id) AS (side, paper_id)"
-    true_pairs = (
-        labels.groupBy(*PAIR_KEY)
-        .agg(F.avg(F.col("is_match").cast("int")).alias("support"))
-        .where("support > 0.5")
-        .selectExpr(*PAIR_KEY, ends)
+    support = F.avg(F.col("is_match").cast("int")).alias("support")
+    true_pairs = labels.groupBy(*PAIR_KEY).agg(support).where("support > 0.5")
+    rows = materialize(listed_papers(papers, true_pairs))
+    for side, sizes in zip(SIDES, split_sides(rows.groupBy(*PAPER_KEY).count()), strict=True):
+        true_pairs = true_pairs.join(prefixed(sizes, side), f"{side}_id")
+    # The blocks of the paper with fewer rows are looked up among those of its partner.
+    left, right = (f"struct('{side}' AS side, {side}_id AS paper_id)" for side in SIDES)
+    true_pairs = materialize(
+        true_pairs.selectExpr(
+            *PAIR_KEY,
+            f"if(left_count <= right_count, {left}, {right}) AS paper",
+            f"if(left_count <= right_count, {right}, {left}) AS partner",
+        )
     )
-    rows = materialize(spread(papers.distinct().join(true_pairs, list(PAPER_KEY)), *PAIR_KEY))
-    on_both_sides = F.expr("min(side = 'left') < max(side = 'left') AS on_both_sides")
-    known = rows.groupBy(*PAIR_KEY).agg(on_both_sides).where("on_both_sides")
+    blocks = _blocks(rows.withColumn("paper", F.struct(*PAPER_KEY)), rules, "paper").hint("merge")
     covering = (
-        _blocks(rows, rules, *PAIR_KEY, "side")
-        .groupBy(*PAIR_KEY, "rule", "block")
-        .agg(on_both_sides)
-        .where("on_both_sides")
+        true_pairs.join(blocks, "paper")
+        .join(blocks.withColumnRenamed("paper", "partner"), ["block", "rule", "partner"], "semi")
         .groupBy(*PAIR_KEY)
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     )
     # There are at most two rows per subset of the rules.
-    counts = known.join(covering, list(PAIR_KEY), "left").groupBy(held_out, "rules").count()
+    counts = true_pairs.join(covering, list(PAIR_KEY), "left").groupBy(held_out, "rules").count()
     coverage = {}, {}
     for is_held, numbers, pairs in counts.collect():
         coverage[is_held][frozenset(numbers or ())] = pairs

@@ -56,17 +56,21 @@ def _on_edges(free: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(free, ends, ["node"], "left_semi")
 
 
-def _certain_pairs(free: DataFrame, edges: DataFrame) -> DataFrame:
-    """Zip the queues of two texts that prefer each other, as far as nobody has a better offer."""
-    heads = free.groupBy("node").agg(F.min("paper_id").alias("head")).toDF("partner", "head")
+def _choices(free: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each free paper's best offer (``node, partner, cost``) and the ``second`` best.
+
+    A linked text offers the ``head`` of its queue, its smallest free id, at a ``cost`` of minus
+    the similarity.
+    """
+    heads = free.groupBy("node").agg(F.min("paper_id")).toDF("partner", "head")
     both_ways = "stack(2, left_node, right_node, right_node, left_node) AS (node, partner)"
     offers = lookup(edges.selectExpr(both_ways, "-similarity AS cost"), heads, ["partner"])
-    order = ["cost", "head", "partner", "node"]
-    offers = first_per_group(offers, ["node"], order, 2).drop("place")
-    # Two texts of one paper can lead to the same partner. Both papers then choose by left text.
-    own = lookup(free, offers, ["node"]).selectExpr("*", "if(side = 'left', node, partner) route")
-    choices = (
-        first_per_group(own, PAPER_KEY, ["cost", "head", "route", "partner", "node"], 2)
+    offers = first_per_group(offers, ["node"], ["cost", "head", "partner"], 2).drop("place")
+    # Several links can join the same two papers. Both then choose the one with the least left text.
+    left_node = F.expr("if(side = 'left', node, partner)")
+    order = ["cost", "head", left_node, "partner", "node"]
+    return (
+        first_per_group(lookup(free, offers, ["node"]), PAPER_KEY, order, 2)
         .groupBy(*PAPER_KEY)
         .agg(
             F.expr("min_by(struct(node, partner, cost), place) AS best"),
@@ -74,18 +78,26 @@ def _certain_pairs(free: DataFrame, edges: DataFrame) -> DataFrame:
         )
         .select(*PAPER_KEY, "best.*", "second")
     )
+
+
+def _certain_pairs(free: DataFrame, edges: DataFrame) -> DataFrame:
+    """Zip the queues of two texts that prefer each other, as far as nobody has a better offer.
+
+    The pair at some position is certain if neither paper's second offer comes before it, and if
+    all pairs ahead of it in the two queues are certain too.
+    """
     queues = with_positions(free, ["node"], ["paper_id"], F.lit(1))
-    queues = materialize(queues.join(choices, [*PAPER_KEY, "node"], "left"))
+    queues = materialize(queues.join(_choices(free, edges), [*PAPER_KEY, "node"], "left"))
     rights = queues.where("side = 'right' AND partner IS NOT NULL").selectExpr(
-        "partner AS node", "node AS partner", "position", "paper_id AS right_id", "second AS rival"
+        "partner AS node", "node AS partner", "position", "paper_id right_id", "second right_second"
     )
-    certain = (
+    zipped = queues.where("side = 'left'").join(rights, ["node", "partner", "position"], "left")
+    unrivalled = F.expr(
         "right_id IS NOT NULL"
         " AND coalesce(struct(cost, right_id AS head) <= second, true)"
-        " AND coalesce(struct(cost, paper_id AS head) <= rival, true)"
+        " AND coalesce(struct(cost, paper_id AS head) <= right_second, true)"
     )
-    zipped = queues.where("side = 'left'").join(rights, ["node", "partner", "position"], "left")
-    stops = zipped.where(f"NOT ({certain})").groupBy("node").agg(F.min("position").alias("stop"))
+    stops = zipped.where(~unrivalled).groupBy("node").agg(F.min("position").alias("stop"))
     return (
         lookup(zipped, stops, ["node"], "left")
         .where("stop IS NULL OR position < stop")
@@ -94,6 +106,8 @@ def _certain_pairs(free: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _settle_tail(free: DataFrame, edges: DataFrame) -> DataFrame:
+    """The plain greedy scan, with one heap entry per link for the heads of its two queues."""
+
     def greedy(papers: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         ordered = papers.sort_values("paper_id", ascending=False)
         queues = ordered.groupby("node", sort=False)["paper_id"].agg(list).to_dict()

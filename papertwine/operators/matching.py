@@ -15,6 +15,7 @@ from papertwine.operators.ngram_blocking import (
     candidate_pairs,
     keep_sharing,
     oversized_blocks,
+    rows_with_blocks,
 )
 from papertwine.operators.sides import require_columns
 from papertwine.operators.text_join import keep_similar, link_texts, pair_rows
@@ -116,6 +117,8 @@ def match_rows(
     if rule.counts_repeats and skipped is None:
         skipped = materialize(oversized_blocks(left, right, grams))
     metric = fit_metric(rule.metric, *rows)
+    if grams:
+        rows = rows_with_blocks(*rows, grams)
     if grams and metric.signatures(rule.threshold) is None:
         pairs = _score_ngram_candidates(*rows, rule, metric, skipped)
     else:

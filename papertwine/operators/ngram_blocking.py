@@ -113,6 +113,23 @@ def count_candidates(
     return links.agg(total(F.col("left_copies") * F.col("right_copies"))).first()[0]
 
 
+def rows_with_blocks(left: DataFrame, right: DataFrame, blocking: NgramBlocking) -> list[DataFrame]:
+    """Both sides without the rows that plainly are in no block.
+
+    A value may be too short for a gram, or be repeated so often that all its grams are skipped.
+    """
+    column = blocking.column
+    sides = [side.where(F.length(column) >= blocking.length) for side in (left, right)]
+    if blocking.max_block_size is None:
+        return sides
+    too_frequent = materialize(
+        value_counts(*sides, column)
+        .where(F.col("left_rows") + F.col("right_rows") > blocking.max_block_size)
+        .select(F.col("value").alias(column))
+    )
+    return [side.join(too_frequent, column, "left_anti") for side in sides]
+
+
 def keep_sharing(
     pairs: DataFrame, blocking: NgramBlocking, skipped: DataFrame | None = None
 ) -> DataFrame:

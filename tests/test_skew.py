@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from papertwine import BASELINE_RULE, EDIT_RULE, match_rows, one_to_one, rate_rules
+from papertwine import (
+    BASELINE_RULE,
+    EDIT_RULE,
+    MatchRule,
+    NgramBlocking,
+    match_ids,
+    match_rows,
+    one_to_one,
+    rate_rules,
+)
 from papertwine.operators import entities, review
 from papertwine.operators.key_blocking import block_pages
 from papertwine.operators.ranking import with_positions
@@ -94,6 +103,12 @@ def test_ratings_count_the_pairs_of_copies(spark):
     assert (rating.tp, rating.fp, rating.fn) == (COPIES**2, 0, 0)
 
 
+@pytest.mark.parametrize("blocking", [NgramBlocking(max_block_size=20), NgramBlocking(length=30)])
+def test_copies_that_are_in_no_block_are_not_paired(spark, blocking):
+    group = copies(spark, COPIES)
+    assert match_ids(group, group, MatchRule(ngrams=blocking)).count() == 0
+
+
 def test_copies_form_one_dense_entity(spark):
     group = copies(spark, COPIES)
     audit = entities.audit_entities(group, group)

@@ -86,15 +86,15 @@ class GrowingTfidfModel(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._counts = Table(spark, f"{folder}/counts", ("term",), "term STRING, df BIGINT")
-        self._corpus = Table(spark, f"{folder}/corpus", schema="digest BINARY")
+        self.counts = Table(spark, f"{folder}/counts", ("term",), "term STRING, df BIGINT")
+        self.corpus = Table(spark, f"{folder}/corpus", schema="digest BINARY")
 
     def seed(self, papers: DataFrame) -> None:
         """Start the corpus with the texts of ``papers``, unless it has been started."""
-        if not self._corpus.exists():
+        if not self.corpus.exists():
             texts = materialize(self.transform(papers).distinct())
-            self._counts.replace(count_terms(texts))
-            self._corpus.replace(texts.select("digest"))
+            self.counts.replace(count_terms(texts))
+            self.corpus.replace(texts.select("digest"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(EDIT_RULE.text()).withColumn("digest", digest("text"))
@@ -102,19 +102,19 @@ class GrowingTfidfModel(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         texts = materialize(batch.distinct())
         offered = broadcast_if_small(texts.select("digest"))
-        known = self._corpus.read().join(offered, "digest", "left_semi")
+        known = self.corpus.read().join(offered, "digest", "left_semi")
         new = materialize(texts.join(known, "digest", "left_anti"))
         added = materialize(count_terms(new))
         touched = broadcast_if_small(added.select("term"))
-        before = self._counts.read().join(touched, "term", "left_semi")
+        before = self.counts.read().join(touched, "term", "left_semi")
         # The corpus is written last: until then a retry finds the same texts new.
         summed = before.unionByName(added).groupBy("term").agg(F.sum("df").alias("df"))
-        self._counts.upsert(summed, label=label)
-        self._corpus.append(new.select("digest"), label)
+        self.counts.upsert(summed, label=label)
+        self.corpus.append(new.select("digest"), label)
 
     def model(self) -> TfidfModel:
         """The model of the corpus so far."""
-        return TfidfModel.from_counts(self._counts.read())
+        return TfidfModel.from_counts(self.counts.read())
 
     def result(self) -> DataFrame:
         return self.model().vocabulary

@@ -1,53 +1,3 @@
-"""The session and the data folders that all tests share."""
+"""Shared fixtures, and the runner that lets independent tests overlap."""
 
-import os
-
-import pytest
-
-from papertwine import build_session
-from tests import made_up
-
-# Many small jobs: planning and compiling cost more than running.
-SETTINGS = {
-    "spark.master": "local[*]",
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
-    "spark.default.parallelism": "3",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.ui.showConsoleProgress": "false",
-}
-
-
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session("papertwine-tests", SETTINGS)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
-@pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory):
-    """Folders of tables by name: given ones, odd ones built here, and empty ones."""
-    given = os.environ["TEST_DATA_DIR"]
-    return {
-        "tiny": f"{given}/sf0.001",
-        "small": f"{given}/sf0.01",
-        "odd": made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables()),
-        "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
-
-
-@pytest.fixture
-def configure(spark):
-    """Changes session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+pytest_plugins = ["tests.fixtures", "tests.side_by_side"]

@@ -1,9 +1,8 @@
 """Building frames, running DuckDB, and comparing results."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import duckdb
 import pytest
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, Row
 from papertwine.runtime import small_frame
 from papertwine.schema import PAPERS
 from papertwine.sources.datasets import TABLE_SCHEMAS
-from papertwine.sources.store import Table
 
 
 def papers(spark, rows):
@@ -43,33 +41,11 @@ def assert_agrees_with_sql(spark, query, statement, data_dir):
     assert_same_rows(result, rows)
 
 
-def run_ahead(request, check):
-    """Starts ``check`` for all selected cases of a module; yields the futures by test id.
-
-    One query keeps only one core busy with planning, so a few run side by side.
-    """
-    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            item.nodeid: pool.submit(check, **item.callspec.params)
-            for item in cases
-            if item.module is request.module
-        }
-        pool.shutdown(cancel_futures=True)
-
-
 @contextmanager
-def stop_before_writing(table_path):
-    """Within this block the job must get as far as writing the table, and is stopped there."""
-    write = Table._write
-
-    def write_or_stop(table, *arguments, **named):
-        if table.path == table_path:
-            raise RuntimeError("stopped by the test")
-        write(table, *arguments, **named)
-
-    stopped = pytest.raises(Exception, match="stopped by the test")
-    with patch.object(Table, "_write", write_or_stop), stopped:
+def stop_before_writing(table):
+    """Within this block a job must get as far as writing ``table``, and is stopped there."""
+    stop = Mock(side_effect=RuntimeError("stopped by the test"))
+    with patch.dict(vars(table), _write=stop), pytest.raises(Exception, match="by the test"):
         yield
 
 

@@ -17,17 +17,16 @@ from papertwine.queries import (
 from papertwine.sources.datasets import read_catalogs
 from tests.support import run_sql
 
+on_all_data = pytest.mark.parametrize("data", ["small", "odd", "empty"])
+
 
 def scores_by_pair(statement, data_dir):
     return {(left, right): score for left, right, score in run_sql(statement, data_dir)[1]}
 
 
-@pytest.fixture(params=["small", "odd", "empty"])
-def data_dir(request, data_dirs):
-    return data_dirs[request.param]
-
-
-def test_nearly_all_loose_edit_matches_are_found(spark, data_dir):
+@on_all_data
+def test_nearly_all_loose_edit_matches_are_found(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     true = scores_by_pair(matching_sql.LOOSE_EDIT_MATCHES, data_dir)
     found = matching.approx_levenshtein_match(spark, data_dir).collect()
     missed = dict(true)
@@ -37,7 +36,9 @@ def test_nearly_all_loose_edit_matches_are_found(spark, data_dir):
     assert all(similarity < 0.875 for similarity in missed.values())
 
 
-def test_nearly_all_nearest_papers_are_found(spark, data_dir):
+@on_all_data
+def test_nearly_all_nearest_papers_are_found(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     true = scores_by_pair(matching_sql.LOOSE_TFIDF_MATCHES, data_dir)
     best = {left: true[left, right] for left, right in sorted(true, key=true.get)}
     found = matching.approx_tfidf_nearest(spark, data_dir).collect()
@@ -47,7 +48,9 @@ def test_nearly_all_nearest_papers_are_found(spark, data_dir):
     assert len(best) - nearest <= math.ceil(0.05 * len(best))
 
 
-def test_block_counts(spark, data_dir):
+@on_all_data
+def test_block_counts(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     _, exact = run_sql(blocking_sql.NGRAM_BLOCKS_PER_YEAR, data_dir)
     estimated = blocking.approx_ngram_block_counts(spark, data_dir).collect()
     true, found = ({year: counts for year, *counts in rows} for rows in (exact, estimated))
@@ -57,7 +60,9 @@ def test_block_counts(spark, data_dir):
         assert [count == 0 for count in found[year]] == [count == 0 for count in counts]
 
 
-def test_hot_grams(spark, data_dir):
+@on_all_data
+def test_hot_grams(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     rows = sum(side.count() for side in read_catalogs(spark, data_dir))
     sizes = {gram: a + b for gram, a, b, _ in run_sql(blocking_sql.NGRAM_BLOCK_SIZES, data_dir)[1]}
     found = dict(blocking.approx_hot_ngrams(spark, data_dir).collect())
@@ -71,7 +76,9 @@ def test_hot_grams_from_a_shortlist(spark):
     assert dict(estimates.find_hot_ngrams(side, side).collect()) == {"Ann Lee Jr": 400}
 
 
-def test_baseline_sizes(spark, data_dir):
+@on_all_data
+def test_baseline_sizes(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     true = sorted(run_sql(blocking_sql.BASELINE_SIZES, data_dir)[1])
     found = sorted(blocking.approx_baseline_sizes(spark, data_dir).collect())
     assert [row[:2] for row in found] == [row[:2] for row in true]
@@ -90,7 +97,9 @@ def test_match_counts_from_a_sample(spark, monkeypatch):
     assert [row.estimated_matches for row in counts] == pytest.approx(expected, rel=0.05)
 
 
-def test_the_sample_has_exact_sizes_scores_and_weights(spark, data_dir):
+@on_all_data
+def test_the_sample_has_exact_sizes_scores_and_weights(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     true = scores_by_pair(evaluation_sql.SCORED_CANDIDATES, data_dir)
     band = {pair: min(9, math.floor(10 * score + 1e-9)) for pair, score in true.items()}
     sizes = Counter(band.values())

@@ -46,7 +46,7 @@ def test_the_next_update_completes_a_stopped_one(
 ):
     stored = view(spark, str(tmp_path))
     stored.create(*read_catalogs(spark, data_dirs["odd"]))
-    with stop_before_writing(f"{tmp_path}/catalog"):
+    with stop_before_writing(stored.catalog.table):
         stored.update(batches[0])
     stored.update(batches[1])
     expected = run_sql(f"WITH {sql.sides(sql.CHANGED_CATALOGS)} {full_run}", data_dirs["odd"])[1]

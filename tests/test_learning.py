@@ -24,11 +24,10 @@ USABLE_VERDICTS = """
         AND right_id IN (SELECT paper_id FROM right_papers)"""
 
 
-@pytest.fixture(scope="module")
-def verdicts(data_dirs):
+def usable_verdicts(data_dir):
     """By label id: the id pair, the verdict, and what the plain rule says."""
-    plain = {row[:2] for row in run_sql(matching_sql.EDIT_MATCHES, data_dirs["small"])[1]}
-    rows = run_sql(USABLE_VERDICTS, data_dirs["small"])[1]
+    plain = {row[:2] for row in run_sql(matching_sql.EDIT_MATCHES, data_dir)[1]}
+    rows = run_sql(USABLE_VERDICTS, data_dir)[1]
     return {label: ((a, b), same, (a, b) in plain) for label, a, b, same in rows}
 
 
@@ -57,7 +56,8 @@ def test_field_weights_equal_a_fit_on_the_pairs_themselves(spark, data_dirs):
     assert_same_rows(models.learn_field_weights(spark, data_dirs["odd"]), expected)
 
 
-def test_cross_validation_beats_the_plain_rule_and_repeats(spark, data_dirs, verdicts):
+def test_cross_validation_beats_the_plain_rule_and_repeats(spark, data_dirs):
+    verdicts = usable_verdicts(data_dirs["small"])
     rows = sorted(models.cross_validate_match_classifier(spark, data_dirs["small"]).collect())
     assert [row.label_id for row in rows] == sorted(verdicts)
     assert all(row.predicted == (row.probability >= 0.5) for row in rows)
@@ -80,7 +80,8 @@ def test_a_prediction_does_not_depend_on_its_own_verdicts(spark, data_dirs):
     assert_same_rows(before, after)
 
 
-def test_the_classifier_decides_every_candidate(spark, data_dirs, verdicts):
+def test_the_classifier_decides_every_candidate(spark, data_dirs):
+    verdicts = usable_verdicts(data_dirs["small"])
     rows = models.link_with_classifier(spark, data_dirs["small"]).collect()
     candidates = run_sql(blocking_sql.NGRAM_CANDIDATES, data_dirs["small"])[1]
     assert sorted(row[:2] for row in rows) == sorted(row[:2] for row in candidates)
@@ -99,7 +100,8 @@ def test_a_stored_classifier_comes_back_the_same(spark, tmp_path):
     assert PairClassifier.load(Table(spark, str(tmp_path))) == model
 
 
-def test_active_learning_beats_the_plain_rule_with_few_verdicts(spark, data_dirs, verdicts):
+def test_active_learning_beats_the_plain_rule_with_few_verdicts(spark, data_dirs):
+    verdicts = usable_verdicts(data_dirs["small"])
     rows = models.active_learning(spark, data_dirs["small"]).collect()
     judged = {verdict[0] for verdict in verdicts.values()}
     assert Counter(row.step for row in rows) == dict.fromkeys(range(1, 6), 40)

@@ -7,8 +7,6 @@ from collections import Counter
 from datetime import timedelta
 from functools import partial
 
-import pytest
-
 from papertwine.sources.encoded import watch_landed_files
 from papertwine.streaming.feed import BlockGrowth, GrowingTfidfModel, LatestPapers
 from papertwine.streaming.ingest import DumpIngestion
@@ -21,50 +19,45 @@ DELIVERIES = set(made_up.feed())
 SHUFFLED = random.Random(0).sample(made_up.feed(), len(made_up.feed()))
 
 
-@pytest.fixture
-def replay(spark, tmp_path):
-    """Feeds deliveries in three waves; the second is stopped once before ``table`` is written."""
-
-    def run(make_job, deliveries, table):
-        inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
-        inbox.mkdir()
-        size = math.ceil(len(deliveries) / 3)
-        for wave in range(3):
-            rows = deliveries[wave * size : (wave + 1) * size]
-            made_up.write_table(inbox / f"{wave}.parquet", "paper_feed", rows)
-            job = make_job(spark, folder)
-            if wave == 1:
-                with stop_before_writing(f"{folder}/{table}"):
-                    job.catch_up(watch_feed(spark, str(inbox)))
-            job.catch_up(watch_feed(spark, str(inbox)))
-        return job
-
-    return run
+def replay(spark, tmp_path, make_job, deliveries, table):
+    """Feed deliveries in three waves; the second is stopped once before ``table`` is written."""
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    size = math.ceil(len(deliveries) / 3)
+    for wave in range(3):
+        rows = deliveries[wave * size : (wave + 1) * size]
+        made_up.write_table(inbox / f"{wave}.parquet", "paper_feed", rows)
+        job = make_job(spark, folder)
+        if wave == 1:
+            with stop_before_writing(getattr(job, table)):
+                job.catch_up(watch_feed(spark, str(inbox)))
+        job.catch_up(watch_feed(spark, str(inbox)))
+    return job
 
 
 def of_side(side):
     return [delivery for delivery in DELIVERIES if delivery.side == side]
 
 
-def test_latest_papers(replay):
+def test_latest_papers(spark, tmp_path):
     oldest_first = sorted(DELIVERIES, key=lambda d: (d.changed_at, d.delivery_id))
     latest = {(d.side, d.paper_id): d for d in oldest_first}.values()
-    job = replay(LatestPapers, SHUFFLED, "papers")
+    job = replay(spark, tmp_path, LatestPapers, SHUFFLED, "papers")
     assert_same_rows(job.result(), [(*d[1:8], d.delivery_id) for d in latest])
 
 
-def test_block_growth(replay):
+def test_block_growth(spark, tmp_path):
     counts = {}
     for d in DELIVERIES:
         late = d.received_at - d.changed_at > timedelta(hours=24)
         counts.setdefault((d.changed_at.date(), d.pub_year), Counter()).update([d.side, late])
     assert_same_rows(
-        replay(BlockGrowth, SHUFFLED, "counts").result(),
+        replay(spark, tmp_path, BlockGrowth, SHUFFLED, "counts").result(),
         [(*key, n["left"], n["right"], n[True]) for key, n in counts.items() if key[1] is not None],
     )
 
 
-def test_no_text_is_counted_twice(replay):
+def test_no_text_is_counted_twice(spark, tmp_path):
     def seeded(spark, folder):
         job = GrowingTfidfModel(spark, folder)
         job.seed(papers(spark, made_up.catalogs()[0]))
@@ -73,27 +66,24 @@ def test_no_text_is_counted_twice(replay):
     corpus = set(map(brute_force.text_of, [*made_up.catalogs()[0], *DELIVERIES]))
     df = Counter(term for text in corpus for term in set(re.findall(r"\w\w+", text.lower())))
     assert_same_rows(
-        replay(seeded, SHUFFLED, "corpus").result(),
+        replay(spark, tmp_path, seeded, SHUFFLED, "corpus").result(),
         [(term, n, math.log((1 + len(corpus)) / (1 + n)) + 1) for term, n in df.items()],
     )
 
 
-def test_links_to_the_catalog(spark, replay):
+def test_links_to_the_catalog(spark, tmp_path):
     left, right = made_up.catalogs()
     pairs = brute_force.scored_pairs(of_side("left"), right, 0.9)
     pairs += brute_force.scored_pairs(of_side("right"), left, 0.9)
     best = {(*d[:3], paper.paper_id): s for d, paper, s in sorted(pairs, key=lambda pair: pair[2])}
-    job = replay(
-        partial(CatalogMatching, left=papers(spark, left), right=papers(spark, right)),
-        SHUFFLED,
-        "links",
-    )
+    matching = partial(CatalogMatching, left=papers(spark, left), right=papers(spark, right))
+    job = replay(spark, tmp_path, matching, SHUFFLED, "links")
     assert_same_rows(job.result(), [(*link, similarity) for link, similarity in best.items()])
 
 
-def test_links_between_the_feeds_span_batches_and_old_deliveries_are_forgotten(replay):
+def test_links_between_the_feeds_span_batches_and_old_deliveries_are_forgotten(spark, tmp_path):
     in_order = sorted(made_up.feed(), key=lambda delivery: delivery.received_at)
-    job = replay(FeedMatching, in_order + in_order[:30], "recent")
+    job = replay(spark, tmp_path, FeedMatching, in_order + in_order[:30], "recent")
     expected = [
         (a.delivery_id, b.delivery_id, a.paper_id, b.paper_id, similarity)
         for a, b, similarity in brute_force.scored_pairs(of_side("left"), of_side("right"), 0.9)
@@ -111,7 +101,7 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     landed = made_up.land_files(landing, files[::2])
     job.catch_up(watch_landed_files(spark, str(landing), max_files=5))
     landed += made_up.land_files(landing, files[1::2])
-    with stop_before_writing(job.papers.path):
+    with stop_before_writing(job.papers):
         job.catch_up(watch_landed_files(spark, str(landing)))
     job.catch_up(watch_landed_files(spark, str(landing)))
     assert_same_rows(job.result(), brute_force.selected(brute_force.parse_encoded(landed)))

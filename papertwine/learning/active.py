@@ -62,7 +62,7 @@ def learn_actively(
         picked = least_certain(unasked, models[-1], batch_size)
         chosen.append(materialize(picked.withColumn("step", F.lit(step))))
         asked = F.broadcast(union_all(chosen).select(key))
-        models.append(PairClassifier.train(materialize(answerable.join(asked, key, "left_semi"))))
+        models.append(PairClassifier.train(answerable.join(asked, key, "left_semi")))
         unasked = answerable.join(asked, key, "left_anti")
     unjudged = candidates.join(examples, key, "left_anti")
     picked = least_certain(unjudged, models[-1], batch_size)

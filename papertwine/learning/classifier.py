@@ -46,10 +46,11 @@ class PairClassifier:
             "features ARRAY<DOUBLE>, label DOUBLE",
         )
         rows = examples.selectExpr("features", "double(is_match) AS label").unionByName(obvious)
+        counted = materialize(rows.groupBy("features", "label").count())
         estimator = GeneralizedLinearRegression(
-            family="binomial", regParam=REGULARIZATION, maxIter=12, tol=1e-3
+            family="binomial", weightCol="count", regParam=REGULARIZATION, maxIter=12, tol=1e-3
         )
-        model = estimator.fit(rows.withColumn("features", array_to_vector("features")))
+        model = estimator.fit(counted.withColumn("features", array_to_vector("features")))
         intercept, *weights = (
             round(float(value), WEIGHT_DIGITS) for value in (model.intercept, *model.coefficients)
         )

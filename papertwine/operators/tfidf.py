@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import total
 from papertwine.functions.text import digest, terms
-from papertwine.runtime import materialize, spread
+from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, spread
 from papertwine.sources.store import Table
 
 # No real term is empty. Every text is counted under this one, which gives the corpus size.
@@ -72,15 +72,17 @@ class TfidfModel:
             "term",
             "size(terms) - size(array_remove(terms, term)) AS count",
         )
+        if self.vocabulary.count() <= MAX_BROADCAST_ROWS:
+            weighted = counted.join(F.broadcast(self.vocabulary), "term", "left")
+        else:
+            # This join scatters each row's terms; partial lists would only add work.
+            weighted = counted.join(self.vocabulary.hint("merge"), "term", "left")
+            weighted = spread(weighted, "row_key")
         entry = "if(idf IS NULL, NULL, struct(idf, term, count * idf AS weight))"
-        vectors = (
-            counted.join(self.vocabulary, "term", "left")
-            .groupBy("row_key")
-            .agg(
-                F.expr("any_value(row, true) AS row"),
-                F.expr(f"sort_array(collect_list({entry}), false) AS entries"),
-                F.expr("sqrt(sum(pow(count * idf, 2))) AS norm"),
-            )
+        vectors = weighted.groupBy("row_key").agg(
+            F.expr("any_value(row, true) AS row"),
+            F.expr(f"sort_array(collect_list({entry}), false) AS entries"),
+            F.expr("sqrt(sum(pow(count * idf, 2))) AS norm"),
         )
         weights = "transform(entries.weight, weight -> weight / norm)"
         return vectors.selectExpr("row.*", f"map_from_arrays(entries.term, {weights}) AS {name}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from papertwine.functions.text import strip
-from papertwine.runtime import with_column_once
+from papertwine.runtime import task_count, with_column_once
 from papertwine.sources.dumps import TAGS, to_papers
 
 CHARSETS = ("UTF-8", "ISO-8859-1", "UTF-16LE")
@@ -27,7 +27,8 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A file lands as ``<folder>/<side>/<declared encoding>/<file_id>.txt``.
     """
-    return _load(spark.read, folder)
+    # Spark would give every few dozen small files a task of their own.
+    return _load(spark.read, folder).coalesce(task_count(spark))
 
 
 def watch_landed_files(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from papertwine import MatchRule, NgramBlocking, match_ids, match_rows, register_metric
 from papertwine.metrics import get_metric
 from papertwine.metrics.sets import covering_masks
-from papertwine.operators import skew, text_join
+from papertwine.operators import skew, text_join, tfidf
 from papertwine.runtime import small_frame
 from tests import brute_force, made_up
 from tests.made_up import Paper
@@ -97,6 +97,11 @@ def test_plans_for_large_inputs_give_the_same_pairs(spark, monkeypatch, tile_row
     )
 
 
+def test_a_vocabulary_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "MAX_BROADCAST_ROWS", 0)
+    assert_join_is_exact(spark, "tfidf", 0.8, list(overlapping_sets(random.Random(3), 0.8)))
+
+
 @pytest.mark.parametrize("few_on_the", ["left", "right"])
 def test_a_few_papers_against_many(spark, monkeypatch, few_on_the):
     monkeypatch.setattr(text_join, "MAX_BROADCAST_ROWS", 400)

@@ -129,6 +129,19 @@ def test_copies_get_the_same_suggestions(spark):
     )
 
 
+def test_a_late_member_of_a_group_of_copies_still_prefers_the_group(spark):
+    people = made_up.PEOPLE
+    copy = made_up.Paper("a", "Editorial", people[1])
+    left = [copy, made_up.Paper("b", "Another paper.", people[4])]
+    right = [copy._replace(paper_id=name) for name in "wxyz"]
+    right += [made_up.Paper("z", "Another paper", people[4])]
+    suggested = review.top_candidates(papers(spark, left), papers(spark, right))
+    assert_same_rows(
+        suggested.where("place = 1").select("left_id", "right_id", "mutual"),
+        [("a", "w", True), ("b", "z", False)],
+    )
+
+
 def test_a_sample_reaches_all_over_the_pairs_of_copies(spark):
     group = copies(spark, COPIES)
     drawn = review.sample_by_band(group, group).collect()

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from papertwine.metrics import get_metric
 from papertwine.operators.matching import EDIT_RULE, MatchRule
 from papertwine.operators.sides import is_left, other_side
-from papertwine.operators.text_join import Profile, link_profiles, pair_rows, profile_texts
+from papertwine.operators.text_join import (
+    Profile,
+    link_profiles,
+    pair_rows,
+    profile_texts,
+    signatures_of,
+)
 from papertwine.runtime import broadcast_if_small
 
 
@@ -30,9 +36,7 @@ class StandingPapers:
         self._rule = rule
         self._on = ["side", *rule.keys]
         self._metric = get_metric(rule.metric).fit(rule.texts(papers))
-        self._signatures = self._metric.signatures(rule.threshold)
-        if self._signatures is None:
-            raise ValueError("this metric cannot search for similar texts")
+        self._signatures = signatures_of(self._metric, rule.threshold)
         self._profile = self._profile_of(self._papers)
 
     def link(self, arrivals: DataFrame) -> DataFrame:

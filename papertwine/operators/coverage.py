@@ -14,6 +14,7 @@ from papertwine.operators.cohorts import STAND_IN_COLUMNS, id_pairs, stand_ins
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
 from papertwine.operators.sides import is_left, other_side, split_sides, stack_sides
 from papertwine.operators.skew import lookup
+from papertwine.operators.spanning import spanning_links
 from papertwine.operators.text_join import linked_texts
 from papertwine.runtime import in_parallel, materialize, union_all
 from papertwine.schema import PAIR_KEY, PAPER_KEY
@@ -21,7 +22,7 @@ from papertwine.schema import PAIR_KEY, PAPER_KEY
 
 def mark_linked(papers: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
     """``side, paper_id, *keys, linked``: whether each row of the stacked ``papers`` has a match."""
-    linked = linked_texts(match_texts(*split_sides(papers), rule), rule.keys)
+    linked = linked_texts(spanning_links(*split_sides(papers), rule), rule.keys)
     texts = rule.texts(papers, *PAPER_KEY)
     marked = lookup(texts, linked.withColumn("linked", F.lit(True)), linked.columns, "left")
     return marked.select(*PAPER_KEY, *rule.keys, F.col("linked").isNotNull().alias("linked"))

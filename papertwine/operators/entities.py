@@ -19,6 +19,7 @@ from papertwine.operators.evaluation import with_scores
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
 from papertwine.operators.sides import count_sides, split_sides, stack_sides
 from papertwine.operators.skew import lookup
+from papertwine.operators.spanning import spanning_links
 from papertwine.operators.text_join import pair_rows
 from papertwine.runtime import in_parallel, materialize
 from papertwine.schema import PAIR_KEY, PAPER_KEY, SIDES
@@ -75,7 +76,7 @@ def name_groups(papers: DataFrame, noun: str) -> DataFrame:
 
 def resolve_entities(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
     """``side, paper_id, entity_id, entity_size`` for every paper, matched or not."""
-    edges = link_edges(match_texts(left, right, rule), rule.keys)
+    edges = link_edges(spanning_links(left, right, rule), rule.keys)
     return assign_entities(paper_nodes(stack_sides(left, right), rule), edges)
 
 

@@ -90,10 +90,18 @@ BASELINE_RULE = MatchRule("char_jaccard", 0.9)
 
 def match_texts(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
     """The matches as links between distinct texts; see :mod:`papertwine.operators.text_join`."""
+    left, right, metric = searchable_texts(left, right, rule)
+    return link_texts(left, right, rule.keys, metric, rule.threshold)
+
+
+def searchable_texts(
+    left: DataFrame, right: DataFrame, rule: MatchRule
+) -> tuple[DataFrame, DataFrame, Metric]:
+    """Both sides as ``*keys, text``, and the fitted metric, for a rule that needs nothing else."""
     if rule.ngrams:
         raise ValueError("n-gram blocking depends on more than the text; use match_rows")
     left, right = rule.texts(left), rule.texts(right)
-    return link_texts(left, right, rule.keys, fit_metric(rule.metric, left, right), rule.threshold)
+    return left, right, fit_metric(rule.metric, left, right)
 
 
 def match_rows(

@@ -62,13 +62,19 @@ def link_texts(
     Returns ``*on``, ``similarity``, and each side's ``text``, ``text_id`` and ``copies`` with a
     side prefix. The links are already computed and cheap to read many times.
     """
-    signatures = metric.signatures(threshold)
-    if signatures is None:
-        raise ValueError("this metric cannot search for similar texts; add n-gram blocking")
+    signatures = signatures_of(metric, threshold)
     profiles = profile_texts(left, right, on, signatures, metric)
     return link_profiles(*profiles, on, signatures, metric, threshold)
 
 
+def signatures_of(metric: Metric, threshold: float) -> Signatures:
+    """The metric's signatures. A metric without any is refused, not tried on all pairs."""
+    signatures = metric.signatures(threshold)
+    if signatures is None:
+        raise ValueError("this metric cannot search for similar texts; it needs n-gram blocking")
+    return signatures
+
+
 def profile_texts(
     left: DataFrame,
     right: DataFrame,

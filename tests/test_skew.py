@@ -1,5 +1,7 @@
 """Hot keys are split without changing results, and groups of copies are never paired out."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from papertwine import (
     one_to_one,
     rate_rules,
 )
-from papertwine.operators import entities, review
+from papertwine.operators import entities, review, spanning
 from papertwine.operators.key_blocking import block_pages
+from papertwine.operators.matching import match_texts
 from papertwine.operators.ranking import with_positions
 from papertwine.operators.sides import stack_sides
 from papertwine.operators.skew import grid_shape, key_loads, lookup, plan_tiles, tiled_join
 from papertwine.runtime import materialize
-from tests import made_up
+from tests import brute_force, made_up
 from tests.support import assert_same_rows, papers
 
 # Listing the pairs between two such groups would take hours.
@@ -115,6 +118,34 @@ def test_copies_form_one_dense_entity(spark):
     assert_same_rows(audit, [("left:000000", COPIES, COPIES, COPIES**2, 1.0, 1.0)])
 
 
+def test_near_copies_form_one_entity(spark):
+    group = copies(spark, COPIES // 3).withColumn(
+        "title", F.concat(F.lit("A stock title of some length, issue "), "paper_id")
+    )
+    resolved = entities.resolve_entities(group, group).groupBy("entity_id", "entity_size").count()
+    assert_same_rows(resolved, [("left:000000", 2 * COPIES // 3, 2 * COPIES // 3)])
+
+
+@pytest.mark.parametrize("rule", [EDIT_RULE, BASELINE_RULE], ids=lambda rule: rule.metric)
+def test_spanning_links_connect_what_all_links_connect(spark, monkeypatch, rule):
+    monkeypatch.setattr(spanning, "CROWDING", 1)
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    rng = random.Random(0)
+    titles = ["The quick brown fox jumps over the lazy dog", "The quick brown fox: GOT VERY FAR"]
+
+    def with_variants(side):
+        variants = (made_up.mistype(rng, title, rng.randint(1, 7)) for title in titles * 200)
+        return papers(spark, [*side, *(made_up.Paper("variant", title) for title in variants)])
+
+    left, right = map(with_variants, made_up.catalogs())
+    every, few = (
+        set(entities.link_edges(find(left, right, rule), rule.keys).drop("similarity").collect())
+        for find in (match_texts, spanning.spanning_links)
+    )
+    assert few < every
+    assert brute_force.components(few) == brute_force.components(every)
+
+
 def test_copies_are_paired_off_in_order(spark):
     links = one_to_one(copies(spark, COPIES), copies(spark, COPIES - 1), max_tail_rows=0)
     assert links.count() == links.where("left_id = right_id").count() == COPIES - 1

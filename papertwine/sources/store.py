@@ -55,6 +55,10 @@ class Table:
         """The label of the latest finished write."""
         return next((commit.label for commit in self._finished_newest_first()), None)
 
+    def has_label(self, label: str) -> bool:
+        """Whether any finished write that has not been expired carries ``label``."""
+        return any(map(self._is_finished, (c for c in self._started() if c.label == label)))
+
     def folders(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
         return [commit.path for commit in self._current()]
@@ -135,10 +139,11 @@ class Table:
         return commits[::-1]
 
     def _finished_newest_first(self) -> Iterator[Commit]:
-        for commit in reversed(self._started()):
-            file_system, marker = hadoop_path(self.spark, f"{commit.path}/_SUCCESS")
-            if file_system.exists(marker):
-                yield commit
+        return filter(self._is_finished, reversed(self._started()))
+
+    def _is_finished(self, commit: Commit) -> bool:
+        file_system, marker = hadoop_path(self.spark, f"{commit.path}/_SUCCESS")
+        return file_system.exists(marker)
 
     def _next_number(self) -> int:
         """One more than any number in use, be it by a write that never finished."""

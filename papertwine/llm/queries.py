@@ -6,10 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertwine.llm.corpus import held_out, read
+from papertwine.llm.decontamination import find_leaks, split_items
 from papertwine.llm.jaccard_join import JaccardJoin
 from papertwine.llm.language import fit_languages, identify_languages
+from papertwine.llm.licenses import find_notices, fit_licenses, licenses_by_document
+from papertwine.llm.mixing import cyclic_weights, mix_sources
 from papertwine.llm.quality import fit_quality, judge_quality
 from papertwine.llm.repeats import find_repeats
+from papertwine.llm.toxicity import ToxicityModel, score_toxicity
+from papertwine.llm.toxicity_training import fit_toxicity
+from papertwine.llm.warc import read_archives, resolve_revisits, write_archives
+from papertwine.runtime import work_folder
+
+SOURCE_WEIGHT_CYCLE = (5, 2, 1)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    items = split_items(read(spark, data_dir, "benchmark"))
+    return find_leaks(read(spark, data_dir, "documents"), items).select(
+        "doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +36,51 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, fit_quality(docs, trusted))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family that each document states, or ``unknown``."""
+    docs = read(spark, data_dir, "documents")
+    return licenses_by_document(docs, find_notices(docs, fit_licenses(docs)))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a data folder, learned from the labels that are not held out."""
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    return fit_toxicity(read(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict."""
+    scores = score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _with_held_out(scores.drop("hits"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with copies as revisits, and describe each as it is read back."""
+    folder = work_folder(spark, "archives")
+    write_archives(read(spark, data_dir, "pages"), folder)
+    return resolve_revisits(read_archives(spark, folder)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "n_segments",
+        "problem",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
     docs = read(spark, data_dir, "documents")
     return _with_held_out(identify_languages(docs, fit_languages(docs.where(~held_out()))))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix with source weights of 5, 2, 1 in turn."""
+    docs = read(spark, data_dir, "documents")
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)).by_document()
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return find_repeats(read(spark, data_dir, "documents")).select(

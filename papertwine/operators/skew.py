@@ -9,27 +9,37 @@ in exactly one tile.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.runtime import small_frame, spread, task_count, union_all
+from papertwine.runtime import (
+    FORCE_SKEW_JOINS,
+    broadcast_if_small,
+    has_rows,
+    materialize,
+    spread,
+    task_count,
+    union_all,
+)
 
 # A key is hot from this many rows on either side.
 TILE_ROWS = 256
 TILES_PER_TASK = 8
-# Bounds the broadcast list of grids. Keys that rank below it are joined whole.
-MAX_HOT_KEYS = 20_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may crowd on one key, to a ``table`` that was aggregated by that key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    Spark would reuse the aggregate's partitions instead, so they are given up first.
+    Spark would reuse the aggregate's partitions instead, so they are given up first. Nor does it
+    split a join whose partitions the next step could reuse, unless a setting forces it to. That is
+    switched on here in any session that has not decided for itself.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(FORCE_SKEW_JOINS, None) is None:
+        settings.set(FORCE_SKEW_JOINS, "true")
     return rows.join(table.hint("rebalance"), list(on), how)
 
 
@@ -43,30 +53,21 @@ def plan_tiles(*loads: DataFrame) -> DataFrame | None:
 
     Loads may be estimates: they decide where rows meet, never whether they do.
     """
-    spark = loads[0].sparkSession
-    left, right = F.greatest("left", F.lit(1)), F.greatest("right", F.lit(1))
-    hottest = (
-        union_all(loads)
-        .where(F.greatest(left, right) > TILE_ROWS)
-        .orderBy(F.desc(left.cast("double") * right))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    if not hottest:
-        return None
-    max_tiles = TILES_PER_TASK * task_count(spark)
-    grids = [(load.key, *grid_shape(load.left, load.right, max_tiles)) for load in hottest]
-    return small_frame(spark, grids, "_hot_key BIGINT, _rows INT, _columns INT")
+    max_tiles = TILES_PER_TASK * task_count(loads[0].sparkSession)
+    hot = union_all(loads).where(F.greatest("left", "right") > TILE_ROWS)
+    grids = hot.select("key", *grid_shape(F.col("left"), F.col("right"), max_tiles))
+    grids = materialize(grids.toDF("_hot_key", "_rows", "_columns"))
+    return broadcast_if_small(grids) if has_rows(grids) else None
 
 
-def grid_shape(left_rows: int, right_rows: int, max_tiles: int) -> tuple[int, int]:
+def grid_shape(left_rows: Column, right_rows: Column, max_tiles: int) -> list[Column]:
     """Rows and columns of a grid with square tiles, and no more tiles than can run at once."""
-    side = max(
-        TILE_ROWS,
-        math.sqrt(left_rows * right_rows / max_tiles),
-        max(left_rows, right_rows) / max_tiles,
+    side = F.greatest(
+        F.lit(TILE_ROWS),
+        F.sqrt(left_rows.cast("double") * right_rows / max_tiles),
+        F.greatest(left_rows, right_rows) / max_tiles,
     )
-    return max(1, math.ceil(left_rows / side)), max(1, math.ceil(right_rows / side))
+    return [F.greatest(F.ceil(rows / side), F.lit(1)) for rows in (left_rows, right_rows)]
 
 
 def tiled_join(
@@ -111,7 +112,7 @@ def _deal(
         lot = F.xxhash64(F.monotonically_increasing_id())
     return (
         frame.withColumn("_lot", lot)
-        .join(F.broadcast(grids), _key(on) == F.col("_hot_key"), "left")
+        .join(grids, _key(on) == F.col("_hot_key"), "left")
         .selectExpr(
             "*",
             f"pmod(_lot, coalesce({dealt}s, 1)) AS {dealt}",

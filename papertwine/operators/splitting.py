@@ -19,6 +19,7 @@ from papertwine.functions.text import digest, numerals, simplify, token_set
 from papertwine.operators.entities import assign_entities, link_edges, name_groups, paper_nodes
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
 from papertwine.operators.sides import split_sides, stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import pair_rows
 from papertwine.runtime import has_rows, materialize, spread, together, union_all
 from papertwine.schema import PAPER_KEY
@@ -61,7 +62,7 @@ def _describe(papers: DataFrame, rule: MatchRule) -> DataFrame:
         .agg(F.least(F.countDistinct("pub_year"), F.countDistinct("authors")).alias("uses"))
         .where(f"uses >= {STOCK_TITLE_USES} OR plain_title = ''")
     )
-    described = rows.join(stock, "plain_title", "left").withColumns(
+    described = lookup(rows, stock, ["plain_title"], "left").withColumns(
         {
             "numerals": numerals("plain_title"),
             "stock_venue": F.when(F.col("uses").isNotNull(), simplify("venue")),

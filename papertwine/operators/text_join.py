@@ -164,7 +164,7 @@ def find_candidates(
     hits = joined.where(signatures.plausible(*sketches)).select(
         *pair, signatures.least_hits(*sketches).alias("needed")
     )
-    counted = spread(hits, "left_text_id").groupBy(*pair, "needed").agg(F.count("*").alias("hits"))
+    counted = spread(hits, *pair).groupBy(*pair, "needed").agg(F.count("*").alias("hits"))
     return counted.where("hits >= needed").drop("needed")
 
 

@@ -14,6 +14,8 @@ from papertwine.sources.store import Table
 
 # No real term is empty. Every text is counted under this one, which gives the corpus size.
 EVERY_TEXT = ""
+# A longer term is broadcast only if the vocabulary's terms are no longer than this on average.
+BROADCAST_TERM_BYTES = 64
 
 
 def count_terms(distinct_texts: DataFrame) -> DataFrame:
@@ -72,14 +74,8 @@ class TfidfModel:
             "term",
             "size(terms) - size(array_remove(terms, term)) AS count",
         )
-        if self.vocabulary.count() <= MAX_BROADCAST_ROWS:
-            weighted = counted.join(F.broadcast(self.vocabulary), "term", "left")
-        else:
-            # This join scatters each row's terms; partial lists would only add work.
-            weighted = counted.join(self.vocabulary.hint("merge"), "term", "left")
-            weighted = spread(weighted, "row_key")
         entry = "if(idf IS NULL, NULL, struct(idf, term, count * idf AS weight))"
-        vectors = weighted.groupBy("row_key").agg(
+        vectors = self._with_idf(counted).groupBy("row_key").agg(
             F.expr("any_value(row, true) AS row"),
             F.expr(f"sort_array(collect_list({entry}), false) AS entries"),
             F.expr("sqrt(sum(pow(count * idf, 2))) AS norm"),
@@ -91,3 +87,23 @@ class TfidfModel:
         """The vectors as rows: ``term`` and ``weight`` in place of ``text``."""
         vectors = self.with_vectors(spread(texts, *texts.columns), "vector")
         return vectors.selectExpr("* EXCEPT (text, vector)", "explode(vector) AS (term, weight)")
+
+    def _with_idf(self, counted: DataFrame) -> DataFrame:
+        """Look up each term. Frequent terms would be hot keys, so they are always broadcast."""
+        size = F.octet_length("term")
+        totals = self.vocabulary.agg(F.count("*"), total(size), total("df"))
+        known, known_bytes, mentions = totals.first()
+        if max(known, known_bytes / BROADCAST_TERM_BYTES) <= MAX_BROADCAST_ROWS:
+            return counted.join(F.broadcast(self.vocabulary), "term", "left")
+        # Fewer than MAX_BROADCAST_ROWS terms can each have more than that share of all mentions.
+        is_frequent = F.col("df") * float(MAX_BROADCAST_ROWS) > mentions
+        frequent = self.vocabulary.where(is_frequent & (size <= BROADCAST_TERM_BYTES))
+        rare = self.vocabulary.selectExpr("binary(term) AS sought", "idf AS rare_idf")
+        weighted = (
+            counted.join(F.broadcast(frequent), "term", "left")
+            .selectExpr("*", "if(idf IS NULL AND term IS NOT NULL, binary(term), row_key) sought")
+            .join(rare.hint("merge"), "sought", "left")
+            .withColumn("idf", F.coalesce("idf", "rare_idf"))
+        )
+        # That join scatters each row's terms; partial lists would only add work.
+        return spread(weighted, "row_key")

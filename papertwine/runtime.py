@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+FORCE_SKEW_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_JOINS: "true",
     # Jobs consist of many stages; these three cut the cost of planning and compiling each.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -62,6 +63,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects for ``path``, wherever Spark can write."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared folder for the outputs of one run."""
     return f"{shared_folder(spark)}/papertwine/{name}-{uuid.uuid4().hex}"
@@ -78,10 +85,13 @@ def write_pass(frame: DataFrame) -> DataFrame:
 
     A checkpoint keeps Spark's size estimate, which each join multiplies, until after some twenty
     passes the planner spends all its time on that one number. A written table has a real size.
+    Its folder is new, and is removed again when the application ends.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "pass")
     frame.write.parquet(folder)
+    file_system, written = hadoop_path(spark, folder)
+    file_system.deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

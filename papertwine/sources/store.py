@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertwine.runtime import hadoop_path
+
 # An upsert that finds this many change commits folds them into a new full commit.
 MAX_CHANGE_COMMITS = 16
 
@@ -158,9 +160,3 @@ class Table:
             for name in names
             if name
         )
-
-
-def hadoop_path(spark: SparkSession, path: str) -> tuple:
-    """The Hadoop file system and path objects for ``path``, wherever Spark can write."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

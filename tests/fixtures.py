@@ -21,8 +21,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("papertwine-tests", SETTINGS)
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("papertwine-tests", SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """Hot keys are split without changing results, and groups of copies are never paired out."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,18 +11,21 @@ from papertwine import (
     EDIT_RULE,
     MatchRule,
     NgramBlocking,
+    TfidfModel,
     match_ids,
     match_rows,
     one_to_one,
     rate_rules,
 )
-from papertwine.operators import entities, review, spanning
+from papertwine.metrics import get_metric
+from papertwine.operators import entities, review, spanning, tfidf
 from papertwine.operators.key_blocking import block_pages
 from papertwine.operators.matching import match_texts
 from papertwine.operators.ranking import with_positions
 from papertwine.operators.sides import stack_sides
 from papertwine.operators.skew import grid_shape, key_loads, lookup, plan_tiles, tiled_join
-from papertwine.runtime import materialize
+from papertwine.operators.text_join import find_candidates, profile_texts
+from papertwine.runtime import FORCE_SKEW_JOINS, materialize, spread
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, papers
 
@@ -56,6 +60,45 @@ def test_a_lookup_on_a_crowded_key_is_split(spark, configure):
     assert max(shares) < 30_000
 
 
+def test_a_lookup_is_split_in_a_session_that_the_caller_made(spark):
+    own = spark.newSession()
+    own.conf.unset(FORCE_SKEW_JOINS)
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    own.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = own.range(0, 90_000, 1, 9).selectExpr("if(id % 30 = 0, id, 1) AS k", "hash(id) AS v")
+    joined = lookup(rows, rows.groupBy("k").agg(F.max("v").alias("top")), ["k"])
+    regrouped = joined.groupBy("k").agg(F.count_if(F.col("v") < F.col("top")))
+    regrouped.collect()
+    assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_hot_key_gets_a_grid(spark):
+    loads = key_loads(spark.range(30_000), ["id"], F.lit(1000), F.lit(1000))
+    assert plan_tiles(loads).where("_rows * _columns > 1").count() == 30_000
+
+
+def test_the_candidates_of_one_left_text_are_counted_by_all_tasks(spark):
+    right = spark.range(3000).selectExpr("concat(repeat('stock title ', 5), id) AS text")
+    signatures = get_metric("levenshtein").signatures(0.9)
+    profiles = profile_texts(right.limit(1), right, [], signatures)
+    shares = rows_per_task(find_candidates(*profiles, [], signatures))
+    assert sum(shares) == 3000
+    assert max(shares) < 1500
+
+
+def test_stop_words_stay_out_of_the_join_with_a_large_vocabulary(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", False)
+    texts = spark.range(3000).selectExpr("concat('the word', id) AS text")
+    model = TfidfModel.fit(texts)
+    expected = model.transform(texts).collect()
+    joined = Mock(side_effect=spread)
+    monkeypatch.setattr(tfidf, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(tfidf, "spread", joined)
+    assert_same_rows(model.transform(texts), expected)
+    assert max(rows_per_task(joined.call_args.args[0])) < 2400
+
+
 def test_a_tiled_join_returns_each_pair_once(spark):
     left = spark.range(3000).selectExpr("if(id < 2500, 0, id) AS k", "id AS a")
     right = spark.range(3000).selectExpr("if(id < 1100, 0, id) AS k", "id AS b")
@@ -76,8 +119,8 @@ def test_the_pairs_of_identical_rows_are_written_by_all_tasks(spark):
 
 
 @pytest.mark.parametrize("rows", [(10**9, 10**9), (10**12, 1), (0, 5000), (10**7, 10**4)])
-def test_grids_stay_near_the_number_of_tiles_asked_for(rows):
-    height, width = grid_shape(*rows, max_tiles=1000)
+def test_grids_stay_near_the_number_of_tiles_asked_for(spark, rows):
+    height, width = spark.range(1).select(grid_shape(*map(F.lit, rows), max_tiles=1000)).first()
     assert 1 < height * width <= 2000
 
 

@@ -26,7 +26,8 @@ MISSPELLING_RATE = 0.1
 _SHORTLIST = 2000
 _MIN_TOXIC_MENTIONS = 3
 _MIN_ODDS_RATIO = 4
-_FALSE_ALARM_COST = 2
+# A term needs this log likelihood ratio against chance, or has to explain this many examples.
+_BEYOND_CHANCE, _NEWLY_EXPLAINED = 10, 1.5
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 
 
@@ -56,7 +57,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
     candidates = _shortlist(vocabulary, sizes[True] / sizes[False])
-    terms = _cover(examples, candidates, sizes[True])
+    terms = _cover(examples, candidates, sizes)
     return _with_fitted_scores(_weigh(vocabulary, terms), examples) if terms else ToxicityModel(())
 
 
@@ -83,11 +84,12 @@ def _shortlist(vocabulary: DataFrame, odds: float) -> list[Term]:
     return [Term(row.word, is_stem=row.is_stem) for row in best]
 
 
-def _cover(examples: DataFrame, candidates: list[Term], toxic_examples: int) -> list[Term]:
+def _cover(examples: DataFrame, candidates: list[Term], sizes: dict[bool, int]) -> list[Term]:
     """Pick terms one by one for what they explain that the earlier ones have left unexplained.
 
-    A term explains more of an example the denser it is there. Words that merely happen to stand
-    in toxic examples lose their worth as soon as the real terms are chosen.
+    A term explains more of an example the denser it is there, and in a clean example that counts
+    against it. Words that merely happen to stand in toxic examples lose their worth as soon as
+    the real terms are chosen.
     """
     rows = [(number, term.text, term.is_stem) for number, term in enumerate(candidates)]
     listed = small_frame(examples.sparkSession, rows, "number INT, term STRING, is_stem BOOLEAN")
@@ -108,15 +110,20 @@ def _cover(examples: DataFrame, candidates: list[Term], toxic_examples: int) ->
     example, number, toxic, length, count = (column.to_numpy() for column in mentions.columns)
     example = np.unique(example, return_inverse=True)[1]
     explained = -np.expm1(-count * STRETCH_WORDS / (length + STRETCH_WORDS / 2))
-    support = np.bincount(number[toxic], minlength=len(candidates))
-    is_open = support >= 2
+    support = {kind: np.bincount(number[toxic == kind], minlength=len(rows)) for kind in sizes}
+    by_chance = (support[True] + support[False]) / sum(sizes.values())
+    surprise = sum(n * np.log(n.clip(1) / (by_chance * sizes[k])) for k, n in support.items())
+    least = max(0.25, sizes[True] / 1000)
+    needed = np.where(surprise >= _BEYOND_CHANCE, least, max(least, _NEWLY_EXPLAINED))
+    is_open = np.ones(len(rows), bool)
     unexplained = np.ones(len(example))
     chosen = []
     while is_open.any():
-        worth = explained * np.where(toxic, unexplained[example], -_FALSE_ALARM_COST)
-        gains = np.bincount(number, worth, len(candidates)) * is_open
-        best = int(gains.argmax())
-        if gains[best] < max(0.25, toxic_examples / 1000):
+        worth = explained * np.where(toxic, unexplained[example], -1)
+        gains = np.bincount(number, worth, len(rows))
+        is_open &= gains >= needed
+        best = int((gains * is_open).argmax())
+        if not is_open[best]:
             break
         chosen.append(candidates[best])
         unexplained[example[number == best]] *= 1 - explained[number == best]

@@ -27,8 +27,7 @@ from papertwine.llm.corpus import digest
 from papertwine.llm.texts import arrow_schema, record_batch
 from papertwine.llm.warc_format import Damage, Record, number, payload_digest
 from papertwine.operators.skew import lookup
-from papertwine.runtime import broadcast_if_small, materialize, spread
-from papertwine.sources.store import hadoop_path
+from papertwine.runtime import broadcast_if_small, hadoop_path, materialize, spread
 
 RECORDS = (
     "record_id STRING, record_type STRING, page_id BIGINT, url STRING, refers_to STRING,"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -32,6 +33,10 @@ class Signatures(ABC):
         """How many signatures a similar pair with these sketches is sure to share."""
         return F.lit(1)
 
+    def for_size(self, texts: int) -> Signatures:
+        """The variant that finds the same pairs at least cost if the smaller side has ``texts``."""
+        return self
+
     def most_signatures(self, side: str, texts: int, letters: int) -> float:
         """An upper bound on the rows :meth:`emit` makes of so many texts with so many letters."""
         return math.inf
@@ -40,6 +45,17 @@ class Signatures(ABC):
 class Metric(ABC):
     """A similarity from 0 to 1 between two texts."""
 
+    def fingerprint(self) -> str:
+        """A text that is the same in every process for the same metric, and differs otherwise.
+
+        It covers the class, the attributes and the score expression. A metric that holds data
+        which these do not show should say more.
+        """
+        score = self.score(F.col("left"), F.col("right"))
+        described = f"{type(self).__qualname__}{sorted(vars(self).items())}"
+        # Memory addresses and the numbers of lambda variables change from run to run.
+        return re.sub(r" at 0x\w+", "", described) + re.sub(r"\b([xyz])_\d+", r"\1", str(score))
+
     def fit(self, corpus: DataFrame) -> Metric:
         """The metric to use for the ``text`` column of ``corpus``; most learn nothing from it."""
         return self

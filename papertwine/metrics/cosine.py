@@ -18,16 +18,20 @@ from papertwine.functions.similarity import cosine
 from papertwine.metrics.base import Metric, Signatures
 from papertwine.operators.tfidf import TfidfModel
 
+# From this threshold up, the leading terms are so few and so rare that single ones select well.
+TIGHT_THRESHOLD = 0.7
+# A text with more terms than this has too many pairs of them and is found by single terms.
+MAX_PAIRED_TERMS = 48
+
 
 @dataclass(frozen=True)
 class TfidfCosine(Metric):
-    """Cosine of TF-IDF vectors. Without a ``model``, one is fitted on the texts being matched.
-
-    The search is exact unless ``term_reach`` is set; see :class:`TermPairSignatures`.
-    """
+    """Cosine of TF-IDF vectors. Without a ``model``, one is fitted on the texts being matched."""
 
     model: TfidfModel | None = None
-    term_reach: int | None = None
+
+    def fingerprint(self) -> str:
+        return f"TfidfCosine({self.model and self.model.fingerprint()})"
 
     def fit(self, corpus: DataFrame) -> Metric:
         return self if self.model else replace(self, model=TfidfModel.fit(corpus))
@@ -39,9 +43,9 @@ class TfidfCosine(Metric):
         return cosine(left, right)
 
     def signatures(self, threshold: float) -> Signatures:
-        if self.term_reach is None:
+        if threshold >= TIGHT_THRESHOLD:
             return RareTermSignatures(threshold)
-        return TermPairSignatures(threshold, self.term_reach)
+        return TermPairSignatures(threshold)
 
 
 @dataclass(frozen=True)
@@ -78,18 +82,24 @@ class RareTermSignatures(Signatures):
 class TermPairSignatures(RareTermSignatures):
     """Pairs of leading terms, for thresholds so low that single terms select too little.
 
-    Similar texts share one dominant term or at least two terms. Each term is paired with the
-    ``reach`` terms that follow it, so a pair of texts is missed only if every two terms they
-    share lie further apart than that, although they share about half of their weight.
+    Two texts meet on their first two shared terms, or on the only one. Their cosine is at most the
+    length of the first of these and all terms from the second on, so a term is paired with its
+    followers for as long as that length reaches the threshold. A long text meets all others on
+    single terms instead, in a lane named after its side. Either way no similar pair is missed.
     """
 
-    reach: int
-
     def emit(self, profiles: DataFrame, side: str) -> DataFrame:
-        followers = f"sequence(place, least(place + {self.reach}, size(features) - 1))"
+        is_short = f"size(features) <= {MAX_PAIRED_TERMS}"
+        # Negative followers are the lanes: -1 for long left texts and -2 for long right ones.
+        short_lanes, long_lanes = {"left": ("-2", "-1"), "right": ("-1", "-1, -2")}[side]
+        followers = (
+            f"if({is_short}, array_append(sequence(place, size(features) - 1), {short_lanes}),"
+            f" array({long_lanes}))"
+        )
         paired = self._leading_terms(profiles).selectExpr("*", f"explode({followers}) AS follower")
         return paired.selectExpr(
             "*",
-            "xxhash64(term, map_keys(features)[follower]) AS signature",
-            "weight * weight + if(follower = place, 0, remaining[follower]) AS sketch",
+            "xxhash64(term, least(follower, 0), get(map_keys(features), follower)) AS signature",
+            "if(follower < 0, remaining[place],"
+            " weight * weight + if(follower = place, 0, remaining[follower])) AS sketch",
         ).where(F.col("sketch") >= self._least_square)

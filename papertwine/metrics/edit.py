@@ -12,7 +12,7 @@ text must share, which weeds out pairs that share a segment by chance.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,22 +28,14 @@ TIGHT_THRESHOLD = 0.85
 # Segments from this number on share two signature slots, one per end of the text. That keeps the
 # number of probes linear in the length of very long texts.
 FIRST_SHARED_SLOT = 16
+# Length bands multiply a text's probes to divide the rows that meet, which pays from this many
+# texts per side on.
+MIN_BANDED_TEXTS = 1_000_000
 
 
 @dataclass(frozen=True)
 class EditSimilarity(Metric):
-    """``1 - Levenshtein distance / longer length``.
-
-    The search is exact unless ``exact_from`` is set above the match threshold. Pairs reaching
-    ``exact_from`` are then all found, and weaker ones whenever their edits leave a segment or
-    two intact, which is nearly always since real edits cluster. Scores are exact either way.
-    """
-
-    exact_from: float | None = None
-
-    def __post_init__(self) -> None:
-        if self.exact_from is not None and not TIGHT_THRESHOLD <= self.exact_from <= 1:
-            raise ValueError(f"exact_from must be in [{TIGHT_THRESHOLD}, 1], got {self.exact_from}")
+    """``1 - Levenshtein distance / longer length``."""
 
     def score(self, left: Column, right: Column) -> Column:
         return edit_similarity(left, right)
@@ -54,8 +46,6 @@ class EditSimilarity(Metric):
         return super().score_at_least(left, right, threshold)
 
     def signatures(self, threshold: float) -> Signatures:
-        if self.exact_from is not None and self.exact_from > threshold:
-            return CutSparsely(threshold, self.exact_from)
         return CutLeft(threshold) if threshold >= TIGHT_THRESHOLD else CutLonger(threshold)
 
 
@@ -95,12 +85,18 @@ class Segments:
         slot = f"least(number, {FIRST_SHARED_SLOT} + number % 2)"
         return self._signed(numbered, profiles, slot, offset="int(number / 2) * width")
 
-    def probe(self, profiles: DataFrame, shortest: str, longest: str, count: str) -> DataFrame:
-        """The places of the first ``count`` segments of any partner within the two sizes."""
+    def probe(
+        self, profiles: DataFrame, shortest: str, longest: str, count: str, most_added: str = "size"
+    ) -> DataFrame:
+        """The places of the first ``count`` segments of any partner within the two sizes.
+
+        No more than ``most_added`` letters of this text may be new to the partner.
+        """
         last_number = f"{count} - 1"
         widths = f"sequence({self.width(shortest)}, {self.width(longest)})"
         deepest = f"int(if(slot < {FIRST_SHARED_SLOT}, slot, {last_number}) / 2)"
-        first, last = "int(slot / 2) * (width - 1)", f"least({deepest} * (width + 1), size - width)"
+        first = "int(slot / 2) * (width - 1)"
+        last = f"least({deepest} * width + least({deepest}, {most_added}), size - width)"
         slots = f"sequence(0, least({last_number}, {FIRST_SHARED_SLOT + 1}))"
         places = (
             self._with_letters(profiles)
@@ -164,39 +160,18 @@ class CutLeft(Signatures):
         return 4 * letters if self.threshold >= TIGHT_THRESHOLD else math.inf
 
 
-@dataclass(frozen=True)
-class CutSparsely(CutLeft):
-    """The approximate search: segments as for ``exact_from``, partners as for ``threshold``."""
-
-    exact_from: float
-
-    @property
-    def segments(self) -> Segments:
-        return CutLeft(self.exact_from).segments
-
-    @property
-    def letters(self) -> LetterCounts:
-        return LetterCounts(depth=6)
-
-    def least_hits(self, left: str, right: str) -> Column:
-        # A pair whose letters barely allow a match has to show a further segment.
-        is_close = self.letters.may_reach(left, right, (self.threshold + self.exact_from) / 2)
-        segments, cut, probed = self.segments, f"{left}.size", f"{right}.size"
-        sure = F.least(
-            F.expr(f"{segments.count(cut)} - {segments.edits(cut)}"),
-            F.expr(f"{segments.wanted(probed)} - {segments.edits(probed)}"),
-        )
-        return sure + F.when(is_close, 0).otherwise(1)
-
-
 @dataclass(frozen=True)
 class CutLonger(Signatures):
     """For loose thresholds: both sides cut and probe, and the longer text's segments count.
 
-    That doubles the signatures, but a text then needs fewer and so wider segments.
+    That doubles the signatures, but a text then needs fewer and so wider segments. Short
+    segments still select little, so the length is part of the key: the range of a text's longer
+    partners is divided into ``bands``, and it probes each of them apart. With 0 there is one band
+    for all lengths.
     """
 
     threshold: float
+    bands: int = 4
 
     @property
     def segments(self) -> Segments:
@@ -214,14 +189,16 @@ class CutLonger(Signatures):
             left_is_cut = F.lit(is_cut == (side == "left"))
             return signed.withColumns(
                 {
-                    "signature": F.xxhash64(left_is_cut, "signature"),
+                    "signature": F.xxhash64(left_is_cut, "band", "signature"),
                     "sketch": F.col("sketch").withField("is_cut", F.lit(is_cut)),
                 }
             )
 
-        _, longest = _partner_sizes(self.threshold)
-        probes = self.segments.probe(profiles, "size", longest, self.segments.wanted(longest))
-        return marked(self.segments.cut(profiles), True).union(marked(probes, False))
+        cuts = self.segments.cut(profiles.selectExpr("*", f"{self._band('sketch.size')} AS band"))
+        return marked(cuts, True).union(marked(self._probes(profiles), False))
+
+    def for_size(self, texts: int) -> Signatures:
+        return self if texts >= MIN_BANDED_TEXTS else replace(self, bands=0)
 
     def plausible(self, left: str, right: str) -> Column:
         longer_is_cut = F.expr(f"if({left}.size >= {right}.size, {left}.is_cut, {right}.is_cut)")
@@ -231,6 +208,22 @@ class CutLonger(Signatures):
         longer = f"greatest({left}.size, {right}.size)"
         return F.expr(f"{self.segments.count(longer)} - {self.segments.edits(longer)}")
 
+    def _band(self, size: str) -> str:
+        return f"int(ln({size}) * {self.bands / -math.log(self.threshold)}D)"
+
+    def _probes(self, profiles: DataFrame) -> DataFrame:
+        shortest, longest = "sketch.size", f"int(sketch.size / {self.threshold}D + {EPSILON}D)"
+        bands = f"explode(sequence({self._band(shortest)}, {self._band(longest)})) AS band"
+        if self.bands:
+            step = self.threshold ** (-1 / self.bands)
+            shortest = f"greatest({shortest}, int(pow({step}D, band)))"
+            longest = f"least({longest}, int(ceil(pow({step}D, band + 1))))"
+        # Each letter added to a longer partner costs another that is left out.
+        most_added = f"int((size - {self.threshold}D * {shortest}) / 2 + {EPSILON}D)"
+        count = self.segments.wanted(longest)
+        banded = profiles.selectExpr("*", bands)
+        return self.segments.probe(banded, shortest, longest, count, most_added)
+
 
 def _partner_sizes(threshold: float) -> tuple[str, str]:
     """The least and the greatest size of a text that is similar to one of ``size``."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,10 @@ class MatchRule:
         """Whether repeating a row can change what matches, as it does under a block size limit."""
         return self.ngrams is not None and self.ngrams.max_block_size is not None
 
+    def fingerprint(self) -> str:
+        """A text that names this rule alike in every process, to tell stored results apart."""
+        return repr(vars(self) | {"metric": get_metric(self.metric).fingerprint()})
+
     def text(self) -> Column:
         """The compared text of a row."""
         text = key_text(*self.columns)
@@ -165,6 +169,11 @@ def fit_metric(metric: str | Metric, left: DataFrame, right: DataFrame) -> Metri
     return get_metric(metric).fit(left.select("text").unionByName(right.select("text")))
 
 
+def with_fitted_metric(rule: MatchRule, left: DataFrame, right: DataFrame) -> MatchRule:
+    """``rule`` with its metric fitted on all these papers, for matching them in parts."""
+    return replace(rule, metric=fit_metric(rule.metric, rule.texts(left), rule.texts(right)))
+
+
 def _score_ngram_candidates(
     left: DataFrame, right: DataFrame, rule: MatchRule, metric: Metric, skipped: DataFrame | None
 ) -> DataFrame:

@@ -137,6 +137,7 @@ def find_candidates(
     left: Profile, right: Profile, on: Sequence[str], signatures: Signatures
 ) -> DataFrame:
     """``left_text_id, right_text_id, hits``: plausible pairs and the signatures they share."""
+    signatures = signatures.for_size(min(left.count, right.count))
 
     def emit(profile: Profile, side: str) -> DataFrame:
         return signatures.emit(profile.texts, side).select(

@@ -57,6 +57,10 @@ class TfidfModel:
         """Store the model in place of any earlier one."""
         table.replace(self.vocabulary)
 
+    def fingerprint(self) -> int | None:
+        """A hash of the terms and their weights, whatever their order."""
+        return self.vocabulary.agg(F.bit_xor(F.xxhash64("term", "idf"))).first()[0]
+
     def with_vectors(self, texts: DataFrame, name: str) -> DataFrame:
         """Add the unit vector of ``text`` as a map from term to weight, rarest term first.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,9 @@ def run_resumable(
     reused: list[str] = []
     inputs = (left_dumps, right_dumps, encoding, dialect, selection)
 
-    def stage(name: str, settings: tuple, compute: Callable[[], DataFrame]) -> DataFrame:
+    def stage(name: str, rules: Sequence[MatchRule], compute: Callable[[], DataFrame]) -> DataFrame:
         table = Table(spark, f"{work_folder}/{name}")
+        settings = [each.fingerprint() for each in rules]
         label = hashlib.sha256(repr((inputs, settings)).encode()).hexdigest()[:16]
         if table.last_label() == label:
             reused.append(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.similarity import dice
 from papertwine.functions.text import ngram_set
-from papertwine.metrics import EditSimilarity, SetMetric, TfidfCosine, register_metric
+from papertwine.metrics import SetMetric, register_metric
 from papertwine.operators.coverage import duplicates_within
 from papertwine.operators.matching import (
     BASELINE_RULE,
@@ -17,15 +17,14 @@ from papertwine.operators.matching import (
     match_ids,
     match_rows,
 )
-from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS, NgramBlocking, oversized_blocks
+from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS
 from papertwine.operators.propagation import propagate_by_authors
 from papertwine.operators.review import nearest_partner
 from papertwine.operators.sides import stack_sides
-from papertwine.plans.result import finish
+from papertwine.plans.linkage import link_without_hot_blocks
 from papertwine.runtime import work_folder
 from papertwine.schema import PAIR_KEY
 from papertwine.sources.datasets import read_catalogs
-from papertwine.sources.store import Table
 
 ANY_YEAR = {"block_on": (), "require_equal": ()}
 
@@ -85,17 +84,11 @@ def match_ngram_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_ngram_without_hot_blocks(
-    spark: SparkSession, data_dir: str, max_block_size: int = 20
+    spark: SparkSession, data_dir: str, max_block_size: int = 20, output: str | None = None
 ) -> DataFrame:
     """The id pairs that match through a gram few rows hold; skipped grams are stored."""
-    left, right = read_catalogs(spark, data_dir)
-    blocking = NgramBlocking(max_block_size=max_block_size)
-    report = Table(spark, work_folder(spark, "skipped-grams"))
-    report.replace(oversized_blocks(left, right, blocking))
-    skipped = report.read()
-    matches = match_ids(left, right, MatchRule(ngrams=blocking), skipped)
-    figures = {"skipped_grams": skipped.count(), "report": report.path}
-    return finish("skip_hot_blocks", matches, **figures).rows
+    output = output or work_folder(spark, "skipped-grams")
+    return link_without_hot_blocks(*read_catalogs(spark, data_dir), max_block_size, output).rows
 
 
 def match_titles_within_venue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +131,11 @@ def propagate_matches_by_authors(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_levenshtein_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all id pairs with edit similarity from 0.7, and all from 0.875."""
-    rule = MatchRule(EditSimilarity(exact_from=0.875), 0.7)
-    return match_ids(*read_catalogs(spark, data_dir), rule)
+    """The id pairs with edit similarity from 0.7.
+
+    A few could be spared, but every cheaper search loses too many whose edits are spread evenly.
+    """
+    return match_ids(*read_catalogs(spark, data_dir), MatchRule("levenshtein", 0.7))
 
 
 def approx_token_jaccard_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +148,6 @@ def approx_token_jaccard_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_tfidf_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For nearly every left paper that has one, its nearest right paper with cosine from 0.5."""
-    rule = MatchRule(TfidfCosine(term_reach=4), 0.5, **ANY_YEAR)
+    """For every left paper that has one, its nearest right paper with cosine from 0.5."""
+    rule = MatchRule("tfidf", 0.5, **ANY_YEAR)
     return nearest_partner(*read_catalogs(spark, data_dir), rule)

@@ -35,6 +35,7 @@ def data_dirs(tmp_path_factory):
     return {
         "tiny": f"{given}/sf0.001",
         "small": f"{given}/sf0.01",
+        "medium": f"{given}/sf0.1",
         "odd": made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables()),
         "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -6,11 +6,15 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from papertwine import MatchRule, NgramBlocking, match_ids, match_rows, register_metric
-from papertwine.metrics import get_metric
+from papertwine import EDIT_RULE, MatchRule, NgramBlocking, match_ids, match_rows, register_metric
+from papertwine.metrics import TfidfCosine, edit, get_metric
+from papertwine.metrics.base import FunctionMetric
 from papertwine.metrics.sets import covering_masks
 from papertwine.operators import skew, text_join, tfidf
+from papertwine.operators.tfidf import TfidfModel
+from papertwine.queries.matching import TrigramDice
 from papertwine.runtime import small_frame
+from papertwine.sources.datasets import read_catalogs
 from tests import brute_force, made_up
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
@@ -74,6 +78,24 @@ def test_edit_join_is_exact(spark, threshold):
     assert_join_is_exact(spark, "levenshtein", threshold, blocks[: None if threshold > 0.5 else 40])
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8])
+def test_edit_join_with_length_bands_is_exact(spark, monkeypatch, threshold):
+    monkeypatch.setattr(edit, "MIN_BANDED_TEXTS", 0)
+    test_edit_join_is_exact(spark, threshold)
+
+
+@pytest.mark.parametrize(("threshold", "rows_per_pair"), [(0.7, 1.0), (0.8, 0.2)])
+def test_loose_searches_join_fewer_rows_than_a_year_has_pairs(
+    spark, data_dirs, threshold, rows_per_pair
+):
+    signatures = get_metric("levenshtein").signatures(threshold)
+    catalogs = (side.where("pub_year = 2003") for side in read_catalogs(spark, data_dirs["medium"]))
+    left, right = text_join.profile_texts(*map(EDIT_RULE.texts, catalogs), [], signatures)
+    lefts = signatures.emit(left.texts, "left").groupBy("signature").count()
+    joined = signatures.emit(right.texts, "right").join(lefts, "signature").agg(F.sum("count"))
+    assert joined.first()[0] < rows_per_pair * left.count * right.count
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75, 0.9, 1.0])
 @pytest.mark.parametrize("metric", ["char_jaccard", "token_jaccard", "tfidf"])
 def test_set_and_cosine_joins_are_exact(spark, metric, threshold):
@@ -165,6 +187,18 @@ def test_a_plain_function_can_be_added_as_a_metric(spark):
         match_rows(*frames, MatchRule("same_length"))
 
 
+def test_fingerprints_tell_models_apart_but_not_instances(spark):
+    def fitted(*texts):
+        model = TfidfModel.fit(small_frame(spark, zip(texts), "text STRING"))
+        return MatchRule(TfidfCosine(model)).fingerprint()
+
+    assert fitted("one two", "two") == fitted("two", "one two") != fitted("one two", "one")
+    assert MatchRule(TrigramDice()).fingerprint() == MatchRule(TrigramDice()).fingerprint()
+    functions = [lambda a, b: a == b, lambda a, b: a == b, lambda a, b: a != b]
+    first, same, other = (FunctionMetric(function).fingerprint() for function in functions)
+    assert first == same != other
+
+
 def test_customary_metric_names_are_understood_and_protected():
     assert get_metric("Jaccard") is get_metric("char_jaccard")
     with pytest.raises(ValueError, match="built-in"):

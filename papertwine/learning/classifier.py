@@ -14,7 +14,6 @@ from papertwine.functions.text import digest
 from papertwine.learning.features import AGREEMENTS, FEATURES, FLAGS, compare, describe
 from papertwine.operators.evaluation import rate_each
 from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS, NgramBlocking, candidate_pairs
-from papertwine.operators.ranking import first_per_group
 from papertwine.operators.scoring import listed_papers, row_pairs
 from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.text_join import pair_rows
@@ -78,20 +77,14 @@ class PairClassifier:
 def labelled_examples(left: DataFrame, right: DataFrame, labels: DataFrame) -> DataFrame:
     """The verdicts on two known papers, with the ``features`` of their closest rows.
 
-    Where an id has several rows, those of one year are compared with each other. Across years
-    a paper is represented by its fullest row.
+    Where an id has several distinct rows, all of them are compared, whatever their years.
     """
     verdicts = labels.where("is_match IS NOT NULL")
     papers = spread(listed_papers(stack_sides(left, right), verdicts), *PAPER_KEY, "title")
     papers = materialize(describe(papers).select(*PAPER_KEY, "paper"))
-    fullest = first_per_group(papers, PAPER_KEY, [-F.length("paper.text"), "paper"], 1)
-    lanes = papers.selectExpr("*", "string(paper.pub_year) AS lane").unionByName(
-        fullest.selectExpr("* EXCEPT (place)", "'across' AS lane")
-    )
     closeness = f"aggregate(slice(features, 1, {len(AGREEMENTS)}), 0D, (sum, value) -> sum + value)"
     closest = (
-        row_pairs(verdicts, lanes, ["lane"])
-        .where("lane != 'across' OR (left_paper.pub_year = right_paper.pub_year) IS NOT TRUE")
+        row_pairs(verdicts, papers, [])
         .withColumn("features", compare())
         .groupBy(*PAIR_KEY)
         .agg(F.expr(f"max(struct(features[0], {closeness}, features)).features AS features"))

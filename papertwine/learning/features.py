@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.functions.similarity import bounded_edit_similarity, containment, jaccard
+from papertwine.functions.similarity import (
+    bounded_edit_similarity,
+    containment,
+    edit_similarity,
+    jaccard,
+)
 from papertwine.functions.text import key_text, numerals, simplify, terms
 from papertwine.operators.matching import EDIT_RULE
 
@@ -35,9 +40,6 @@ FLAGS = (
 )
 FEATURES = (*AGREEMENTS, *FLAGS)
 
-# Titles less alike than this count as unrelated, which lets the edit distance give up early.
-LEAST_TITLE_SIMILARITY = 0.6
-
 
 def describe(papers: DataFrame) -> DataFrame:
     """Replace title and venue by ``paper``, all that :func:`compare` needs to know of a row."""
@@ -72,7 +74,7 @@ def compare() -> Column:
     similar_text = bounded_edit_similarity(*both("text"), EDIT_RULE.threshold).isNotNull()
     features = {
         "plain_rule": same_year & similar_text,
-        "title_edit": bounded_edit_similarity(*both("title"), LEAST_TITLE_SIMILARITY),
+        "title_edit": edit_similarity(*both("title")),
         "title_equal": sql("{a}.title = {b}.title AND {a}.title != ''"),
         "title_words": jaccard(*both("title_words")),
         "title_contained": containment(*both("title_words")),

@@ -12,10 +12,10 @@ from papertwine.functions.numbers import EPSILON, reaches, total
 from papertwine.functions.text import char_ngrams, ngram_set
 from papertwine.metrics import SetMetric, get_metric
 from papertwine.operators import key_blocking
-from papertwine.operators.matching import BASELINE_RULE, MatchRule, match_texts
+from papertwine.operators.matching import BASELINE_RULE, MatchRule
 from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS, NgramBlocking, value_counts
-from papertwine.operators.sides import is_left, prefixed, split_sides, stack_sides
-from papertwine.operators.text_join import keep_similar
+from papertwine.operators.sides import is_left, stack_sides
+from papertwine.operators.text_join import link_texts
 from papertwine.runtime import broadcast_if_small, materialize, small_frame, spread
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -26,9 +26,6 @@ SHORTLIST_HITS = 100
 
 # With this many sampled pairs, any count is within 10% or a hundred-thousandth of the candidates.
 ENOUGH_PAIRS = 25_000_000
-# With this many hits, 10% is five standard deviations, however few pairs were sampled.
-ENOUGH_HITS = 2_500
-MIN_BUCKETS = 2
 
 
 def estimate_block_counts(
@@ -68,19 +65,19 @@ def find_hot_ngrams(
     values = left.select(blocking.column).unionByName(right.select(blocking.column)).toDF("value")
     limit = share * values.count()
     gram = F.explode(ngram_set("value", blocking.length))
-    grams = value_counts(left, right, blocking.column).withColumn("gram", gram)
-    if limit > SHORTLIST_HITS:
-        sample = values.sample(SHORTLIST_HITS / limit, seed=0).groupBy("value").count()
-        shortlist = (
-            spread(sample, "value")
-            .withColumn("gram", gram)
-            .groupBy("gram")
-            .agg(F.sum("count").alias("hits"))
-            .where(F.col("hits") >= SHORTLIST_HITS / 2)
-        )
-        grams = grams.join(broadcast_if_small(materialize(shortlist)), "gram", "left_semi")
+    fraction = SHORTLIST_HITS / max(limit, SHORTLIST_HITS)
+    shortlist = materialize(
+        spread(values.sample(fraction, seed=0).groupBy("value").count(), "value")
+        .withColumn("gram", gram)
+        .groupBy("gram")
+        .agg(F.sum("count").alias("hits"))
+        .where(F.col("hits") >= fraction * limit / 2)
+    )
     return (
-        grams.groupBy("gram")
+        value_counts(left, right, blocking.column)
+        .withColumn("gram", gram)
+        .join(broadcast_if_small(shortlist), "gram", "left_semi")
+        .groupBy("gram")
         .agg(F.expr("sum(left_rows + right_rows) AS estimated_rows"))
         .where(F.col("estimated_rows") >= limit * (1 - EPSILON))
     )
@@ -93,21 +90,15 @@ def estimate_match_counts(
 
     Rows are dealt into random buckets and only pairs within a bucket are scored, so every
     candidate has the same chance of being seen, and the sample stops growing with the data.
-    Where small catalogs give too few hits, the matches are cheap to find and counted exactly.
+    The error bound sets the number of buckets: within 10%, or a hundred-thousandth of the
+    candidates, at five standard deviations. For small catalogs that is a single bucket.
     """
     if not isinstance(get_metric(rule.metric), SetMetric):
         raise ValueError("match counts can be estimated for set metrics only")
     rules = [replace(rule, threshold=threshold) for threshold in sorted(set(thresholds))]
     candidates = key_blocking.block_sizes(left, right, rule.keys).agg(total("pairs")).first()[0]
-    buckets = max(MIN_BUCKETS, candidates // ENOUGH_PAIRS)
-    is_ample = candidates >= buckets * ENOUGH_PAIRS
-    hits = _sampled_hits(left, right, rules, buckets)
-    counts = [min(candidates, n * buckets) for n in hits if is_ample or n >= ENOUGH_HITS]
-    if rare := rules[len(counts) :]:
-        links = match_texts(left, right, rare[0])
-        links = links.selectExpr("similarity", "left_copies * right_copies AS pairs")
-        exact = _count_reaching(links, rare)
-        counts = [max(count, exact[0]) for count in counts] + exact
+    buckets = max(1, candidates // ENOUGH_PAIRS)
+    counts = [min(candidates, n * buckets) for n in _sampled_hits(left, right, rules, buckets)]
     return small_frame(
         left.sparkSession,
         [(each.threshold, candidates, count) for each, count in zip(rules, counts, strict=True)],
@@ -118,28 +109,14 @@ def estimate_match_counts(
 def _sampled_hits(
     left: DataFrame, right: DataFrame, rules: Sequence[MatchRule], buckets: int
 ) -> list[int]:
-    loosest = rules[0]
-    metric = get_metric(loosest.metric)
-    signatures = metric.signatures(loosest.threshold)
-    on = [*loosest.keys, "bucket"]
-    rows = stack_sides(
-        *(
-            loosest.texts(side).withColumn("bucket", F.floor(F.rand(seed) * buckets))
-            for seed, side in ((0, left), (1 << 32, right))
-        )
-    )
-    # The random buckets are fixed in storage before anything is shuffled by them.
-    texts = spread(materialize(rows).groupBy("side", *on, "text").count(), "text")
-    texts = materialize(signatures.sketch(metric.with_features(texts)))
-    lefts, rights = (
-        spread(side.select(*on, "count", "features", "sketch"), *on) for side in split_sides(texts)
+    """The matches within random buckets, found by the usual search with one more block key."""
+    # The buckets are fixed in storage before anything is shuffled by them.
+    dealt = (
+        materialize(rules[0].texts(side).withColumn("bucket", F.floor(F.rand(seed) * buckets)))
+        for seed, side in ((0, left), (1 << 32, right))
     )
-    pairs = prefixed(lefts, "left", on).hint("merge").join(prefixed(rights, "right", on), on)
-    pairs = pairs.where(signatures.plausible("left_sketch", "right_sketch"))
-    similar = keep_similar(pairs, metric, loosest.threshold)
-    return _count_reaching(similar.selectExpr("*", "left_count * right_count AS pairs"), rules)
-
-
-def _count_reaching(scored: DataFrame, rules: Sequence[MatchRule]) -> list[int]:
-    counts = (total("pairs", reaches(F.col("similarity"), rule.threshold)) for rule in rules)
-    return list(scored.agg(*counts).first())
+    metric, loosest = get_metric(rules[0].metric), rules[0].threshold
+    links = link_texts(*dealt, [*rules[0].keys, "bucket"], metric, loosest)
+    pairs = F.col("left_copies") * F.col("right_copies")
+    counts = (total(pairs, reaches(F.col("similarity"), rule.threshold)) for rule in rules)
+    return list(links.agg(*counts).first())

@@ -1,6 +1,7 @@
 """Approximate and sampled results stay within their stated errors."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -14,7 +15,9 @@ from papertwine.queries import (
     matching,
     matching_sql,
 )
+from papertwine.schema import SIDES
 from papertwine.sources.datasets import read_catalogs
+from tests.made_up import Paper, write_tables
 from tests.support import run_sql
 
 on_all_data = pytest.mark.parametrize("data", ["small", "odd", "empty"])
@@ -25,19 +28,47 @@ def scores_by_pair(statement, data_dir):
 
 
 @on_all_data
-def test_nearly_all_loose_edit_matches_are_found(spark, data_dirs, data):
+def test_all_loose_edit_matches_are_found(spark, data_dirs, data):
     data_dir = data_dirs[data]
     true = scores_by_pair(matching_sql.LOOSE_EDIT_MATCHES, data_dir)
     found = matching.approx_levenshtein_match(spark, data_dir).collect()
     missed = dict(true)
     for left, right, similarity in found:
         assert missed.pop((left, right)) == pytest.approx(similarity)
-    assert len(missed) <= math.ceil(0.05 * len(true))
-    assert all(similarity < 0.875 for similarity in missed.values())
+    assert not missed
+
+
+def test_loose_edit_matches_are_found_wherever_the_edits_fall(spark, data_dirs, tmp_path):
+    rng = random.Random(0)
+
+    def garbled(text):
+        """Deliberately corrupted: 28% of the letters, at random places."""
+        places = set(rng.sample(range(len(text)), int(0.28 * len(text))))
+        return "".join("#" if place in places else letter for place, letter in enumerate(text))
+
+    catalog = read_catalogs(spark, data_dirs["small"])[0].dropna().collect()[:300]
+    left = [Paper(str(n), *row[1:]) for n, row in enumerate(catalog)]
+    right = [row._replace(title=garbled(row.title), authors=garbled(row.authors)) for row in left]
+    data_dir = write_tables(tmp_path, {"left_papers": left, "right_papers": right})
+    found = matching.approx_levenshtein_match(spark, data_dir)
+    assert found.where("left_id = right_id").count() == len(left)
+
+
+def test_nearest_papers_are_found_however_far_apart_their_shared_terms_are(spark, tmp_path):
+    def paper(n, side):
+        # Equally rare terms are ordered by name, which puts five others between any two shared.
+        shared = [f"p{n}x{k}" for k in range(4)] * 3
+        between = [f"p{n}x{k}{side}{m}" for k in range(3) for m in range(5)]
+        decoys = [Paper(f"decoy{n}{term}", f"{term} {term}only " * 3, "") for term in between]
+        return [Paper(str(n), " ".join(shared + between), ""), *decoys]
+
+    tables = {f"{side}_papers": sum((paper(n, side) for n in range(20)), []) for side in SIDES}
+    found = matching.approx_tfidf_nearest(spark, write_tables(tmp_path, tables))
+    assert {row[:2] for row in found.collect()} == {(str(n), str(n)) for n in range(20)}
 
 
 @on_all_data
-def test_nearly_all_nearest_papers_are_found(spark, data_dirs, data):
+def test_all_nearest_papers_are_found(spark, data_dirs, data):
     data_dir = data_dirs[data]
     true = scores_by_pair(matching_sql.LOOSE_TFIDF_MATCHES, data_dir)
     best = {left: true[left, right] for left, right in sorted(true, key=true.get)}
@@ -45,7 +76,7 @@ def test_nearly_all_nearest_papers_are_found(spark, data_dirs, data):
     assert len(found) == len({row.left_id for row in found})
     assert all(true[row[:2]] == pytest.approx(row.similarity) for row in found)
     nearest = sum(row.similarity > best[row.left_id] - 1e-9 for row in found)
-    assert len(best) - nearest <= math.ceil(0.05 * len(best))
+    assert nearest == len(best)
 
 
 @on_all_data

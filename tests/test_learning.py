@@ -94,6 +94,15 @@ def test_the_classifier_decides_every_candidate(spark, data_dirs):
     assert f1((same, row.predicted) for row, same, _ in held_out) > plain
 
 
+def test_examples_come_from_the_closest_rows_of_any_years_with_whole_similarities(spark):
+    left = [Paper("a", "Short", pub_year=1999), Paper("a", "A much fuller row", pub_year=1998)]
+    right = [Paper("b", "Short"), Paper("c", "Sharp knife")]
+    labels = small_frame(spark, [(1, "a", "b", True), (2, "a", "c", False)], LABELS)
+    examples = classifier.labelled_examples(papers(spark, left), papers(spark, right), labels)
+    title_edit = F.col("features")[FEATURES.index("title_edit")]
+    assert_same_rows(examples.select("label_id", title_edit), [(1, 1.0), (2, 3 / 11)])
+
+
 def test_a_stored_classifier_comes_back_the_same(spark, tmp_path):
     model = PairClassifier(-1.5, tuple(n / 7 for n in range(len(FEATURES))))
     model.save(Table(spark, str(tmp_path)))

@@ -3,67 +3,101 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertwine.metrics import get_metric
-from papertwine.operators.matching import EDIT_RULE, MatchRule
+from papertwine.metrics import TfidfCosine, get_metric
+from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
 from papertwine.operators.sides import is_left, other_side
-from papertwine.operators.text_join import (
-    Profile,
-    link_profiles,
-    pair_rows,
-    profile_texts,
-    signatures_of,
-)
-from papertwine.runtime import broadcast_if_small
-
-
-class StandingPapers:
-    """The stacked ``papers`` of both sources, profiled once and then searched many times.
-
-    Each arrival is compared with the standing papers of the other side only. A small batch of
-    arrivals is broadcast, so the standing papers are scanned but not shuffled. In the results,
-    ``side`` is the arrival's; columns of the two rows are prefixed ``standing`` and ``arrival``.
+from papertwine.operators.text_join import signatures_of
+from papertwine.runtime import materialize, spread
+from papertwine.schema import PAPER_KEY, PAPERS
+from papertwine.sources.clustered import ClusteredTable
+
+
+class PaperIndex:
+    """The stacked papers of both sources, stored with the signatures of their texts.
+
+    Arrivals fetch just the signatures that they probe and the papers behind those, and a change
+    adds just its own. So no step signs, profiles or shuffles the papers that stand. Signatures of
+    texts that have gone lead nowhere, and are left out when the table is next compacted.
     """
 
-    def __init__(self, papers: DataFrame, rule: MatchRule = EDIT_RULE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: MatchRule = EDIT_RULE,
+        schema: str = f"side STRING, {PAPERS}",
+        key: Sequence[str] = PAPER_KEY,
+    ) -> None:
+        self._rule, self._metric = rule, get_metric(rule.metric)
         if rule.ngrams:
             raise ValueError("arrivals are matched within key blocks, not by n-grams")
-        # Filed under the side that will look for them, both directions are one join.
-        self._papers = papers.withColumn("side", other_side())
-        self._rule = rule
-        self._on = ["side", *rule.keys]
-        self._metric = get_metric(rule.metric).fit(rule.texts(papers))
-        self._signatures = signatures_of(self._metric, rule.threshold)
-        self._profile = self._profile_of(self._papers)
-
-    def link(self, arrivals: DataFrame) -> DataFrame:
-        """``side, *keys, standing_text, arrival_text, similarity`` for the similar texts."""
-        links = self._links(arrivals).select(*self._on, "left_text", "right_text", "similarity")
-        return _name_roles(links)
+        if isinstance(self._metric, TfidfCosine) and self._metric.model is None:
+            raise ValueError("stored scores need a fixed model; pass TfidfCosine(model)")
+        self._search = signatures_of(self._metric, rule.threshold)
+        text_id = F.xxhash64("side", *rule.keys, rule.text())
+        self.papers = ClusteredTable(spark, f"{folder}/papers", key, schema, hashed=text_id)
+        self.signatures = ClusteredTable(
+            spark,
+            f"{folder}/signatures",
+            schema="signature BIGINT, text_id BIGINT",
+            hashed=F.col("signature"),
+        )
+
+    def replace(self, papers: DataFrame) -> None:
+        """Make ``papers`` the whole content."""
+        self.signatures.replace(self._signed(papers, "left"))
+        self.papers.replace(papers.select(self.papers.read().columns).distinct())
+
+    def upsert(self, papers: DataFrame) -> None:
+        """Put ``papers`` in place of the rows with their keys. Doing it again does no harm."""
+        if self.signatures.is_fragmented():
+            self.signatures.replace(self._signed(self.papers.read(), "left"))
+        self.signatures.append(self._signed(papers, "left"))
+        self.papers.upsert(papers)
+
+    def near(self, arrivals: DataFrame) -> DataFrame:
+        """The stored papers that share a signature with an arrival, and so all that match one."""
+        probes = self._signed(arrivals.withColumn("side", other_side()), "right")
+        return materialize(self.papers.fetch(self.signatures.fetch(probes), "text_id"))
 
     def match(self, arrivals: DataFrame, keep: Sequence[str] = ("paper_id",)) -> DataFrame:
-        """One row per matching pair of rows, with those of the ``keep`` columns that each has."""
-        links = self._links(arrivals)
-        standing, arrived = (
-            self._rule.texts(papers, "side", *(name for name in keep if name in papers.columns))
-            for papers in (self._papers, arrivals)
+        """:func:`match_arrivals` against the stored papers."""
+        return match_arrivals(self.near(arrivals), arrivals, self._rule, keep)
+
+    def _signed(self, papers: DataFrame, role: str) -> DataFrame:
+        block = ["side", *self._rule.keys]
+        texts = spread(self._rule.texts(papers, "side").dropna().distinct(), *block, "text")
+        signed = self._search.emit(self._search.sketch(self._metric.with_features(texts)), role)
+        return signed.select(
+            F.xxhash64(*block, "signature").alias("signature"),
+            F.xxhash64(*block, "text").alias("text_id"),
         )
-        # Only the standing rows with a linked text enter a shuffle.
-        linked = broadcast_if_small(links.select(F.xxhash64("left_text").alias("linked")))
-        standing = standing.join(linked, F.xxhash64("text") == F.col("linked"), "left_semi")
-        pairs = pair_rows(links, standing.distinct(), arrived.distinct(), self._on)
-        return _name_roles(pairs.drop("left_text", "right_text"))
 
-    def _links(self, arrivals: DataFrame) -> DataFrame:
-        sides = self._profile, self._profile_of(arrivals)
-        return link_profiles(*sides, self._on, self._signatures, self._metric, self._rule.threshold)
 
-    def _profile_of(self, papers: DataFrame) -> Profile:
-        texts = self._rule.texts(papers, "side")
-        return profile_texts(texts, texts.limit(0), self._on, self._signatures, self._metric)[0]
+def link_arrivals(standing: DataFrame, arrivals: DataFrame, rule: MatchRule) -> DataFrame:
+    """:func:`match_arrivals` as links between a ``standing_text`` and an ``arrival_text``."""
+    filed, by_side = _filed(standing, rule)
+    return _name_roles(match_texts(filed, arrivals, by_side))
+
+
+def match_arrivals(
+    standing: DataFrame, arrivals: DataFrame, rule: MatchRule, keep: Sequence[str]
+) -> DataFrame:
+    """One row per matching pair of an arrival and a standing row of the other side.
+
+    ``side`` is the arrival's. The ``keep`` columns are prefixed ``standing`` and ``arrival``, and
+    are null for a row that lacks them.
+    """
+    filed, by_side = _filed(standing, rule)
+    filed = filed.unionByName(arrivals.limit(0), allowMissingColumns=True)
+    columns = list(dict.fromkeys([*by_side.input_columns, *keep]))
+    sides = (rows.select(columns).distinct() for rows in (filed, arrivals))
+    return _name_roles(match_rows(*sides, by_side, keep))
 
 
 def by_source(pairs: DataFrame, *names: str) -> DataFrame:
@@ -76,6 +110,12 @@ def by_source(pairs: DataFrame, *names: str) -> DataFrame:
     return pairs.withColumns(columns)
 
 
+def _filed(standing: DataFrame, rule: MatchRule) -> tuple[DataFrame, MatchRule]:
+    """Filed under the side that will look for them, both directions are one join."""
+    by_side = replace(rule, block_on=("side", *rule.block_on))
+    return standing.withColumn("side", other_side()), by_side
+
+
 def _name_roles(pairs: DataFrame) -> DataFrame:
     roles = {"left": "standing", "right": "arrival"}
     parts = (name.partition("_") for name in pairs.columns)

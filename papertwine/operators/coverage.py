@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import ratio, total
-from papertwine.operators.arrivals import StandingPapers
+from papertwine.operators.arrivals import link_arrivals
 from papertwine.operators.cohorts import STAND_IN_COLUMNS, id_pairs, stand_ins
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
 from papertwine.operators.sides import is_left, other_side, split_sides, stack_sides
 from papertwine.operators.skew import lookup
 from papertwine.operators.spanning import spanning_links
-from papertwine.operators.text_join import linked_texts
+from papertwine.operators.text_join import linked_texts, pair_rows
 from papertwine.runtime import in_parallel, materialize, union_all
 from papertwine.schema import PAIR_KEY, PAPER_KEY
 
@@ -80,7 +80,7 @@ def suggest_years(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE
         .agg(F.min("pub_year").alias("pub_year"))
     )
     best_of_text = (
-        lookup(StandingPapers(dated, rule).link(undated), years, ["side", "standing_text"])
+        lookup(link_arrivals(dated, undated, rule), years, ["side", "standing_text"])
         .groupBy("side", F.col("arrival_text").alias("text"))
         .agg(F.expr("min(struct(-similarity AS cost, pub_year)) AS best"))
     )
@@ -126,10 +126,14 @@ def duplicates_within(papers: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFra
     """``side, first_id, second_id, similarity``: matches between different ids of one source."""
     rule = replace(rule, block_on=("side", *rule.block_on))
     rows = papers.select("paper_id", *rule.input_columns).distinct()
+    texts = rule.texts(rows, "paper_id")
+    # Each link is found from both ends. Only one of the two is expanded to its rows.
+    links = match_texts(rows, rows, rule).where("left_text <= right_text")
+    first, second = F.least(*PAIR_KEY).alias("first_id"), F.greatest(*PAIR_KEY).alias("second_id")
     return (
-        match_rows(rows, rows, rule)
-        .where("left_id < right_id")
-        .groupBy("side", F.col("left_id").alias("first_id"), F.col("right_id").alias("second_id"))
+        pair_rows(links, texts, texts, rule.keys)
+        .where("if(left_text = right_text, left_id < right_id, left_id != right_id)")
+        .groupBy("side", first, second)
         .agg(F.max("similarity").alias("similarity"))
     )
 

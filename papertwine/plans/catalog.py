@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from papertwine.operators.sides import stack_sides
 from papertwine.runtime import has_rows, materialize
 from papertwine.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_KEY, PAPERS
-from papertwine.sources.store import Table
+from papertwine.sources.clustered import ClusteredTable
 
 VERSION = ("changed_at", "delivery_id")
 VERSIONED_PAPERS = f"side STRING, {PAPERS}, changed_at TIMESTAMP, delivery_id BIGINT"
@@ -34,7 +34,8 @@ class StoredCatalog:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, PAPER_KEY, f"{VERSIONED_PAPERS}, outcome STRING")
+        schema = f"{VERSIONED_PAPERS}, outcome STRING"
+        self.table = ClusteredTable(spark, path, PAPER_KEY, schema, hashed=F.xxhash64(*PAPER_KEY))
 
     def create(self, left: DataFrame, right: DataFrame) -> None:
         """Store the two catalogs, unless that has been done before."""
@@ -53,8 +54,7 @@ class StoredCatalog:
         """The rows that merging ``deliveries`` would store."""
         offered = materialize(latest_versions(deliveries))
         stored = (
-            self.table.read()
-            .join(offered, list(PAPER_KEY), "left_semi")
+            self.table.fetch(offered)
             .groupBy(*PAPER_KEY)
             .agg(F.max(version()).alias("stored"), F.max("outcome").alias("outcome"))
         )

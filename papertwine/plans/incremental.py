@@ -7,20 +7,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertwine.metrics import TfidfCosine, get_metric
-from papertwine.operators.arrivals import StandingPapers, by_source
-from papertwine.operators.entities import assign_entities, edges_among, link_edges, paper_nodes
-from papertwine.operators.matching import (
-    EDIT_RULE,
-    MatchRule,
-    best_per_pair,
-    match_ids,
-    match_texts,
-)
-from papertwine.operators.sides import stack_sides
-from papertwine.operators.skew import lookup
+from papertwine.operators.arrivals import PaperIndex, by_source
+from papertwine.operators.entities import resolve_entities
+from papertwine.operators.matching import EDIT_RULE, MatchRule, best_per_pair, match_ids
+from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.plans.catalog import VERSIONED_PAPERS, StoredCatalog
-from papertwine.runtime import has_rows, materialize, union_all
+from papertwine.runtime import broadcast_if_small, has_rows, materialize, together, union_all
 from papertwine.schema import PAIR_KEY, PAPER_COLUMNS, PAPER_KEY, SIDES
 from papertwine.sources.store import Table
 
@@ -28,22 +20,22 @@ from papertwine.sources.store import Table
 class CatalogView(ABC):
     """A stored result that is derived from the catalogs and maintained along with them.
 
-    An update first notes its changes, then updates the result, and commits the catalog last.
-    Whatever a stop interrupts is still pending on the next update, which completes it.
+    An update first notes its changes, then updates the signature index and the result, and commits
+    the catalog last. Whatever a stop interrupts is still pending on the next update, which
+    completes it. Its cost follows the changes: standing rows are fetched, never shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: MatchRule = EDIT_RULE) -> None:
-        metric = get_metric(rule.metric)
-        if isinstance(metric, TfidfCosine) and metric.model is None:
-            raise ValueError("stored scores need a fixed model; pass TfidfCosine(model)")
         self.rule = rule
+        self.index = PaperIndex(spark, f"{folder}/index", rule)
         self.catalog = StoredCatalog(spark, f"{folder}/catalog")
         self._pending = Table(spark, f"{folder}/pending", schema=VERSIONED_PAPERS)
 
     def create(self, left: DataFrame, right: DataFrame) -> None:
         """Compute and store the result for two catalogs, unless that has been done before."""
         if not self.catalog.table.exists():
-            self._build(left, right)
+            papers = stack_sides(left, right)
+            together(lambda: self._build(left, right), lambda: self.index.replace(papers))
             self.catalog.create(left, right)
 
     def update(self, deliveries: DataFrame) -> None:
@@ -54,8 +46,8 @@ class CatalogView(ABC):
             return
         self._pending.replace(changes.drop("outcome"))
         changed = changes.select("side", *PAPER_COLUMNS)
-        untouched = self.catalog.papers().join(changed, list(PAPER_KEY), "left_anti")
-        self._follow(changed, untouched.select(changed.columns).unionByName(changed))
+        self.index.upsert(changed)
+        self._follow(changed)
         self.catalog.table.upsert(changes)
 
     @abstractmethod
@@ -63,8 +55,8 @@ class CatalogView(ABC):
         """Store the result for whole catalogs."""
 
     @abstractmethod
-    def _follow(self, changed: DataFrame, papers: DataFrame) -> None:
-        """Bring the result in line with ``papers``, of which only ``changed`` are different."""
+    def _follow(self, changed: DataFrame) -> None:
+        """Bring the result in line with the index, in which the ``changed`` papers are new."""
 
 
 class StoredMatches(CatalogView):
@@ -78,13 +70,13 @@ class StoredMatches(CatalogView):
     def _build(self, left: DataFrame, right: DataFrame) -> None:
         self.matches.replace(match_ids(left, right, self.rule))
 
-    def _follow(self, changed: DataFrame, papers: DataFrame) -> None:
-        fresh = best_per_pair(by_source(StandingPapers(papers, self.rule).match(changed), "id"))
+    def _follow(self, changed: DataFrame) -> None:
+        fresh = best_per_pair(by_source(self.index.match(changed), "id"))
         stored = self.matches.read()
 
         def touching(side: str) -> DataFrame:
             ids = changed.where(F.col("side") == side).selectExpr(f"paper_id AS {side}_id")
-            return stored.join(ids, f"{side}_id", "left_semi")
+            return _among(stored, ids)
 
         outcomes = materialize(match_changes(union_all(map(touching, SIDES)).distinct(), fresh))
         self.matches.upsert(
@@ -98,42 +90,32 @@ class StoredMatches(CatalogView):
 class StoredEntities(CatalogView):
     """The table ``assignment`` of ``side, paper_id, entity_id``.
 
-    Links are stored between texts. Two texts stay similar for ever, so links are only added;
-    a link counts for as long as some paper carries each of its texts.
+    An entity can split only if it has a changed paper, and merge only with one that a changed
+    paper comes near. Just those are resolved again, so no links have to be stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: MatchRule = EDIT_RULE) -> None:
         super().__init__(spark, folder, rule)
         assignment = "side STRING, paper_id STRING, entity_id STRING"
         self.assignment = Table(spark, f"{folder}/assignment", PAPER_KEY, assignment)
-        self._links = Table(spark, f"{folder}/links", schema="left_node BINARY, right_node BINARY")
 
     def _build(self, left: DataFrame, right: DataFrame) -> None:
-        self._links.replace(link_edges(match_texts(left, right, self.rule), self.rule.keys))
-        members = paper_nodes(stack_sides(left, right), self.rule)
-        self.assignment.replace(assign_entities(members, self._links.read()).drop("entity_size"))
-
-    def _follow(self, changed: DataFrame, papers: DataFrame) -> None:
-        key = list(PAPER_KEY)
-        fresh = by_source(StandingPapers(papers, self.rule).link(changed), "text")
-        fresh = link_edges(fresh, self.rule.keys)
-        self._links.append(fresh)
-        members = paper_nodes(papers, self.rule).join(self.assignment.read(), key, "left")
-        members = materialize(members.fillna("new", ["entity_id"]))
-
-        # An entity can split only if it has a changed paper, and merge only through a new link.
-        newly_linked = fresh.selectExpr("explode(array(left_node, right_node)) AS node")
-        touched = members.join(changed, key, "left_semi").unionByName(
-            members.join(newly_linked, "node", "left_semi")
-        )
-        entities = touched.select("entity_id").distinct()
-        affected = materialize(lookup(members, entities, ["entity_id"], "left_semi"))
-
-        edges = materialize(edges_among(self._links.read(), affected))
-        resolved = assign_entities(affected.drop("entity_id"), edges)
-        self.assignment.upsert(
-            resolved.drop("entity_size").join(affected, [*key, "entity_id"], "left_anti")
-        )
+        self.assignment.replace(resolve_entities(left, right, self.rule).drop("entity_size"))
+
+    def _follow(self, changed: DataFrame) -> None:
+        key, stored = list(PAPER_KEY), self.assignment.read()
+        touched = changed.select(key).union(self.index.near(changed).select(key))
+        entities = materialize(_among(stored, touched).select("entity_id").distinct())
+        members = materialize(_among(stored, entities))
+        unchanged = members.join(changed, key, "left_anti")
+        standing = self.catalog.table.fetch(unchanged).join(unchanged, key, "left_semi")
+        papers = materialize(standing.select(changed.columns).unionByName(changed))
+        resolved = resolve_entities(*split_sides(papers), self.rule).drop("entity_size")
+        self.assignment.upsert(resolved.join(members, resolved.columns, "left_anti"))
+
+
+def _among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return stored.join(broadcast_if_small(keys), keys.columns, "left_semi").select(stored.columns)
 
 
 def match_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from papertwine.runtime import hadoop_path
 
-# An upsert that finds this many change commits folds them into a new full commit.
+# A change that finds more than this many commits folds them into a new full commit.
 MAX_CHANGE_COMMITS = 16
 
 _COMMIT_NAME = re.compile(r"(\d{8})-(full|change)(?:-(.+))?")
@@ -61,6 +61,10 @@ class Table:
         """Whether any finished write that has not been expired carries ``label``."""
         return any(map(self._is_finished, (c for c in self._started() if c.label == label)))
 
+    def is_fragmented(self) -> bool:
+        """Whether the next change will first fold all commits into one."""
+        return len(self._current()) > MAX_CHANGE_COMMITS
+
     def folders(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
         return [commit.path for commit in self._current()]
@@ -91,6 +95,7 @@ class Table:
         """Add ``rows`` to a table without a key."""
         if self.key:
             raise ValueError("a table with a key takes upserts")
+        self._compact()
         self._write(rows, "change", label)
 
     def upsert(
@@ -99,14 +104,17 @@ class Table:
         """Replace all stored rows with the keys of ``rows``, and drop the ``deleted`` keys."""
         if not self.key:
             raise ValueError("a table without a key takes appends")
-        if len(self._current()) > MAX_CHANGE_COMMITS:
-            self._commit(self.read(), "full", self.last_label())
+        self._compact()
         change = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
         self._write(change.withColumn("_commit", F.lit(self._next_number())), "change", label)
 
+    def _compact(self) -> None:
+        if self.is_fragmented():
+            self._commit(self.read(), "full", self.last_label())
+
     def _latest_changes(self, changes: Sequence[Commit]) -> DataFrame:
         rows = self._load(changes)
         if len(changes) == 1:

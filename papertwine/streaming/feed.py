@@ -17,8 +17,9 @@ from papertwine.operators.matching import EDIT_RULE
 from papertwine.operators.sides import count_sides
 from papertwine.operators.tfidf import TfidfModel, count_terms
 from papertwine.plans.catalog import VERSIONED_PAPERS, latest_versions
-from papertwine.runtime import broadcast_if_small, materialize
+from papertwine.runtime import materialize
 from papertwine.schema import PAPER_KEY
+from papertwine.sources.clustered import ClusteredTable
 from papertwine.sources.store import Table
 from papertwine.streaming.job import StreamJob
 
@@ -81,13 +82,17 @@ class GrowingTfidfModel(StreamJob):
     """Keeps the term counts of a TF-IDF model equal to one fit on everything seen so far.
 
     Only counts are stored. Every new text shifts every idf, so idf is derived on reading, and a
-    batch writes no more than the terms it brings.
+    batch reads and writes no more than the texts and terms that it brings.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counts = Table(spark, f"{folder}/counts", ("term",), "term STRING, df BIGINT")
-        self.corpus = Table(spark, f"{folder}/corpus", schema="digest BINARY")
+        self.counts = ClusteredTable(
+            spark, f"{folder}/counts", ["term"], "term STRING, df BIGINT", hashed=F.xxhash64("term")
+        )
+        self.corpus = ClusteredTable(
+            spark, f"{folder}/corpus", schema="digest BINARY", hashed=F.xxhash64("digest")
+        )
 
     def seed(self, papers: DataFrame) -> None:
         """Start the corpus with the texts of ``papers``, unless it has been started."""
@@ -101,12 +106,9 @@ class GrowingTfidfModel(StreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         texts = materialize(batch.distinct())
-        offered = broadcast_if_small(texts.select("digest"))
-        known = self.corpus.read().join(offered, "digest", "left_semi")
-        new = materialize(texts.join(known, "digest", "left_anti"))
+        new = materialize(texts.join(self.corpus.fetch(texts), "digest", "left_anti"))
         added = materialize(count_terms(new))
-        touched = broadcast_if_small(added.select("term"))
-        before = self.counts.read().join(touched, "term", "left_semi")
+        before = self.counts.fetch(added)
         # The corpus is written last: until then a retry finds the same texts new.
         summed = before.unionByName(added).groupBy("term").agg(F.sum("df").alias("df"))
         self.counts.upsert(summed, label=label)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertwine.functions.times import microseconds
-from papertwine.operators.arrivals import StandingPapers, by_source
-from papertwine.operators.matching import EDIT_RULE, MatchRule
+from papertwine.operators.arrivals import PaperIndex, by_source
+from papertwine.operators.matching import EDIT_RULE, MatchRule, with_fitted_metric
 from papertwine.operators.sides import stack_sides
 from papertwine.runtime import materialize
 from papertwine.schema import FEED, PAIR_KEY
@@ -18,7 +18,7 @@ from papertwine.streaming.job import StreamJob
 
 
 class CatalogMatching(StreamJob):
-    """Links each delivery to the other source's catalog, which is profiled once at the start.
+    """Links each delivery to the other source's catalog, which is indexed at the first start.
 
     A replayed delivery finds the same links again and overwrites them, so the job needs no
     memory of earlier deliveries.
@@ -33,7 +33,9 @@ class CatalogMatching(StreamJob):
         rule: MatchRule = EDIT_RULE,
     ) -> None:
         super().__init__(spark, folder)
-        self._catalogs = StandingPapers(stack_sides(left, right), rule)
+        self._catalogs = PaperIndex(spark, f"{folder}/index", with_fitted_metric(rule, left, right))
+        if not self._catalogs.papers.exists():
+            self._catalogs.replace(stack_sides(left, right))
         schema = "delivery_id BIGINT, side STRING, paper_id STRING, matched_id STRING"
         key = ("delivery_id", "matched_id")
         self.links = Table(spark, f"{folder}/links", key, f"{schema}, similarity DOUBLE")
@@ -58,9 +60,11 @@ class CatalogMatching(StreamJob):
 class FeedMatching(StreamJob):
     """Links left and right deliveries whose ``received_at`` lie at most ``within`` apart.
 
-    The table ``recent`` holds the deliveries that can still find a partner and forgets the rest.
-    The feed is expected in order of receipt; ``disorder`` says by how much it may deviate.
-    Spark's own stream-stream join would keep every signature of every delivery in its state.
+    An index holds the ``recent`` deliveries, which can still find a partner, and forgets the rest.
+    The feed is expected in order of receipt, and ``disorder`` says by how much it may deviate.
+    A delivery that is further behind is still matched, but partners may be gone. It is therefore
+    kept in ``too_late``, where it can be counted and from where it can be linked by a batch job.
+    So is a replay that far behind, which cannot be told from it.
     """
 
     def __init__(
@@ -79,28 +83,33 @@ class FeedMatching(StreamJob):
         )
         key = ("left_delivery_id", "right_delivery_id")
         self.links = Table(spark, f"{folder}/links", key, schema)
-        self.recent = Table(spark, f"{folder}/recent", schema=FEED)
+        self.too_late = Table(spark, f"{folder}/too_late", ("delivery_id",), FEED)
+        self._index = PaperIndex(spark, f"{folder}/recent", rule, FEED, key=("delivery_id",))
+        self.recent = self._index.papers
 
     def write(self, batch: DataFrame, label: str) -> None:
-        known = self.recent.read().withColumn("is_new", F.lit(False))
-        deliveries = materialize(
-            known.unionByName(batch.withColumn("is_new", F.lit(True)))
-            .groupBy(batch.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-        pairs = StandingPapers(deliveries, self.rule).match(
-            deliveries.where("is_new"), keep=["paper_id", "delivery_id", "received_at"]
-        )
+        batch, received = materialize(batch.distinct()), F.unix_micros("received_at")
+
+        def behind_by(delay: timedelta) -> Column:
+            newest = self.recent.read().agg(F.max(received)).first()[0]
+            return received < F.lit(newest).cast("long") - microseconds(delay)
+
+        # Both results are written under the label before anything is forgotten, so a retry that
+        # finds the clock moved on leaves them as they are.
+        self.too_late.upsert(batch.where(behind_by(self.disorder)), label=label)
+        self._index.upsert(batch)
+        pairs = self._index.match(batch, keep=["paper_id", "delivery_id", "received_at"])
         apart = F.unix_micros("arrival_received_at") - F.unix_micros("standing_received_at")
         timely = pairs.where(F.abs(apart) <= microseconds(self.within))
         links = by_source(timely, "delivery_id", "id")
         links = links.select(*self.links.key, *PAIR_KEY, "similarity").distinct()
-        # Links are written first: until ``recent`` has the batch, a retry finds it new again.
         self.links.upsert(links, label=label)
+        expired = self.recent.read().where(behind_by(self.within + self.disorder))
+        self.recent.upsert(batch.limit(0), deleted=expired)
 
-        received = F.unix_micros("received_at")
-        oldest = deliveries.select(F.max(received) - microseconds(self.within + self.disorder))
-        self.recent.replace(deliveries.where(received >= oldest.scalar()).drop("is_new"), label)
+    def late_deliveries(self) -> int:
+        """How many deliveries came too late to be sure of all their links."""
+        return self.too_late.read().count()
 
     def result(self) -> DataFrame:
         return self.links.read()

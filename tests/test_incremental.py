@@ -3,15 +3,18 @@
 import pytest
 
 from papertwine import MatchRule
+from papertwine.operators.arrivals import PaperIndex
+from papertwine.operators.sides import stack_sides
 from papertwine.plans.catalog import StoredCatalog
 from papertwine.plans.incremental import StoredEntities, StoredMatches
 from papertwine.queries import sql_parts as sql
 from papertwine.queries import upkeep_sql
 from papertwine.runtime import small_frame
 from papertwine.schema import FEED
+from papertwine.sources import store
 from papertwine.sources.datasets import read_catalogs
 from tests import made_up
-from tests.made_up import START, Delivery
+from tests.made_up import START, Delivery, Paper
 from tests.support import assert_same_rows, files_in, papers, run_sql, stop_before_writing
 
 
@@ -71,6 +74,21 @@ def test_an_entity_splits_and_merges_again(spark, tmp_path):
         assert entity_sizes() == sizes
 
 
+def test_the_index_gives_only_papers_near_an_arrival_and_sheds_old_texts(
+    spark, data_dirs, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "MAX_CHANGE_COMMITS", 2)
+    index = PaperIndex(spark, str(tmp_path))
+    index.replace(stack_sides(*read_catalogs(spark, data_dirs["small"])))
+    texts = index.signatures.read().select("text_id").distinct().count()
+    versions = [papers(spark, [Paper("new", word * 9, "")]) for word in ("one ", "two ", "six ")]
+    for version in versions:
+        index.upsert(version.selectExpr("'left' AS side", "*"))
+    near = [index.near(version.selectExpr("'right' AS side", "*")).count() for version in versions]
+    assert near == [0, 0, 1]
+    assert index.signatures.read().select("text_id").distinct().count() == texts + 2
+
+
 def test_scores_that_drift_with_the_corpus_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="fixed model"):
         StoredMatches(spark, str(tmp_path), MatchRule("tfidf"))

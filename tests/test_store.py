@@ -1,9 +1,11 @@
 """Stored tables under replacement, upserts, retries and stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from papertwine.runtime import small_frame
 from papertwine.sources import store
+from papertwine.sources.clustered import ClusteredTable
 from papertwine.sources.store import Table
 from tests.support import assert_same_rows, files_in
 
@@ -49,6 +51,31 @@ def test_a_retried_append_is_taken_once(spark, tmp_path, rows):
     assert_same_rows(table.read(), [("first", 1), ("second", 1)])
 
 
+def test_appends_are_compacted(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGE_COMMITS", 2)
+    table = Table(spark, str(tmp_path), schema=SCHEMA)
+    for label in "abccd":
+        table.append(rows((label, 1)), label)
+    assert_same_rows(table.read(), [(label, 1) for label in "abcd"])
+    assert len(table.folders()) == 2
+    assert table.has_label("a") and not table.has_label("e")
+
+
+def test_fetching_reads_a_small_part_and_shuffles_nothing(spark, tmp_path, rows, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    table = ClusteredTable(spark, str(tmp_path), ["k"], SCHEMA, hashed=F.xxhash64("k"))
+    table.replace(spark.range(10**6).selectExpr("string(id) AS k", "int(id) AS v"))
+    table.upsert(rows(("7", -7)), deleted=rows(("8", 0)))
+    fetched = table.fetch(rows(("7", 0), ("8", 0), ("9", 0)))
+    assert sorted(fetched.collect()) == [("7", -7), ("9", 9)]
+    plan = fetched._jdf.queryExecution().executedPlan()
+    leaves = map(plan.collectLeaves().apply, range(plan.collectLeaves().size()))
+    scans = [leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
+    assert sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 200_000
+    assert "Exchange hashpartitioning" not in plan.toString()
+    assert table.fetch(rows()).collect() == []
+
+
 @pytest.mark.parametrize("schema", [SCHEMA, None])
 def test_upserts_replace_and_delete_by_key_across_compactions(
     spark, tmp_path, rows, monkeypatch, schema

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result whatever the batches are, and wherever they are stopped."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -95,6 +96,28 @@ def test_links_between_the_feeds_span_batches_and_old_deliveries_are_forgotten(s
     assert_same_rows(job.recent.read(), [d for d in DELIVERIES if d.received_at >= horizon])
 
 
+def test_one_file_per_batch_gives_the_same_links_and_counts_what_is_too_late(spark, tmp_path):
+    def delivery(number, side, title, hours):
+        received = made_up.START + timedelta(hours=hours)
+        return made_up.Delivery(number, side, *made_up.Paper("p", title), received, received)
+
+    files = [
+        [delivery(1, "left", "First paper", 0), delivery(2, "left", "Quite another", 0)],
+        [delivery(3, "left", "Unrelated", 190)],
+        [delivery(4, "right", "First paper", 168), delivery(5, "left", "Later still", 900)],
+        [delivery(6, "right", "Quite another", 1)],
+    ]
+    (tmp_path / "inbox").mkdir()
+    for number, rows in enumerate(files):
+        made_up.write_table(path := tmp_path / "inbox" / f"{number}.parquet", "paper_feed", rows)
+        os.utime(path, (number + 1, number + 1))
+    job = FeedMatching(spark, str(tmp_path / "job"))
+    job.catch_up(watch_feed(spark, str(tmp_path / "inbox"), max_files=1))
+    assert_same_rows(job.result(), [(1, 4, "p", "p", 1.0)])
+    assert job.late_deliveries() == 1
+    assert_same_rows(job.too_late.read(), files[-1])
+
+
 def test_each_landed_file_is_ingested_once(spark, tmp_path):
     landing, files = tmp_path / "landing", made_up.dump_files()
     job = DumpIngestion(spark, str(tmp_path / "job"))

@@ -3,27 +3,37 @@
 The result is what a single scan over all id pairs would accept, ordered by similarity, left id
 and right id. It is reached in parallel passes, each of which accepts the pairs that nothing
 earlier in that order can still displace. Passes work on texts and their queues of free ids, so
-the id pairs between two groups of copies are never listed.
+the id pairs between two groups of copies are never listed. What a pass leaves falls into
+independent tangles. Those of bounded size are spread over the tasks and scanned there; larger ones
+go on to further passes, however many it takes.
+
+Nor are all links of a large group of near copies listed. While there is one, the search starts at
+the highest similarity and works down, and papers that have found their partner drop out of it.
 """
 
 from __future__ import annotations
 
 import heapq
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.operators.entities import edges_among, link_edges, paper_nodes
-from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
+from papertwine.functions.numbers import total
+from papertwine.operators.entities import assign_entities, edges_among, link_edges, paper_nodes
+from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts, with_fitted_metric
 from papertwine.operators.ranking import first_per_group, with_positions
-from papertwine.operators.sides import stack_sides
+from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.runtime import materialize, union_all
+from papertwine.operators.spanning import is_crowded
+from papertwine.runtime import has_rows, materialize, task_count, union_all, write_pass
 from papertwine.schema import PAPER_KEY
 
-# Once the passes have left no more free ids and links than this, one task settles the rest.
-MAX_TAIL_ROWS = 1_000_000
+# The most free ids and links of a tangle that is scanned in one task.
+MAX_TANGLE_ROWS = 500_000
+# How far the threshold is lowered at a time among near copies.
+THRESHOLD_STEP = 0.02
 
 LINKS = "left_id STRING, right_id STRING, similarity DOUBLE"
 
@@ -32,23 +42,37 @@ def one_to_one(
     left: DataFrame,
     right: DataFrame,
     rule: MatchRule = EDIT_RULE,
-    max_tail_rows: int = MAX_TAIL_ROWS,
+    max_tangle_rows: int = MAX_TANGLE_ROWS,
 ) -> DataFrame:
     """``left_id, right_id, similarity``, with no id twice on its side."""
-    edges = link_edges(match_texts(left, right, rule), rule.keys)
-    free = materialize(_on_edges(paper_nodes(stack_sides(left, right), rule).distinct(), edges))
+    rule = with_fitted_metric(rule, left, right)
+    papers, accepted, threshold = stack_sides(left, right), [], 1.0
+    while threshold > rule.threshold and is_crowded(*split_sides(papers), rule):
+        stricter = replace(rule, threshold=threshold)
+        accepted.append(_pair_off(papers, stricter, max_tangle_rows))
+        papers = write_pass(_not_taken(papers, accepted[-1]))
+        threshold = round(threshold - THRESHOLD_STEP, 9)
+    return union_all([*accepted, _pair_off(papers, rule, max_tangle_rows)])
+
+
+def _pair_off(papers: DataFrame, rule: MatchRule, max_tangle_rows: int) -> DataFrame:
+    edges = link_edges(match_texts(*split_sides(papers), rule), rule.keys)
+    free = materialize(_on_edges(paper_nodes(papers, rule).distinct(), edges))
     accepted = []
     while True:
-        accepted.append(materialize(_certain_pairs(free, edges)))
-        taken = "stack(2, 'left', left_id, 'right', right_id) AS (side, paper_id)"
-        free = materialize(free.join(accepted[-1].selectExpr(taken), list(PAPER_KEY), "left_anti"))
-        edges = materialize(edges_among(edges, free))
-        open_links = edges.count()
-        if not open_links:
+        accepted.append(write_pass(_certain_pairs(free, edges)))
+        free = write_pass(_not_taken(free, accepted[-1]))
+        edges = write_pass(edges_among(edges, free))
+        if max_tangle_rows and has_rows(edges):
+            settled, free, edges = _settle_tangles(_on_edges(free, edges), edges, max_tangle_rows)
+            accepted.append(settled)
+        if not has_rows(edges):
             return union_all(accepted)
-        free = materialize(_on_edges(free, edges))
-        if open_links + free.count() <= max_tail_rows:
-            return union_all([*accepted, _settle_tail(free, edges)])
+
+
+def _not_taken(papers: DataFrame, accepted: DataFrame) -> DataFrame:
+    taken = "stack(2, 'left', left_id, 'right', right_id) AS (side, paper_id)"
+    return papers.join(accepted.selectExpr(taken), list(PAPER_KEY), "left_anti")
 
 
 def _on_edges(free: DataFrame, edges: DataFrame) -> DataFrame:
@@ -105,8 +129,24 @@ def _certain_pairs(free: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _settle_tail(free: DataFrame, edges: DataFrame) -> DataFrame:
-    """The plain greedy scan, with one heap entry per link for the heads of its two queues."""
+def _settle_tangles(
+    free: DataFrame, edges: DataFrame, max_rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pairs of all tangles with at most ``max_rows``, and the papers and links of the rest."""
+    free = materialize(free.join(assign_entities(free, edges), list(PAPER_KEY)).drop("entity_size"))
+    nodes = free.selectExpr("node AS left_node", "entity_id").distinct()
+    edges = lookup(edges, nodes, ["left_node"])
+    sizes = free.select("entity_id").union(edges.select("entity_id")).groupBy("entity_id").count()
+    small = materialize(sizes.where(F.col("count") <= max_rows))
+    lots = task_count(free.sparkSession) + small.agg(total("count")).first()[0] // max_rows
+    small = small.select("entity_id", F.pmod(F.xxhash64("entity_id"), F.lit(lots)).alias("lot"))
+    dealt = [write_pass(rows.join(small, "entity_id", "left")) for rows in (free, edges)]
+    settled = write_pass(_scan(*(rows.dropna(subset="lot") for rows in dealt)))
+    return settled, *(rows.where("lot IS NULL").drop("entity_id", "lot") for rows in dealt)
+
+
+def _scan(free: DataFrame, edges: DataFrame) -> DataFrame:
+    """The greedy scan of each ``lot``, with a heap entry per link for the heads of its queues."""
 
     def greedy(papers: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         ordered = papers.sort_values("paper_id", ascending=False)
@@ -136,5 +176,4 @@ def _settle_tail(free: DataFrame, edges: DataFrame) -> DataFrame:
             heapq.heappush(heap, (cost, *pair, link))
         return pd.DataFrame(accepted, columns=["left_id", "right_id", "similarity"])
 
-    papers, links = (rows.selectExpr("*", "true AS tail").groupBy("tail") for rows in (free, edges))
-    return papers.cogroup(links).applyInPandas(greedy, LINKS)
+    return free.groupBy("lot").cogroup(edges.groupBy("lot")).applyInPandas(greedy, LINKS)

@@ -7,6 +7,9 @@ Closing matches transitively goes wrong in three ways, and each has its remedy h
 * *Sequels* ("Part 2", "II") are nearly equal in text. A link needs equal numerals in the titles.
 * *Chains* of near copies join texts that are not alike at all. Groups are grown around *cores*,
   two texts that are each other's best partner, and take only texts linked to a core directly.
+
+A large group of near copies is taken out first, around its strongest link, so that its texts are
+compared with that one core and not with each other.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.similarity import containment
 from papertwine.functions.text import digest, numerals, simplify, token_set
-from papertwine.operators.entities import assign_entities, link_edges, name_groups, paper_nodes
-from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
+from papertwine.operators.components import connected_components
+from papertwine.operators.entities import name_groups, resolve_entities
+from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts, with_fitted_metric
 from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.skew import lookup
+from papertwine.operators.spanning import is_crowded, spanning_links
 from papertwine.operators.text_join import pair_rows
-from papertwine.runtime import has_rows, materialize, spread, together, union_all
+from papertwine.runtime import has_rows, materialize, spread, together, union_all, write_pass
 from papertwine.schema import PAPER_KEY
 
 # A title is stock once this many years and this many author lists have used it.
@@ -35,21 +40,17 @@ def split_entities(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RUL
 
     Returns ``side, paper_id, entity_id, entity_size, group_id, group_size, was_split``.
     """
-    papers = stack_sides(left, right)
-    links = match_texts(left, right, rule)
-
-    def entities() -> DataFrame:
-        return assign_entities(paper_nodes(papers, rule), link_edges(links, rule.keys))
+    rule = with_fitted_metric(rule, left, right)
 
     def groups() -> DataFrame:
-        members = materialize(_describe(papers, rule))
-        grouped = _grow_around_cores(_trusted_edges(links, members, rule))
+        members = materialize(_describe(stack_sides(left, right), rule))
+        grouped = _group(members, rule)
         # A paper with several texts follows its strongest link; it does not tie groups together.
         strongest = F.max(F.struct("similarity", "group"))["group"].alias("group")
         placed = members.join(grouped, "node", "left").groupBy(*PAPER_KEY).agg(strongest)
         return name_groups(placed, "group")
 
-    whole, parts = together(entities, groups)
+    whole, parts = together(lambda: resolve_entities(left, right, rule), groups)
     return whole.join(parts, list(PAPER_KEY)).selectExpr("*", "group_size < entity_size was_split")
 
 
@@ -72,14 +73,41 @@ def _describe(papers: DataFrame, rule: MatchRule) -> DataFrame:
     return texts.withColumn("node", digest(*texts.drop("paper_id").columns))
 
 
+def _group(members: DataFrame, rule: MatchRule) -> DataFrame:
+    """``node, group, similarity`` for the members with a trusted link."""
+    rule = MatchRule(rule.metric, rule.threshold, ("text",), (*rule.keys, "numerals"), ())
+    groups = []
+    while is_crowded(*split_sides(members), rule):
+        groups.append(_around_strongest_links(members, rule))
+        if not has_rows(groups[-1]):
+            break
+        members = write_pass(members.join(groups[-1], "node", "left_anti"))
+    edges = _trusted_edges(match_texts(*split_sides(members), rule), members, rule)
+    return union_all([*groups, _grow_around_cores(edges)])
+
+
+def _around_strongest_links(members: DataFrame, rule: MatchRule) -> DataFrame:
+    """One group for each set of connected members, from a few links per text."""
+    lefts, rights = split_sides(members)
+    edges = _trusted_edges(spanning_links(lefts, rights, rule), members, rule)
+    components = connected_components(edges.selectExpr("node AS a", "partner AS b"))
+    cores = materialize(
+        edges.join(components, "node")
+        .groupBy("component")
+        .agg(F.max(F.struct("rank", "node", "partner")).alias("best"))
+        .selectExpr("explode(array(best.node, best.partner)) AS node", "best.rank AS core")
+    )
+    core_lefts, core_rights = split_sides(materialize(members.join(cores, "node", "left_semi")))
+    links = match_texts(core_lefts, rights, rule).unionByName(match_texts(lefts, core_rights, rule))
+    return _join_nearest(_trusted_edges(links, members, rule), cores)
+
+
 def _trusted_edges(links: DataFrame, members: DataFrame, rule: MatchRule) -> DataFrame:
     """``node, partner, rank`` in both directions for the links that pass the checks."""
     pairs = pair_rows(links, *split_sides(members.drop("paper_id").distinct()), rule.keys)
     venues = F.col("left_stock_venue"), F.col("right_stock_venue")
     like_venue = containment(*map(token_set, venues)) > VENUE_OVERLAP
-    trusted = pairs.where("left_numerals = right_numerals").where(
-        venues[0].isNull() | venues[1].isNull() | like_venue
-    )
+    trusted = pairs.where(venues[0].isNull() | venues[1].isNull() | like_venue)
     both_ways = "stack(2, left_node, right_node, right_node, left_node) AS (node, partner)"
     # Ties are broken at random, so that a chain of equal links falls apart in few passes.
     link = "concat(left_node, right_node)"
@@ -91,18 +119,23 @@ def _grow_around_cores(edges: DataFrame) -> DataFrame:
     """``node, group, similarity``. Each pass forms cores and removes them with their neighbours."""
     passes = []
     while True:
-        cores = _find_cores(edges).selectExpr("node AS partner", "core")
-        nearest = F.expr("max(struct(rank, core)) AS nearest")
-        joined = edges.join(cores, "partner").groupBy("node").agg(nearest)
-        placed = joined.selectExpr("node", "nearest.core.link `group`", "nearest.rank.similarity")
-        passes.append(materialize(placed))
+        passes.append(_join_nearest(edges, _find_cores(edges)))
         for end in ("node", "partner"):
             edges = edges.join(passes[-1].selectExpr(f"node AS {end}"), end, "left_anti")
-        edges = materialize(edges)
+        edges = write_pass(edges)
         if not has_rows(edges):
             return union_all(passes)
 
 
+def _join_nearest(edges: DataFrame, cores: DataFrame) -> DataFrame:
+    """Place every node that is linked to an end of one of the ``cores``."""
+    nearest = F.expr("max(struct(rank, core)) AS nearest")
+    ends = cores.selectExpr("node AS partner", "core")
+    joined = lookup(edges, ends, ["partner"]).groupBy("node").agg(nearest)
+    placed = joined.selectExpr("node", "nearest.core.link `group`", "nearest.rank.similarity")
+    return write_pass(placed)
+
+
 def _find_cores(edges: DataFrame) -> DataFrame:
     """``node, core`` for both ends of each link that is the best of either.
 

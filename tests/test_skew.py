@@ -190,7 +190,7 @@ def test_spanning_links_connect_what_all_links_connect(spark, monkeypatch, rule)
 
 
 def test_copies_are_paired_off_in_order(spark):
-    links = one_to_one(copies(spark, COPIES), copies(spark, COPIES - 1), max_tail_rows=0)
+    links = one_to_one(copies(spark, COPIES), copies(spark, COPIES - 1), max_tangle_rows=0)
     assert links.count() == links.where("left_id = right_id").count() == COPIES - 1
 
 

@@ -1,9 +1,11 @@
 """Reading dumps and CSV files. All dumps and their corruptions are made up for the tests."""
 
+import csv
+
 import pytest
 
 from papertwine import Selection, filter_papers, read_dumps
-from papertwine.plans.preparation import load_landed_files, load_prepared
+from papertwine.plans.preparation import load_by_header, load_landed_files, load_prepared
 from papertwine.runtime import materialize
 from papertwine.schema import PAPER_COLUMNS
 from papertwine.sources import paper_csv
@@ -130,6 +132,55 @@ def test_written_papers_come_back_unchanged_through_either_reader(spark, tmp_pat
     assert paper_csv.malformed_lines(scanned).count() == 0
 
 
+def test_a_line_break_survives_in_pairs_and_is_refused_in_prepared_papers(spark, tmp_path):
+    rows = [Paper(str(n), f"two{end}lines") for n, end in enumerate(["\n", "\r", "\r\n"])]
+    assert_same_rows(paper_csv.write_csv(papers(spark, rows), f"{tmp_path}/any").read(), rows)
+    with pytest.raises(Exception, match="has a line break"):
+        paper_csv.write_papers(papers(spark, rows), f"{tmp_path}/prepared")
+
+
+@pytest.mark.parametrize(
+    "header",
+    [
+        "Paper ID,Title,Authors,Publication Venue,Year",
+        "index,Paper ID,Authors,Title,Publication Venue,Year",
+    ],
+)
+def test_another_layout_is_not_read_by_position(spark, tmp_path, header):
+    (tmp_path / "in.csv").write_text(f"{header}\n0,a,b,c,d,2000")
+    with pytest.raises(Exception, match="in.csv has another layout"):
+        load_prepared(spark, str(tmp_path), str(tmp_path))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    awkward = ['"', '""', 'a,"b"\\', " a ", "NA", "null", "#x", "a\nb", "a\r\nb\n", "\ra", "𠮷"]
+    good = [Paper(f"00{n}", text, text, text) for n, text in enumerate(awkward)]
+    good += [Paper("twice", None, None, None)] * 2
+    names = paper_csv.HEADER[1:]
+    records = [dict(zip(names, row, strict=True)) for row in good]
+    records += [{"Title": "No id", "Year": 2000}, {"Paper ID": "x", "Year": "-1"}]
+    layouts = {
+        "usual.csv": (paper_csv.HEADER, "\r\n", "utf-8"),
+        "reversed.csv": (names[::-1], "\r\n", "utf-8-sig"),
+        "extra.csv": (("Title", "DOI", "Year", "Paper ID", *names[2:4]), "\n", "utf-8"),
+        "short.csv": (names[:3], "\n", "utf-8"),
+    }
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "empty.csv").touch()
+    for name, (header, ending, encoding) in layouts.items():
+        with open(tmp_path / "in" / name, "w", encoding=encoding, newline="") as file:
+            writer = csv.DictWriter(file, header, extrasaction="ignore", lineterminator=ending)
+            writer.writeheader()
+            writer.writerows(records)
+    result = load_by_header(spark, f"{tmp_path}/in", f"{tmp_path}/bad")
+    assert_same_rows(result.rows.drop("file"), good * 3)
+    assert result.figures == {"unusable_files": 1, "dropped_records": 6}
+    file, missing = Table(spark, f"{tmp_path}/bad/files").read().first()
+    assert file.endswith("/short.csv") and missing == ["Publication Venue", "Year"]
+    problems = Table(spark, f"{tmp_path}/bad/records").read().groupBy("problem").count()
+    assert_same_rows(problems, [("empty_id", 3), ("bad_year", 3)])
+
+
 @pytest.mark.parametrize(
     ("selection", "kept"),
     [

@@ -95,8 +95,8 @@ def numerals(simplified: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(simplified, F.lit(pattern), 0)))
 
 
-def normalize(text: Column) -> Column:
-    """Like :func:`simplify`, and without accents, whether they were composed or decomposed.
+def without_accents(text: Column) -> Column:
+    """``text`` without combining marks, whether they were composed or decomposed.
 
     Spark has no canonical decomposition, so that one step is an Arrow-batched UDF.
     """
@@ -105,4 +105,9 @@ def normalize(text: Column) -> Column:
     def decompose(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFD")
 
-    return simplify(F.regexp_replace(decompose(text), r"\p{M}+", ""))
+    return F.regexp_replace(decompose(text), r"\p{M}+", "")
+
+
+def normalize(text: Column) -> Column:
+    """Like :func:`simplify`, and without accents."""
+    return simplify(without_accents(text))

@@ -2,10 +2,12 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import suppress
 from fractions import Fraction
 from functools import cache
+from itertools import combinations_with_replacement
+from unicodedata import category, normalize
 
 
 def text_of(paper):
@@ -137,3 +139,33 @@ def parse_encoded(files):
 def selected(papers):
     """The rows, ending in venue and year, of the standard selection."""
     return [p for p in papers if 1995 <= p[-1] <= 2004 and re.search("(?ai)vldb|sigmod", p[-2])]
+
+
+def persons(left, right):
+    """``side, paper_id, author_name, person_id, mentions`` from all pairs of mentions."""
+
+    def plain(text):
+        letters = (c for c in normalize("NFD", text) if category(c)[0] != "M")
+        return "".join(letter.lower() if letter.isascii() else letter for letter in letters)
+
+    mentions = {
+        (side, paper.paper_id, name): (plain(name[0]), plain(name.split(" ")[-1]))
+        for side, papers in (("left", left), ("right", right))
+        for paper in papers
+        for name in {piece.strip(" ") for piece in (paper.authors or "").split(",")} - {""}
+    }
+    keys = defaultdict(set)
+    for mention, key in mentions.items():
+        keys[mention[:2]].add(key)
+    links = {("left", a[0], "right", b[0]) for a, b, _ in scored_pairs(left, right, 0.9)}
+    connected = [
+        (a, b)
+        for a, b in combinations_with_replacement(sorted(mentions), 2)
+        if mentions[a] == mentions[b]
+        and (a[:2] == b[:2] or a[:2] + b[:2] in links or len(keys[a[:2]] & keys[b[:2]]) > 1)
+    ]
+    return [
+        (*mention, min(map(":".join, person)), len(person))
+        for person in components(connected)
+        for mention in person
+    ]

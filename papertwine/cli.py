@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from papertwine.operators.matching import MatchRule
 from papertwine.operators.selection import DATABASE_VENUES, Selection
-from papertwine.plans import experiments, linkage, preparation, resumable
+from papertwine.plans import entities, experiments, linkage, preparation, resumable
 from papertwine.plans.result import JobResult
 from papertwine.runtime import build_session, materialize
 from papertwine.sources.dumps import BLANK_LINE, DIALECTS, INDEX_FIRST
@@ -67,6 +67,19 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     return _with_ratings(resumable.run_resumable(spark, *paths, _rule(args), **_reading(args)))
 
 
+def load_csv(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Rewrite CSV files of any layouts in one, and set aside what cannot be used."""
+    result = preparation.load_by_header(spark, args.csv, f"{args.output}/quarantine")
+    return _saved(result, f"{args.output}/papers")
+
+
+def merge_citations(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Build one citation graph from both sources' dumps and count each paper's citations."""
+    paths = args.left, args.right, args.output
+    result = entities.merge_citation_graphs(spark, *paths, _rule(args), args.encoding)
+    return _saved(result, f"{args.output}/counts")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser; the chosen job is left in the ``job`` attribute of its result."""
     parser = argparse.ArgumentParser(prog="papertwine", description="Link two sources of papers.")
@@ -98,6 +111,11 @@ def build_parser() -> argparse.ArgumentParser:
     grid_help = 'for example {"levenshtein": [0.8, 0.9]}'
     command(sweep, "left", "right").add_argument("--grid", type=json.loads, help=grid_help)
 
+    command(load_csv, "csv", "output")
+    citations = command(merge_citations, "left", "right", "output")
+    citations.add_argument("--encoding", default="UTF-8")
+    _add_rule(citations, "levenshtein")
+
     whole_run = command(run, "left", "right", "output")
     _add_reading(whole_run, BLANK_LINE, case_sensitive=False)
     _add_rule(whole_run, "levenshtein")

@@ -16,8 +16,17 @@ from papertwine.metrics.letter_counts import LetterCounts
 from papertwine.operators.matching import MatchRule, distinct_rows, match_rows
 from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import link_profiles, pair_rows, profile_texts
-from papertwine.runtime import has_rows, materialize, together, union_all, write_pass
+from papertwine.runtime import (
+    broadcast_if_small,
+    has_rows,
+    materialize,
+    together,
+    union_all,
+    work_folder,
+    write_pass,
+)
 from papertwine.schema import PAIR_KEY
+from papertwine.sources.store import Table
 
 _LINK_KEY = ["left_text_id", "right_text_id"]
 _TEXT_AND_AUTHORS = ("text", "authors")
@@ -77,14 +86,20 @@ def propagate_by_authors(
 def _spread_trust(links: DataFrame, strong: float) -> DataFrame:
     """The weak ``links`` that get accepted, with their ``step``: a breadth-first search."""
     shared = F.array_intersect(author_names("left_authors"), author_names("right_authors"))
-    from_the_start = F.when(reaches(F.col("similarity"), strong), 0).alias("step")
-    names = write_pass(links.select(*_LINK_KEY, from_the_start, F.explode(shared).alias("name")))
-    accepted = []
+    is_strong = reaches(F.col("similarity"), strong).alias("is_strong")
+    names = write_pass(links.select(*_LINK_KEY, is_strong, F.explode(shared).alias("name")))
+    weak = names.where("NOT is_strong").drop("is_strong")
+    folder = work_folder(links.sparkSession, "confirmed-names")
+    confirmed = Table(links.sparkSession, folder, schema="name STRING, step INT")
+    fresh = names.where("is_strong").select("name").distinct()
+    # A step writes only the names that it confirms. A link's step follows from them at the end.
     for step in itertools.count(1):
-        waiting = names.where("step IS NULL").drop("step")
-        confirmed = names.where("step IS NOT NULL").select("name").distinct()
-        vouched = lookup(waiting, confirmed, ["name"], "left_semi").select(_LINK_KEY).distinct()
-        names = write_pass(waiting.join(vouched.withColumn("step", F.lit(step)), _LINK_KEY, "left"))
-        accepted.append(names.where("step IS NOT NULL").drop("name"))
-        if not has_rows(accepted[-1]):
-            return materialize(links.join(union_all(accepted).distinct(), _LINK_KEY))
+        fresh = write_pass(fresh)
+        if not has_rows(fresh):
+            break
+        confirmed.append(fresh.withColumn("step", F.lit(step)))
+        vouched = materialize(weak.join(broadcast_if_small(fresh), "name").select(_LINK_KEY))
+        reached = weak.join(broadcast_if_small(vouched), _LINK_KEY, "left_semi")
+        fresh = reached.select("name").distinct().join(confirmed.read(), "name", "left_anti")
+    steps = lookup(weak, confirmed.read(), ["name"]).groupBy(_LINK_KEY)
+    return materialize(links.join(steps.agg(F.min("step").alias("step")), _LINK_KEY))

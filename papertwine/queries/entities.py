@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from papertwine.operators import entities
+from papertwine.operators import authors, entities
 from papertwine.operators.assignment import one_to_one
 from papertwine.operators.matching import BASELINE_RULE, EDIT_RULE
 from papertwine.operators.selection import filter_papers
-from papertwine.operators.sides import stack_sides
 from papertwine.operators.splitting import split_entities
+from papertwine.plans.entities import apply_verdicts, store_merged_catalog
 from papertwine.runtime import work_folder
-from papertwine.sources.datasets import read_catalogs
-from papertwine.sources.store import Table
+from papertwine.sources.datasets import read_catalogs, read_table
 
 
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +19,24 @@ def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.resolve_entities(*read_catalogs(spark, data_dir))
 
 
-def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one record per entity, and the mapping from papers to entities."""
-    left, right = read_catalogs(spark, data_dir)
-    folder = work_folder(spark, "merged-catalog")
-    mapping, catalog = Table(spark, f"{folder}/mapping"), Table(spark, f"{folder}/catalog")
-    mapping.replace(entities.resolve_entities(left, right).drop("entity_size"))
-    catalog.replace(entities.merge_catalogs(stack_sides(left, right), mapping.read()))
-    return catalog.read()
+    output = output or work_folder(spark, "merged-catalog")
+    return store_merged_catalog(*read_catalogs(spark, data_dir), output).rows
+
+
+def apply_verdicts_to_entities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the entities after verdicts have overruled the matcher, flagging disputed ones."""
+    output = output or work_folder(spark, "corrected-entities")
+    labels = read_table(spark, data_dir, "pair_labels")
+    return apply_verdicts(*read_catalogs(spark, data_dir), labels, output).rows
+
+
+def resolve_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author name on every paper with the person that it stands for."""
+    return authors.resolve_authors(*read_catalogs(spark, data_dir))
 
 
 def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:

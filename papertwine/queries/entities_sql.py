@@ -49,3 +49,25 @@ _CLOSED_SETS = sql.both_sets(
 CLUSTERING_RATING = f"WITH {sql.sides(sql.SELECTED)}" + sql.rated(
     f"SELECT {sql.confusion('expected', 'found')} FROM ({_CLOSED_SETS})"
 )
+
+_CORRECTED_LINKS = f"""
+    SELECT left_id, right_id FROM ({sql.edit_matches()})
+    ANTI JOIN (FROM leads WHERE lead < 0) USING (left_id, right_id)
+    UNION ALL SELECT left_id, right_id FROM leads WHERE lead > 0"""
+CORRECTED_ENTITIES = f"""
+    WITH {sql.sides()},
+    leads AS MATERIALIZED (
+        SELECT left_id, right_id,
+            count(*) FILTER (is_match) - count(*) FILTER (NOT is_match) AS lead
+        FROM pair_labels
+        WHERE left_id IN (SELECT paper_id FROM l) AND right_id IN (SELECT paper_id FROM r)
+        GROUP BY ALL),
+    entities AS MATERIALIZED ({sql.entities(_CORRECTED_LINKS)}),
+    disputes AS (
+        SELECT a.entity_id FROM leads
+        JOIN entities a ON a.side = 'left' AND a.paper_id = left_id
+        JOIN entities b ON b.side = 'right' AND b.paper_id = right_id
+        WHERE lead < 0 AND a.entity_id = b.entity_id)
+    SELECT *, count(*) OVER (PARTITION BY entity_id) AS entity_size,
+        entity_id IN (FROM disputes) AS disputed
+    FROM entities"""

@@ -1,45 +1,48 @@
-"""Models fitted on the catalogs and on the verdicts."""
+"""Models fitted on the catalogs and on the verdicts.
+
+Queries that store something take an ``output`` folder, and use a new one in the shared folder
+without it. The jobs behind them, in :mod:`papertwine.plans.models`, also return their figures.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from papertwine.learning import blocking_rules, classifier, thresholds
+from papertwine.learning import blocking_rules, thresholds
 from papertwine.learning.active import learn_actively
-from papertwine.learning.field_weights import FIELDS, FieldWeights, count_patterns
 from papertwine.metrics import STRING_METRICS
 from papertwine.operators.matching import EDIT_RULE
-from papertwine.operators.sides import stack_sides
 from papertwine.operators.tfidf import TfidfModel
-from papertwine.plans.result import finish
-from papertwine.runtime import materialize, small_frame, together, work_folder
-from papertwine.schema import PAIR_KEY
+from papertwine.plans import gram_index
+from papertwine.plans import models as jobs
+from papertwine.runtime import work_folder
 from papertwine.sources.datasets import read_catalogs, read_table
-from papertwine.sources.store import Table
 
 
 def _labelled_catalogs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     return (*read_catalogs(spark, data_dir), read_table(spark, data_dir, "pair_labels"))
 
 
-def _stored_tfidf_model(spark: SparkSession, data_dir: str) -> TfidfModel:
-    corpus = stack_sides(*read_catalogs(spark, data_dir)).select(EDIT_RULE.text())
-    table = Table(spark, work_folder(spark, "tfidf-model"))
-    TfidfModel.fit(corpus).save(table)
-    return TfidfModel.load(table)
-
-
-def tfidf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the TF-IDF model of both catalogs' distinct texts."""
-    return _stored_tfidf_model(spark, data_dir).vocabulary
+    output = output or work_folder(spark, "tfidf-model")
+    return jobs.store_tfidf_model(*read_catalogs(spark, data_dir), output).rows
 
 
 def tfidf_transform_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit vector of every delivery under the catalogs' stored model."""
     feed = read_table(spark, data_dir, "paper_feed")
     texts = feed.select("delivery_id", EDIT_RULE.text()).distinct()
-    return _stored_tfidf_model(spark, data_dir).transform(texts)
+    return TfidfModel(tfidf_fit(spark, data_dir)).transform(texts)
+
+
+def link_feed_with_stored_index(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the catalogs' gram blocks and TF-IDF model, then score every delivery's candidates."""
+    output = output or work_folder(spark, "linking-index")
+    gram_index.build_index(*read_catalogs(spark, data_dir), output)
+    return gram_index.look_up(read_table(spark, data_dir, "paper_feed"), output).rows
 
 
 def learn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +50,10 @@ def learn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.learn_thresholds(*_labelled_catalogs(spark, data_dir), STRING_METRICS)
 
 
-def learn_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_field_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The match probability of each pattern of field agreement; the weights are stored."""
-    counts = count_patterns(*read_catalogs(spark, data_dir))
-    weights = FieldWeights.fit(counts)
-    Table(spark, work_folder(spark, "field-weights")).replace(weights.to_frame(spark).coalesce(1))
-    rows = [(*pattern, n, weights.match_probability(pattern)) for pattern, n in counts.items()]
-    agreements = ", ".join(f"{field}_agrees BOOLEAN" for field in FIELDS)
-    return small_frame(spark, rows, f"{agreements}, pairs BIGINT, match_probability DOUBLE")
+    output = output or work_folder(spark, "field-weights")
+    return jobs.store_field_weights(*read_catalogs(spark, data_dir), output).rows
 
 
 def learn_blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,34 +62,16 @@ def learn_blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each verdict as predicted by a classifier that never saw its pair; ratings are logged."""
-    examples = classifier.labelled_examples(*_labelled_catalogs(spark, data_dir))
-    predictions = classifier.cross_validate(examples)
-    rated = classifier.rate_predictions(predictions).collect()
-    ratings = {row.predictor: row.asDict() for row in rated}
-    rows = predictions.select("label_id", "is_match", "probability", "predicted")
-    return finish("cross_validate", rows, **ratings).rows
+    """Each verdict as predicted by a classifier that never saw its pair."""
+    return jobs.cross_validate_classifier(*_labelled_catalogs(spark, data_dir)).rows
 
 
-def link_with_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_with_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train on 70% of the judged pairs, store the model, and decide every n-gram candidate."""
-    left, right, labels = _labelled_catalogs(spark, data_dir)
-    folder = work_folder(spark, "classifier")
-    stored_model = Table(spark, f"{folder}/model")
-    held_out = classifier.is_held_out(0.3, seed=0)
-
-    def train() -> None:
-        examples = classifier.labelled_examples(left, right, labels.where(~held_out))
-        classifier.PairClassifier.train(examples).save(stored_model)
-
-    _, candidates = together(train, lambda: classifier.candidate_features(left, right))
-    decided = materialize(
-        classifier.classify(candidates, classifier.PairClassifier.load(stored_model))
-    )
-    Table(spark, f"{folder}/links").replace(decided.where("predicted").drop("predicted"))
-    judged = labels.where("is_match IS NOT NULL").select(*PAIR_KEY, held_out.alias("held_out"))
-    marked = decided.join(judged.distinct(), list(PAIR_KEY), "left")
-    return marked.withColumn("held_out", F.coalesce("held_out", F.lit(False)))
+    output = output or work_folder(spark, "classifier")
+    return jobs.link_with_classifier(*_labelled_catalogs(spark, data_dir), output).rows
 
 
 def active_learning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,23 @@ FEED_VECTORS = f"""
     SELECT delivery_id, term, weight
     FROM deliveries JOIN ({sql.unit_vectors("deliveries")}) USING (text)"""
 
+SCORED_FEED_CANDIDATES = f"""
+    WITH {sql.sides()},
+    deliveries AS MATERIALIZED (
+        SELECT DISTINCT delivery_id, side, paper_id, pub_year, {sql.TEXT} AS text,
+            {sql.grams("authors", 10)} AS grams
+        FROM paper_feed),
+    cosines AS (
+        SELECT a.text AS delivered, b.text AS listed, sum(a.weight * b.weight) AS cosine
+        FROM ({sql.unit_vectors("deliveries")}) a JOIN ({sql.unit_vectors()}) b USING (term)
+        GROUP BY ALL)
+    SELECT delivery_id, d.side, d.paper_id, p.paper_id AS candidate_id,
+        max({sql.TFIDF}) AS similarity, max({sql.TFIDF}) >= 0.9 AS is_link
+    FROM deliveries d
+    JOIN papers p ON d.pub_year = p.pub_year AND d.side != p.side AND list_has_any(d.grams, p.grams)
+    LEFT JOIN cosines ON delivered = d.text AND listed = p.text
+    GROUP BY ALL"""
+
 _THRESHOLD_RATINGS = sql.rated(f"""
     SELECT metric, step / 100 AS threshold,
         {sql.confusion("is_match", "score * 100 + 1e-9 >= step")}

@@ -27,7 +27,8 @@ def blank_line_records(lines: str, file: str) -> str:
     """One row per run of non-blank ``lines`` within each ``file``."""
     return f"""
     SELECT {file}, record, {TEXT_FIELDS}, {last_value("#t")} AS raw_year,
-        {year(trimmed("raw_year"))} AS pub_year, count(tag) > count(DISTINCT tag) AS repeats_tag
+        {year(trimmed("raw_year"))} AS pub_year, count(tag) > count(DISTINCT tag) AS repeats_tag,
+        list(substr(line, 3)) FILTER (starts_with(line, '#%')) AS cited_ids
     FROM (
         SELECT *, nullif(regexp_extract(line, '^#(index|[*@ct])'), '') AS tag,
             count(*) FILTER (line = '') OVER (PARTITION BY {file} ORDER BY line_no) AS record

@@ -24,6 +24,7 @@ from papertwine.sources.lines import file_columns, read_lines
 
 # The prefix that marks the line of each field.
 TAGS = {"paper_id": "#index", "title": "#*", "authors": "#@", "venue": "#c", "pub_year": "#t"}
+CITATION_TAG = "#%"
 
 BLANK_LINE = "blank_line"
 INDEX_FIRST = "index_first"
@@ -33,25 +34,34 @@ _ANY_TAG = "|".join(map(re.escape, TAGS.values()))
 
 
 def read_dumps(
-    spark: SparkSession, path: str, dialect: str = BLANK_LINE, encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    dialect: str = BLANK_LINE,
+    encoding: str = "UTF-8",
+    citations: bool = False,
 ) -> DataFrame:
     """The papers in the dump files at ``path``, each with its ``file_name``."""
-    return parse_dumps(read_lines(spark, path, encoding), dialect).drop("file_path")
+    return parse_dumps(read_lines(spark, path, encoding), dialect, citations).drop("file_path")
 
 
-def parse_dumps(lines: DataFrame, dialect: str = BLANK_LINE) -> DataFrame:
-    """The papers in a line frame, after the columns that name their file."""
+def parse_dumps(lines: DataFrame, dialect: str = BLANK_LINE, citations: bool = False) -> DataFrame:
+    """The papers in a line frame, after the columns that name their file.
+
+    With ``citations``, each has its ``cited_ids`` too.
+    """
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}; known are {list(DIALECTS)}")
-    # Abstracts and citations are most of a dump; they are dropped before the shuffle.
+    # Abstracts and citations are most of a dump; what is not needed is dropped before the shuffle.
+    tags = f"{_ANY_TAG}|{CITATION_TAG}" if citations else _ANY_TAG
     if dialect == BLANK_LINE:
-        relevant = rf"\A\p{{IsWhite_Space}}*+(?:{_ANY_TAG}|\z)"
+        relevant = rf"\A\p{{IsWhite_Space}}*+(?:{tags}|\z)"
     else:
-        relevant = rf"\A(?:{_ANY_TAG})"
+        relevant = rf"\A(?:{tags})"
     records = assemble_records(lines.where(F.col("line").rlike(relevant)), dialect)
     if dialect == INDEX_FIRST:
         records = records.where("paper_id IS NOT NULL")
-    return to_papers(records.select(*file_columns(lines), *TAGS))
+    papers = to_papers(records.select(*file_columns(lines), *TAGS, "cited_ids"))
+    return papers if citations else papers.drop("cited_ids")
 
 
 def to_papers(records: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def to_papers(records: DataFrame) -> DataFrame:
 
 
 def assemble_records(lines: DataFrame, dialect: str) -> DataFrame:
-    """One row per record: its file, raw fields, ``filled_lines``, ``tag_lines`` and ``spans``.
+    """One row per record: file, raw fields, ``cited_ids, filled_lines, tag_lines, spans``.
 
     Each split is cut into pieces at the record boundaries it contains. Only its first and last
     piece can continue in a neighbouring split, so only those two meet the other splits of the
@@ -81,6 +91,7 @@ def assemble_records(lines: DataFrame, dialect: str) -> DataFrame:
     )
     records = numbered.groupBy(*file, "home", "record").agg(
         *(F.expr(f"max_by({f}, if({f} IS NULL, NULL, `order`)) AS {f}") for f in TAGS),
+        F.flatten(F.collect_list("cited_ids")).alias("cited_ids"),
         F.sum("filled_lines").alias("filled_lines"),
         F.sum("tag_lines").alias("tag_lines"),
         F.collect_list(F.struct("split", "first", "last")).alias("spans"),
@@ -108,8 +119,10 @@ def _cut_into_pieces(lines: DataFrame, dialect: str) -> DataFrame:
         F.substr(F.max_by(line, F.when(holds[field], F.col("position"))), F.lit(len(tag) + 1))
         for field, tag in TAGS.items()
     )
+    cited = F.when(line.startswith(CITATION_TAG), F.substr(line, F.lit(len(CITATION_TAG) + 1)))
     return numbered.groupBy(*file, "split", "piece").agg(
         *(value.alias(field) for field, value in zip(TAGS, fields, strict=True)),
+        F.collect_list(cited).alias("cited_ids"),
         F.expr("bool_or(next IS NULL) AS ends_split"),
         F.expr("count_if(line != '') AS filled_lines"),
         F.count_if(line.rlike(rf"\A(?:{_ANY_TAG})")).alias("tag_lines"),

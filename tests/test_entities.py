@@ -6,7 +6,10 @@ from collections import defaultdict
 import pytest
 
 from papertwine import one_to_one
+from papertwine.operators import assignment, spanning, splitting
+from papertwine.operators.authors import resolve_authors
 from papertwine.operators.components import connected_components
+from papertwine.operators.matching import match_texts
 from papertwine.operators.propagation import propagate_by_authors
 from papertwine.operators.splitting import split_entities
 from papertwine.queries import entities, entities_sql, matching
@@ -33,17 +36,47 @@ def test_components_of_chains_stars_and_random_edges(spark, max_tail_edges):
     assert grouped(found.collect()) == brute_force.components(edges)
 
 
-@pytest.mark.parametrize(("seed", "max_tail_rows"), [(0, 0), (1, 0), (2, 10**6), (3, 10**6)])
-def test_one_to_one_links_among_ties_and_ids_with_several_texts(spark, seed, max_tail_rows):
+@pytest.mark.parametrize(("seed", "max_tangle_rows"), [(0, 0), (1, 0), (2, 10**6), (3, 10**6)])
+def test_one_to_one_links_among_ties_and_ids_with_several_texts(spark, seed, max_tangle_rows):
     rng = random.Random(seed)
     titles = [base + "!" * n for base in ("a" * 22, "b" * 22, "c" * 22) for n in range(5)]
     left, right = (
         [Paper(str(rng.randrange(30)), rng.choice(titles)) for _ in range(36)] for _ in range(2)
     )
-    links = one_to_one(papers(spark, left), papers(spark, right), max_tail_rows=max_tail_rows)
+    links = one_to_one(papers(spark, left), papers(spark, right), max_tangle_rows=max_tangle_rows)
     assert_same_rows(links, brute_force.greedy_links(left, right))
 
 
+def test_passes_alone_finish_a_chain_that_needs_over_thirty(spark):
+    # Each year links two neighbours, a little less closely than the year before.
+    left = [Paper(f"{(n + 1) // 2:02}", "t" * (99 - n) + "!", pub_year=n) for n in range(63)]
+    right = [Paper(f"{n // 2:02}", "t" * (99 - n) + "?", pub_year=n) for n in range(63)]
+    links = one_to_one(papers(spark, left), papers(spark, right), max_tangle_rows=0)
+    assert_same_rows(links, brute_force.greedy_links(left, right))
+
+
+def test_near_copies_are_paired_and_grouped_without_all_their_links(spark, monkeypatch):
+    def counted(*arguments):
+        links = match_texts(*arguments)
+        listed.append(links.count())
+        return links
+
+    monkeypatch.setattr(spanning, "CROWDING", 4)
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    for module in (assignment, splitting):
+        monkeypatch.setattr(module, "match_texts", counted)
+    rng, title = random.Random(0), "A title that very many slightly different records have"
+    left, right = (
+        [Paper(f"{n:03}", made_up.mistype(rng, title, 2, "ab")) for n in range(100)] for _ in "lr"
+    )
+    sides, listed = (papers(spark, left), papers(spark, right)), []
+    assert_same_rows(one_to_one(*sides), brute_force.greedy_links(left, right))
+    assert sum(listed) < match_texts(*sides).count() / 4
+    listed.clear()
+    assert split_entities(*sides).select("group_size").distinct().collect() == [(200,)]
+    assert sum(listed) <= 200
+
+
 def test_one_to_one_links_of_odd_catalogs(spark, data_dirs):
     expected = brute_force.greedy_links(*made_up.catalogs())
     assert_same_rows(entities.one_to_one_links(spark, data_dirs["odd"]), expected)
@@ -103,10 +136,42 @@ def test_splitting_refines_entities_and_keeps_true_pairs_together(spark, data_di
     assert sum(kept) >= 0.95 * len(kept)
 
 
+def test_splitting_parts_many_pairs_that_were_judged_different(spark, data_dirs):
+    rows = entities.split_chained_entities(spark, data_dirs["medium"]).collect()
+    paper = {(row.side, row.paper_id): row for row in rows}
+    verdicts = read_table(spark, data_dirs["medium"], "pair_labels").where("NOT is_match").collect()
+    ends = [(paper.get(("left", v.left_id)), paper.get(("right", v.right_id))) for v in verdicts]
+    cut = [a.group_id != b.group_id for a, b in ends if a and b and a.entity_id == b.entity_id]
+    assert sum(cut) >= 0.4 * len(cut) > 0
+
+
+def test_persons_in_odd_catalogs(spark, data_dirs):
+    expected = brute_force.persons(*made_up.catalogs())
+    assert_same_rows(entities.resolve_authors(spark, data_dirs["odd"]), expected)
+
+
+def test_spellings_are_joined_and_namesakes_kept_apart(spark):
+    title = "A long enough title for one changed name not to matter much, really"
+    left = [Paper("a", title, "Zoë Müller"), Paper("b", "Other", "Zoe Muller, Al Ray")]
+    left += [Paper("c", "Alone", "Zack Muller"), Paper("d", "Twice", "A. Ray, Al Ray,")]
+    right = [Paper("a", title, "Z. Muller"), Paper("e", "Third", "A. RAY, Bo Li, z mu\u0308ller")]
+    found = resolve_authors(papers(spark, left), papers(spark, right)).collect()
+    assert_same_rows(found, brute_force.persons(left, right))
+    assert {row.person_id: row.mentions for row in found} == {
+        "left:a:Zoë Müller": 2,
+        "left:b:Zoe Muller": 2,
+        "left:b:Al Ray": 2,
+        "left:c:Zack Muller": 1,
+        "left:d:A. Ray": 2,
+        "right:e:Bo Li": 1,
+    }
+
+
 @pytest.mark.parametrize(
     "query",
     [
         entities.one_to_one_links,
+        entities.resolve_authors,
         entities.split_chained_entities,
         matching.propagate_matches_by_authors,
     ],

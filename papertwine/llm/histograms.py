@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ _PAGES = "label STRING, page INT, counts ARRAY<BIGINT>"
 
 
 def count_features(
-    labelled: DataFrame, features: Callable[[Texts], list[np.ndarray]], bits: int
+    labelled: DataFrame, features: Callable[[Texts], Iterable[np.ndarray]], bits: int
 ) -> dict[str, np.ndarray]:
     """For each ``label``, how often each of ``2 ** bits`` features occurs in its ``text`` rows.
 

@@ -10,6 +10,7 @@ a few wrong classifiers do no harm, and a text between two codewords is flagged
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -30,7 +31,7 @@ _EXHAUSTIVE_UP_TO = 6
 _CODE_TRIALS = 200
 # A margin is a mean over the letters plus this many neutral ones, so short texts are less sure.
 _NEUTRAL_LETTERS = 10
-_SCORED_AT_ONCE = 1 << 13
+_STRETCH = 1 << 13
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -66,12 +67,10 @@ class LanguageModel:
 
     def margins(self, texts: Texts) -> np.ndarray:
         """For each text and bit, the log odds of +1."""
-        ngrams, bounds = _ngrams(texts, len(self.weights).bit_length() - 1)
+        letters, bounds = _letters(texts)
         totals = np.zeros((len(texts), self.code.shape[1]))
-        for start in range(0, bounds[-1], _SCORED_AT_ONCE):
-            piece = slice(start, start + _SCORED_AT_ONCE)
-            votes = sum(self.weights.take(cells[piece], axis=0) for cells in ngrams)
-            totals += arrays.sums(votes, np.clip(bounds - start, 0, len(votes)))
+        for ngrams, within in _ngrams(letters, bounds, len(self.weights).bit_length() - 1):
+            totals += arrays.sums(sum(self.weights.take(cells, axis=0) for cells in ngrams), within)
         return totals / (np.diff(bounds)[:, None] + _NEUTRAL_LETTERS) + self.biases
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
@@ -90,8 +89,13 @@ def fit_languages(docs: DataFrame, hash_bits: int = 17, max_examples: int = 1000
     rows, with each language weighing the same. Its scale, bias and trust are then fitted on
     at most ``max_examples`` texts per language.
     """
+
+    def features(texts: Texts) -> Iterator[np.ndarray]:
+        for ngrams, _ in _ngrams(*_letters(texts), hash_bits):
+            yield from ngrams
+
     labelled = docs.select(F.col("lang").alias("label"), "text").dropna()
-    counts = count_features(labelled, lambda texts: _ngrams(texts, hash_bits)[0], hash_bits)
+    counts = count_features(labelled, features, hash_bits)
     counts = {language: table for language, table in counts.items() if table.any()}
     code = codewords(len(counts))
     tables = np.array(list(counts.values()), np.float32).reshape(-1, 1 << hash_bits)
@@ -166,11 +170,21 @@ def _calibrate(model: LanguageModel, labelled: DataFrame, max_examples: int) ->
     return replace(model, weights=weights, biases=biases, trust=trust)
 
 
-def _ngrams(texts: Texts, hash_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The cells of all n-grams of lower-case letters and word ends, and their bounds by text."""
+def _letters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The letters in lower case with a zero after each word, and their bounds by text."""
     letters = texts.translate(lambda char: fold(char, "LM"))
-    is_letter = letters != 0
-    places = np.flatnonzero(is_letter | np.roll(is_letter, 1))
-    bounds = np.searchsorted(places, texts.bounds)
-    ngrams = arrays.ngram_hashes(letters[places].astype(np.uint64), bounds, LONGEST_NGRAM)
-    return [arrays.top_bits(hashes, hash_bits) for hashes in ngrams], bounds
+    is_kept = letters != 0
+    is_kept |= np.roll(is_kept, 1)
+    return letters[is_kept], arrays.bounds_of(arrays.sums(is_kept, texts.bounds, np.int32))
+
+
+def _ngrams(
+    letters: np.ndarray, bounds: np.ndarray, hash_bits: int
+) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The cells of all n-grams by length, a stretch at a time, and its bounds by text."""
+    for start in range(0, len(letters), _STRETCH):
+        piece = letters[start : start + _STRETCH + LONGEST_NGRAM - 1].astype(np.uint64)
+        within = np.clip(bounds - start, 0, len(piece))
+        ngrams = arrays.ngram_hashes(piece, within, LONGEST_NGRAM)
+        cells = [arrays.top_bits(hashes[:_STRETCH], hash_bits) for hashes in ngrams]
+        yield cells, np.minimum(within, _STRETCH)

@@ -15,8 +15,8 @@ import numpy as np
 
 from papertwine.llm.texts import Words
 
-_DEAD, _UNKNOWN = 0, -1
 NO_TERM = -1
+_UNKNOWN = -1
 
 
 class Term(NamedTuple):
@@ -49,7 +49,7 @@ class LexiconAutomaton:
         self._numbers: dict[frozenset, int] = {}
         self._verdicts: list[tuple[int, int]] = []
         self._table = np.full((64, len(alphabet) + 1), _UNKNOWN)
-        self._state_of([])
+        self._is_open = np.zeros(len(self._table), bool)
         self._start = self._state_of([(0, 0)])
 
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +60,7 @@ class LexiconAutomaton:
         while len(walking):
             states = self._step(states, self._symbols.take(words.codes[cursors], mode="clip"))
             final[walking] = states
-            go_on = np.flatnonzero((states != _DEAD) & words.inside[cursors + 1])
+            go_on = np.flatnonzero(self._is_open[states] & words.inside[cursors + 1])
             walking, cursors, states = walking[go_on], cursors[go_on] + 1, states[go_on]
         terms, edits = np.array(self._verdicts).T
         return terms[final], edits[final]
@@ -84,6 +84,9 @@ class LexiconAutomaton:
             self._allowed.append(0)
         return edges[key]
 
+    def _is_tail(self, node: int) -> bool:
+        return self._tails.get(node) == node
+
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         width = self._table.shape[1]
         cells = states * width + symbols
@@ -92,7 +95,7 @@ class LexiconAutomaton:
         for state, symbol in (divmod(cell, width) for cell in missing):
             reached = []
             for node, edits in self._states[state]:
-                reached.append((node, edits + (self._tails.get(node) != node)))
+                reached.append((node, edits + (not self._is_tail(node))))
                 for expected, child in self._children[node].items():
                     reached.append((child, edits + (expected != symbol)))
             target = self._state_of(reached)
@@ -115,6 +118,9 @@ class LexiconAutomaton:
             self._verdicts.append(self._verdict(fewest))
             if len(self._states) > len(self._table):
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNKNOWN)])
+                self._is_open = np.resize(self._is_open, len(self._table))
+            # With no node left, or only those behind stems, no further letter can matter.
+            self._is_open[self._numbers[state]] = not all(map(self._is_tail, fewest))
         return self._numbers[state]
 
     def _verdict(self, fewest: dict[int, int]) -> tuple[int, int]:

@@ -16,6 +16,9 @@ from papertwine.llm import arrays
 
 GROUP_BYTES = 1 << 18
 _ROW_BYTES = 32
+_HASHED_AT_ONCE = 1 << 15
+# More than any code point.
+_PLACE = 1 << 21
 
 
 class Words(NamedTuple):
@@ -30,12 +33,15 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: the sum of its scrambled (place, character) pairs."""
         lengths = self.ends - self.starts
-        offsets = arrays.bounds_of(lengths)
-        steps = np.full(offsets[-1], 1 << 21)
-        steps[offsets[1:-1]] = (1 - lengths[:-1]) << 21
-        placed = np.cumsum(steps, out=steps)
-        placed += self.codes[self.inside]
-        return np.add.reduceat(arrays.mix(placed), offsets[:-1])
+        hashes = np.empty(len(lengths), np.uint64)
+        for first, last in arrays.batches_by_cost(lengths, _HASHED_AT_ONCE):
+            offsets = arrays.bounds_of(lengths[first:last])
+            steps = np.full(offsets[-1], _PLACE)
+            steps[offsets[1:-1]] = (1 - lengths[first : last - 1]) * _PLACE
+            span = slice(self.starts[first], self.ends[last - 1])
+            placed = np.cumsum(steps) + self.codes[span][self.inside[span]]
+            hashes[first:last] = np.add.reduceat(arrays.mix(placed), offsets[:-1])
+        return hashes
 
 
 class Texts:

@@ -32,17 +32,24 @@ class Recipe:
     """How much to mix, and in which units.
 
     The mix has ``budget`` times the corpus's words and no word more than ``max_repeats`` times.
-    A block has ``block_words`` words, or fewer if the average source would get less than
-    ``min_blocks`` of them. A source misses its target by about half a block at most.
+    A source misses its target by about half a block at most. A block has ``block_words`` words, or
+    fewer so that even the smallest target gets ``min_blocks``, as long as that does not take the
+    whole mix beyond ``max_blocks``.
     """
 
     budget: float = 1.0
     max_repeats: int = 3
     block_words: int = 2048
-    min_blocks: int = 1000
+    min_blocks: int = 500
+    max_blocks: int = 1_000_000
     shard_blocks: int = 1024
     seed: int = 0
 
+    def block_size(self, words: int, smallest_target: float) -> int:
+        """The words per block in a mix of so many ``words``."""
+        fine_enough = max(int(smallest_target / self.min_blocks), words // self.max_blocks, 1)
+        return min(self.block_words, fine_enough)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -88,9 +95,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     row_id = F.monotonically_increasing_id().alias("row_id")
     sized = materialize(docs.select("doc_id", "source", size, row_id))
     sources = materialize(_targets(sized, weights, recipe))
-    source_count, words = sources.agg(F.count("*"), F.round(F.sum("target"))).first()
-    words = int(words or 0)
-    block = max(1, min(recipe.block_words, words // max(source_count * recipe.min_blocks, 1)))
+    totals = F.count("*"), F.sum("target"), F.min(F.nullif("target", F.lit(0.0)))
+    source_count, words, smallest_target = (total or 0 for total in sources.agg(*totals).first())
+    words = round(words)
+    block = recipe.block_size(words, smallest_target)
     known = sources.hint("broadcast" if source_count <= MAX_BROADCAST_ROWS else "merge")
     documents = sized.join(known.withColumnRenamed("source", "name"), F.expr("source <=> name"))
     quotas = _quotas(sources.where("target > 0"), source_count, words, block, recipe.shard_blocks)

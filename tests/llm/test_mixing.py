@@ -68,6 +68,11 @@ def test_odd_rows(spark):
     assert_follows_targets(mix.by_document().collect(), odd_rows(), mix.block_words)
 
 
+def test_blocks_shrink_for_a_small_source_but_not_without_bound():
+    sizes = [(10**8, 10**7), (10**8, 10**5), (10**8, 3), (10**13, 3), (30, 3)]
+    assert [Recipe().block_size(*size) for size in sizes] == [2048, 200, 100, 2048, 1]
+
+
 def test_quotas_are_those_of_awarding_seat_by_seat(spark):
     mix = mixed(corpus(spark), block_words=10, min_blocks=1, shard_blocks=7)
     wanted = {row.source_no: row.target for row in mix.sources.sort("source_no").collect()}

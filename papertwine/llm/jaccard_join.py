@@ -7,7 +7,8 @@ the leader of the first band that it shares, on both whole n-gram sets.
 
 The texts under one leader are cut into blocks of bounded size, and each two blocks meet in their
 own task. A tile reports a link count and one spanning edge per text, so a large group of near
-copies never turns into a row per pair.
+copies never turns into a row per pair. Counting its links still takes all its tiles. Merely
+connecting it does not: then tiles between texts that are connected already are left out.
 """
 
 from __future__ import annotations
@@ -24,15 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertwine.functions.numbers import total
 from papertwine.llm import arrays
 from papertwine.llm.corpus import DOCUMENT_COLUMNS, digest, row_key, without_rows
 from papertwine.llm.texts import Texts, arrow_schema, list_array, text_function, text_groups
 from papertwine.operators.components import connected_components
 from papertwine.operators.skew import lookup
-from papertwine.runtime import broadcast_if_small, spread, write_pass
+from papertwine.runtime import broadcast_if_small, has_rows, spread, write_pass
 
 # A block holds about this many texts if they are short, and fewer if they are long.
 _BLOCK_TEXTS = 512
+# With more blocks than this under one leader, it pays to connect each block within itself first.
+_MANY_BLOCKS = 8
 _MATRIX_CELLS = 1 << 22
 _MAX_BANDS = 63
 
@@ -99,13 +103,15 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
             .withColumn("text_id", F.monotonically_increasing_id())
         )
+        self._seats = write_pass(_seats(self._texts))
 
     def pairs(self) -> DataFrame:
         """``left_id, right_id, similarity`` for every link between two different texts.
 
         A text goes by the smallest id that has it, which is ``copy_of`` in :meth:`classes`.
         """
-        return self._verify(_Tile.pairs, "left_id BIGINT, right_id BIGINT, similarity DOUBLE")
+        fields = "left_id BIGINT, right_id BIGINT, similarity DOUBLE"
+        return self._verify(self._all_tiles(), _Tile.pairs, fields)
 
     def classes(self) -> DataFrame:
         """``doc_id, class_id, n_links, copy_of`` for every row.
@@ -113,77 +119,87 @@ class JaccardJoin:
         A class is a connected group and goes by its smallest id. ``n_links`` counts the other
         rows that reach the threshold with this one, exact copies included.
         """
-        return self._classified().select("doc_id", "class_id", "n_links", "copy_of")
-
-    def linked_rows(self) -> DataFrame:
-        """The row ``key`` of every row with a link, and whether it ``is_first`` in its class."""
-        return self._classified().where("n_links > 0").select(_key_of(F.col("digest")), "is_first")
-
-    def _classified(self) -> DataFrame:
-        found = write_pass(self._verify(_Tile.summary, "text_id BIGINT, root BIGINT, links BIGINT"))
-        edges = found.where("text_id != root").selectExpr("text_id AS a", "root AS b")
+        found = self._summarize(self._all_tiles())
         links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
-        texts = (
-            self._texts.join(links, "text_id", "left")
-            .join(connected_components(edges).toDF("text_id", "component"), "text_id", "left")
-            .withColumn("component", F.coalesce("component", "text_id"))
-        )
-        firsts = texts.groupBy("component").agg(
-            F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-        )
-        by_text = lookup(texts, firsts, ["component"]).selectExpr(
-            "digest", "doc_id AS copy_of", "first", "coalesce(links, 0) + copies - 1 AS n_links"
-        )
+        by_text = self._with_firsts(found).join(links, "text_id", "left")
         return self._rows.join(by_text, "digest", "left").selectExpr(
             "doc_id",
             "coalesce(first.doc_id, doc_id) AS class_id",
-            "coalesce(n_links, 0) AS n_links",
+            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
             "coalesce(copy_of, doc_id) AS copy_of",
-            "digest",
-            "digest = first.digest AND doc_id <=> first.doc_id AS is_first",
         )
 
-    def _verify(self, report: Callable[[_Tile], list], fields: str) -> DataFrame:
+    def firsts(self) -> DataFrame:
+        """The row ``key`` of every row with a word, and whether it ``is_first`` in its class."""
+        is_first = F.expr("digest = first.digest AND doc_id <=> first.doc_id AS is_first")
+        rows = self._rows.join(self._with_firsts(self._connect()), "digest")
+        return rows.select(_key_of(F.col("digest")), is_first)
+
+    def _with_firsts(self, found: DataFrame) -> DataFrame:
+        """Each text with the ``first`` of its class."""
+        texts = self._texts.join(_components(found), "text_id", "left")
+        texts = texts.withColumn("component", F.coalesce("component", "text_id"))
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
+        texts = lookup(texts, texts.groupBy("component").agg(first), ["component"])
+        return texts.selectExpr("text_id", "digest", "doc_id AS copy_of", "copies", "first")
+
+    def _connect(self) -> DataFrame:
+        """Summaries of enough tiles to connect the texts as all tiles would."""
+        tiles = self._all_tiles()
+        if not has_rows(tiles.where(F.col("blocks") > _MANY_BLOCKS)):
+            return self._summarize(tiles)
+        within = self._summarize(tiles.withColumn("others", F.array("block")))
+        seats = tiles.where("blocks > 1").select(self._seats.columns)
+        seats = write_pass(seats.join(_components(within), "text_id", "left"))
+        sizes = seats.dropna(subset="component").groupBy("leader", "component").count()
+        largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component")).alias("most"))
+        marked = lookup(seats, largest, ["leader"], "left").selectExpr(
+            *self._seats.columns, "(component = most.component) IS TRUE AS is_connected"
+        )
+        return within.unionByName(self._summarize(self._tiles(marked)))
+
+    def _all_tiles(self) -> DataFrame:
+        return self._tiles(self._seats.withColumn("is_connected", F.lit(False)))
+
+    def _tiles(self, seats: DataFrame) -> DataFrame:
+        """Give each seat its ``block`` and the ``others`` that it has to meet.
+
+        Texts that are marked as connected have the last blocks, which do not meet each other.
+        """
+        limit = self._rule.block_bytes
+
+        def blocks(among: Column) -> Column:
+            load = total(F.greatest("size", F.lit(limit // _BLOCK_TEXTS)), among)
+            return F.least(F.ceil(load / limit), F.count_if(among))
+
+        unconnected, connected = blocks(~F.col("is_connected")), blocks(F.col("is_connected"))
+        counts = unconnected.alias("open"), (unconnected + connected).alias("blocks")
+        lot = "xxhash64(leader, digest)"
+        return lookup(seats, seats.groupBy("leader").agg(*counts), ["leader"]).selectExpr(
+            "*",
+            f"if(is_connected, open + pmod({lot}, blocks - open), pmod({lot}, open)) AS block",
+            "if(open = 0, array(), sequence(0L, if(is_connected, open, blocks) - 1)) AS others",
+        )
+
+    def _summarize(self, tiles: DataFrame) -> DataFrame:
+        fields = "text_id BIGINT, root BIGINT, links BIGINT"
+        return write_pass(self._verify(tiles, _Tile.summary, fields))
+
+    def _verify(self, tiles: DataFrame, report: Callable[[_Tile], list], fields: str) -> DataFrame:
         rule, schema = self._rule, arrow_schema(fields)
 
         def verify(rows: pa.Table) -> pa.Table:
             return pa.table(report(_Tile(rows, rule)), schema=schema)
 
         tile = ["leader", "low", "high"]
-        return spread(self._tiles(), *tile).groupBy(*tile).applyInArrow(verify, fields)
-
-    def _tiles(self) -> DataFrame:
-        """Each candidate text, once for every tile of every leader that it has."""
-        seats = write_pass(self._seats())
-        load = F.greatest("size", F.lit(self._rule.block_bytes // _BLOCK_TEXTS))
-        blocks = seats.groupBy("leader").agg(
-            F.least(F.ceil(F.sum(load) / self._rule.block_bytes), F.count("*")).alias("blocks")
-        )
-        texts = self._docs.select(_key_of(digest(F.col("text"))), "text")
-        return (
-            lookup(seats, blocks, ["leader"])
-            .select("*", _key_of(F.col("digest")))
-            .join(texts, "key")
-            .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        shipped = (
+            tiles.select("*", _key_of(F.col("digest")))
+            .join(self._docs.select(_key_of(digest(F.col("text"))), "text"), "key")
+            .withColumn("other", F.explode("others"))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .drop("key", "digest", "size", "blocks", "other")
-        )
-
-    def _seats(self) -> DataFrame:
-        """A row per text and leader, with a bit in ``led`` for each band that joins the two."""
-        cells = self._texts.select("text_id", F.posexplode("bands").alias("band", "bucket"))
-        leaders = (
-            cells.groupBy("bucket")
-            .agg(F.min("text_id").alias("leader"), F.count("*").alias("texts"))
-            .where("texts > 1")
-        )
-        return (
-            lookup(cells, leaders, ["bucket"])
-            .groupBy("text_id", "leader")
-            .agg(F.expr("bit_or(shiftleft(1L, band)) AS led"))
-            .join(self._texts, "text_id")
+            .select(*tile, "block", "text_id", "doc_id", "copies", "led", "bands", "text")
         )
+        return spread(shipped, *tile).groupBy(*tile).applyInArrow(verify, fields)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
@@ -195,7 +211,7 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     docs = docs.select(DOCUMENT_COLUMNS)
     disputed = write_pass(
         JaccardJoin(docs, rule)
-        .linked_rows()
+        .firsts()
         .groupBy("key", "is_first")
         .count()
         .where("NOT is_first OR count > 1")
@@ -278,6 +294,27 @@ class _Tile:
         return shared / (sizes[low, None] + sizes[high] - shared)
 
 
+def _seats(texts: DataFrame) -> DataFrame:
+    """A row per text and leader, with a bit in ``led`` for each band that joins the two."""
+    cells = texts.select("text_id", F.posexplode("bands").alias("band", "bucket"))
+    leaders = (
+        cells.groupBy("bucket")
+        .agg(F.min("text_id").alias("leader"), F.count("*").alias("texts"))
+        .where("texts > 1")
+    )
+    return (
+        lookup(cells, leaders, ["bucket"])
+        .groupBy("text_id", "leader")
+        .agg(F.expr("bit_or(shiftleft(1L, band)) AS led"))
+        .join(texts, "text_id")
+    )
+
+
+def _components(summaries: DataFrame) -> DataFrame:
+    edges = summaries.where("text_id != root").selectExpr("text_id AS a", "root AS b")
+    return connected_components(edges).toDF("text_id", "component")
+
+
 def _key_of(text_digest: Column) -> Column:
     return row_key(F.col("doc_id"), text_digest).alias("key")
 

@@ -75,6 +75,12 @@ def test_every_link_is_found_once_however_groups_are_tiled(spark, block_bytes):
     assert bag(join.classes().drop("copy_of").collect()) == bag(all_classes(rows))
 
 
+def test_connecting_a_large_group_first_keeps_the_same_documents(spark):
+    rows = near_copies()
+    kept = drop_near_duplicates(documents(spark, rows), JaccardRule(block_bytes=3000))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({r[1] for r in all_classes(rows)})
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = [f"w{n}" for n in range(14)]
     rows = [(n, " ".join(words[:length])) for n, length in enumerate([14, 12, 10])]

@@ -4,6 +4,8 @@ The ledger is a journal of signed entries: +1 document and its tokens when a tex
 same amounts negated when it goes. A batch tokenizes only its own texts, takes what to retract from
 the journal, and adds the sums of its entries to the previous totals. Entries and new totals are
 one write, named after the batch, so a batch is applied entirely or not at all, and only once.
+Now and then a batch nets the journal into one entry per document. The data of the commits before it
+can then be expired; their ``_SUCCESS`` marks are what recognizes a replay.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from papertwine.sources.store import Table
 
 GROUP = ["source", "lang", "tokenizer"]
 
+_ENTRY = ["doc_id", "content", *GROUP]
 _ROWS = (
     "is_total BOOLEAN, doc_id BIGINT, content BIGINT,"
     " source STRING, lang STRING, tokenizer STRING, n_docs BIGINT, n_tokens BIGINT"
@@ -78,10 +81,14 @@ class TokenLedger:
             entries = materialize(entries.unionByName(self._retractions(changes, list(by_version))))
         previous = self.totals()
         totals = _net(previous.unionByName(entries.select(previous.columns)), GROUP)
+        write = self.table.append
+        if self.table.is_fragmented():
+            whole = self._journal().select(entries.columns).unionByName(entries)
+            entries, write = _net(whole, _ENTRY), self.table.replace
         rows = entries.withColumn("is_total", F.lit(False)).unionByName(
             totals.withColumn("is_total", F.lit(True)), allowMissingColumns=True
         )
-        self.table.append(rows, label=batch_id)
+        write(rows, label=batch_id)
         return True
 
     def _changes(
@@ -115,7 +122,7 @@ class TokenLedger:
         changed = changes.selectExpr("doc_id", "content AS new_content")
         outdated = F.col("tokenizer").isin(versions) | ~F.expr("content <=> new_content")
         touched = self._journal().join(broadcast_if_small(changed), "doc_id").where(outdated)
-        standing = _net(touched, ["doc_id", "content", *GROUP])
+        standing = _net(touched, _ENTRY)
         return standing.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")})
 
     def _journal(self) -> DataFrame:

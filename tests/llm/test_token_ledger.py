@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from papertwine.llm.token_ledger import TokenLedger
 from papertwine.llm.tokenizer import Tokenizer
+from papertwine.sources import store
 from tests.llm.made_up import bag, documents, odd_rows, prose
 from tests.support import files_in, stop_before_writing
 
@@ -56,7 +57,7 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     state = {}
     batches = [
         ([(n, prose(n, n), "en", f"s{n % 3}") for n in range(12)], []),
-        ([(1, "revised", "fr", "s1"), (2, prose(2, 2), "en", "moved"), (20, "new", None, None)], []),
+        ([(1, "revised", "fr", "s1"), (2, prose(2, 2), "en", "s9"), (20, "new", None, None)], []),
         ([(4, "deleting wins", "en", "s1")], [0, 2, 3, 4, 6, 9, 99, None]),
         ([(3, "back again", "en", "s2"), (5, prose(5, 5), "en", "s2")], [0]),
     ]
@@ -83,6 +84,17 @@ def test_a_batch_applies_once_even_after_a_stop_or_later_batches(spark, tmp_path
     assert bag(ledger.totals().collect()) == recount(rows[1:])
 
 
+def test_netting_the_journal_changes_no_total_and_forgets_no_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGE_COMMITS", 1)
+    ledger = TokenLedger(spark, str(tmp_path))
+    for number in range(4):
+        rows = [(1, prose(number, 9), "en", "web")]
+        ledger.commit(f"b{number}", [RANKS], documents(spark, rows))
+        assert bag(ledger.totals().collect()) == recount(rows)
+    assert len(ledger.table.folders()) == 2
+    assert not ledger.commit("b0", [RANKS])
+
+
 def test_tokenizer_versions_are_kept_apart(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     rows = [(1, prose(1, 20), "en", "web"), (2, prose(2, 30), "en", "web")]

@@ -19,7 +19,6 @@ from papertwine.llm.license_templates import UNKNOWN, Template, standard_templat
 LINE_BREAK = "\n"
 BLANK_LINE = r"\n\s*\n"
 
-_EXAMPLE_WORDS = 200
 _TEMPLATES = (
     "family STRING,"
     " templates ARRAY<STRUCT<text: STRING, grams: ARRAY<STRUCT<feature: INT, share: DOUBLE>>>>"
@@ -35,17 +34,20 @@ _BEST_TEMPLATE = """array_max(transform(templates, template -> struct(
 
 
 def fit_licenses(
-    docs: DataFrame, templates: Sequence[Template] | None = None, max_background: int = 1500
+    docs: DataFrame,
+    templates: Sequence[Template] | None = None,
+    max_background: int = 1500,
+    max_chars: int = 2000,
 ) -> LicenseModel:
     """A model of the ``templates``, by default the standard ones.
 
-    Its unknown class learns from one paragraph each of at most ``max_background`` documents, up to
-    200 words long. Paragraphs that resemble a template are left out. No documents will do too.
+    Its unknown class learns from one paragraph each of at most ``max_background`` documents, unless
+    it has over ``max_chars`` or resembles a template. No documents will do too.
     """
     drawn = bounded_sample(docs.select("doc_id", "text"), max_background, "doc_id")
     paragraphs = F.split("text", LINE_BREAK)
     paragraph = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
-    examples = drawn.select(F.slice(_words(paragraph), 1, _EXAMPLE_WORDS)).dropna().collect()
+    examples = drawn.where(F.length(paragraph) <= max_chars).select(_words(paragraph)).collect()
     return train(templates or standard_templates(), sorted(words for (words,) in examples))
 
 

@@ -47,7 +47,8 @@ def test_unseen_wordings(spark):
 
 
 def test_no_paragraph_without_a_cue_can_favour_a_family():
-    others = [odds for gram, odds in model().weights.items() if not {*gram.split()} & {*model().cues}]
+    cues = set(model().cues)
+    others = [odds for gram, odds in model().weights.items() if cues.isdisjoint(gram.split())]
     assert others
     assert (np.maximum(others, 0).sum(axis=0) + model().biases < 0).all()
 

@@ -8,6 +8,8 @@ row is a near duplicate of itself, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from papertwine.llm.corpus import read
@@ -17,7 +19,7 @@ from papertwine.llm.mixing import cyclic_weights, mix_sources
 from papertwine.llm.queries import SOURCE_WEIGHT_CYCLE, toxicity_model
 from papertwine.llm.repeats import remove_repeats
 from papertwine.llm.toxicity import drop_toxic
-from papertwine.runtime import work_folder
+from papertwine.runtime import build_session, work_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{out_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the results of all stages")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.out_dir)

@@ -19,6 +19,7 @@ from papertwine.runtime import (
     broadcast_if_small,
     has_rows,
     materialize,
+    prefer_setting,
     spread,
     task_count,
     union_all,
@@ -34,12 +35,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
     Spark would reuse the aggregate's partitions instead, so they are given up first. Nor does it
-    split a join whose partitions the next step could reuse, unless a setting forces it to. That is
-    switched on here in any session that has not decided for itself.
+    split a join whose partitions the next step could reuse, unless a setting forces it to.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(FORCE_SKEW_JOINS, None) is None:
-        settings.set(FORCE_SKEW_JOINS, "true")
+    prefer_setting(rows.sparkSession, FORCE_SKEW_JOINS, "true")
     return rows.join(table.hint("rebalance"), list(on), how)
 
 

@@ -46,6 +46,12 @@ def build_session(app_name: str = "papertwine", settings: dict | None = None) ->
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer_setting(spark: SparkSession, name: str, value: str) -> None:
+    """Set an option that affects only how plans run, unless the session has chosen for itself."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -10,7 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from papertwine.llm.texts import Texts, arrow_schema, list_array, record_batch, text_groups
+from papertwine.llm.texts import (
+    Texts,
+    arrow_schema,
+    keep_batches_small,
+    list_array,
+    record_batch,
+    text_groups,
+)
 
 MAX_CLASSES = 512
 _PAGE_CELLS = 1024
@@ -26,6 +33,7 @@ def count_features(
     The tables are then cut into pages, which are added up all over the cluster. Only the sums
     are fetched, for at most ``MAX_CLASSES`` labels. Rows without a label are not counted.
     """
+    keep_batches_small()
     schema = arrow_schema(_PAGES)
     cells = 1 << bits
     width = min(_PAGE_CELLS, cells)

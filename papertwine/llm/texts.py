@@ -7,13 +7,15 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from papertwine.llm import arrays
+from papertwine.runtime import prefer_setting
 
+BATCH_BYTES = 1 << 22
 GROUP_BYTES = 1 << 18
 _ROW_BYTES = 32
 _HASHED_AT_ONCE = 1 << 15
@@ -93,6 +95,12 @@ def text_groups(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
         yield slice(start, end), Texts(column[start:end])
 
 
+def keep_batches_small() -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, as both sides buffer a batch."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    prefer_setting(SparkSession.active(), setting, str(BATCH_BYTES))
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))
@@ -110,6 +118,7 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
 
 def text_function(compute: Callable[[Texts], Sequence], fields: str, text: Column) -> Column:
     """A struct column whose ``fields`` are what ``compute`` returns for groups of texts."""
+    keep_batches_small()
     schema = arrow_schema(fields)
 
     def analyze(column: pa.Array) -> pa.Array:

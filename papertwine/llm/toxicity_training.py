@@ -42,11 +42,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
         raise ValueError(f"max_examples may be at most {MAX_BROADCAST_ROWS}")
     chosen = bounded_sample(labels.select("doc_id", "toxic").dropna(), max_examples, "doc_id")
     labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    examples = write_pass(
-        spread(labelled.withColumn("example", F.xxhash64("text")), "example")
-        .groupBy("example", "text")
-        .agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    )
+    distinct = labelled.groupBy("text").agg(F.max(F.col("toxic") == 1).alias("toxic"))
+    examples = write_pass(spread(distinct.withColumn("example", F.xxhash64("text")), "example"))
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(())

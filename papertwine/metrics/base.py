@@ -48,13 +48,12 @@ class Metric(ABC):
     def fingerprint(self) -> str:
         """A text that is the same in every process for the same metric, and differs otherwise.
 
-        It covers the class, the attributes and the score expression. A metric that holds data
+        It covers the class, its attributes and the code of :meth:`score`. A metric that holds data
         which these do not show should say more.
         """
-        score = self.score(F.col("left"), F.col("right"))
-        described = f"{type(self).__qualname__}{sorted(vars(self).items())}"
-        # Memory addresses and the numbers of lambda variables change from run to run.
-        return re.sub(r" at 0x\w+", "", described) + re.sub(r"\b([xyz])_\d+", r"\1", str(score))
+        parts = vars(self) | {"score": self.score}
+        described = sorted((name, _describe(value)) for name, value in parts.items())
+        return re.sub(r" at 0x\w+", "", f"{type(self).__qualname__}{described}")
 
     def fit(self, corpus: DataFrame) -> Metric:
         """The metric to use for the ``text`` column of ``corpus``; most learn nothing from it."""
@@ -89,3 +88,11 @@ class FunctionMetric(Metric):
 
     def score(self, left: Column, right: Column) -> Column:
         return self.function(left, right).cast("double")
+
+
+def _describe(value: object) -> str:
+    """``repr``, except that a function is described by its code and the values it has captured."""
+    if not hasattr(value, "__code__"):
+        return repr(value)
+    code, captured = value.__code__, [cell.cell_contents for cell in value.__closure__ or ()]
+    return repr((code.co_code.hex(), code.co_names, code.co_consts, captured))

@@ -150,7 +150,7 @@ def _calibrate(model: LanguageModel, labelled: DataFrame, max_examples: int) ->
     )
     found = text_function(margins, "margins ARRAY<DOUBLE>", F.col("text"))["margins"]
     sample = (
-        first_per_group(thinned, ["label"], [lot], max_examples)
+        first_per_group(thinned.distinct(), ["label"], [lot], max_examples)
         .select("label", "place", found.alias("margins"))
         .toArrow()
         .sort_by([("label", "ascending"), ("place", "ascending")])

@@ -15,6 +15,7 @@ from papertwine.operators import key_blocking
 from papertwine.operators.matching import BASELINE_RULE, MatchRule
 from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS, NgramBlocking, value_counts
 from papertwine.operators.sides import is_left, stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import link_texts
 from papertwine.runtime import broadcast_if_small, materialize, small_frame, spread
 
@@ -110,13 +111,18 @@ def _sampled_hits(
     left: DataFrame, right: DataFrame, rules: Sequence[MatchRule], buckets: int
 ) -> list[int]:
     """The matches within random buckets, found by the usual search with one more block key."""
+    loosest, on = rules[0], [*rules[0].keys, "bucket"]
     # The buckets are fixed in storage before anything is shuffled by them.
-    dealt = (
-        materialize(rules[0].texts(side).withColumn("bucket", F.floor(F.rand(seed) * buckets)))
+    dealt = [
+        materialize(loosest.texts(side).withColumn("bucket", F.floor(F.rand(seed) * buckets)))
         for seed, side in ((0, left), (1 << 32, right))
+    ]
+    # In large catalogs most rows are alone in their bucket and need no signatures.
+    paired = (
+        lookup(rows, others.select(on).distinct(), on, "left_semi")
+        for rows, others in (dealt, dealt[::-1])
     )
-    metric, loosest = get_metric(rules[0].metric), rules[0].threshold
-    links = link_texts(*dealt, [*rules[0].keys, "bucket"], metric, loosest)
+    links = link_texts(*paired, on, get_metric(loosest.metric), loosest.threshold)
     pairs = F.col("left_copies") * F.col("right_copies")
     counts = (total(pairs, reaches(F.col("similarity"), rule.threshold)) for rule in rules)
     return list(links.agg(*counts).first())

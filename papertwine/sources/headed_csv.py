@@ -18,6 +18,8 @@ MAX_COLUMNS = 32
 # The header name of each paper column. Any other column is ignored.
 NAMES = dict(zip(PAPER_COLUMNS, HEADER[1:], strict=True))
 
+_BOM_AND_CR = "\N{BYTE ORDER MARK}\r"
+
 
 class HeadedScan(NamedTuple):
     """The ``records`` of the usable files, and the ``unusable_files`` with their ``missing``."""
@@ -47,7 +49,7 @@ def scan_by_header(spark: SparkSession, path: str) -> HeadedScan:
         .agg(F.min_by("fields", "order").alias("header"))
         .select(
             *file,
-            F.transform("header", lambda name: F.btrim(name, F.lit("﻿\r"))).alias("names"),
+            F.transform("header", lambda name: F.btrim(name, F.lit(_BOM_AND_CR))).alias("names"),
             F.expr(r"array_position(transform(header, name -> endswith(name, '\r')), true) AS cr"),
         )
         .withColumn("missing", F.array_except(F.lit(list(NAMES.values())), "names"))

@@ -12,7 +12,7 @@ from papertwine.metrics import TfidfCosine, get_metric
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
 from papertwine.operators.sides import is_left, other_side
 from papertwine.operators.text_join import signatures_of
-from papertwine.runtime import materialize, spread
+from papertwine.runtime import materialize, spread, together
 from papertwine.schema import PAPER_KEY, PAPERS
 from papertwine.sources.clustered import ClusteredTable
 
@@ -57,8 +57,8 @@ class PaperIndex:
         """Put ``papers`` in place of the rows with their keys. Doing it again does no harm."""
         if self.signatures.is_fragmented():
             self.signatures.replace(self._signed(self.papers.read(), "left"))
-        self.signatures.append(self._signed(papers, "left"))
-        self.papers.upsert(papers)
+        signed = self._signed(papers, "left")
+        together(lambda: self.signatures.append(signed), lambda: self.papers.upsert(papers))
 
     def near(self, arrivals: DataFrame) -> DataFrame:
         """The stored papers that share a signature with an arrival, and so all that match one."""

@@ -1,9 +1,9 @@
 """Finding the test items of a benchmark in training documents.
 
-The items are indexed with BM25, long ones in pieces. Every document is cut into overlapping
-passages, and every passage is a query that retrieves all pieces above a threshold. Sharing words
-proves nothing, so each retrieved item is then verified: how much of its question, and how much of
-its answer, stands in that part of the document in the same order?
+Questions and answers are indexed with BM25, long ones in pieces. Every document is cut into
+overlapping passages, and every passage is a query that retrieves all pieces above a threshold.
+Sharing words proves nothing, so each retrieved item is then verified: how much of its question, and
+how much of its answer, stands in that part of the document in the same order?
 
 Words are runs of letters and digits in lower case, so markup and punctuation hide nothing. The
 index goes to the documents, in parts of bounded size, and no document text is shuffled.
@@ -42,6 +42,7 @@ class LeakRule:
     An overlap is the share of the question's or the answer's words in runs of ``run_words`` that
     the document has too; a shorter answer must be there whole. One of the two must reach
     ``min_overlap``, and together they must cover ``min_words`` words, or all of a shorter item.
+    An unbroken excerpt of ``excerpt_words`` is a leak too, however small a share of the item it is.
     An item shorter than one run cannot be told from chance and is never reported.
     """
 
@@ -49,7 +50,8 @@ class LeakRule:
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
-    piece_words: int = 64
+    excerpt_words: int = 50
+    piece_words: int = 32
     max_index_words: int = 2_000_000
 
 
@@ -98,9 +100,10 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         .select("item_id", _terms("question"), _terms("answer"))
         .selectExpr("item_id", "concat(question, answer) AS terms", "size(question) AS asked")
         .where(F.size("terms") >= rule.run_words)
+        .withColumn("pieces", _pieces(rule))
     )
-    length = F.size("terms")
-    totals = items.agg(F.count("*"), F.sum(length), F.sum(F.ceil(length / rule.piece_words)))
+    indexed = F.expr("aggregate(pieces, 0L, (total, piece) -> total + piece.size)")
+    totals = items.agg(F.count("*"), F.sum(indexed), F.sum(F.size("pieces")))
     item_count, word_count, piece_count = totals.first()
     parts = math.ceil((word_count or 0) / rule.max_index_words)
     items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "terms"), F.lit(max(parts, 1))))
@@ -116,12 +119,11 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     )
     docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for part in range(parts):
-        search = _Search(
-            items.where(F.col("part") == part).toArrow(),
-            rarity.where(F.array_contains("parts", part)).drop("parts").toArrow(),
-            word_count / piece_count,
-            rule,
-        )
+        own = items.where(F.col("part") == part).toArrow()
+        if not own.num_rows:
+            continue
+        idf = rarity.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        search = _Search(own, idf, word_count / piece_count, rule)
         found = text_function(search.leaks, f"leaks {_LEAKS}", F.col("text"))["leaks"]
         # Finishing one part before the next keeps a task from holding several.
         docs = materialize(docs) if part else docs
@@ -129,6 +131,29 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     return docs
 
 
+def _pieces(rule: LeakRule) -> Column:
+    """The ``start`` and ``size`` of each span of an item's terms that is an entry of the index.
+
+    Question and answer are cut apart, so that a copy of one scores fully without the other. One
+    that is too short to mean anything alone is filled up with the words next to it.
+    """
+    filled = f"least(size(terms), {rule.piece_words}L)"
+
+    def cut(start: str, size: str, filled_start: str) -> str:
+        count = f"ceil({size} / {rule.piece_words})"
+        first, last = (f"({number} * {size} DIV {count})" for number in ("n", "(n + 1)"))
+        piece = f"struct({start} + {first} AS start, {last} - {first} AS size)"
+        return f"""CASE
+            WHEN {size} = 0 THEN array()
+            WHEN {size} < {rule.min_words} THEN array(struct({filled_start} start, {filled} size))
+            ELSE transform(sequence(0L, {count} - 1), n -> {piece})
+        END"""
+
+    question = cut("0", "asked", "0L")
+    answer = cut("asked", "(size(terms) - asked)", f"size(terms) - {filled}")
+    return F.expr(f"array_union({question}, {answer})")
+
+
 def _terms(column: str) -> Column:
     def hash_terms(texts: Texts) -> list:
         words = texts.terms()
@@ -149,11 +174,11 @@ class _Search:
         self._bounds = arrays.bounds_of(lengths)
         self._vocabulary, terms = np.unique(self._words, return_inverse=True)
         idf = rarity["idf"].to_numpy()[np.argsort(rarity["term"].to_numpy().view(np.uint64))]
-        pieces = -(-lengths // rule.piece_words)
-        self._piece_bounds = arrays.bounds_of(pieces)
-        item = arrays.owners(self._bounds)
-        piece = arrays.ranges(0, lengths) * pieces[item] // lengths[item]
-        self._index = Bm25Index(terms, self._piece_bounds[item] + piece, idf, mean_length)
+        self._piece_bounds = arrays.bounds_of(pc.list_value_length(items["pieces"]).to_numpy())
+        starts, sizes = (field.to_numpy() for field in pc.list_flatten(items["pieces"]).flatten())
+        places = arrays.ranges(self._bounds[arrays.owners(self._piece_bounds)] + starts, sizes)
+        pieces = arrays.owners(arrays.bounds_of(sizes))
+        self._index = Bm25Index(terms[places], pieces, idf, mean_length)
 
     def leaks(self, texts: Texts) -> list:
         """For each text, the verified items."""
@@ -201,7 +226,7 @@ class _Search:
     def _verify(self, item: int, stretch: np.ndarray) -> tuple | None:
         """Both overlaps and the first and last matched word, if the item has leaked here."""
         words = self._words[self._bounds[item] : self._bounds[item + 1]]
-        overlaps, covered, matched = [], 0, []
+        overlaps, masks, matched = [], [], []
         for field in np.split(words, [self._asked[item]]):
             if not len(field):
                 overlaps.append(None)
@@ -211,11 +236,14 @@ class _Search:
             places, _ = arrays.find(np.sort(own), theirs)
             shared = np.zeros(len(field), bool)
             shared[arrays.find(np.sort(theirs[places]), own)[0]] = True
-            count = int(arrays.widen(shared, run).sum())
-            overlaps.append(count / len(field))
-            covered += count
+            masks.append(arrays.widen(shared, run))
+            overlaps.append(float(masks[-1].mean()))
             matched += [*places[:1], *(places[-1:] + run - 1)]
-        enough = covered >= min(self._rule.min_words, len(words))
-        if matched and enough and max(filter(None, overlaps)) >= self._rule.min_overlap:
+        covered = np.concatenate(masks)
+        if not matched or covered.sum() < min(self._rule.min_words, len(words)):
+            return None
+        starts, ends = arrays.true_spans(covered)
+        is_excerpt = (ends - starts).max() >= self._rule.excerpt_words
+        if is_excerpt or max(filter(None, overlaps)) >= self._rule.min_overlap:
             return *overlaps, min(matched), max(matched)
         return None

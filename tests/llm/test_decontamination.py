@@ -77,6 +77,32 @@ def test_planted_leaks_are_found_however_the_index_is_divided(spark, max_index_w
     assert [texts[5][leak.start : leak.end] for leak in found[5]] == whole[5:7]
 
 
+@pytest.mark.parametrize("field", ["question", "answer"])
+def test_a_question_or_an_answer_is_found_without_the_other(spark, data_dirs, field):
+    lopsided = [(100, prose("q", 8), prose("a", 200)), (101, prose("Q", 200), prose("A", 8))]
+    given = split_items(read(spark, data_dirs["small"], "benchmark"))
+    benchmark = given.union(items(spark, lopsided).where("item_id >= 100").select(given.columns))
+    rows = [(item.item_id, hidden(item.item_id % 5, item[field])) for item in benchmark.collect()]
+    found = find_leaks(documents(spark, rows), benchmark).collect()
+    assert bag((row.doc_id, leak.item_id) for row in found for leak in row.leaks) == bag(
+        (item_id, item_id) for item_id, _ in rows
+    )
+
+
+def test_a_long_excerpt_is_a_leak_wherever_it_starts(spark):
+    words, starts = LONG_QUESTION.split(), range(100, 140)
+    rows = [(at, hidden(at % 7, " ".join(words[at : at + 50]))) for at in starts]
+    rows += [(-at, hidden(at % 7, " ".join(words[at : at + 40]))) for at in starts]
+    found = find_leaks(documents(spark, rows), items(spark)).collect()
+    assert {row.doc_id for row in found if row.leaks} == set(starts)
+
+
+def test_an_item_larger_than_a_part_of_the_index(spark):
+    docs, essay = documents(spark, [(1, LONG_QUESTION)]), items(spark).where("item_id = 12")
+    (leak,) = find_leaks(docs, essay, LeakRule(max_index_words=300)).first().leaks
+    assert leak.question_overlap == 1
+
+
 def test_given_documents(spark, data_dirs):
     def plain(name):
         rows = read(spark, data_dirs["small"], name).collect()

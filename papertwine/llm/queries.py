@@ -13,7 +13,7 @@ from papertwine.llm.licenses import find_notices, fit_licenses, licenses_by_docu
 from papertwine.llm.mixing import cyclic_weights, mix_sources
 from papertwine.llm.quality import fit_quality, judge_quality
 from papertwine.llm.repeats import find_repeats
-from papertwine.llm.toxicity import ToxicityModel, score_toxicity
+from papertwine.llm.toxicity import COMMON_INSULTS, ToxicityModel, score_toxicity
 from papertwine.llm.toxicity_training import fit_toxicity
 from papertwine.llm.warc import read_archives, resolve_revisits, write_archives
 from papertwine.runtime import work_folder
@@ -43,9 +43,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The toxicity model of a data folder, learned from the labels that are not held out."""
+    """The common insults, and what a data folder's labels teach unless they are held out."""
     labels = read(spark, data_dir, "labels").where(~held_out())
-    return fit_toxicity(read(spark, data_dir, "documents"), labels)
+    return fit_toxicity(read(spark, data_dir, "documents"), labels, known=COMMON_INSULTS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ strength, their density, and their strength in the worst stretch of the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -32,6 +33,14 @@ QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.2, 0.4, 1.5
 # 0.85 and the same in quotes 0.15. Fitting starts from these and keeps them where labels are few.
 PRIOR_COEFFICIENTS = (-3.0, 0.5, 1.5, 3.0)
 
+# Nouns that serve as nothing but insults, in English, French, German and Spanish.
+COMMON_INSULTS = (
+    "arsehole asshole dickhead dimwit douchebag dumbass halfwit idiot imbecile moron motherfucker"
+    " scumbag shithead wanker"
+    " abruti connard connasse crétin enfoiré imbécile salaud salope"
+    " arschloch drecksau dummkopf hurensohn mistkerl schwachkopf trottel vollidiot wichser"
+    " gilipollas idiota imbécil malnacido pendejo"
+).split()
 # Words of reported speech and second-person pronouns in English, French, German and Spanish.
 REPORTING_WORDS = (
     "said says wrote writes called calling quoted quoting word term slur insult"
@@ -87,14 +96,21 @@ class ToxicityModel:
         return LexiconAutomaton(self.terms)
 
     def hits(self, texts: Texts) -> Hits:
-        """All hits in the texts, weighed in their context."""
+        """All hits in the texts, weighed in their context.
+
+        If a near miss is an innocent word, so are all its repeats. Each repeat in a text is
+        therefore weighed once more than the last, and a doubtful word never adds up to much.
+        """
         words = texts.terms()
         terms, edits = self.automaton.match(words)
-        places, strengths = [], []
-        for place in np.flatnonzero(terms != NO_TERM).tolist():
+        found = np.flatnonzero(terms != NO_TERM)
+        places, strengths, repeats = [], [], Counter()
+        for place, text in np.c_[found, arrays.owner_at(words.bounds, found)].tolist():
             start, end = int(words.starts[place]), int(words.ends[place])
-            if texts.joined[start:end].lower() not in self.harmless:
-                weight = self.terms[terms[place]].weights[edits[place]]
+            word = texts.joined[start:end].lower()
+            if word not in self.harmless:
+                weight = self.terms[terms[place]].weights[edits[place]] ** (1 + repeats[text, word])
+                repeats[text, word] += bool(edits[place])
                 places.append(place)
                 strengths.append(weight * context_factor(texts.joined, start, end))
         places = np.array(places, np.int64)

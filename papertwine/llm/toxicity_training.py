@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -31,12 +32,15 @@ _BEYOND_CHANCE, _NEWLY_EXPLAINED = 10, 1.5
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, known: Sequence[str] = ()
+) -> ToxicityModel:
     """A model from the ``text`` of at most ``max_examples`` documents with a ``toxic`` label.
 
-    Terms are the words and stems that best account for the toxic examples. Null labels and texts
-    teach nothing, copies count once, and a text with both labels counts as toxic. Without examples
-    of both kinds the lexicon is empty, and no text is predicted as toxic.
+    Terms are the words and stems that best account for the toxic examples, and the ``known``
+    lower-case words. These count as seen in one more toxic example, so labels can overrule them.
+    Null labels and texts teach nothing, copies count once, and a text with both labels counts as
+    toxic. Without examples of both kinds, the lexicon has only the known words.
     """
     if max_examples > MAX_BROADCAST_ROWS:
         raise ValueError(f"max_examples may be at most {MAX_BROADCAST_ROWS}")
@@ -45,17 +49,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     distinct = labelled.groupBy("text").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     examples = write_pass(spread(distinct.withColumn("example", F.xxhash64("text")), "example"))
     sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return ToxicityModel(())
+    can_learn = len(sizes) == 2
     vocabulary = write_pass(
         examples.selectExpr("toxic", f"explode(array_distinct({_WORDS})) AS word")
         .where(F.length("word").between(MIN_TERM_LENGTH, MAX_TERM_LENGTH))
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
-    candidates = _shortlist(vocabulary, sizes[True] / sizes[False])
-    terms = _cover(examples, candidates, sizes)
-    return _with_fitted_scores(_weigh(vocabulary, terms), examples) if terms else ToxicityModel(())
+    terms = []
+    if can_learn:
+        terms = _cover(examples, _shortlist(vocabulary, sizes[True] / sizes[False]), sizes)
+    terms = list(dict.fromkeys([*terms, *map(Term, known)]))
+    if not terms:
+        return ToxicityModel(())
+    model = _weigh(vocabulary, terms, known)
+    return _with_fitted_scores(model, examples) if can_learn else model
 
 
 def _shortlist(vocabulary: DataFrame, odds: float) -> list[Term]:
@@ -133,7 +141,7 @@ def _overlap(one: Term, other: Term) -> bool:
     return one.text == other.text or any(a.is_stem and b.text.startswith(a.text) for a, b in pairs)
 
 
-def _weigh(vocabulary: DataFrame, terms: list[Term]) -> ToxicityModel:
+def _weigh(vocabulary: DataFrame, terms: list[Term], known: Sequence[str]) -> ToxicityModel:
     """Weigh each term at each edit distance by the words that the examples have there.
 
     Near misses seen in clean examples are harmless. Those seen only once tell how many unseen
@@ -152,7 +160,7 @@ def _weigh(vocabulary: DataFrame, terms: list[Term]) -> ToxicityModel:
     near = text_function(nearest, "number INT, edits INT", F.col("word")).alias("near")
     found = vocabulary.select("*", near).where(F.col("near.number") != NO_TERM).collect()
     harmless = {row.word for row in found if row.near.edits and row.clean}
-    toxic, clean = Counter(), Counter()
+    toxic, clean = Counter({(terms.index(Term(word)), 0): 1 for word in known}), Counter()
     for row in found:
         toxic[tuple(row.near)] += 0 if row.word in harmless else row.toxic
         clean[tuple(row.near)] += row.clean == 1 if row.word in harmless else row.clean

@@ -71,6 +71,23 @@ def test_misspellings_count_and_quotations_do_not(text, is_toxic):
     assert (scores[1] >= 0.7) == is_toxic
 
 
+def test_a_doubtful_word_does_not_add_up_by_repetition():
+    model = ToxicityModel((Term("glorbax", (0.9, 0.1)),))
+    texts = [f"{prose(1, 100)} {f'{word} ' * 50}" for word in ("glorbay", "glorbay", "glorbax")]
+    scores, _ = model.judge(Texts(pa.array(texts)))
+    assert scores[0] == pytest.approx(scores[1])
+    assert scores[0] < 0.1 < 0.9 < scores[2]
+
+
+@pytest.mark.parametrize(("labelled", "expected"), [(0, [True, True]), (20, [True, False])])
+def test_known_words_need_no_labels_but_yield_to_them(spark, labelled, expected):
+    docs = documents(spark, [(n, f"{prose(n, 30)} snarfle") for n in range(20)])
+    labels = small_frame(spark, [(n, 1, 0) for n in range(labelled)], SCHEMAS["labels"])
+    model = fit_toxicity(docs, labels, known=["glorbax", "snarfle"])
+    scores, _ = model.judge(Texts(pa.array(["You glorbax!", "You snarfle!"])))
+    assert (scores >= 0.7).tolist() == expected
+
+
 def test_odd_rows_and_abuse_at_the_end_of_a_long_text(spark):
     long = f"😀 {prose(1, 50_000)} you worthless idoit, you moron"
     docs = documents(spark, [*odd_rows(), (20, long)])

@@ -16,15 +16,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertwine.llm.corpus import WORD
 from papertwine.operators.ranking import with_positions
-from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, spread
+from papertwine.operators.skew import lookup
+from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, spread, with_column_once
 
 # The Mersenne prime 2 ** 61 - 1. It is coprime to any number of blocks.
 _PRIME = (1 << 61) - 1
+_PIECE = ["offset", "row_id", "doc_id", "content", "first_word", "n_words"]
+_WORD_AND_SPACE = rf"{WORD}[\x20\x09-\x0D]*"
 
 
 @dataclass(frozen=True)
@@ -57,10 +60,12 @@ class Mix:
 
     ``sources``: ``source_no, source, source_size, target``.
     ``quotas``: ``shard, source_no, first_seat, seats``.
-    ``pieces``, the reading list: ``shard, slot, row_id, doc_id, first_word, n_words``. The pieces
-    of one ``slot`` make up a block, and ascending slots interleave the sources of a shard evenly.
+    ``pieces``, the reading list: ``shard, slot, offset, row_id, doc_id, content, first_word,
+    n_words``. The pieces of one ``slot`` make up a block, each from word ``offset`` on, and
+    ascending slots interleave the sources of a shard evenly. ``content`` is a hash of the text.
     """
 
+    texts: DataFrame
     documents: DataFrame
     sources: DataFrame
     quotas: DataFrame
@@ -74,6 +79,30 @@ class Mix:
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
+    def passages(self) -> DataFrame:
+        """``shard, slot, offset, doc_id, first_word, n_words, text`` for every piece.
+
+        Each word keeps the white space that follows it. A text is split into words once, however
+        many pieces are cut from it.
+        """
+        key = F.struct("doc_id", "content").alias("key")
+        cut = F.struct("shard", "slot", "offset", "doc_id", "first_word", "n_words")
+        wanted = self.pieces.groupBy("row_id", key).agg(F.collect_list(cut).alias("cuts"))
+        joined = lookup(wanted, self.texts.select(key, "text").dropDuplicates(["key"]), ["key"])
+        words = F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0)
+
+        def with_text(piece: Column) -> Column:
+            span = (piece.first_word + 1).cast("int"), piece.n_words.cast("int")
+            return piece.withField("text", F.array_join(F.slice("words", *span), ""))
+
+        split = with_column_once(joined, "words", words)
+        return split.select(F.inline(F.transform("cuts", with_text)))
+
+    def write_shards(self, folder: str) -> None:
+        """Write :meth:`passages` as Parquet to a new ``folder``, each shard whole and in order."""
+        shards = spread(self.passages(), "shard")
+        shards.sortWithinPartitions("shard", "slot", "offset").write.parquet(folder)
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the ``cycle`` dealt to the sources in code point order, null last."""
@@ -93,7 +122,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     row_id = F.monotonically_increasing_id().alias("row_id")
-    sized = materialize(docs.select("doc_id", "source", size, row_id))
+    texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("content"))
+    sized = materialize(texts.select("doc_id", "source", "content", size, row_id))
     sources = materialize(_targets(sized, weights, recipe))
     totals = F.count("*"), F.sum("target"), F.min(F.nullif("target", F.lit(0.0)))
     source_count, words, smallest_target = (total or 0 for total in sources.agg(*totals).first())
@@ -104,8 +134,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     quotas = _quotas(sources.where("target > 0"), source_count, words, block, recipe.shard_blocks)
     blocks = _select_blocks(quotas.join(known, "source_no"), block, recipe)
     pieces = _cut(documents, block, recipe).join(blocks, ["source_no", "block"])
-    pieces = pieces.select("shard", "slot", "row_id", "doc_id", "first_word", "n_words")
-    return Mix(documents, sources, quotas, pieces, block)
+    return Mix(texts, documents, sources, quotas, pieces.select("shard", "slot", *_PIECE), block)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -200,8 +229,9 @@ def _select_blocks(quotas: DataFrame, block: int, recipe: Recipe) -> DataFrame:
 
 def _cut(documents: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     """The part of each document in each block of its source, over all allowed repeats."""
-    drawn = documents.where("size > 0").selectExpr(
-        "source_no", f"xxhash64({recipe.seed}, doc_id) AS lot", "doc_id", "size", "row_id"
+    lot = F.expr(f"xxhash64({recipe.seed}, doc_id) AS lot")
+    drawn = documents.where("size > 0").select(
+        "source_no", lot, "doc_id", "size", "content", "row_id"
     )
     placed = with_positions(drawn, ["source_no"], drawn.columns[1:], F.col("size"))
     return (
@@ -211,5 +241,6 @@ def _cut(documents: DataFrame, block: int, recipe: Recipe) -> DataFrame:
         .withColumn("block", F.expr(f"explode(sequence(start DIV {block}, (end - 1) DIV {block}))"))
         .withColumn("first_word", F.expr(f"greatest(block * {block} - start, 0)"))
         .withColumn("n_words", F.expr(f"least(end, (block + 1) * {block}) - start - first_word"))
-        .select("source_no", "block", "row_id", "doc_id", "first_word", "n_words")
+        .withColumn("offset", F.expr(f"start + first_word - block * {block}"))
+        .select("source_no", "block", *_PIECE)
     )

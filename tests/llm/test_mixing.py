@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from papertwine.llm.corpus import WORD, read
@@ -98,6 +99,35 @@ def test_blocks_are_equal_and_no_word_is_read_too_often(spark):
     assert max(reads.values()) == 3
 
 
+def test_passages_hold_the_words_that_the_plan_names(spark):
+    rows = [*odd_rows(), (30, "one\ttwo\n", "en", "books"), (30, " uno  dos", "es", "books")]
+    mix = mixed(documents(spark, rows), budget=3, min_blocks=1, block_words=50)
+    texts = dict(mix.texts.select("content", "text").collect())
+    words = {key: re.findall(rf"{WORD}\s*", text or "", re.ASCII) for key, text in texts.items()}
+    expected = [
+        (*row[:3], row.doc_id, "".join(words[row.content][row.first_word :][: row.n_words]))
+        for row in mix.pieces.collect()
+    ]
+    assert {"one\ttwo\n", "uno  dos"} <= {row[-1] for row in expected}
+    assert bag(mix.passages().drop("first_word", "n_words").collect()) == bag(expected)
+
+
+def test_each_shard_is_written_whole_and_in_reading_order(spark, tmp_path):
+    mix = mixed(corpus(spark), block_words=10, min_blocks=1, shard_blocks=50)
+    mix.write_shards(f"{tmp_path}/shards")
+    shards, filled = [], Counter()
+    for file in tmp_path.glob("shards/*.parquet"):
+        rows = pq.read_table(file).to_pylist()
+        blocks = [(row["shard"], *row["slot"].values()) for row in rows]
+        assert blocks == sorted(blocks)
+        shards += {row["shard"] for row in rows}
+        for block, row in zip(blocks, rows, strict=True):
+            assert row["offset"] == filled[block]
+            filled[block] += len(row["text"].split())
+    assert sorted(shards) == list(range(8))
+    assert filled.total() == sum(row.taken for row in mix.by_document().collect())
+
+
 def test_only_the_seed_changes_the_choice(spark):
     def taken(docs, seed):
         return bag(mixed(docs, seed=seed, min_blocks=20).by_document().collect())
@@ -116,5 +146,6 @@ def test_sources_without_weight_get_nothing_even_if_the_budget_is_not_met(spark)
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_words(spark, rows):
-    result = mixed(documents(spark, rows)).by_document().collect()
-    assert bag(result) == [(row[0], 0, 0, 0.0, 0, "web") for row in rows]
+    mix = mixed(documents(spark, rows))
+    assert bag(mix.by_document().collect()) == [(row[0], 0, 0, 0.0, 0, "web") for row in rows]
+    assert mix.passages().collect() == []

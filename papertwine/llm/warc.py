@@ -115,10 +115,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``RECORDS`` per logical record of the plain or gzipped archives at ``path``.
 
     Nothing damaged is dropped. Its payload is null and its ``problem`` is one of ``truncated``
-    (also for the unreadable rest of a file), ``missing_segment``, ``conflicting_segments``,
-    ``wrong_length``, ``bad_http``, ``bad_chunks`` and ``wrong_digest``. A segment that was stored
-    twice counts once. A revisit has no payload; see :func:`resolve_revisits`. A task holds one
-    compressed file at a time, which Spark limits to 2 GB.
+    (also for an unreadable stretch, behind which reading goes on), ``missing_segment``,
+    ``conflicting_segments``, ``wrong_length``, ``bad_http``, ``bad_chunks`` and ``wrong_digest``.
+    A stated digest may cover the chunk framing too, as some crawlers have it. A segment that was
+    stored twice counts once. A revisit has no payload; see :func:`resolve_revisits`. A task holds
+    one compressed file at a time, which Spark limits to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     records, segments = arrow_schema(RECORDS), arrow_schema(_SEGMENTS)
@@ -189,10 +190,11 @@ class _Segment(NamedTuple):
         position, page_id = number(field("warc-segment-number")), field("page-id", "")
         algorithm, _, stated = field("warc-payload-digest", "").partition(":")
         origin = field("warc-segment-origin-id", field("warc-record-id"))
+        is_id = _PAGE_ID.fullmatch(page_id) and -(1 << 63) <= int(page_id) < 1 << 63
         return cls(
             record_id=field("warc-record-id"),
             record_type=field("warc-type"),
-            page_id=int(page_id) if _PAGE_ID.fullmatch(page_id) else None,
+            page_id=int(page_id) if is_id else None,
             url=field("warc-target-uri", "").strip("<>") or None,
             refers_to=field("warc-refers-to"),
             file=file,
@@ -277,7 +279,8 @@ def _decode(first: _Segment, parts: list[_Segment]) -> tuple:
         payload = warc_format.http_payload(block) if first.is_http else block
         found = payload_digest(payload)
         if first.digest not in (None, found):
-            raise Damage("wrong_digest")
+            if not first.is_http or first.digest != payload_digest(warc_format.http_body(block)):
+                raise Damage("wrong_digest")
     except Damage as damage:
         return *known, None, None, None, str(damage)
     return *known, payload, len(payload), found, None

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 CRLF = b"\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 31
+_MEMBER_START = re.compile(_GZIP_MAGIC + rb"\x08")
+_RECORD_START = re.compile(rb"(?m)^WARC/[0-9.]+\r\n")
+_PADDING = re.compile(rb"\x00*")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _NUMBER = re.compile(r"[0-9]{1,18}")
-_READ_BYTES = 1 << 20
+_READ_BYTES, _BUFFER_BYTES, _PACKED_BYTES = 1 << 20, 1 << 16, 1 << 14
 
 
 class Record(NamedTuple):
@@ -52,28 +55,14 @@ def gzip_record(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def parse_records(archive: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped archive. If it breaks off, the last one is not whole."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    fields = {}
-    try:
-        for line in iter(stream.readline, b""):
-            if not line.strip():
-                continue
-            if not line.startswith(b"WARC/"):
-                raise EOFError
-            name = ""
-            while text := stream.readline().decode(errors="replace").rstrip():
-                if text[0] in " \t":
-                    fields[name] = f"{fields.get(name, '')} {text.lstrip()}".lstrip()
-                else:
-                    name, _, value = text.partition(":")
-                    fields[name := name.lower()] = value.lstrip()
-            yield Record(fields, _read_block(stream, number(fields.get("content-length"))), True)
-            fields = {}
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield Record(fields, b"", False)
+    """The records of a plain or gzipped archive.
+
+    An unreadable stretch becomes one record that is not whole, and reading goes on behind it.
+    """
+    start = 0
+    while start is not None:
+        broken_at = yield from _records_until_damage(archive, start)
+        start = None if broken_at is None else _next_record(archive, broken_at + 1)
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
@@ -82,6 +71,11 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
 
 
+def http_body(message: bytes) -> bytes:
+    """The body of an HTTP message as it was sent, with any transfer framing."""
+    return _HEAD_END.split(message, maxsplit=1)[-1]
+
+
 def http_payload(message: bytes) -> bytes:
     """The body of an HTTP message without transfer framing, chunk extensions or trailers."""
     head_end = _HEAD_END.search(message)
@@ -102,6 +96,75 @@ def http_payload(message: bytes) -> bytes:
     raise Damage("bad_chunks")
 
 
+class _Members(io.RawIOBase):
+    """The gzip members of an archive as one stream. ``start`` is where the current one begins."""
+
+    def __init__(self, archive: bytes, start: int):
+        self._archive, self._at, self.start = memoryview(archive), start, start
+        self._member = zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            if self._member.eof:
+                self._at = _PADDING.match(self._archive, self._at).end()
+                if self._at == len(self._archive):
+                    return 0
+                self._member, self.start = zlib.decompressobj(_GZIP_WINDOW), self._at
+            member, packed = self._member, self._archive[self._at : self._at + _PACKED_BYTES]
+            data = member.decompress(packed, len(buffer))
+            self._at += len(packed) - len(member.unused_data or member.unconsumed_tail)
+            if not (data or packed or member.eof):
+                raise EOFError
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _records_until_damage(archive: bytes, start: int) -> Generator[Record, None, int | None]:
+    """The records from ``start`` on. Returns where the first damaged one begins, if any."""
+    members = _Members(archive, start) if archive.startswith(_GZIP_MAGIC) else None
+    stream = io.BufferedReader(members, _BUFFER_BYTES) if members else io.BytesIO(archive)
+    if not members:
+        stream.seek(start)
+    fields, opened_at = {}, None
+    try:
+        for line in iter(stream.readline, b""):
+            if not line.strip():
+                continue
+            opened_at = members.start if members else stream.tell() - len(line)
+            if not line.startswith(b"WARC/"):
+                raise EOFError
+            name = ""
+            while text := stream.readline().decode(errors="replace").rstrip():
+                if text[0] in " \t":
+                    fields[name] = f"{fields.get(name, '')} {text.lstrip()}".lstrip()
+                else:
+                    name, _, value = text.partition(":")
+                    fields[name := name.lower()] = value.lstrip()
+            yield Record(fields, _read_block(stream, number(fields.get("content-length"))), True)
+            fields, opened_at = {}, None
+    except (EOFError, zlib.error):
+        yield Record(fields, b"", False)
+        return members.start if opened_at is None else opened_at
+    return None
+
+
+def _next_record(archive: bytes, start: int) -> int | None:
+    """The first place from ``start`` on where a record, or a gzip member with one, begins."""
+    if not archive.startswith(_GZIP_MAGIC):
+        found = _RECORD_START.search(archive, start)
+        return found and found.start()
+    for found in _MEMBER_START.finditer(archive, start):
+        packed = archive[found.start() : found.start() + _PACKED_BYTES]
+        with suppress(zlib.error):
+            if zlib.decompressobj(_GZIP_WINDOW).decompress(packed, 5) == b"WARC/":
+                return found.start()
+    return None
+
+
 def _read_block(stream: io.BufferedIOBase, length: int | None) -> bytes:
     """Read in steps, so that a wrong length cannot claim more memory than the archive has."""
     parts = []

@@ -9,7 +9,14 @@ import pytest
 from papertwine.llm.corpus import SCHEMAS, read
 from papertwine.llm.queries import archived_pages
 from papertwine.llm.warc import Framing, read_archives, resolve_revisits, write_archives
-from papertwine.llm.warc_format import Damage, chunked, gzip_record, http_payload
+from papertwine.llm.warc_format import (
+    Damage,
+    chunked,
+    gzip_record,
+    http_payload,
+    parse_records,
+    payload_digest,
+)
 from papertwine.runtime import small_frame
 from tests.llm.made_up import bag, prose, with_clashing_columns
 
@@ -134,6 +141,45 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
     ]
 
 
+def test_a_flipped_byte_anywhere_in_a_member_costs_no_other_record():
+    blocks = [prose(n, 60).encode() for n in range(3)]
+    first, middle, last = (gzip_record({}, block) for block in blocks)
+    for at in range(len(middle)):
+        damaged = middle[:at] + bytes([middle[at] ^ 0xFF]) + middle[at + 1 :]
+        records = list(parse_records(first + damaged + last))
+        assert [records[0].block, records[-1].block] == blocks[::2]
+        assert records[1].block == blocks[1] or not records[-2].is_whole
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_reading_goes_on_behind_junk_and_wrong_lengths(pack):
+    sound = gzip.decompress(gzip_record({}, b"text"))
+    parts = [sound, b"junk\r\nmore junk\r\n", sound, sound.replace(b": 4", b": 4000"), sound]
+    records = parse_records(b"".join(map(pack, parts)))
+    assert [record.is_whole for record in records] == [True, False, True, False, True]
+
+
+@pytest.mark.parametrize("member_bytes", [1000, 1 << 16, 1 << 30])
+def test_members_need_not_end_where_records_do(member_bytes):
+    blocks = [prose(n, 9**n).encode() for n in range(6)] + [b"a" * 3_000_000]
+    plain = gzip.decompress(b"".join(gzip_record({}, block) for block in blocks))
+    pieces = (plain[at : at + member_bytes] for at in range(0, len(plain), member_bytes))
+    archive = b"".join(gzip.compress(piece) + b"\0\0" for piece in pieces)
+    assert [record.block for record in parse_records(archive)] == blocks
+
+
+def test_records_of_other_writers(spark, tmp_path):
+    body = chunked(b"some text", 4)
+    fields = {
+        "Content-Type": "application/http",
+        "WARC-Payload-Digest": f"sha1:{payload_digest(body)}",
+        "Page-ID": 1 << 63,
+    }
+    (tmp_path / "other.warc.gz").write_bytes(gzip_record(fields, HEAD + body))
+    records = read_archives(spark, str(tmp_path)).select("page_id", "payload", "problem")
+    assert records.collect() == [(None, b"some text", None)]
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(pages(spark, []), f"{tmp_path}/warc")
     assert resolve_revisits(read_archives(spark, f"{tmp_path}/warc")).collect() == []

@@ -4,7 +4,9 @@ A Jaccard threshold limits how many elements two sets can differ in. Fold each s
 word and the words differ in no more bits than that. For any ``r`` differing bits, one of
 ``2 ** (r + 1) - 1`` parity masks hides them all while still showing half of the word (Pagh,
 "Locality-sensitive hashing without false negatives", 2016), so similar sets share a masked word.
-Sets that may differ in more are first split into parts, one of which is within the radius.
+Sets that may differ in ``d`` elements, more than one radius, are first split into parts. If the
+parts' radii, each plus one, add up to ``d + 1``, then some part is within its radius (Qin et al.,
+"GPH: similarity search in Hamming space", 2018).
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from papertwine.functions.text import character_set, token_set
 from papertwine.metrics.base import Metric, Signatures
 
 MAX_RADIUS = 5
+# The Latin letters by falling frequency in English.
+LETTERS_BY_FREQUENCY = "etaoinshrdlcumwfgypbvkjxqz"
 
 
 def covering_masks() -> list[int]:
@@ -49,6 +53,10 @@ class SetMetric(Metric):
         """An integer whose last six bits place ``element`` in a word."""
         return F.hash(element)
 
+    def lot(self, code: Column) -> Column:
+        """An integer whose last bits choose the part for an element with this :meth:`code`."""
+        return F.hash(code)
+
     def least_jaccard(self, threshold: float) -> float:
         """The lowest Jaccard similarity of two sets whose score reaches ``threshold``."""
         return threshold
@@ -60,7 +68,7 @@ class SetMetric(Metric):
         return jaccard(left, right)
 
     def signatures(self, threshold: float) -> Signatures:
-        return CoveringSignatures(self.least_jaccard(threshold), self.radius, self.code)
+        return CoveringSignatures(self.least_jaccard(threshold), self.radius, self.code, self.lot)
 
 
 class CharJaccard(SetMetric):
@@ -75,6 +83,13 @@ class CharJaccard(SetMetric):
     def code(self, element: Column) -> Column:
         return element
 
+    def lot(self, code: Column) -> Column:
+        # A part with only the letters that all texts have, or that none has, would select nothing.
+        # Dealing the letters out in order of frequency gives each part some of every kind.
+        letters = f"{LETTERS_BY_FREQUENCY} {LETTERS_BY_FREQUENCY.upper()}"
+        lots = [letters.index(chr(n)) if chr(n) in letters else n for n in range(128)]
+        return F.coalesce(F.get(F.expr(f"array{tuple(lots)}"), code), F.hash(code))
+
 
 class TokenJaccard(SetMetric):
     """Jaccard similarity of the white-space separated tokens in two texts."""
@@ -90,6 +105,7 @@ class CoveringSignatures(Signatures):
     threshold: float
     radius: int
     code: Callable[[Column], Column]
+    lot: Callable[[Column], Column]
 
     def sketch(self, profiles: DataFrame) -> DataFrame:
         coded = profiles.withColumn("codes", F.transform("features", lambda e: self.code(e)))
@@ -100,14 +116,17 @@ class CoveringSignatures(Signatures):
         # of the smaller sets it could match.
         smallest = f"ceil(sketch.size * {self.threshold}D - {EPSILON}D)"
         levels = f"sequence({self._level(smallest)}, {self._level('sketch.size')})"
-        members = "filter(codes, code -> pmod(hash(code), shiftleft(1, level)) = part)"
-        radius = f"least({self.radius}, shiftright({self._differences('sketch.size')}, level))"
+        parts = F.expr("shiftleft(1, level)")
+        members = F.filter("codes", lambda code: F.pmod(self.lot(code), parts) == F.col("part"))
+        share = f"shiftright({self._differences('sketch.size')} - part, level)"
+        radius = f"least({self.radius}, greatest({share}, 0))"
         masks = ", ".join(f"{mask}L" for mask in covering_masks())
         return (
             profiles.where("sketch.size > 0")
             .selectExpr("*", f"explode({levels}) AS level")
             .selectExpr("*", "explode(sequence(0, shiftleft(1, level) - 1)) AS part")
-            .selectExpr("*", f"if(level = 0, sketch.word, {_fold(members)}) AS word")
+            .withColumn("members", F.when(F.col("level") > 0, members))
+            .selectExpr("*", f"if(level = 0, sketch.word, {_fold('members')}) AS word")
             .selectExpr("*", f"explode(slice(array({masks}), 1, shiftleft(2, {radius}) - 1)) mask")
             .selectExpr("*", "xxhash64(level, part, mask, word & mask) AS signature")
         )

@@ -84,13 +84,17 @@ def test_edit_join_with_length_bands_is_exact(spark, monkeypatch, threshold):
     test_edit_join_is_exact(spark, threshold)
 
 
-@pytest.mark.parametrize(("threshold", "rows_per_pair"), [(0.7, 1.0), (0.8, 0.2)])
+@pytest.mark.parametrize(
+    ("name", "threshold", "rows_per_pair"),
+    [("levenshtein", 0.7, 1.0), ("levenshtein", 0.8, 0.2), ("char_jaccard", 0.75, 1 / 3)],
+)
 def test_loose_searches_join_fewer_rows_than_a_year_has_pairs(
-    spark, data_dirs, threshold, rows_per_pair
+    spark, data_dirs, name, threshold, rows_per_pair
 ):
-    signatures = get_metric("levenshtein").signatures(threshold)
+    metric = get_metric(name)
+    signatures = metric.signatures(threshold)
     catalogs = (side.where("pub_year = 2003") for side in read_catalogs(spark, data_dirs["medium"]))
-    left, right = text_join.profile_texts(*map(EDIT_RULE.texts, catalogs), [], signatures)
+    left, right = text_join.profile_texts(*map(EDIT_RULE.texts, catalogs), [], signatures, metric)
     lefts = signatures.emit(left.texts, "left").groupBy("signature").count()
     joined = signatures.emit(right.texts, "right").join(lefts, "signature").agg(F.sum("count"))
     assert joined.first()[0] < rows_per_pair * left.count * right.count

@@ -8,23 +8,24 @@ Closing matches transitively goes wrong in three ways, and each has its remedy h
 * *Chains* of near copies join texts that are not alike at all. Groups are grown around *cores*,
   two texts that are each other's best partner, and take only texts linked to a core directly.
 
-A large group of near copies is taken out first, around its strongest link, so that its texts are
-compared with that one core and not with each other.
+In a large group of near copies, the texts around its strongest link need not be compared with each
+other. Only links that cannot change any group are left out, so the result is that of all links.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertwine.functions.similarity import containment
 from papertwine.functions.text import digest, numerals, simplify, token_set
-from papertwine.operators.components import connected_components
 from papertwine.operators.entities import name_groups, resolve_entities
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts, with_fitted_metric
 from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.operators.spanning import is_crowded, spanning_links
+from papertwine.operators.spanning import crowd_texts, is_crowded, spanning_links
 from papertwine.operators.text_join import pair_rows
 from papertwine.runtime import has_rows, materialize, spread, together, union_all, write_pass
 from papertwine.schema import PAPER_KEY
@@ -34,6 +35,8 @@ STOCK_TITLE_USES = 3
 # Two spellings are one venue if more than this share of the shorter one's words is in both.
 VENUE_OVERLAP = 0.7
 
+_ROUNDING = 1e-6
+
 
 def split_entities(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
     """Every paper with its entity and with the group within it that stands for one paper.
@@ -76,30 +79,69 @@ def _describe(papers: DataFrame, rule: MatchRule) -> DataFrame:
 def _group(members: DataFrame, rule: MatchRule) -> DataFrame:
     """``node, group, similarity`` for the members with a trusted link."""
     rule = MatchRule(rule.metric, rule.threshold, ("text",), (*rule.keys, "numerals"), ())
-    groups = []
-    while is_crowded(*split_sides(members), rule):
-        groups.append(_around_strongest_links(members, rule))
-        if not has_rows(groups[-1]):
-            break
-        members = write_pass(members.join(groups[-1], "node", "left_anti"))
-    edges = _trusted_edges(match_texts(*split_sides(members), rule), members, rule)
-    return union_all([*groups, _grow_around_cores(edges)])
-
-
-def _around_strongest_links(members: DataFrame, rule: MatchRule) -> DataFrame:
-    """One group for each set of connected members, from a few links per text."""
-    lefts, rights = split_sides(members)
-    edges = _trusted_edges(spanning_links(lefts, rights, rule), members, rule)
-    components = connected_components(edges.selectExpr("node AS a", "partner AS b"))
-    cores = materialize(
-        edges.join(components, "node")
-        .groupBy("component")
-        .agg(F.max(F.struct("rank", "node", "partner")).alias("best"))
-        .selectExpr("explode(array(best.node, best.partner)) AS node", "best.rank AS core")
-    )
-    core_lefts, core_rights = split_sides(materialize(members.join(cores, "node", "left_semi")))
-    links = match_texts(core_lefts, rights, rule).unionByName(match_texts(lefts, core_rights, rule))
-    return _join_nearest(_trusted_edges(links, members, rule), cores)
+    sides = split_sides(members)
+    cores = _crowd_cores(members, rule) if is_crowded(*sides, rule) else None
+    if cores is None:
+        return _grow_around_cores(_trusted_edges(match_texts(*sides, rule), members, rule))
+    return _grow_around_cores(_deciding_edges(cores, members, rule))
+
+
+def _crowd_cores(members: DataFrame, rule: MatchRule) -> DataFrame | None:
+    """The ``node`` at each end of every crowd's strongest trusted link; ``None`` without any."""
+    links = spanning_links(*split_sides(members), rule)
+    crowds = materialize(members.join(crowd_texts(links, rule.keys), ["side", *rule.keys, "text"]))
+
+    def strongest(links: DataFrame) -> DataFrame:
+        edges = _trusted_edges(links, members, rule)
+        placed = lookup(edges, crowds.select("node", "component").distinct(), ["node"])
+        return placed.groupBy("component").agg(F.expr("max(struct(rank, node, partner)) AS best"))
+
+    # The strongest link is at least as close as the best one known, and few links are.
+    known = materialize(strongest(links).select("component", "best.rank.similarity"))
+    closest = []
+    for (similarity,) in known.select("similarity").distinct().collect():
+        alike = known.where(F.col("similarity") == similarity)
+        sides = split_sides(crowds.join(F.broadcast(alike), "component", "left_semi"))
+        threshold = max(similarity - _ROUNDING, rule.threshold)
+        closest.append(match_texts(*sides, replace(rule, threshold=threshold)))
+    if not closest:
+        return None
+    ends = "explode(array(best.node, best.partner)) AS node"
+    return write_pass(strongest(union_all(closest)).selectExpr(ends))
+
+
+def _deciding_edges(cores: DataFrame, members: DataFrame, rule: MatchRule) -> DataFrame:
+    """Enough trusted edges to give the same groups as all would, given the crowds' ``cores``.
+
+    Two texts that are both linked to such a core give way to it, so any other core has an end
+    outside. Whether that one stands depends only on the best links of that end, of its partners
+    and of their best partners. Those texts get all their edges.
+    """
+    edges, unsearched = [], members
+
+    def search(nodes: DataFrame) -> None:
+        nonlocal unsearched
+        chosen = write_pass(unsearched.join(nodes, "node", "left_semi"))
+        if not has_rows(chosen):
+            return
+        rest = write_pass(unsearched.join(nodes, "node", "left_anti"))
+        for lefts, rights in ((chosen, unsearched), (rest, chosen)):
+            both = lefts.where("side = 'left'").unionByName(rights.where("side = 'right'"))
+            edges.append(_trusted_edges(match_texts(*split_sides(both), rule), both, rule))
+        unsearched = rest
+
+    def edges_of(nodes: DataFrame) -> DataFrame:
+        return lookup(union_all(edges), nodes, ["node"], "left_semi")
+
+    search(cores)
+    inside = union_all(edges).select("node").distinct()
+    outside = write_pass(members.select("node").subtract(inside))
+    search(outside)
+    border = write_pass(edges_of(outside).selectExpr("partner AS node").distinct())
+    search(border)
+    best = edges_of(border).groupBy("node").agg(F.max_by("partner", "rank").alias("partner"))
+    search(best.selectExpr("partner AS node").distinct())
+    return write_pass(union_all(edges))
 
 
 def _trusted_edges(links: DataFrame, members: DataFrame, rule: MatchRule) -> DataFrame:

@@ -77,6 +77,32 @@ def test_near_copies_are_paired_and_grouped_without_all_their_links(spark, monke
     assert sum(listed) <= 200
 
 
+def test_a_crowd_changes_no_group_inside_or_outside_it(spark, monkeypatch):
+    def titled(year, *spans):
+        marked = {place for span in spans for place in range(*span)}
+        title = "".join("x" if place in marked else "o" for place in range(99))
+        return Paper(f"{year}{spans}", title, pub_year=year)
+
+    def groups():
+        rows = split_entities(papers(spark, left), papers(spark, right)).collect()
+        return grouped(((row.side, row.paper_id), row.group_id) for row in rows)
+
+    # Each year has two close pairs with a weak link between them. In 2002 the first is in a crowd.
+    left, right, pairs = [], [], set()
+    for year in (2001, 2002):
+        left += [titled(year, (98, 99)), titled(year, (0, 9))]
+        right += [titled(year), titled(year, (0, 11))]
+        pairs.add(frozenset({("left", left[-1].paper_id), ("right", right[-1].paper_id)}))
+    left += [titled(2002, (n, n + 2)) for n in range(20, 50)]
+    right += [titled(2002, (n, n + 4)) for n in range(55, 85)]
+    expected = groups()
+    assert pairs <= expected
+    monkeypatch.setattr(spanning, "CROWDING", 4)
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    assert spanning.is_crowded(papers(spark, left), papers(spark, right))
+    assert groups() == expected
+
+
 def test_one_to_one_links_of_odd_catalogs(spark, data_dirs):
     expected = brute_force.greedy_links(*made_up.catalogs())
     assert_same_rows(entities.one_to_one_links(spark, data_dirs["odd"]), expected)

@@ -3,7 +3,8 @@
 Questions and answers are indexed with BM25, long ones in pieces. Every document is cut into
 overlapping passages, and every passage is a query that retrieves all pieces above a threshold.
 Sharing words proves nothing, so each retrieved item is then verified: how much of its question, and
-how much of its answer, stands in that part of the document in the same order?
+how much of its answer, stands in that part of the document in the same order? A short excerpt
+can weigh too little in any piece, so all excerpts of the least length are also looked up by hash.
 
 Words are runs of letters and digits in lower case, so markup and punctuation hide nothing. The
 index goes to the documents, in parts of bounded size, and no document text is shuffled.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,7 @@ _LEAKS = (
     "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, question_overlap: DOUBLE,"
     " answer_overlap: DOUBLE, start: BIGINT, end: BIGINT>>"
 )
+_EXCERPTS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ class LeakRule:
     An overlap is the share of the question's or the answer's words in runs of ``run_words`` that
     the document has too; a shorter answer must be there whole. One of the two must reach
     ``min_overlap``, and together they must cover ``min_words`` words, or all of a shorter item.
-    An unbroken excerpt of ``excerpt_words`` is a leak too, however small a share of the item it is.
+    An unbroken excerpt of ``excerpt_words`` is always a leak, however small a share of the item it
+    is, and also where it runs from the question into the answer.
     An item shorter than one run cannot be told from chance and is never reported.
     """
 
@@ -50,7 +54,7 @@ class LeakRule:
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
-    excerpt_words: int = 50
+    excerpt_words: int = 13
     piece_words: int = 32
     max_index_words: int = 2_000_000
 
@@ -80,9 +84,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     """``doc_id, leaks`` for every row of ``docs``, against ``item_id, question, answer``.
 
     A leak has the ``item_id``, the best retrieval ``score``, both overlaps and the span of the
-    matches in code points. An overlap is null where the item has no such part. Null and empty
-    texts have no leaks, nor has any text if there are no items. Repeated items count once, and
-    items that tie are all reported. Null and repeated ids are passed on; other columns are ignored.
+    matches in code points. The score is null for an excerpt that retrieved no piece, and an overlap
+    is null where the item has no such part. Null and empty texts have no leaks, nor has any text if
+    there are no items. Repeated items count once, and items that tie are all reported. Null and
+    repeated ids are passed on; other columns are ignored.
     """
     return _with_leaks(docs.select("doc_id", "text"), items, rule).drop("text")
 
@@ -179,6 +184,11 @@ class _Search:
         places = arrays.ranges(self._bounds[arrays.owners(self._piece_bounds)] + starts, sizes)
         pieces = arrays.owners(arrays.bounds_of(sizes))
         self._index = Bm25Index(terms[places], pieces, idf, mean_length)
+        firsts = np.flatnonzero(arrays.whole_windows(self._bounds, rule.excerpt_words))
+        excerpts = arrays.window_hashes(self._words, rule.excerpt_words)[firsts]
+        order = np.argsort(excerpts)
+        self._excerpts = excerpts[order]
+        self._excerpt_items = arrays.owner_at(self._bounds, firsts)[order]
 
     def leaks(self, texts: Texts) -> list:
         """For each text, the verified items."""
@@ -190,6 +200,8 @@ class _Search:
         for passage, piece, score in hits:
             item = arrays.owner_at(self._piece_bounds, piece)
             retrieved[owners[passage], item].append((starts[passage], ends[passage], score))
+        for text, item, start, end in self._copied(hashes, words.bounds):
+            retrieved[text, item].append((start, end, None))
 
         leaks = [[] for _ in range(len(texts))]
         for (text, item), passages in retrieved.items():
@@ -201,9 +213,28 @@ class _Search:
                 *overlaps, first, last = verified
                 span = np.array([words.starts[start + first], words.ends[start + last]])
                 span = (span - texts.bounds[text]).tolist()
-                leaks[text].append((self._ids[item], max(scores), *overlaps, *span))
+                score = max(filter(None, scores), default=None)
+                leaks[text].append((self._ids[item], score, *overlaps, *span))
         return [leaks]
 
+    def _copied(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """``(text, item, start, end)`` for spans of words that hold all excerpts of the items."""
+        width = self._rule.excerpt_words
+        windows = arrays.window_hashes(hashes, width)
+        places, firsts = arrays.find(self._excerpts, windows)
+        whole = arrays.owner_at(bounds, places) == arrays.owner_at(bounds, places + width - 1)
+        places, firsts = places[whole], firsts[whole]
+        counts = np.searchsorted(self._excerpts, windows[places], "right") - firsts
+        for low, high in arrays.batches_by_cost(counts, _EXCERPTS_AT_ONCE):
+            items = self._excerpt_items[arrays.ranges(firsts[low:high], counts[low:high])]
+            order = np.argsort(items, kind="stable")
+            items, starts = items[order], np.repeat(places[low:high], counts[low:high])[order]
+            texts = arrays.owner_at(bounds, starts)
+            runs = arrays.run_bounds(items, texts)
+            first, last = runs[:-1], runs[1:] - 1
+            ends = starts[last] + width
+            yield from zip(texts[first], items[first], starts[first], ends, strict=True)
+
     def _passages(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         step, lengths = self._rule.piece_words, np.diff(bounds)
         counts = np.maximum(-(-lengths // step) - 1, lengths > 0)
@@ -226,19 +257,16 @@ class _Search:
     def _verify(self, item: int, stretch: np.ndarray) -> tuple | None:
         """Both overlaps and the first and last matched word, if the item has leaked here."""
         words = self._words[self._bounds[item] : self._bounds[item + 1]]
-        overlaps, masks, matched = [], [], []
-        for field in np.split(words, [self._asked[item]]):
+        copied, matched = _shared_runs(words, stretch, self._rule.excerpt_words)
+        overlaps, masks, cut = [], [], [self._asked[item]]
+        for field, in_excerpt in zip(np.split(words, cut), np.split(copied, cut), strict=True):
             if not len(field):
                 overlaps.append(None)
                 continue
-            run = min(self._rule.run_words, len(field))
-            own, theirs = arrays.window_hashes(field, run), arrays.window_hashes(stretch, run)
-            places, _ = arrays.find(np.sort(own), theirs)
-            shared = np.zeros(len(field), bool)
-            shared[arrays.find(np.sort(theirs[places]), own)[0]] = True
-            masks.append(arrays.widen(shared, run))
+            shared, places = _shared_runs(field, stretch, min(self._rule.run_words, len(field)))
+            masks.append(shared | in_excerpt)
             overlaps.append(float(masks[-1].mean()))
-            matched += [*places[:1], *(places[-1:] + run - 1)]
+            matched += places
         covered = np.concatenate(masks)
         if not matched or covered.sum() < min(self._rule.min_words, len(words)):
             return None
@@ -247,3 +275,12 @@ class _Search:
         if is_excerpt or max(filter(None, overlaps)) >= self._rule.min_overlap:
             return *overlaps, min(matched), max(matched)
         return None
+
+
+def _shared_runs(words: np.ndarray, stretch: np.ndarray, run: int) -> tuple[np.ndarray, list]:
+    """Which ``words`` are in a run that ``stretch`` has too, and its first and last such word."""
+    own, theirs = arrays.window_hashes(words, run), arrays.window_hashes(stretch, run)
+    places, _ = arrays.find(np.sort(own), theirs)
+    shared = np.zeros(len(words), bool)
+    shared[arrays.find(np.sort(theirs[places]), own)[0]] = True
+    return arrays.widen(shared, run), [*places[:1], *(places[-1:] + run - 1)]

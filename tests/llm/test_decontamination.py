@@ -89,14 +89,28 @@ def test_a_question_or_an_answer_is_found_without_the_other(spark, data_dirs, fi
     )
 
 
-def test_a_long_excerpt_is_a_leak_wherever_it_starts(spark):
+@pytest.mark.parametrize("length", [13, 40, 50])
+def test_a_long_excerpt_is_a_leak_wherever_it_starts(spark, length):
     words, starts = LONG_QUESTION.split(), range(100, 140)
-    rows = [(at, hidden(at % 7, " ".join(words[at : at + 50]))) for at in starts]
-    rows += [(-at, hidden(at % 7, " ".join(words[at : at + 40]))) for at in starts]
+    rows = [(at, hidden(at % 7, " ".join(words[at : at + length]))) for at in starts]
+    rows += [(-at, hidden(at % 7, f"quote {' '.join(words[at : at + 12])} end")) for at in starts]
     found = find_leaks(documents(spark, rows), items(spark)).collect()
     assert {row.doc_id for row in found if row.leaks} == set(starts)
 
 
+def test_an_excerpt_may_run_from_question_into_answer_but_not_into_another_text(spark):
+    words = [f"word{n}" for n in range(59)]
+    twins = [(cut, " ".join(words[:cut]), " ".join(words[cut:])) for cut in (30, 57)]
+    excerpts = [" ".join(words[at : at + 13]) for at in range(47)]
+    texts = [hidden(at % 7, excerpt) for at, excerpt in enumerate(excerpts)]
+    texts += [" ".join(words[:7]), " ".join(words[7:14])]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_leaks(docs, items(spark, twins)).collect()
+    assert bag(
+        (leak.item_id, texts[doc][leak.start : leak.end]) for doc, leaks in found for leak in leaks
+    ) == bag((cut, excerpt) for cut in (30, 57) for excerpt in excerpts)
+
+
 def test_an_item_larger_than_a_part_of_the_index(spark):
     docs, essay = documents(spark, [(1, LONG_QUESTION)]), items(spark).where("item_id = 12")
     (leak,) = find_leaks(docs, essay, LeakRule(max_index_words=300)).first().leaks

@@ -3,11 +3,12 @@
 A paragraph's n-grams are joined to the classifier's weights, whose size depends only on the
 templates, and summed into log odds. Where a family wins with enough calibrated probability, the
 paragraph is compared with that family's templates, and only a close one confirms the prediction.
+Hard-wrapped text spreads a notice over several lines, so lines are also scored together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from papertwine.llm.corpus import bounded_sample, literal_table
 from papertwine.llm.license_model import LicenseModel, train
 from papertwine.llm.license_templates import UNKNOWN, Template, standard_templates
+from papertwine.runtime import with_column_once
 
 LINE_BREAK = "\n"
 BLANK_LINE = r"\n\s*\n"
@@ -62,8 +64,12 @@ def find_notices(
 
     It has ``doc_id``, ``paragraph_no`` (from 0), ``family``, ``probability``, the closest
     ``template``, its ``similarity`` (the share of it that the paragraph holds) and whether that
-    has ``confirmed`` the family. Pass ``BLANK_LINE`` as the break for hard-wrapped text. Null and
-    empty texts have no notices, repeated rows count once, and other columns are ignored.
+    has ``confirmed`` the family. Null and empty texts have no notices, repeated rows count once,
+    and other columns are ignored.
+
+    Where paragraphs are lines, those between two wordless lines are also scored as one, and so are
+    those that break within a template's wording. Such a span has a row only if it is confirmed,
+    with the number of its first line and ``n_paragraphs`` above 1.
     """
     if min_probability < 0.5:
         raise ValueError("min_probability must be at least 0.5")
@@ -77,13 +83,12 @@ def find_notices(
     copies = F.count("*") / F.size(F.collect_set("feature"))
     odds = [F.sum(F.col("odds")[k]) / copies + bias for k, bias in enumerate(model.biases)]
     scored = (
-        docs.select("doc_id", F.posexplode(F.split("text", paragraph_break)))
-        .select("doc_id", "pos", F.explode(F.array(_words(F.col("col")))).alias("words"))
+        _spans(docs, model, paragraph_break)
         .where(F.exists(words, lambda word: word.isin(model.cues)))
         .select("*", F.xxhash64(words).alias("wording"))
         .withColumn("gram", F.explode_outer(F.array_union(words, bigrams)))
         .join(F.broadcast(weights), "gram")
-        .groupBy("doc_id", F.col("pos").alias("paragraph_no"), "wording")
+        .groupBy("doc_id", "paragraph_no", "n_paragraphs", "wording")
         .agg(F.array(*odds).alias("odds"), F.collect_set("feature").alias("features"))
         .withColumn("best", F.array_max("odds"))
     )
@@ -97,12 +102,14 @@ def find_notices(
         .select(
             "doc_id",
             "paragraph_no",
+            "n_paragraphs",
             "family",
             "probability",
             F.col("closest.text").alias("template"),
             "closest.similarity",
             (F.col("closest.similarity") >= min_similarity).alias("confirmed"),
         )
+        .where("n_paragraphs = 1 OR confirmed")
     )
 
 
@@ -136,6 +143,48 @@ def licenses_by_document(docs: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def _spans(docs: DataFrame, model: LicenseModel, paragraph_break: str) -> DataFrame:
+    """``doc_id, paragraph_no, n_paragraphs, words`` for all that is scored as one."""
+    lines = F.col("lines")
+
+    def span(first: Column, size: Column, words: Column) -> Column:
+        return F.struct(
+            first.alias("paragraph_no"), size.alias("n_paragraphs"), words.alias("words")
+        )
+
+    def runs(goes_on: Callable[[Column, Column], Column]) -> Column:
+        cuts = F.filter(
+            F.sequence(F.lit(0), F.size(lines)),
+            lambda n: ~goes_on(F.get(lines, n - 1), F.get(lines, n)).eqNullSafe(True),
+        )
+        between = F.zip_with(
+            cuts,
+            F.slice(cuts, 2, F.size(lines)),
+            lambda first, end: F.struct(first.alias("first"), (end - first).alias("size")),
+        )
+        return F.filter(between, lambda run: run["size"] > 1)
+
+    def in_paragraph(line: Column, following: Column) -> Column:
+        return (F.size(line) > 0) & (F.size(following) > 0)
+
+    def in_wording(line: Column, following: Column) -> Column:
+        bigrams = {gram for shares in model.templates.values() for gram in shares if " " in gram}
+        around = F.concat(F.try_element_at(line, F.lit(-1)), F.lit(" "), F.get(following, 0))
+        return around.isin(sorted(bigrams))
+
+    def joined(run: Column) -> Column:
+        first, size = run["first"], run["size"]
+        return span(first, size, F.flatten(F.slice(lines, first + 1, size)))
+
+    spans = F.transform(lines, lambda words, n: span(n, F.lit(1), words))
+    if paragraph_break == LINE_BREAK:
+        wrapped = F.array_union(runs(in_paragraph), runs(in_wording))
+        spans = F.concat(spans, F.transform(wrapped, joined))
+    split = F.transform(F.split("text", paragraph_break), _words)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    return with_column_once(texts, "lines", split).select("doc_id", F.inline(spans))
+
+
 def _words(paragraph: Column) -> Column:
     return F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+"), 0)
 

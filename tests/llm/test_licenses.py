@@ -2,12 +2,13 @@
 
 import functools
 import re
+import textwrap
 
 import numpy as np
 
 from papertwine.llm.corpus import read
 from papertwine.llm.license_model import train
-from papertwine.llm.license_templates import standard_templates
+from papertwine.llm.license_templates import WORDINGS, standard_templates
 from papertwine.llm.licenses import BLANK_LINE, find_notices, fit_licenses, licenses_by_document
 from papertwine.llm.queries import document_licenses
 from tests.llm.made_up import bag, documents, odd_rows, prose
@@ -69,6 +70,23 @@ def test_hard_wrapped_notice(spark):
     assert notices.select("paragraph_no", "family", "similarity").collect() == [(1, "MIT", 1)]
 
 
+def test_notices_are_found_however_they_are_wrapped(spark):
+    def wrapped(family, width):
+        return textwrap.indent(textwrap.fill(WORDINGS[family][0], width), " * ")
+
+    cases = [
+        ([family], gap.join([prose(1, 40), wrapped(family, width), prose(2, 40)]))
+        for family in ("BSD", "GPL", "MIT")
+        for width in (15, 40, 72)
+        for gap in ("\n", "\r\n\r\n")
+    ]
+    cases.append((["BSD", "MIT"], f"{wrapped('MIT', 40)}\n{wrapped('BSD', 40)}"))
+    cases.append((["MIT"], wrapped("MIT", 50).replace("\n", " also\n")))
+    cases.append(([], "\n".join(text for family, text in UNSEEN if family == "unknown")))
+    found = scan(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)]))
+    assert [row.families for row in sorted(found)] == [families for families, _ in cases]
+
+
 def test_given_documents(spark, data_dirs):
     signs = {"apache": "Apache", "gnu": "GPL", "by-nc": "CC-BY-NC", "released": "MIT"}
     signs["reserved"] = "proprietary"

@@ -37,7 +37,8 @@ class Recipe:
     The mix has ``budget`` times the corpus's words and no word more than ``max_repeats`` times.
     A source misses its target by about half a block at most. A block has ``block_words`` words, or
     fewer so that even the smallest target gets ``min_blocks``, as long as that does not take the
-    whole mix beyond ``max_blocks``.
+    whole mix beyond ``max_blocks``. A target that is left with fewer is met to the word instead,
+    with one partial block.
     """
 
     budget: float = 1.0
@@ -129,11 +130,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     source_count, words, smallest_target = (total or 0 for total in sources.agg(*totals).first())
     words = round(words)
     block = recipe.block_size(words, smallest_target)
-    known = sources.hint("broadcast" if source_count <= MAX_BROADCAST_ROWS else "merge")
+    claims = _claims(sources, block, recipe)
+    claimed = round(claims.agg(F.sum("claim")).first()[0] or 0)
+    known = claims.hint("broadcast" if source_count <= MAX_BROADCAST_ROWS else "merge")
     documents = sized.join(known.withColumnRenamed("source", "name"), F.expr("source <=> name"))
-    quotas = _quotas(sources.where("target > 0"), source_count, words, block, recipe.shard_blocks)
+    quotas = _quotas(claims.where("claim > 0"), source_count, claimed, block, recipe.shard_blocks)
     blocks = _select_blocks(quotas.join(known, "source_no"), block, recipe)
-    pieces = _cut(documents, block, recipe).join(blocks, ["source_no", "block"])
+    pieces = (
+        _cut(documents, block, recipe)
+        .join(blocks, ["source_no", "block"])
+        .withColumn("n_words", F.expr(f"least(n_words, supply - block * {block} - offset)"))
+        .where("n_words > 0")
+    )
     return Mix(texts, documents, sources, quotas, pieces.select("shard", "slot", *_PIECE), block)
 
 
@@ -169,6 +177,19 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _claims(sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
+    """``sources`` with the words that each may ``supply``, and those it can ``claim`` seats for.
+
+    A target too small to be rounded to blocks supplies just its words, and claims the whole blocks
+    that hold them. The method gives it exactly those, as only larger claims are left to round.
+    """
+    is_small = F.col("target") < (recipe.min_blocks * block if block > 1 else 0)
+    capacity = recipe.max_repeats * F.col("source_size")
+    supply = F.when(is_small, F.round("target").cast("long")).otherwise(capacity)
+    claim = F.when(is_small, F.ceil(supply / block) * block).otherwise(F.col("target"))
+    return sources.withColumns({"supply": supply, "claim": claim})
+
+
 def _quotas(
     sources: DataFrame, source_count: int, words: int, block: int, shard_blocks: int
 ) -> DataFrame:
@@ -180,12 +201,12 @@ def _quotas(
     """
     seats = round(words / block)
     shards = math.ceil(seats / shard_blocks)
-    share = f"target / {max(words, 1)}"
+    share = f"claim / {max(words, 1)}"
     slack = source_count / 2 + 1
     in_shard = Window.partitionBy("shard")
-    by_quotient = in_shard.orderBy(F.expr("target / (2 * seat + 1)").desc(), "source_no")
+    by_quotient = in_shard.orderBy(F.expr("claim / (2 * seat + 1)").desc(), "source_no")
     before = F.lag("total", 1, 0).over(Window.partitionBy("source_no").orderBy("shard"))
-    houses = sources.selectExpr("source_no", "target", f"explode(sequence(0L, {shards}L)) AS shard")
+    houses = sources.selectExpr("source_no", "claim", f"explode(sequence(0L, {shards}L)) AS shard")
     return (
         spread(houses.where(F.col("shard") < shards), "shard")
         .withColumn("house", F.least((F.col("shard") + 1) * shard_blocks, F.lit(seats)))
@@ -208,7 +229,7 @@ def _select_blocks(quotas: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     affine permutation. No block is drawn twice, and none of a later lap before all of this one.
     A seat beyond the source's last allowed repeat stays empty.
     """
-    supply = f"({recipe.max_repeats} * source_size + {block - 1}) DIV {block}"
+    supply = f"(supply + {block - 1}) DIV {block}"
     shift = f"pmod(xxhash64({recipe.seed}, source, lap_start), lap_blocks)"
     stride = f"CAST({_PRIME} % lap_blocks AS DECIMAL(18))"
     return (
@@ -221,7 +242,8 @@ def _select_blocks(quotas: DataFrame, block: int, recipe: Recipe) -> DataFrame:
         .selectExpr(
             "shard",
             "source_no",
-            "struct((2 * seat + 1) / target AS turn, source_no) AS slot",
+            "struct((2 * seat + 1) / claim AS turn, source_no) AS slot",
+            "supply",
             f"lap_start + bigint(({stride} * (seat - lap_start) + {shift}) % lap_blocks) AS block",
         )
     )

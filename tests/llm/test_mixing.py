@@ -74,6 +74,17 @@ def test_blocks_shrink_for_a_small_source_but_not_without_bound():
     assert [Recipe().block_size(*size) for size in sizes] == [2048, 200, 100, 2048, 1]
 
 
+@pytest.mark.parametrize(("budget", "min_blocks"), [(1, 500), (1, 5), (0.02, 500), (2.5, 10)])
+def test_small_targets_are_met_when_blocks_cannot_shrink(spark, budget, min_blocks):
+    settings = {"block_words": 100, "max_blocks": 2, "shard_blocks": 7}
+    mix = mixed(corpus(spark), budget=budget, min_blocks=min_blocks, **settings)
+    totals = mix.by_document().groupBy("source", "target").sum("taken").collect()
+    assert min(row.target for row in totals) < mix.block_words / 2
+    for _, target, taken in totals:
+        is_small = target < min_blocks * mix.block_words
+        assert abs(taken - target) <= (0.5 if is_small else mix.block_words)
+
+
 def test_quotas_are_those_of_awarding_seat_by_seat(spark):
     mix = mixed(corpus(spark), block_words=10, min_blocks=1, shard_blocks=7)
     wanted = {row.source_no: row.target for row in mix.sources.sort("source_no").collect()}

@@ -24,7 +24,6 @@ EDIT_LENGTHS = (4, 8)
 # The share of a term's mentions that is expected to have each further edit.
 MISSPELLING_RATE = 0.1
 
-_SHORTLIST = 2000
 _MIN_TOXIC_MENTIONS = 3
 _MIN_ODDS_RATIO = 4
 # A term needs this log likelihood ratio against chance, or has to explain this many examples.
@@ -58,7 +57,7 @@ def fit_toxicity(
     )
     terms = []
     if can_learn:
-        terms = _cover(examples, _shortlist(vocabulary, sizes[True] / sizes[False]), sizes)
+        terms = _cover(examples, _candidates(vocabulary, sizes[True] / sizes[False]), sizes)
     terms = list(dict.fromkeys([*terms, *map(Term, known)]))
     if not terms:
         return ToxicityModel(())
@@ -66,8 +65,8 @@ def fit_toxicity(
     return _with_fitted_scores(model, examples) if can_learn else model
 
 
-def _shortlist(vocabulary: DataFrame, odds: float) -> list[Term]:
-    """The words and stems whose mentions lean most clearly toward toxic examples."""
+def _candidates(vocabulary: DataFrame, odds: float) -> list[Term]:
+    """All words and stems whose mentions lean clearly toward toxic examples."""
     stem_lengths = F.sequence(F.lit(MIN_STEM_LENGTH), F.lit(MAX_STEM_LENGTH))
     stems = (
         vocabulary.withColumn("length", F.explode(stem_lengths))
@@ -80,8 +79,7 @@ def _shortlist(vocabulary: DataFrame, odds: float) -> list[Term]:
     best = (
         stems.unionByName(vocabulary.withColumn("is_stem", F.lit(False)))
         .where((toxic >= _MIN_TOXIC_MENTIONS) & (toxic >= _MIN_ODDS_RATIO * odds * clean))
-        .orderBy(F.desc((toxic - odds * clean) / F.sqrt(toxic + clean)), "word", "is_stem")
-        .limit(_SHORTLIST)
+        .select("word", "is_stem")
         .collect()
     )
     # Among equally good terms the first wins, so the most specific come first.
@@ -122,6 +120,8 @@ def _cover(examples: DataFrame, candidates: list[Term], sizes: dict[bool, int])
     needed = np.where(surprise >= _BEYOND_CHANCE, least, max(least, _NEWLY_EXPLAINED))
     is_open = np.ones(len(rows), bool)
     unexplained = np.ones(len(example))
+    texts = np.array([term.text for term in candidates], str)
+    are_stems = np.array([term.is_stem for term in candidates], bool)
     chosen = []
     while is_open.any():
         worth = explained * np.where(toxic, unexplained[example], -1)
@@ -132,13 +132,13 @@ def _cover(examples: DataFrame, candidates: list[Term], sizes: dict[bool, int])
             break
         chosen.append(candidates[best])
         unexplained[example[number == best]] *= 1 - explained[number == best]
-        is_open &= [not _overlap(term, candidates[best]) for term in candidates]
+        is_open &= ~_overlaps(candidates[best], texts, are_stems)
     return chosen
 
 
-def _overlap(one: Term, other: Term) -> bool:
-    pairs = ((one, other), (other, one))
-    return one.text == other.text or any(a.is_stem and b.text.startswith(a.text) for a, b in pairs)
+def _overlaps(term: Term, texts: np.ndarray, are_stems: np.ndarray) -> np.ndarray:
+    covered = np.strings.startswith(texts, term.text) if term.is_stem else texts == term.text
+    return covered | (are_stems & np.strings.startswith(term.text, texts))
 
 
 def _weigh(vocabulary: DataFrame, terms: list[Term], known: Sequence[str]) -> ToxicityModel:

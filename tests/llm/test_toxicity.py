@@ -3,6 +3,8 @@
 All insults, misspellings and quotations here are made up for the tests.
 """
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -112,6 +114,17 @@ def test_learned_terms_catch_unseen_misspellings(spark):
     assert (model.judge(Texts(pa.array(unseen)))[0] >= 0.7).tolist() == [True, True, False, False]
 
 
+def test_every_supported_term_of_a_large_lexicon_is_learned(spark):
+    insults = [f"{''.join(letters)}glorbax" for letters in product("bcfghjq", repeat=3)]
+    texts = [f"{prose(n, 5)} {word} {word}" for n, word in enumerate(insults * 3)]
+    labels = [(n, 1, int(n < len(texts))) for n in range(2 * len(texts))]
+    texts += [prose(n, 5) for n in range(len(texts))]
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity(docs, small_frame(spark, labels, SCHEMAS["labels"]))
+    assert len(model.terms) == len(insults)
+    assert {term.text for term in model.terms} == set(insults)
+
+
 def test_held_out_accuracy_on_given_documents(spark, data_dirs):
     scores = toxicity_scores(spark, data_dirs["small"]).where("held_out")
     rows = scores.join(read(spark, data_dirs["small"], "labels"), "doc_id").collect()

@@ -14,7 +14,8 @@ from papertwine.runtime import broadcast_if_small, materialize
 from papertwine.schema import PAPER_COLUMNS
 from papertwine.sources.paper_csv import CSV_OPTIONS, HEADER
 
-MAX_COLUMNS = 32
+# Headers of up to this many columns are found in one pass. A wider one takes a second.
+USUAL_COLUMNS = 32
 # The header name of each paper column. Any other column is ignored.
 NAMES = dict(zip(PAPER_COLUMNS, HEADER[1:], strict=True))
 
@@ -34,26 +35,14 @@ def scan_by_header(spark: SparkSession, path: str) -> HeadedScan:
     Records have their ``file``, and folders named ``key=value`` become columns. A record with a
     problem keeps its raw ``fields``. Values come back as written, line breaks included, and empty
     ones are null. A quoted line break could lie anywhere, so each file is read by one task.
+    Records are read at least as far as the widest header goes; beyond the CSV parser's 20,480
+    columns, Spark raises an error.
     """
-    places = [f"_{place}" for place in range(MAX_COLUMNS)]
-    reader = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{p} STRING" for p in places))
-    raw = reader.csv(path, header=False)
-    file = [*raw.columns[MAX_COLUMNS:], "file"]
-    rows = raw.select(
-        *file[:-1], F.col("_metadata.file_path").alias("file"), F.array(*places).alias("fields")
-    )
-    # A file is read front to back, so its first record has its smallest id.
-    headers = materialize(
-        rows.withColumn("order", F.monotonically_increasing_id())
-        .groupBy(file)
-        .agg(F.min_by("fields", "order").alias("header"))
-        .select(
-            *file,
-            F.transform("header", lambda name: F.btrim(name, F.lit(_BOM_AND_CR))).alias("names"),
-            F.expr(r"array_position(transform(header, name -> endswith(name, '\r')), true) AS cr"),
-        )
-        .withColumn("missing", F.array_except(F.lit(list(NAMES.values())), "names"))
-    )
+    rows, headers = _read_fields(spark, path, USUAL_COLUMNS)
+    widest = headers.agg(F.max("_width")).first()[0] or 0
+    if widest > USUAL_COLUMNS:
+        rows, headers = _read_fields(spark, path, widest)
+    file = rows.columns[:-1]
 
     def field(name: str) -> Column:
         place = F.array_position("names", name)
@@ -75,3 +64,30 @@ def scan_by_header(spark: SparkSession, path: str) -> HeadedScan:
         .selectExpr(*file, *PAPER_COLUMNS, "problem", "if(problem IS NULL, NULL, fields) AS fields")
     )
     return HeadedScan(records, headers.where("size(missing) > 0").select(*file, "missing"))
+
+
+def _read_fields(spark: SparkSession, path: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``width`` ``fields`` of every record, and what they tell of each file's header."""
+    places = [f"_{place}" for place in range(width)]
+    schema = ", ".join(f"{name} STRING" for name in (*places, "_record"))
+    # Spark hands over the whole text of a record that has another number of fields.
+    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="_record").schema(schema)
+    raw = reader.csv(path, header=False)
+    file = [*raw.columns[width + 1 :], "file"]
+    fields = F.array(*places).alias("fields")
+    rows = raw.select(*file[:-1], F.col("_metadata.file_path").alias("file"), fields, "_record")
+    # A file is read front to back, so its first record has its smallest id.
+    headers = materialize(
+        rows.withColumn("order", F.monotonically_increasing_id())
+        .groupBy(file)
+        .agg(F.expr("min_by(fields, order) AS header"), F.expr("min_by(_record, order) AS _record"))
+        .select(
+            *file,
+            F.transform("header", lambda name: F.btrim(name, F.lit(_BOM_AND_CR))).alias("names"),
+            F.expr(r"array_position(transform(header, name -> endswith(name, '\r')), true) AS cr"),
+            # A comma within a quoted name only adds a place that stays empty.
+            (F.regexp_count("_record", F.lit(",")) + 1).alias("_width"),
+        )
+        .withColumn("missing", F.array_except(F.lit(list(NAMES.values())), "names"))
+    )
+    return rows.drop("_record"), headers

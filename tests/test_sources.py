@@ -181,6 +181,18 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert_same_rows(problems, [("empty_id", 3), ("bad_year", 3)])
 
 
+@pytest.mark.parametrize("others", [26, 27, 300])
+def test_paper_columns_are_found_in_a_header_of_any_width(spark, tmp_path, others):
+    paper = Paper("1", "A title", "A. One", "VLDB")
+    (tmp_path / "in").mkdir()
+    for name, before in {"narrow.csv": [], "wide.csv": ["two\nlines", *[""] * others]}.items():
+        with open(tmp_path / "in" / name, "w", newline="") as file:
+            csv.writer(file).writerows([[*before, *paper_csv.HEADER[1:]], [*before, *paper]])
+    result = load_by_header(spark, f"{tmp_path}/in", f"{tmp_path}/bad")
+    assert result.figures == {"unusable_files": 0, "dropped_records": 0}
+    assert_same_rows(result.rows.drop("file"), [paper] * 2)
+
+
 @pytest.mark.parametrize(
     ("selection", "kept"),
     [

@@ -16,6 +16,7 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 WORD = r"[^\x20\x09-\x0D]+"

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertwine.llm.collocations import find_collocations, top_collocations
 from papertwine.llm.corpus import held_out, read
 from papertwine.llm.decontamination import find_leaks, split_items
+from papertwine.llm.fingerprints import Fingerprinter
 from papertwine.llm.jaccard_join import JaccardJoin
 from papertwine.llm.language import fit_languages, identify_languages
 from papertwine.llm.licenses import find_notices, fit_licenses, licenses_by_document
 from papertwine.llm.mixing import cyclic_weights, mix_sources
+from papertwine.llm.negatives import mine_hard_negatives
 from papertwine.llm.quality import fit_quality, judge_quality
 from papertwine.llm.repeats import find_repeats
 from papertwine.llm.toxicity import COMMON_INSULTS, ToxicityModel, score_toxicity
@@ -19,6 +22,8 @@ from papertwine.llm.warc import read_archives, resolve_revisits, write_archives
 from papertwine.runtime import work_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
+ROWS_PER_ANCHOR = 100
+PHRASES_PER_LANGUAGE = 2000
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +102,39 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read(spark, data_dir, "documents")).classes().drop("copy_of")
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and hard negatives among all rows, for each id that is divisible by 100."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
+def version_likeness(versions: DataFrame) -> DataFrame:
+    """How near each ``text`` is to its ``edited`` version and to the ``next`` document's text."""
+    prints, text = Fingerprinter(), F.coalesce("text", F.lit(""))
+    signed = versions.select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+        *(prints.version(F.col(name)).alias(name) for name in ("text", "edited", "next")),
+    )
+    compared = signed.withColumns(
+        {f"to_{name}": prints.compare(F.col("text"), F.col(name)) for name in ("edited", "next")}
+    )
+    return compared.selectExpr(
+        *signed.columns[:3],
+        "text.fingerprint",
+        "edited.fingerprint AS edited_fingerprint",
+        "to_edited.likeness AS near_edited",
+        "to_next.likeness AS near_next",
+        "to_edited.removed",
+        "to_edited.added",
+    )
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of two to four words in each language."""
+    collocations = find_collocations(read(spark, data_dir, "documents"))
+    return top_collocations(collocations, PHRASES_PER_LANGUAGE)
+
+
 def _with_held_out(verdicts: DataFrame) -> DataFrame:
     return verdicts.select("doc_id", held_out().alias("held_out"), *verdicts.columns[1:])

@@ -14,7 +14,7 @@ Only the cells in use are held, in order, so a step over n paragraphs takes n lo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -24,8 +24,8 @@ from papertwine.functions.text import strip
 
 CELLS_PER_PARAGRAPH = 3
 # Each retry has this many times the cells; the last has more than a text can have paragraphs.
-GROWTH = 4
-RETRIES = 20
+GROWTH = 16
+RETRIES = 10
 
 _CELL_FIELDS = ("cell", "count", "digests", "checksums")
 _PEELING = (
@@ -47,7 +47,7 @@ class Fingerprinter:
     repeats and blank ones do not count, and a null text is an empty one.
     """
 
-    width: int = 16
+    width: int = 32
     separator: str = "\n"
 
     def __post_init__(self) -> None:
@@ -63,13 +63,20 @@ class Fingerprinter:
         )
 
     def version(self, text: Column) -> Column:
-        """A text's ``fingerprint`` as a string, and the ``digests`` that a retry is built from."""
+        """The ``cells`` of a text's table, and the ``digests`` that a retry is built from."""
         return _let(
             F.array_distinct(self.paragraphs(text)["digest"]),
-            lambda digests: F.struct(
-                _format(_table(digests, self._width)).alias("fingerprint"), digests.alias("digests")
-            ),
+            lambda digests: _struct(("cells", "digests"), _table(digests, self._width), digests),
+        )
+
+    @staticmethod
+    def fingerprint(version: Column) -> Column:
+        """The table of a :meth:`version` as ``[cell:count:digests:checksums,...]``, in hex."""
+        cells = F.transform(
+            version["cells"],
+            lambda cell: F.concat_ws(":", *(F.hex(cell[name]) for name in _CELL_FIELDS)),
         )
+        return F.concat(F.lit("["), F.array_join(cells, ","), F.lit("]"))
 
     def subtract(self, old: Column, new: Column) -> Column:
         """What two fingerprints of this width tell alone; null if too many paragraphs differ.
@@ -78,7 +85,8 @@ class Fingerprinter:
         and the ``width`` of the tables. Likeness is the share of all paragraphs that both texts
         have, and 1 if neither has any.
         """
-        insertions = F.aggregate(_parse(old)["count"], F.lit(0.0), lambda sum_, count: sum_ + count)
+        old, new = _parse(old), _parse(new)
+        insertions = F.aggregate(old["count"], F.lit(0.0), lambda sum_, count: sum_ + count)
         peeled = _peel(_difference(old, new), self._width)
         return _describe(peeled, insertions / CELLS_PER_PARAGRAPH)
 
@@ -86,7 +94,7 @@ class Fingerprinter:
         """:meth:`subtract` for two :meth:`version` columns, retried until the tables peel."""
 
         def attempt(peeled: Column, width: Column) -> Column:
-            stored = _difference(old["fingerprint"], new["fingerprint"])
+            stored = _difference(old["cells"], new["cells"])
             larger = _insertions(old["digests"], 1, width), _insertions(new["digests"], -1, width)
             cells = F.when(width == self._width, stored).otherwise(F.concat(*larger))
             return F.coalesce(peeled, _peel(cells, width))
@@ -105,8 +113,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _struct(names: Sequence[str], *values: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
+
+
 def _cell(*values: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in zip(_CELL_FIELDS, values, strict=True)))
+    return _struct(_CELL_FIELDS, *values)
 
 
 def _checksum(digest: Column) -> Column:
@@ -159,16 +171,15 @@ def _add_up(cells: Column) -> Column:
 
 
 def _difference(old: Column, new: Column) -> Column:
-    """The cells of one fingerprint and the negated ones of another, yet to be added up."""
-    negated = F.transform(_parse(new), lambda cell: cell.withField("count", -cell["count"]))
-    return F.concat(_parse(old), negated)
+    """The cells of one table and the negated ones of another, yet to be added up."""
+    return F.concat(old, F.transform(new, lambda cell: cell.withField("count", -cell["count"])))
 
 
 def _peel(cells: Column, width: Column) -> Column:
     """The digests that ``cells`` add up to; null if some are left and no cell gives one away."""
 
     def state(*values: Column) -> Column:
-        return F.struct(*values, width).cast(_PEELING)
+        return _struct(("cells", "removed", "added", "width"), *values, width)
 
     def alone(table: Column, count: int) -> Column:
         def is_alone(cell: Column) -> Column:
@@ -214,14 +225,6 @@ def _describe(peeled: Column, old_paragraphs: Column) -> Column:
     return _let(peeled, outcome)
 
 
-def _format(table: Column) -> Column:
-    """``[cell:count:digests:checksums,...]`` in hexadecimal."""
-    cells = F.transform(
-        table, lambda cell: F.concat_ws(":", *(F.hex(cell[name]) for name in _CELL_FIELDS))
-    )
-    return F.concat(F.lit("["), F.array_join(cells, ","), F.lit("]"))
-
-
 def _parse(fingerprint: Column) -> Column:
     def numbers(parts: Column) -> Column:
         return _cell(*(F.conv(parts[n], 16, -10).cast("long") for n in range(len(_CELL_FIELDS))))

@@ -119,12 +119,12 @@ def version_likeness(versions: DataFrame) -> DataFrame:
     compared = signed.withColumns(
         {f"to_{name}": prints.compare(F.col("text"), F.col(name)) for name in ("edited", "next")}
     )
-    return compared.selectExpr(
+    return compared.select(
         *signed.columns[:3],
-        "text.fingerprint",
-        "edited.fingerprint AS edited_fingerprint",
-        "to_edited.likeness AS near_edited",
-        "to_next.likeness AS near_next",
+        prints.fingerprint(F.col("text")).alias("fingerprint"),
+        prints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        F.col("to_edited.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
         "to_edited.removed",
         "to_edited.added",
     )

@@ -1,9 +1,10 @@
 """The window of words that starts at each word of a corpus, for counting phrases.
 
-A window ends early, and is padded, where its piece of text ends. It also ends before a pair of
-words that is known to be rare, since no frequent phrase can hold such a pair. That knowledge comes
-from a *sieve* (Park, Chen and Yu, 1995): a first pass counts all pairs by hash in a fixed number
-of cells. A cell's count is never below that of any pair in it, so the sieve only saves work.
+A window ends early, and is padded, where its piece of text ends. It also ends before a word or a
+pair of words that is known to be rare, since no frequent phrase can hold those. That knowledge
+comes from a *sieve* (Park, Chen and Yu, 1995): a first pass counts all words and pairs by hash in
+a fixed number of cells. A cell's count is never below that of anything in it, so the sieve only
+saves work.
 """
 
 import zlib
@@ -30,9 +31,9 @@ PAD = ""
 # The sieve is counted in parts, whose cells are numbered by two bytes.
 PART_BITS = 16
 _FULL_COUNT = np.iinfo(np.uint16).max
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
-_IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))
+_LOWER_CASE = bytes(range(256)).lower()
+_ENDS_PIECE = bytes(byte in PIECE_ENDS for byte in range(256))
+_IN_WORD = bytes(byte not in PIECE_ENDS + BLANKS for byte in range(256))
 
 
 class _Words(NamedTuple):
@@ -42,19 +43,19 @@ class _Words(NamedTuple):
     langs: pa.DictionaryArray
     goes_on: np.ndarray
 
-    def pair_cells(self, bits: int) -> np.ndarray:
-        """The sieve cell of each word and its follower."""
-        words = _hashes(self.words)
-        pairs = arrays.mix(words + _hashes(self.langs) * arrays.GOLDEN) + np.roll(words, -1)
-        return arrays.top_bits(pairs, bits)
+    def cells(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sieve cell of each word, and that of the word together with its follower."""
+        words = _hashes(self.words) + _hashes(self.langs) * arrays.GOLDEN
+        pairs = words * arrays.GOLDEN + np.roll(words, -1)
+        return tuple(arrays.top_bits(hashes, bits).astype(np.uint32) for hashes in (words, pairs))
 
 
 def count_windows(docs: DataFrame, longest: int, min_count: int, sieve_bits: int) -> DataFrame:
     """``lang, w1, ..., count``: partial counts of the windows of ``longest`` words.
 
     Every word starts one window. Summed over the windows that start with it, the count is exact for
-    any single word and for any phrase that occurs ``min_count`` times; a rarer phrase has its exact
-    count or is absent. The sieve takes ``2 ** sieve_bits`` bits on the driver and in each task.
+    any word or phrase that occurs ``min_count`` times; a rarer one has its exact count or is
+    absent. The sieve takes ``2 ** sieve_bits`` bits on the driver and in each task.
     """
     keep_batches_small()
     texts = docs.select(
@@ -69,10 +70,11 @@ def count_windows(docs: DataFrame, longest: int, min_count: int, sieve_bits: int
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = _unpack(sieve.value, sieve_bits)
         for found in _split(batches):
-            cells = found.pair_cells(sieve_bits)
-            is_linked = found.goes_on & (frequent.take(cells >> 3) >> (cells & 7) & 1).astype(bool)
+            passes, pair_passes = (_bits_at(frequent, cells) for cells in found.cells(sieve_bits))
+            is_linked = found.goes_on & pair_passes & passes & np.roll(passes, -1)
             vocabulary = pa.concat_arrays([found.words.dictionary, pa.array([PAD], pa.binary())])
-            leads = _leads(found.words.indices.to_numpy(), is_linked, longest, len(vocabulary) - 1)
+            pad = len(vocabulary) - 1
+            leads = _leads(np.where(passes, found.words.indices, pad), is_linked, longest, pad)
             table = pa.table([found.langs.indices, *leads], names)
             counted = table.group_by(names, use_threads=False).aggregate([([], "count_all")])
             for part in counted.to_batches():
@@ -88,13 +90,15 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     """The words of each batch that has any. All separators are ASCII, so bytes will do."""
     for batch in batches:
         letters, bounds = flat_bytes(batch["text"])
-        inside = _IN_WORD[letters]
-        starts, ends = arrays.true_spans(inside)
+        letters = letters.tobytes()
+        starts, ends = arrays.true_spans(np.frombuffer(letters.translate(_IN_WORD), bool))
         if not len(starts):
             continue
+        breaks = np.flatnonzero(np.frombuffer(letters.translate(_ENDS_PIECE), bool))
         goes_on = np.ones(len(starts), bool)
-        goes_on[np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[letters])) - 1] = False
-        words = binary_array(_LOWER_CASE[letters[inside]], arrays.bounds_of(ends - starts))
+        goes_on[starts.searchsorted(breaks) - 1] = False
+        spelled = np.frombuffer(letters.translate(_LOWER_CASE, PIECE_ENDS + BLANKS), np.uint8)
+        words = binary_array(spelled, arrays.bounds_of(ends - starts))
         langs = batch["lang"].dictionary_encode().take(arrays.owners(starts.searchsorted(bounds)))
         yield _Words(words.dictionary_encode(), langs, goes_on)
 
@@ -115,14 +119,15 @@ def _hashes(values: pa.DictionaryArray) -> np.ndarray:
 
 
 def _frequent_cells(texts: DataFrame, min_count: int, bits: int) -> dict[int, bytes]:
-    """Per part of the sieve, a compressed bitmap of the cells with ``min_count`` pairs."""
+    """Per part of the sieve, a compressed bitmap of the cells that count up to ``min_count``."""
     tally_fields, bitmap_fields = "part INT, cells BINARY, counts BINARY", "part INT, bitmap BINARY"
     tally_schema, bitmap_schema = arrow_schema(tally_fields), arrow_schema(bitmap_fields)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _split(batches):
-            cells, counts = np.unique(found.pair_cells(bits)[found.goes_on], return_counts=True)
-            parts = cells >> PART_BITS
+            words, pairs = found.cells(bits)
+            cells, counts = np.unique(np.append(words, pairs[found.goes_on]), return_counts=True)
+            parts = (cells >> PART_BITS).astype(np.int32)
             bounds = arrays.run_bounds(parts)
             packed = (values.astype(np.uint16) for values in (cells, counts.clip(max=_FULL_COUNT)))
             columns = parts[bounds[:-1]], *(binary_array(values, bounds) for values in packed)
@@ -150,3 +155,7 @@ def _unpack(bitmaps: dict[int, bytes], bits: int) -> np.ndarray:
     for part, bitmap in bitmaps.items():
         parts[part] = np.frombuffer(zlib.decompress(bitmap), np.uint8)
     return parts.ravel()
+
+
+def _bits_at(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (bitmap.take(cells >> 3) >> (cells & 7) & 1).astype(bool)

@@ -42,7 +42,7 @@ def compare(spark, pairs, prints=PRINTS):
     rows = small_frame(spark, numbered, "n INT, a STRING, b STRING")
     signed = rows.select("n", *(prints.version(F.col(name)).alias(name) for name in "ab"))
     retried = prints.compare(F.col("a"), F.col("b"))
-    alone = prints.subtract(F.col("a.fingerprint"), F.col("b.fingerprint"))
+    alone = prints.subtract(*(prints.fingerprint(F.col(name)) for name in "ab"))
     return [row[1:] for row in sorted(signed.select("n", retried, alone).collect())]
 
 
@@ -68,13 +68,14 @@ def test_tables_grow_with_the_difference_and_not_with_the_text(spark):
     (small, small_alone), (large, large_alone) = compare(spark, pairs)
     assert_recovers(small_alone, *pairs[0])
     assert_recovers(large, *pairs[1])
-    assert (small.width, large.width, large_alone) == (16, 4096, None)
+    assert (small.width, large.width, large_alone) == (32, 8192, None)
 
 
 def test_a_text_is_the_set_of_its_trimmed_paragraphs(spark):
     texts = ["one\ntwo", " two\r\n\n\none\t\ntwo\n", "one two", "", None, " \n "]
     rows = small_frame(spark, zip(texts), "text STRING")
-    prints = [row[0] for row in rows.select(PRINTS.version(F.col("text")).fingerprint).collect()]
+    fingerprint = PRINTS.fingerprint(PRINTS.version(F.col("text")))
+    prints = [row[0] for row in rows.select(fingerprint).collect()]
     assert prints[0] == prints[1] != prints[2]
     assert prints[3:] == ["[]"] * 3
 

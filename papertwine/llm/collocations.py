@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.llm.word_windows import PAD, PART_BITS, count_windows
+from papertwine.llm.word_windows import BUCKET_BYTES, PAD, count_windows
 from papertwine.operators.ranking import first_per_group
 from papertwine.operators.skew import lookup
 from papertwine.runtime import task_count, write_pass
@@ -29,20 +29,19 @@ class CollocationRule:
         longest: the most words in a phrase.
         min_count: a phrase is a candidate from this many occurrences in one language.
         absorbing_percent: a candidate goes if a longer one holds this share of its occurrences.
-        sieve_bits: the size of the sieve for rare word pairs, 32 MB by default. It affects only
-            how much is shuffled.
+        bucket_bytes: how much text has its windows counted together. It affects no result.
     """
 
     longest: int = 4
     min_count: int = 30
     absorbing_percent: int = 80
-    sieve_bits: int = 28
+    bucket_bytes: int = BUCKET_BYTES
 
     def __post_init__(self) -> None:
         if self.longest < 2 or self.min_count < 1:
             raise ValueError("a phrase has at least two words and occurs at least once")
-        if not PART_BITS <= self.sieve_bits <= 32:
-            raise ValueError(f"sieve_bits must be from {PART_BITS} to 32, got {self.sieve_bits}")
+        if self.bucket_bytes < 1:
+            raise ValueError(f"bucket_bytes must be positive, got {self.bucket_bytes}")
 
 
 STANDARD_RULE = CollocationRule()
@@ -59,7 +58,7 @@ def count_phrases(docs: DataFrame, rule: CollocationRule = STANDARD_RULE) -> Dat
     """
     words = [f"w{n + 1}" for n in range(rule.longest)]
     prefixes = (
-        count_windows(docs, rule.longest, rule.min_count, rule.sieve_bits)
+        count_windows(docs, rule.longest, rule.min_count, rule.bucket_bytes)
         .rollup("lang", *words)
         .agg(F.sum("count").alias("count"))
         # Spark applies this before it aggregates, so prefixes that end in padding cost nothing.

@@ -1,25 +1,30 @@
-"""The window of words that starts at each word of a corpus, for counting phrases.
+"""Counts of the window of words that starts at each word of a corpus.
 
-A window ends early, and is padded, where its piece of text ends. It also ends before a word or a
-pair of words that is known to be rare, since no frequent phrase can hold those. That knowledge
-comes from a *sieve* (Park, Chen and Yu, 1995): a first pass counts all words and pairs by hash in
-a fixed number of cells. A cell's count is never below that of anything in it, so the sieve only
-saves work.
+A window is padded where its piece of text ends. Most windows occur once, and as rows of their own
+they would take many times the room of the corpus. So they travel packed as lines of text, to a
+*bucket* chosen by their first word. There a *sieve* of hashed counters (Park, Chen and Yu, 1995)
+shows from which word on a window is sure to be rare. It is padded from there, which folds it into
+its like. A counter is never below the count of anything in it, so the sieve only saves work.
+
+A *hot* start, such as a stop word, would flood its bucket. Its windows go by one word more, and
+the sieve lets it pass unseen. A bucket that overflows all the same is passed on unsieved.
 """
 
-import zlib
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertwine.functions.numbers import total
 from papertwine.llm import arrays
 from papertwine.llm.batches import binary_array, flat_bytes, groups_of
 from papertwine.llm.texts import arrow_schema, keep_batches_small, record_batch
-from papertwine.runtime import spread
+from papertwine.runtime import MAX_BROADCAST_ROWS, spread, task_count
 
 # The characters that end a piece of text, and those that only end a word.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -28,134 +33,185 @@ UNKNOWN_LANGUAGE = "und"
 # No word is empty.
 PAD = ""
 
-# The sieve is counted in parts, whose cells are numbered by two bytes.
-PART_BITS = 16
-_FULL_COUNT = np.iinfo(np.uint16).max
+# The text whose windows fill one bucket.
+BUCKET_BYTES = 1 << 22
+# A start is hot if it occurs once in this many bytes of a bucket's text.
+_HOT_SPACING = 48
+# Hot starts are looked for in two buckets' worth of text, and in no less than this share of it.
+_LEAST_SAMPLE = 1 / 4096
+
 _LOWER_CASE = bytes(range(256)).lower()
 _ENDS_PIECE = bytes(byte in PIECE_ENDS for byte in range(256))
 _IN_WORD = bytes(byte not in PIECE_ENDS + BLANKS for byte in range(256))
+_PACKS = "bucket BIGINT, lang BINARY, text BINARY, counts BINARY"
 
 
-class _Words(NamedTuple):
-    """All words of a batch in order, the language of each, and whether its piece goes on."""
-
-    words: pa.DictionaryArray
-    langs: pa.DictionaryArray
-    goes_on: np.ndarray
+class _Windows(NamedTuple):
+    """Counted windows, as a column of places in ``langs`` and columns of places in ``words``.
 
-    def cells(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sieve cell of each word, and that of the word together with its follower."""
-        words = _hashes(self.words) + _hashes(self.langs) * arrays.GOLDEN
-        pairs = words * arrays.GOLDEN + np.roll(words, -1)
-        return tuple(arrays.top_bits(hashes, bits).astype(np.uint32) for hashes in (words, pairs))
+    The last of the words is the padding.
+    """
 
+    langs: pa.Array
+    words: pa.Array
+    lang: np.ndarray
+    leads: list[np.ndarray]
+    counts: np.ndarray
 
-def count_windows(docs: DataFrame, longest: int, min_count: int, sieve_bits: int) -> DataFrame:
-    """``lang, w1, ..., count``: partial counts of the windows of ``longest`` words.
+    @classmethod
+    def of_texts(cls, batch: pa.RecordBatch, longest: int) -> tuple[Self, np.ndarray]:
+        """The window at every word, and which words end a piece. All separators are ASCII."""
+        letters, bounds = flat_bytes(batch["text"])
+        letters = letters.tobytes()
+        starts, ends = arrays.true_spans(np.frombuffer(letters.translate(_IN_WORD), bool))
+        breaks = np.flatnonzero(np.frombuffer(letters.translate(_ENDS_PIECE), bool))
+        is_last = np.bincount(starts.searchsorted(breaks), minlength=len(starts) + 1)[1:] > 0
+        spelled = np.frombuffer(letters.translate(_LOWER_CASE, PIECE_ENDS + BLANKS), np.uint8)
+        words = binary_array(spelled, arrays.bounds_of(ends - starts)).dictionary_encode()
+        leads = [words.indices.to_numpy()]
+        while len(leads) < longest:
+            leads.append(np.where(is_last, len(words.dictionary), np.roll(leads[-1], -1)))
+        langs = batch["lang"].dictionary_encode()
+        lang = langs.indices.to_numpy().repeat(np.diff(starts.searchsorted(bounds)))
+        padded = pa.concat_arrays([words.dictionary, pa.array([PAD], pa.binary())])
+        return cls(langs.dictionary, padded, lang, leads, np.ones(len(lang), np.int64)), is_last
+
+    @classmethod
+    def of_packs(cls, packs: pa.RecordBatch, longest: int) -> Self:
+        """The inverse of :meth:`packed`: the window at the first word of each line."""
+        windows, is_last = cls.of_texts(packs, longest)
+        counts = flat_bytes(packs["counts"])[0].view(np.uint32).astype(np.int64)
+        return windows.taken(np.roll(is_last, 1))._replace(counts=counts)
+
+    def taken(self, rows: np.ndarray) -> Self:
+        """Some of the windows, or all in another order."""
+        leads = [lead[rows] for lead in self.leads]
+        return self._replace(lang=self.lang[rows], leads=leads, counts=self.counts[rows])
+
+    def folded(self) -> Self:
+        """Equal windows as one."""
+        *key, counts = names = [str(number) for number in range(len(self.leads) + 2)]
+        table = pa.table([self.lang, *self.leads, self.counts], names)
+        summed = table.group_by(key, use_threads=False).aggregate([(counts, "sum")])
+        lang, *leads, counts = (summed[name].to_numpy() for name in (*key, f"{counts}_sum"))
+        return self._replace(lang=lang, leads=leads, counts=counts)
+
+    def starts(self) -> list[np.ndarray]:
+        """A hash of the language with the first word, with the first two, and so on."""
+        words, lang = _hashes(self.words), _hashes(self.langs)[self.lang]
+        chained = accumulate(self.leads, lambda h, lead: arrays.mix(h) + words[lead], initial=lang)
+        return list(chained)[1:]
+
+    def packed(self, hot: np.ndarray, buckets: int) -> list:
+        """The columns of one row per bucket and language, with a line of text per window."""
+        *shorter, route = self.starts()
+        for start in reversed(shorter):
+            route = np.where(_among(start, hot), route, start)
+        route = arrays.mix(route)
+        bucket = (route % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((route, bucket * len(self.langs) + self.lang))
+        bucket, windows = bucket[order], self.taken(order)
+        spaced = pc.binary_join_element_wise(self.words[:-1], b"", b" ")
+        spaced = pa.concat_arrays([spaced, self.words[-1:]])
+        lines = pc.binary_join_element_wise(*map(spaced.take, windows.leads), b"\n", b"")
+        (letters, line_bounds), bounds = flat_bytes(lines), arrays.run_bounds(bucket, windows.lang)
+        return [
+            bucket[bounds[:-1]],
+            self.langs.take(windows.lang[bounds[:-1]]),
+            binary_array(letters, line_bounds[bounds]),
+            binary_array(windows.counts.astype(np.uint32), bounds),
+        ]
+
+    def sieved(self, hot: np.ndarray, min_count: int) -> Self:
+        """All windows of a bucket, each padded from where it is sure to be rare."""
+        leads, may_be_frequent = [], np.ones(len(self.counts), bool)
+        for lead, start in zip(self.leads, self.starts(), strict=True):
+            cells = arrays.top_bits(start, len(start).bit_length() + 1)
+            passes = np.bincount(cells, self.counts)[cells] >= min_count
+            may_be_frequent &= passes | _among(start, hot)
+            leads.append(np.where(may_be_frequent, lead, len(self.words) - 1))
+        return self._replace(leads=leads)
+
+
+def count_windows(
+    docs: DataFrame, longest: int, min_count: int, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
+    """``lang, w1, ..., count`` for the padded windows of ``longest`` words.
 
     Every word starts one window. Summed over the windows that start with it, the count is exact for
-    any word or phrase that occurs ``min_count`` times; a rarer one has its exact count or is
-    absent. The sieve takes ``2 ** sieve_bits`` bits on the driver and in each task.
+    any phrase that occurs ``min_count`` times. A rarer one has its exact count or is absent.
     """
     keep_batches_small()
     texts = docs.select(
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).cast("binary").alias("lang"),
         F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).cast("binary").alias("text"),
     )
-    sieve = docs.sparkSession.sparkContext.broadcast(_frequent_cells(texts, min_count, sieve_bits))
+    filled = max(1, texts.agg(total(F.length("text"))).first()[0] / bucket_bytes)
+    buckets = int(filled) + task_count(docs.sparkSession)
+    hot = docs.sparkSession.sparkContext.broadcast(
+        _hot_starts(texts, longest, max(2 / filled, _LEAST_SAMPLE), bucket_bytes / _HOT_SPACING)
+    )
     names = ["lang", *(f"w{n + 1}" for n in range(longest))]
     fields = "".join(f"{name} BINARY, " for name in names) + "count BIGINT"
-    schema = arrow_schema(fields)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = _unpack(sieve.value, sieve_bits)
-        for found in _split(batches):
-            passes, pair_passes = (_bits_at(frequent, cells) for cells in found.cells(sieve_bits))
-            is_linked = found.goes_on & pair_passes & passes & np.roll(passes, -1)
-            vocabulary = pa.concat_arrays([found.words.dictionary, pa.array([PAD], pa.binary())])
-            pad = len(vocabulary) - 1
-            leads = _leads(np.where(passes, found.words.indices, pad), is_linked, longest, pad)
-            table = pa.table([found.langs.indices, *leads], names)
-            counted = table.group_by(names, use_threads=False).aggregate([([], "count_all")])
-            for part in counted.to_batches():
-                words = (vocabulary.take(part[name]) for name in names[1:])
-                lang = found.langs.dictionary.take(part["lang"])
-                yield record_batch([lang, *words, part["count_all"]], schema)
-
-    counts = texts.mapInArrow(windows, fields)
+    pack_schema, schema = arrow_schema(_PACKS), arrow_schema(fields)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, _ = _Windows.of_texts(batch, longest)
+            if len(windows.counts):
+                yield record_batch(windows.folded().packed(hot.value, buckets), pack_schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groups_of(batches, "bucket"):
+            for packs, is_whole in _whole_if_small(parts, 2 * longest * bucket_bytes):
+                windows = _Windows.of_packs(packs, longest)
+                windows = (windows.sieved(hot.value, min_count) if is_whole else windows).folded()
+                spelled = windows.langs.take(windows.lang), *map(windows.words.take, windows.leads)
+                yield record_batch([*spelled, windows.counts], schema)
+
+    packs = spread(texts.mapInArrow(pack, _PACKS), "bucket").sortWithinPartitions("bucket")
+    counts = packs.mapInArrow(count, fields)
     return counts.select(*(F.col(name).cast("string") for name in names), "count")
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
-    """The words of each batch that has any. All separators are ASCII, so bytes will do."""
-    for batch in batches:
-        letters, bounds = flat_bytes(batch["text"])
-        letters = letters.tobytes()
-        starts, ends = arrays.true_spans(np.frombuffer(letters.translate(_IN_WORD), bool))
-        if not len(starts):
-            continue
-        breaks = np.flatnonzero(np.frombuffer(letters.translate(_ENDS_PIECE), bool))
-        goes_on = np.ones(len(starts), bool)
-        goes_on[starts.searchsorted(breaks) - 1] = False
-        spelled = np.frombuffer(letters.translate(_LOWER_CASE, PIECE_ENDS + BLANKS), np.uint8)
-        words = binary_array(spelled, arrays.bounds_of(ends - starts))
-        langs = batch["lang"].dictionary_encode().take(arrays.owners(starts.searchsorted(bounds)))
-        yield _Words(words.dictionary_encode(), langs, goes_on)
-
-
-def _leads(words: np.ndarray, is_linked: np.ndarray, longest: int, pad: int) -> list[np.ndarray]:
-    """The words, and the words one place on, two places on and so forth, padded after a break."""
-    columns, unbroken = [words], np.ones(len(words), bool)
-    for lead in range(1, longest):
-        unbroken &= np.roll(is_linked, 1 - lead)
-        columns.append(np.where(unbroken, np.roll(words, -lead), pad))
-    return columns
+def _hot_starts(texts: DataFrame, longest: int, share: float, least: float) -> np.ndarray:
+    """The sorted hashes of the starts that, going by a ``share`` of the texts, occur so often.
 
+    They decide only where windows are counted.
+    """
+    share, fields = min(share, 1.0), "start BIGINT, count BIGINT"
+    schema = arrow_schema(fields)
 
-def _hashes(values: pa.DictionaryArray) -> np.ndarray:
-    letters, bounds = flat_bytes(values.dictionary)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.concatenate(_Windows.of_texts(batch, longest)[0].starts())
+            starts, counts = np.unique(starts.view(np.int64), return_counts=True)
+            yield record_batch([starts[counts > 2], counts[counts > 2]], schema)
+
+    sampled = texts.sample(share, seed=0).mapInArrow(tally, fields)
+    counts = sampled.groupBy("start").agg(F.sum("count").alias("count"))
+    hottest = counts.where(F.col("count") >= share * least).orderBy(F.desc("count"))
+    return np.sort(hottest.limit(MAX_BROADCAST_ROWS).toArrow()["start"].to_numpy().view(np.uint64))
+
+
+def _whole_if_small(
+    parts: Iterator[pa.RecordBatch], most_bytes: int
+) -> Iterable[tuple[pa.RecordBatch, bool]]:
+    """All ``parts`` as one batch if they fit, else one by one; and which of the two it is."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(flat_bytes(part["text"])[0])
+        if size > most_bytes:
+            return ((each, False) for each in chain(held, parts))
+    return [(pa.concat_batches(held), True)]
+
+
+def _hashes(values: pa.Array) -> np.ndarray:
+    letters, bounds = flat_bytes(values)
     placed = arrays.ranges(0, np.diff(bounds)) << 8 | letters
-    return arrays.sums(arrays.mix(placed), bounds, np.uint64).take(values.indices.to_numpy())
-
+    return arrays.sums(arrays.mix(placed), bounds, np.uint64)
 
-def _frequent_cells(texts: DataFrame, min_count: int, bits: int) -> dict[int, bytes]:
-    """Per part of the sieve, a compressed bitmap of the cells that count up to ``min_count``."""
-    tally_fields, bitmap_fields = "part INT, cells BINARY, counts BINARY", "part INT, bitmap BINARY"
-    tally_schema, bitmap_schema = arrow_schema(tally_fields), arrow_schema(bitmap_fields)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _split(batches):
-            words, pairs = found.cells(bits)
-            cells, counts = np.unique(np.append(words, pairs[found.goes_on]), return_counts=True)
-            parts = (cells >> PART_BITS).astype(np.int32)
-            bounds = arrays.run_bounds(parts)
-            packed = (values.astype(np.uint16) for values in (cells, counts.clip(max=_FULL_COUNT)))
-            columns = parts[bounds[:-1]], *(binary_array(values, bounds) for values in packed)
-            yield record_batch(columns, tally_schema)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmaps = {}
-        for (part,), tallies in groups_of(batches, "part"):
-            totals = np.zeros(1 << PART_BITS, np.int64)
-            for rows in tallies:
-                cells, counts = (flat_bytes(c)[0].view(np.uint16) for c in rows.columns[1:])
-                # A count that did not fit two bytes may have been any number.
-                counts = np.where(counts < _FULL_COUNT, counts, np.int64(min_count))
-                np.add.at(totals, cells, counts)
-            if (is_frequent := totals >= min_count).any():
-                bitmaps[part] = zlib.compress(np.packbits(is_frequent, bitorder="little"), 1)
-        yield record_batch([list(bitmaps), list(bitmaps.values())], bitmap_schema)
-
-    tallies = spread(texts.mapInArrow(tally, tally_fields), "part").sortWithinPartitions("part")
-    return dict(tallies.mapInArrow(add_up, bitmap_fields).collect())
-
-
-def _unpack(bitmaps: dict[int, bytes], bits: int) -> np.ndarray:
-    parts = np.zeros((1 << bits - PART_BITS, 1 << PART_BITS - 3), np.uint8)
-    for part, bitmap in bitmaps.items():
-        parts[part] = np.frombuffer(zlib.decompress(bitmap), np.uint8)
-    return parts.ravel()
-
-
-def _bits_at(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return (bitmap.take(cells >> 3) >> (cells & 7) & 1).astype(bool)
+def _among(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return np.bincount(arrays.find(table, hashes)[0], minlength=len(hashes)) > 0

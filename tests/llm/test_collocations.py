@@ -65,8 +65,13 @@ def phrasebook(seed):
 
 @pytest.mark.parametrize(
     "rule",
-    [CollocationRule(min_count=5), CollocationRule(5, 2, 50, sieve_bits=16), CollocationRule(2, 1)],
-    ids=["usual", "small sieve", "all pairs"],
+    [
+        CollocationRule(min_count=5),
+        CollocationRule(longest=5, min_count=2, absorbing_percent=50, bucket_bytes=20_000),
+        CollocationRule(min_count=3, bucket_bytes=1000),
+        CollocationRule(longest=2, min_count=1),
+    ],
+    ids=["usual", "hot starts", "overflowing buckets", "all pairs"],
 )
 def test_collocations_equal_brute_force(spark, rule):
     rows = phrasebook(1) + odd_rows()
@@ -87,12 +92,19 @@ def test_all_frequent_phrases_are_counted_exactly(spark):
 
 def test_the_sieve_keeps_rare_phrases_out_of_the_shuffle(spark):
     docs = documents(spark, [(n, prose(n, 2000)) for n in range(20)])
-    windows = count_windows(docs, longest=4, min_count=30, sieve_bits=24)
+    windows = count_windows(docs, longest=4, min_count=30, bucket_bytes=50_000)
     words, longer = windows.agg(F.sum("count"), F.expr("sum(if(w3 = '', 0, count))")).first()
     assert words == 40_000
     assert longer < words / 100
 
 
+def test_a_start_in_a_third_of_all_windows_does_not_overflow_its_bucket(spark):
+    rows = [(n, " ".join(f"of the w{n}x{k}" for k in range(40))) for n in range(1000)]
+    windows = count_windows(documents(spark, rows), longest=4, min_count=30, bucket_bytes=20_000)
+    assert windows.where("w1 = 'of' AND w2 = 'the'").agg(F.sum("count")).first()[0] == 40_000
+    assert windows.count() < 1000
+
+
 def test_the_top_is_ordered_by_score_then_count_then_bytes(spark):
     rows, rule = phrasebook(3), CollocationRule(min_count=2)
     rows += [(99, f"{word} {word}x. " * 2, "en", "web") for word in ("😁", "￮", "z", "ä")]
@@ -131,7 +143,7 @@ def test_the_query_agrees_with_sql(spark, data_dirs):
     assert bag(queries.top_phrases(spark, data_dirs["small"]).collect()) == bag(expected)
 
 
-@pytest.mark.parametrize("settings", [{"longest": 1}, {"min_count": 0}, {"sieve_bits": 40}])
+@pytest.mark.parametrize("settings", [{"longest": 1}, {"min_count": 0}, {"bucket_bytes": 0}])
 def test_bad_rules_are_refused(settings):
     with pytest.raises(ValueError):
         CollocationRule(**settings)

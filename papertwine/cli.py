@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 from papertwine.operators.matching import MatchRule
 from papertwine.operators.selection import DATABASE_VENUES, Selection
-from papertwine.plans import entities, experiments, linkage, preparation, resumable
+from papertwine.plans import entities, experiments, handover, linkage, preparation, resumable
 from papertwine.plans.result import JobResult
 from papertwine.runtime import build_session, materialize
 from papertwine.sources.dumps import BLANK_LINE, DIALECTS, INDEX_FIRST
 from papertwine.sources.lines import read_lines
 from papertwine.sources.paper_csv import write_csv
+from papertwine.sources.store import Table
 
 Job = Callable[[SparkSession, argparse.Namespace], dict]
 
@@ -26,6 +27,25 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> dict:
     return result.figures
 
 
+def acquire(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Parse both sources' dumps in any encoding and store all their papers as a table."""
+    paths = args.left, args.right, args.output
+    return preparation.store_dumps(spark, *paths, args.encoding, args.dialect).figures
+
+
+def export_catalogs(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Write two Parquet catalogs as CSV, line breaks and all."""
+    catalogs = spark.read.parquet(args.left), spark.read.parquet(args.right)
+    return handover.export_catalogs(*catalogs, args.output, args.single_file).figures
+
+
+def load_catalogs(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Store both sides of a CSV export as one table."""
+    table = Table(spark, args.output)
+    table.replace(handover.load_catalogs(spark, args.export).rows)
+    return {"papers": table.read().count(), "output": args.output}
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Report on blank-line dumps and keep the records that parsing would drop."""
     lines = materialize(read_lines(spark, args.dumps, args.encoding))
@@ -95,6 +115,13 @@ def build_parser() -> argparse.ArgumentParser:
     _add_reading(command(prepare, "left", "right", "output"), BLANK_LINE, case_sensitive=False)
     command(validate, "dumps", "output").add_argument("--encoding", default="UTF-8")
 
+    acquisition = command(acquire, "left", "right", "output")
+    acquisition.add_argument("--encoding", default="UTF-8")
+    acquisition.add_argument("--dialect", choices=DIALECTS, default=BLANK_LINE)
+    export = command(export_catalogs, "left", "right", "output")
+    export.add_argument("--single-file", action="store_true")
+    command(load_catalogs, "export", "output")
+
     from_dumps = command(link_dumps, "left", "right", "output")
     _add_reading(from_dumps, INDEX_FIRST, case_sensitive=True)
     _add_rule(from_dumps, "levenshtein")

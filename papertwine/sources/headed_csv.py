@@ -9,18 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertwine.functions.text import empty_to_null, parse_year
-from papertwine.runtime import broadcast_if_small, materialize
+from papertwine.functions.text import parse_year
+from papertwine.runtime import broadcast_if_small, materialize, with_column_once
 from papertwine.schema import PAPER_COLUMNS
-from papertwine.sources.paper_csv import CSV_OPTIONS, HEADER
+from papertwine.sources.csv_records import read_headed_records, split_fields, unquote
+from papertwine.sources.paper_csv import HEADER
 
-# Headers of up to this many columns are found in one pass. A wider one takes a second.
-USUAL_COLUMNS = 32
 # The header name of each paper column. Any other column is ignored.
 NAMES = dict(zip(PAPER_COLUMNS, HEADER[1:], strict=True))
 
-_BOM_AND_CR = "\N{BYTE ORDER MARK}\r"
-
 
 class HeadedScan(NamedTuple):
     """The ``records`` of the usable files, and the ``unusable_files`` with their ``missing``."""
@@ -29,65 +26,43 @@ class HeadedScan(NamedTuple):
     unusable_files: DataFrame
 
 
-def scan_by_header(spark: SparkSession, path: str) -> HeadedScan:
+def scan_by_header(spark: SparkSession, path: str, prepared: bool = True) -> HeadedScan:
     """Every record of the RFC 4180 files at ``path``, as a paper or with a ``problem``.
 
     Records have their ``file``, and folders named ``key=value`` become columns. A record with a
-    problem keeps its raw ``fields``. Values come back as written, line breaks included, and empty
-    ones are null. A quoted line break could lie anywhere, so each file is read by one task.
-    Records are read at least as far as the widest header goes; beyond the CSV parser's 20,480
-    columns, Spark raises an error.
+    problem keeps its ``fields``. Values come back as written, line breaks included, and empty ones
+    are null. Files of any size and width are read in parallel. ``prepared`` papers need an id and
+    a year of digits; otherwise only a year that is no integer is a problem.
     """
-    rows, headers = _read_fields(spark, path, USUAL_COLUMNS)
-    widest = headers.agg(F.max("_width")).first()[0] or 0
-    if widest > USUAL_COLUMNS:
-        rows, headers = _read_fields(spark, path, widest)
-    file = rows.columns[:-1]
-
-    def field(name: str) -> Column:
-        place = F.array_position("names", name)
-        value = F.try_element_at("fields", F.nullif(place, F.lit(0)).cast("int"))
-        # Records are split at line feeds, which leaves the CR of a CRLF on the last field.
-        unterminated = F.when(place == F.col("cr"), F.regexp_replace(value, r"\r\z", ""))
-        return empty_to_null(unterminated.otherwise(value))
-
-    values = {column: field(name) for column, name in NAMES.items()}
-    values["pub_year"] = parse_year(values["pub_year"])
-    problem = F.when(F.isnull("paper_id"), "empty_id").when(F.isnull("pub_year"), "bad_year")
-    usable = broadcast_if_small(headers.where("size(missing) = 0").select("file", "names", "cr"))
-    is_header = reduce(and_, (field(name).eqNullSafe(name) for name in NAMES.values()))
-    records = (
-        rows.join(usable, "file")
-        .where(~is_header)
-        .withColumns(values)
-        .withColumn("problem", problem)
-        .selectExpr(*file, *PAPER_COLUMNS, "problem", "if(problem IS NULL, NULL, fields) AS fields")
+    first_records, records = (
+        frame.select(*frame.drop("path", "record").columns, F.col("path").alias("file"), "record")
+        for frame in read_headed_records(spark, path)
     )
-    return HeadedScan(records, headers.where("size(missing) > 0").select(*file, "missing"))
-
-
-def _read_fields(spark: SparkSession, path: str, width: int) -> tuple[DataFrame, DataFrame]:
-    """The first ``width`` ``fields`` of every record, and what they tell of each file's header."""
-    places = [f"_{place}" for place in range(width)]
-    schema = ", ".join(f"{name} STRING" for name in (*places, "_record"))
-    # Spark hands over the whole text of a record that has another number of fields.
-    reader = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="_record").schema(schema)
-    raw = reader.csv(path, header=False)
-    file = [*raw.columns[width + 1 :], "file"]
-    fields = F.array(*places).alias("fields")
-    rows = raw.select(*file[:-1], F.col("_metadata.file_path").alias("file"), fields, "_record")
-    # A file is read front to back, so its first record has its smallest id.
+    file, fields = records.columns[:-1], split_fields(F.col("record"))
     headers = materialize(
-        rows.withColumn("order", F.monotonically_increasing_id())
-        .groupBy(file)
-        .agg(F.expr("min_by(fields, order) AS header"), F.expr("min_by(_record, order) AS _record"))
-        .select(
-            *file,
-            F.transform("header", lambda name: F.btrim(name, F.lit(_BOM_AND_CR))).alias("names"),
-            F.expr(r"array_position(transform(header, name -> endswith(name, '\r')), true) AS cr"),
-            # A comma within a quoted name only adds a place that stays empty.
-            (F.regexp_count("_record", F.lit(",")) + 1).alias("_width"),
+        first_records.select(*file, F.transform(fields, unquote).alias("names")).withColumn(
+            "missing", F.array_except(F.lit(list(NAMES.values())), "names")
         )
-        .withColumn("missing", F.array_except(F.lit(list(NAMES.values())), "names"))
     )
-    return rows.drop("_record"), headers
+    places = F.array(*(F.array_position("names", name).cast("int") for name in NAMES.values()))
+    usable = headers.where("size(missing) = 0").select("file", places.alias("places"))
+
+    def field(place: int) -> Column:
+        return unquote(F.try_element_at("fields", F.col("places")[place]))
+
+    year = F.col("pub_year")
+    number = parse_year(year) if prepared else year.try_cast("int")
+    problem = F.when(F.isnull("paper_id") & F.lit(prepared), "empty_id").when(
+        number.isNull() & (year.isNotNull() | F.lit(prepared)), "bad_year"
+    )
+    is_header = reduce(and_, (F.col(column).eqNullSafe(name) for column, name in NAMES.items()))
+    kept_fields = F.when(F.isnotnull("problem"), F.transform("fields", unquote)).alias("fields")
+    papers = (
+        with_column_once(records, "fields", fields)
+        .join(broadcast_if_small(usable), "file")
+        .withColumns({column: field(place) for place, column in enumerate(NAMES)})
+        .where(~is_header)
+        .withColumns({"pub_year": number, "problem": problem})
+        .select(*file, *PAPER_COLUMNS, "problem", kept_fields)
+    )
+    return HeadedScan(papers, headers.where("size(missing) > 0").select(*file, "missing"))

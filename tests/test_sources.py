@@ -70,7 +70,7 @@ def test_one_byte_encodings(spark, tmp_path, encoding, title):
 
 @pytest.mark.parametrize(
     "option",
-    [{"encoding": "UTF-16"}, {"encoding": "shift_jis"}, {"encoding": "none"}, {"dialect": "xml"}],
+    [*({"encoding": name} for name in ("utf-7", "iso2022_jp", "hex", "none")), {"dialect": "xml"}],
     ids=str,
 )
 def test_unreadable_formats_are_refused(spark, tmp_path, option):
@@ -132,11 +132,12 @@ def test_written_papers_come_back_unchanged_through_either_reader(spark, tmp_pat
     assert paper_csv.malformed_lines(scanned).count() == 0
 
 
-def test_a_line_break_survives_in_pairs_and_is_refused_in_prepared_papers(spark, tmp_path):
+def test_a_line_break_survives_in_pairs_and_in_prepared_papers(spark, tmp_path):
     rows = [Paper(str(n), f"two{end}lines") for n, end in enumerate(["\n", "\r", "\r\n"])]
     assert_same_rows(paper_csv.write_csv(papers(spark, rows), f"{tmp_path}/any").read(), rows)
-    with pytest.raises(Exception, match="has a line break"):
-        paper_csv.write_papers(papers(spark, rows), f"{tmp_path}/prepared")
+    assert_same_rows(paper_csv.write_papers(papers(spark, rows), f"{tmp_path}/prepared"), rows)
+    sources = load_prepared(spark, *[f"{tmp_path}/prepared"] * 2)
+    assert_same_rows(sources.left.select(*PAPER_COLUMNS), rows)
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Record linkage for bibliographic sources on Spark."""
 
-from papertwine.metrics import register_metric
+from papertwine.metrics import PlainFunction, register_metric
+from papertwine.operators.approximate import match_ids_approximately
 from papertwine.operators.assignment import one_to_one
 from papertwine.operators.entities import resolve_entities
 from papertwine.operators.evaluation import compare_match_sets, evaluate, rate_rules
@@ -23,6 +24,7 @@ __all__ = [
     "EDIT_RULE",
     "MatchRule",
     "NgramBlocking",
+    "PlainFunction",
     "Selection",
     "TfidfModel",
     "build_session",
@@ -31,6 +33,7 @@ __all__ = [
     "evaluate",
     "filter_papers",
     "match_ids",
+    "match_ids_approximately",
     "match_rows",
     "one_to_one",
     "rate_rules",

@@ -9,12 +9,17 @@ from pyspark.sql import Column
 from papertwine.metrics.base import FunctionMetric, Metric
 from papertwine.metrics.cosine import TfidfCosine
 from papertwine.metrics.edit import EditSimilarity
+from papertwine.metrics.edit_bands import ApproximateEditSimilarity
+from papertwine.metrics.plain import ColumnFunction, PlainFunction
 from papertwine.metrics.sets import CharJaccard, SetMetric, TokenJaccard
 
 __all__ = [
     "STRING_METRICS",
+    "ApproximateEditSimilarity",
+    "ColumnFunction",
     "EditSimilarity",
     "Metric",
+    "PlainFunction",
     "SetMetric",
     "TfidfCosine",
     "get_metric",
@@ -25,6 +30,7 @@ STRING_METRICS = ("levenshtein", "char_jaccard", "token_jaccard")
 
 _metrics: dict[str, Metric] = {
     "levenshtein": EditSimilarity(),
+    "approximate_levenshtein": ApproximateEditSimilarity(),
     "char_jaccard": CharJaccard(),
     "token_jaccard": TokenJaccard(),
     "tfidf": TfidfCosine(),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,14 @@ class Signatures(ABC):
         """The variant that finds the same pairs at least cost if the smaller side has ``texts``."""
         return self
 
+    def for_texts(self, profiles: DataFrame, count: int, on: Sequence[str]) -> Signatures:
+        """:meth:`for_size`, with a look at that side's ``count`` texts and their blocks."""
+        return self.for_size(count)
+
+    def parts(self) -> list[Signatures]:
+        """Searches that make up this one and are best joined apart, as their small sides differ."""
+        return [self]
+
     def most_signatures(self, side: str, texts: int, letters: int) -> float:
         """An upper bound on the rows :meth:`emit` makes of so many texts with so many letters."""
         return math.inf
@@ -82,7 +90,7 @@ class Metric(ABC):
 
 @dataclass(frozen=True)
 class FunctionMetric(Metric):
-    """Any function of two text columns. It has no signatures, so it needs n-gram blocking."""
+    """Any function of two text columns. It has no signatures, so it scores whole blocks."""
 
     function: Callable[[Column, Column], Column]
 

@@ -7,6 +7,10 @@ segment number ``i`` has at most ``i`` edits before it and has moved by at most
 alternately from its front and its back, and the other side *probes* the few places where each
 of them could have ended up. Every *spare* segment beyond ``k + 1`` is one more that a similar
 text must share, which weeds out pairs that share a segment by chance.
+
+At loose thresholds such segments are so short that most texts share one. The text is then cut into
+half as many *pieces*, one of which has at most one edit, and so two of its three thirds intact. A
+key made of those two disjoint segments is a third longer, and far fewer pairs share it by chance.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from papertwine.functions.numbers import EPSILON
 from papertwine.functions.similarity import bounded_edit_similarity, edit_budget, edit_similarity
 from papertwine.metrics.base import Metric, Signatures
 from papertwine.metrics.letter_counts import LetterCounts
+from papertwine.schema import SIDES
 
 # From this threshold up, cutting only the left side still leaves selective segments, and Spark's
 # banded distance is the quicker one.
@@ -28,9 +33,11 @@ TIGHT_THRESHOLD = 0.85
 # Segments from this number on share two signature slots, one per end of the text. That keeps the
 # number of probes linear in the length of very long texts.
 FIRST_SHARED_SLOT = 16
-# Length bands multiply a text's probes to divide the rows that meet, which pays from this many
-# texts per side on.
-MIN_BANDED_TEXTS = 1_000_000
+# Below this threshold, keys of two segments take five times the probes of single ones to meet a
+# fifth of the rows. That pays from so many texts per side on, and length bands later still.
+PAIRED_THRESHOLD = 0.78
+MIN_PAIRED_TEXTS = 1_000_000
+MIN_BANDED_TEXTS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -69,12 +76,20 @@ class Segments:
 
     def wanted(self, size: str) -> str:
         """The number of segments it should have, spare ones included."""
-        return f"({self.edits(size)} + 1 + int({size} / {self.letters_per_spare}))"
+        return f"({self.spoiled(size)} + 1 + int({size} / {self.letters_per_spare}))"
 
     def count(self, size: str) -> str:
         """As many of those as fit."""
         return f"least({self.wanted(size)}, int({size} / {self.width(size)}))"
 
+    def spoiled(self, size: str) -> str:
+        """The most of them that the edits can keep from being found."""
+        return self.edits(size)
+
+    def most_cuts(self, texts: int, letters: int) -> float:
+        """An upper bound on the rows :meth:`cut` makes of so many texts with so many letters."""
+        return texts + letters * (self.edit_rate + 1 / self.letters_per_spare)
+
     def cut(self, profiles: DataFrame) -> DataFrame:
         """A row and a ``signature`` per segment."""
         numbered = self._with_letters(profiles).selectExpr(
@@ -121,6 +136,81 @@ class Segments:
         return places.select(*profiles.columns, F.expr(signature).alias("signature"))
 
 
+@dataclass(frozen=True)
+class SegmentPairs(Segments):
+    """Cuts a text into pieces that survive one edit, each signed without each of its thirds.
+
+    Counted from the nearer end, the first piece ``i`` up to which there are at most ``2i + 1``
+    edits has at most one of them. An edit in its middle third can ``stretch`` the gap between the
+    outer two by one letter either way.
+    """
+
+    def spoiled(self, size: str) -> str:
+        return f"int({self.edits(size)} / 2)"
+
+    def width(self, size: str) -> str:
+        return f"greatest(1, int({size} / ({self.edit_rate / 2}D * {size} + 1)))"
+
+    def most_cuts(self, texts: int, letters: int) -> float:
+        return 3 * (texts + letters * (self.edit_rate / 2 + 1 / self.letters_per_spare))
+
+    def cut(self, profiles: DataFrame) -> DataFrame:
+        pieces = self._with_letters(profiles).selectExpr(
+            "*",
+            f"{self.width('size')} AS width",
+            f"explode(sequence(0, {self.count('size')} - 1)) AS number",
+        )
+        slot = f"least(number, {FIRST_SHARED_SLOT} + number % 2) AS slot"
+        keys = self._with_holes(pieces.selectExpr("*", slot), stretches=[0])
+        return self._signed(keys, profiles, "slot", "int(number / 2) * width + opening")
+
+    def probe(
+        self, profiles: DataFrame, shortest: str, longest: str, count: str, most_added: str = "size"
+    ) -> DataFrame:
+        widths = f"sequence({self.width(shortest)}, {self.width(longest)})"
+        slots = f"sequence(0, least({count} - 1, {FIRST_SHARED_SLOT + 1}))"
+        pieces = (
+            self._with_letters(profiles)
+            .selectExpr("*", f"explode({widths}) AS width")
+            .selectExpr("*", f"explode({slots}) AS slot")
+        )
+        # Only a key that leaves out the first third has the piece's own edit before it.
+        own_edit = "int(hole = 0)"
+        deepest = f"int(if(slot < {FIRST_SHARED_SLOT}, slot, {count} - 1) / 2)"
+        first = f"greatest(0, int(slot / 2) * (width - 2) - {own_edit} + opening)"
+        moved = f"least(2 * {deepest} + {own_edit}, {most_added})"
+        last = f"least({deepest} * width + {moved} + opening, size - span)"
+        places = (
+            self._with_holes(pieces, stretches=[-1, 0, 1])
+            .where(f"{first} <= {last}")
+            .selectExpr("*", f"explode(sequence({first}, {last})) AS offset")
+        )
+        return self._signed(places, profiles, "slot", "offset")
+
+    @staticmethod
+    def _with_holes(pieces: DataFrame, stretches: list[int]) -> DataFrame:
+        """A row per key: its ``opening`` in the piece, its ``span`` and the ``gap`` within that."""
+        holes = [(0, 0), *((1, stretch) for stretch in stretches), (2, 0)]
+        third = "int((width + 1) / 3)"
+        return pieces.selectExpr("*", f"inline(array{tuple(holes)}) AS (hole, stretch)").selectExpr(
+            "*",
+            f"if(hole = 0, {third}, 0) AS opening",
+            f"if(hole = 1, width + stretch, width - {third}) AS span",
+            f"if(hole = 1, width + stretch - 2 * {third}, 0) AS gap",
+        )
+
+    @staticmethod
+    def _signed(places: DataFrame, profiles: DataFrame, slot: str, offset: str) -> DataFrame:
+        keys = places.selectExpr(
+            "*",
+            f"4 * if({slot} % 2 = 0, {offset}, size - ({offset}) - span) + 1 AS start",
+            "2 * (span - gap) AS bytes",
+        )
+        segments = "substr(letters, start, bytes), substr(letters, start + bytes + 4 * gap, bytes)"
+        signature = F.expr(f"xxhash64({slot}, hole, width, {segments})")
+        return keys.select(*profiles.columns, signature.alias("signature"))
+
+
 @dataclass(frozen=True)
 class CutLeft(Signatures):
     """For tight thresholds: the left side is cut for its longest partner, the right probes."""
@@ -155,7 +245,7 @@ class CutLeft(Signatures):
 
     def most_signatures(self, side: str, texts: int, letters: int) -> float:
         if side == "left":
-            return texts + letters * (self.segments.edit_rate + 1 / self.segments.letters_per_spare)
+            return self.segments.most_cuts(texts, letters)
         # A text probes with at most two widths, and with each at most twice per letter.
         return 4 * letters if self.threshold >= TIGHT_THRESHOLD else math.inf
 
@@ -167,14 +257,19 @@ class CutLonger(Signatures):
     That doubles the signatures, but a text then needs fewer and so wider segments. Short
     segments still select little, so the length is part of the key: the range of a text's longer
     partners is divided into ``bands``, and it probes each of them apart. With 0 there is one band
-    for all lengths.
+    for all lengths. Unless ``paired``, a key is a single segment. With a ``cut_side``, only the
+    pairs whose longer text is on that side are found.
     """
 
     threshold: float
     bands: int = 4
+    paired: bool = False
+    cut_side: str | None = None
 
     @property
     def segments(self) -> Segments:
+        if self.paired:
+            return SegmentPairs(1 - self.threshold, letters_per_spare=160)
         return Segments(1 - self.threshold, letters_per_spare=30)
 
     @property
@@ -194,11 +289,21 @@ class CutLonger(Signatures):
                 }
             )
 
-        cuts = self.segments.cut(profiles.selectExpr("*", f"{self._band('sketch.size')} AS band"))
-        return marked(cuts, True).union(marked(self._probes(profiles), False))
+        def signed(is_cut: bool) -> DataFrame:
+            return marked(self._cuts(profiles) if is_cut else self._probes(profiles), is_cut)
+
+        return signed(side == self.cut_side) if self.cut_side else signed(True).union(signed(False))
 
     def for_size(self, texts: int) -> Signatures:
-        return self if texts >= MIN_BANDED_TEXTS else replace(self, bands=0)
+        bands = self.bands if texts >= MIN_BANDED_TEXTS else 0
+        paired = self.threshold >= PAIRED_THRESHOLD or texts >= MIN_PAIRED_TEXTS
+        return replace(self, bands=bands, paired=paired)
+
+    def parts(self) -> list[Signatures]:
+        return [replace(self, cut_side=side) for side in SIDES]
+
+    def most_signatures(self, side: str, texts: int, letters: int) -> float:
+        return self.segments.most_cuts(texts, letters) if side == self.cut_side else math.inf
 
     def plausible(self, left: str, right: str) -> Column:
         longer_is_cut = F.expr(f"if({left}.size >= {right}.size, {left}.is_cut, {right}.is_cut)")
@@ -206,11 +311,14 @@ class CutLonger(Signatures):
 
     def least_hits(self, left: str, right: str) -> Column:
         longer = f"greatest({left}.size, {right}.size)"
-        return F.expr(f"{self.segments.count(longer)} - {self.segments.edits(longer)}")
+        return F.expr(f"{self.segments.count(longer)} - {self.segments.spoiled(longer)}")
 
     def _band(self, size: str) -> str:
         return f"int(ln({size}) * {self.bands / -math.log(self.threshold)}D)"
 
+    def _cuts(self, profiles: DataFrame) -> DataFrame:
+        return self.segments.cut(profiles.selectExpr("*", f"{self._band('sketch.size')} AS band"))
+
     def _probes(self, profiles: DataFrame) -> DataFrame:
         shortest, longest = "sketch.size", f"int(sketch.size / {self.threshold}D + {EPSILON}D)"
         bands = f"explode(sequence({self._band(shortest)}, {self._band(longest)})) AS band"

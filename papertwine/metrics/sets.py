@@ -12,31 +12,35 @@ parts' radii, each plus one, add up to ``d + 1``, then some part is within its r
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.functions.numbers import EPSILON, exact_floor
+from papertwine.functions.numbers import EPSILON, exact_floor, uniform_hash
 from papertwine.functions.similarity import jaccard
 from papertwine.functions.text import character_set, token_set
+from papertwine.metrics.alphabet import LEVELS, WORD_BITS, Layout, choose_layout
 from papertwine.metrics.base import Metric, Signatures
 
 MAX_RADIUS = 5
+# Any labelling of the bits covers. An odd stride keeps runs of the alphabet apart.
+STRIDED_LABELS = tuple(bit * 37 % WORD_BITS for bit in range(WORD_BITS))
+# Below this threshold, character sets are searched by masks laid out for about so many of them.
+MEASURED_BELOW = 0.85
+MEASURED_TEXTS = 2000
 # The Latin letters by falling frequency in English.
 LETTERS_BY_FREQUENCY = "etaoinshrdlcumwfgypbvkjxqz"
 
 
-def covering_masks() -> list[int]:
+def covering_masks(labels: Sequence[int] = STRIDED_LABELS, radius: int = MAX_RADIUS) -> list[int]:
     """The parity masks as signed words; the first ``2 ** (r + 1) - 1`` cover radius ``r``."""
-    # Any labelling of the bits covers. An odd stride keeps runs of the alphabet apart.
-    labels = [bit * 37 % 64 for bit in range(64)]
-    masks = (
-        sum((label & number).bit_count() % 2 << bit for bit, label in enumerate(labels))
-        for number in range(1, 2 ** (MAX_RADIUS + 1))
-    )
-    return [mask - (mask >> 63 << 64) for mask in masks]
+    return [
+        _word([(label & number).bit_count() % 2 for label in labels])
+        for number in range(1, 2 ** (radius + 1))
+    ]
 
 
 class SetMetric(Metric):
@@ -90,6 +94,10 @@ class CharJaccard(SetMetric):
         lots = [letters.index(chr(n)) if chr(n) in letters else n for n in range(128)]
         return F.coalesce(F.get(F.expr(f"array{tuple(lots)}"), code), F.hash(code))
 
+    def signatures(self, threshold: float) -> Signatures:
+        kind = LetterSignatures if threshold < MEASURED_BELOW else CoveringSignatures
+        return kind(threshold, self.radius, self.code, self.lot)
+
 
 class TokenJaccard(SetMetric):
     """Jaccard similarity of the white-space separated tokens in two texts."""
@@ -112,24 +120,14 @@ class CoveringSignatures(Signatures):
         return coded.selectExpr("*", f"struct(size(codes) size, {_fold('codes')} word) sketch")
 
     def emit(self, profiles: DataFrame, side: str) -> DataFrame:
-        # A pair meets at the part count of its smaller set, so each set also takes the counts
-        # of the smaller sets it could match.
-        smallest = f"ceil(sketch.size * {self.threshold}D - {EPSILON}D)"
-        levels = f"sequence({self._level(smallest)}, {self._level('sketch.size')})"
         parts = F.expr("shiftleft(1, level)")
         members = F.filter("codes", lambda code: F.pmod(self.lot(code), parts) == F.col("part"))
-        share = f"shiftright({self._differences('sketch.size')} - part, level)"
-        radius = f"least({self.radius}, greatest({share}, 0))"
-        masks = ", ".join(f"{mask}L" for mask in covering_masks())
-        return (
-            profiles.where("sketch.size > 0")
-            .selectExpr("*", f"explode({levels}) AS level")
-            .selectExpr("*", "explode(sequence(0, shiftleft(1, level) - 1)) AS part")
+        words = (
+            self._with_parts(profiles)
             .withColumn("members", F.when(F.col("level") > 0, members))
             .selectExpr("*", f"if(level = 0, sketch.word, {_fold('members')}) AS word")
-            .selectExpr("*", f"explode(slice(array({masks}), 1, shiftleft(2, {radius}) - 1)) mask")
-            .selectExpr("*", "xxhash64(level, part, mask, word & mask) AS signature")
         )
+        return self._masked(words, covering_masks())
 
     def plausible(self, left: str, right: str) -> Column:
         rate = (1 - self.threshold) / (1 + self.threshold)
@@ -137,6 +135,25 @@ class CoveringSignatures(Signatures):
         differing = f"bit_count({left}.word ^ {right}.word), abs({left}.size - {right}.size)"
         return F.expr(f"greatest({differing})") <= allowed
 
+    def _with_parts(self, profiles: DataFrame) -> DataFrame:
+        # A pair meets at the part count of its smaller set, so each set also takes the counts
+        # of the smaller sets it could match.
+        smallest = f"ceil(sketch.size * {self.threshold}D - {EPSILON}D)"
+        levels = f"sequence({self._level(smallest)}, {self._level('sketch.size')})"
+        return (
+            profiles.where("sketch.size > 0")
+            .selectExpr("*", f"explode({levels}) AS level")
+            .selectExpr("*", "explode(sequence(0, shiftleft(1, level) - 1)) AS part")
+        )
+
+    def _masked(self, words: DataFrame, masks: Sequence[int]) -> DataFrame:
+        share = f"shiftright({self._differences('sketch.size')} - part, level)"
+        radius = f"least({self.radius}, greatest({share}, 0))"
+        masked = words.selectExpr(
+            "*", f"explode(slice({_array(masks)}, 1, shiftleft(2, {radius}) - 1)) AS mask"
+        )
+        return masked.selectExpr("*", "xxhash64(level, part, mask, word & mask) AS signature")
+
     def _differences(self, size: str) -> str:
         """The most elements in which a set of ``size`` can differ from a similar set."""
         return f"int({size} * {(1 - self.threshold) / self.threshold}D + {EPSILON}D)"
@@ -147,5 +164,54 @@ class CoveringSignatures(Signatures):
         return f"if({radii} = 0, 0, length(bin({radii})))"
 
 
+@dataclass(frozen=True)
+class LetterSignatures(CoveringSignatures):
+    """Covering signatures of character sets, with a ``layout`` measured on the texts at hand."""
+
+    layout: Layout | None = None
+
+    def for_texts(self, profiles: DataFrame, count: int, on: Sequence[str]) -> Signatures:
+        drawn = profiles.where(uniform_hash(0, "text") * count < MEASURED_TEXTS)
+        drawn = drawn.select(F.xxhash64(F.lit(0), *on), F.slice("codes", 1, 4 * WORD_BITS))
+        drawn = drawn.toDF("block", "codes")
+        # One text can be drawn in any number of blocks, hence the limit.
+        rows = drawn.orderBy(F.hash("block", "codes")).take(2 * MEASURED_TEXTS)
+        if not rows:
+            return self
+        blocks, sample = zip(*rows, strict=True)
+        together = sum(n * (n - 1) for n in Counter(blocks).values()) / len(rows) ** 2
+        layout = choose_layout(sample, self.threshold, together * count)
+        return replace(self, radius=layout.radius, layout=layout)
+
+    def emit(self, profiles: DataFrame, side: str) -> DataFrame:
+        if self.layout is None:
+            return super().emit(profiles, side)
+        radius, letters, lots, labels = self.layout
+        # The other letters share the bits of the least telling ones.
+        shared = f"{WORD_BITS} - pmod(hash(code), {WORD_BITS // 2})"
+        bit = f"int(coalesce(nullif(array_position({_array(letters)}, code), 0), {shared})) - 1"
+        # Part p of level n is at place 2 ** n + p.
+        bits_of_parts = [0] + [
+            _word([lot % (1 << level) == part for lot in lots])
+            for level in range(LEVELS)
+            for part in range(1 << level)
+        ]
+        own_bits = f"get({_array(bits_of_parts)}, shiftleft(1, level) + part)"
+        members = "filter(codes, code -> pmod(hash(code), shiftleft(1, level)) = part)"
+        folded = profiles.selectExpr("*", f"{_fold(f'transform(codes, code -> {bit})')} AS whole")
+        word = f"coalesce(whole & {own_bits}, {_fold(members)}) AS word"
+        words = self._with_parts(folded).selectExpr("*", word)
+        return self._masked(words, covering_masks(labels, radius))
+
+
+def _word(bits: Sequence[int]) -> int:
+    word = sum(is_set << bit for bit, is_set in enumerate(bits))
+    return word - (word >> WORD_BITS - 1 << WORD_BITS)
+
+
+def _array(words: Sequence[int]) -> str:
+    return f"array({', '.join(f'{word}L' for word in words)})"
+
+
 def _fold(codes: str) -> str:
     return f"aggregate({codes}, 0L, (word, code) -> word ^ shiftleft(1L, code))"

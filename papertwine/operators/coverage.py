@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from papertwine.functions.numbers import ratio, total
 from papertwine.operators.arrivals import link_arrivals
 from papertwine.operators.cohorts import STAND_IN_COLUMNS, id_pairs, stand_ins
-from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
+from papertwine.operators.matching import (
+    EDIT_RULE,
+    MatchRule,
+    match_rows,
+    match_texts,
+    searchable_texts,
+)
 from papertwine.operators.sides import is_left, other_side, split_sides, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.operators.spanning import spanning_links
+from papertwine.operators.spanning import spanning_links, stream_links
 from papertwine.operators.text_join import linked_texts, pair_rows
 from papertwine.runtime import in_parallel, materialize, union_all
 from papertwine.schema import PAIR_KEY, PAPER_KEY
@@ -54,7 +60,8 @@ def count_matches(left: DataFrame, right: DataFrame, rules: Sequence[MatchRule])
     """``metric, threshold, matches``: the matching row pairs of each rule, counted, not listed."""
 
     def count(rule: MatchRule) -> DataFrame:
-        return match_texts(left, right, rule).select(
+        *texts, metric = searchable_texts(left, right, rule)
+        return stream_links(*texts, rule.keys, metric, rule.threshold).select(
             F.lit(str(rule.metric)).alias("metric"),
             F.lit(float(rule.threshold)).alias("threshold"),
             total(F.col("left_copies") * F.col("right_copies")).alias("matches"),

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import total
 from papertwine.functions.text import digest
-from papertwine.operators.cohorts import STAND_IN_COLUMNS, id_pairs, stand_ins
+from papertwine.operators.cohorts import id_pairs, stand_ins
 from papertwine.operators.components import connected_components
 from papertwine.operators.evaluation import with_scores
-from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
+from papertwine.operators.matching import EDIT_RULE, MatchRule, with_fitted_metric
 from papertwine.operators.sides import count_sides, split_sides, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.operators.spanning import spanning_links
+from papertwine.operators.spanning import spanning_links, stream_links
 from papertwine.operators.text_join import pair_rows
 from papertwine.runtime import in_parallel, materialize
 from papertwine.schema import PAIR_KEY, PAPER_KEY, SIDES
@@ -118,19 +118,9 @@ def audit_entities(
 
     A low density marks an entity that hangs together only through a chain.
     """
-    papers = stack_sides(left, right)
-    links = match_texts(left, right, rule)
-    entities = assign_entities(paper_nodes(papers, rule), link_edges(links, rule.keys))
-    large = materialize(entities.where(F.col("entity_size") >= min_size))
-    chosen = stand_ins(papers.join(large, list(PAPER_KEY)), [*rule.input_columns, "entity_id"])
-    sides = split_sides(rule.texts(chosen, "side", "entity_id", *STAND_IN_COLUMNS))
-    strength = (
-        pair_rows(links, *sides, rule.keys)
-        .groupBy(F.col("left_entity_id").alias("entity_id"), *PAIR_KEY)
-        .agg(F.max(id_pairs()).alias("links"), F.max("similarity").alias("similarity"))
-        .groupBy("entity_id")
-        .agg(F.sum("links").alias("links"), F.min("similarity").alias("weakest_link"))
-    )
+    rule = with_fitted_metric(rule, left, right)
+    large = materialize(resolve_entities(left, right, rule).where(F.col("entity_size") >= min_size))
+    strength = _link_totals(stack_sides(left, right).join(large, list(PAPER_KEY)), rule)
     members = large.groupBy("entity_id").agg(*count_sides("members"))
     return members.join(strength, "entity_id").selectExpr(
         "* EXCEPT (weakest_link)",
@@ -139,6 +129,45 @@ def audit_entities(
     )
 
 
+def _link_totals(members: DataFrame, rule: MatchRule) -> DataFrame:
+    """Per ``entity_id`` of the stacked ``members``: its matching id pairs, and the weakest.
+
+    Between papers with one text each, a link between texts stands for so many id pairs, and is
+    added up where it is scored. A paper with several texts may be linked to another one twice,
+    so only the links of those texts are kept, and expanded to ids.
+    """
+    on = [*rule.keys, "entity_id"]
+    texts = rule.texts(members, *PAPER_KEY, "entity_id").dropna()
+    chosen = stand_ins(texts, [*on, "text"])
+    is_single = chosen.groupBy(*PAPER_KEY).agg((F.count("*") == 1).alias("is_single"))
+    chosen = materialize(lookup(chosen, is_single, PAPER_KEY).drop("cohort"))
+    weighted = chosen.groupBy("side", *on, "text").agg(
+        total("cohort_size", F.col("is_single")).alias("singles"),
+        F.count_if(~F.col("is_single")).alias("others"),
+    )
+    by = ("text", "singles", "others")
+    links = stream_links(*split_sides(weighted), on, rule.metric, rule.threshold, by)
+    ends = "left_text, right_text, left_others + 1 AS left_copies, right_others + 1 AS right_copies"
+    single_pairs = F.col("left_singles") * F.col("right_singles")
+    folded = materialize(
+        links.withColumn("kept", F.expr(f"if(left_others + right_others > 0, ({ends}), NULL)"))
+        .groupBy(*on, "kept")
+        .agg(F.sum(single_pairs).alias("links"), F.min("similarity").alias("similarity"))
+    )
+    kept = folded.where("kept IS NOT NULL").select(*on, "kept.*", "similarity")
+    other_pairs = (
+        pair_rows(kept, *split_sides(chosen), on)
+        .where("NOT (left_is_single AND right_is_single)")
+        .groupBy("entity_id", *PAIR_KEY)
+        .agg(F.max(id_pairs()).alias("links"), F.max("similarity").alias("similarity"))
+    )
+    return (
+        other_pairs.unionByName(folded.where("links > 0"), allowMissingColumns=True)
+        .groupBy("entity_id")
+        .agg(F.sum("links").alias("links"), F.min("similarity").alias("weakest_link"))
+    )
+
+
 def rate_clusterings(
     left: DataFrame, right: DataFrame, baseline: MatchRule, comparison: MatchRule
 ) -> DataFrame:

@@ -27,7 +27,15 @@ from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.skew import lookup
 from papertwine.operators.spanning import crowd_texts, is_crowded, spanning_links
 from papertwine.operators.text_join import pair_rows
-from papertwine.runtime import has_rows, materialize, spread, together, union_all, write_pass
+from papertwine.runtime import (
+    broadcast_if_small,
+    has_rows,
+    materialize,
+    spread,
+    together,
+    union_all,
+    write_pass,
+)
 from papertwine.schema import PAPER_KEY
 
 # A title is stock once this many years and this many author lists have used it.
@@ -101,7 +109,7 @@ def _crowd_cores(members: DataFrame, rule: MatchRule) -> DataFrame | None:
     closest = []
     for (similarity,) in known.select("similarity").distinct().collect():
         alike = known.where(F.col("similarity") == similarity)
-        sides = split_sides(crowds.join(F.broadcast(alike), "component", "left_semi"))
+        sides = split_sides(crowds.join(broadcast_if_small(alike), "component", "left_semi"))
         threshold = max(similarity - _ROUNDING, rule.threshold)
         closest.append(match_texts(*sides, replace(rule, threshold=threshold)))
     if not closest:

@@ -29,6 +29,7 @@ from papertwine.runtime import (
     has_rows,
     materialize,
     spread,
+    union_all,
     with_column_once,
 )
 from papertwine.schema import SIDES
@@ -39,6 +40,7 @@ MAX_BROADCAST_LETTERS = 2_000_000
 MAX_UNTILED_PAIRS = 250_000_000
 # Signature frequencies are estimated from one text in this many.
 LOAD_SAMPLING = 64
+TEXT_PAIR = ("left_text_id", "right_text_id")
 
 
 class Profile(NamedTuple):
@@ -62,16 +64,18 @@ def link_texts(
     Returns ``*on``, ``similarity``, and each side's ``text``, ``text_id`` and ``copies`` with a
     side prefix. The links are already computed and cheap to read many times.
     """
-    signatures = signatures_of(metric, threshold)
+    signatures = metric.signatures(threshold)
     profiles = profile_texts(left, right, on, signatures, metric)
+    if signatures is None:
+        return materialize(score_groups(*profiles, on, metric, threshold))
     return link_profiles(*profiles, on, signatures, metric, threshold)
 
 
 def signatures_of(metric: Metric, threshold: float) -> Signatures:
-    """The metric's signatures. A metric without any is refused, not tried on all pairs."""
+    """The metric's signatures. A metric without any is refused."""
     signatures = metric.signatures(threshold)
     if signatures is None:
-        raise ValueError("this metric cannot search for similar texts; it needs n-gram blocking")
+        raise ValueError("this job needs a metric that can search for similar texts")
     return signatures
 
 
@@ -79,7 +83,7 @@ def profile_texts(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    signatures: Signatures,
+    signatures: Signatures | None,
     metric: Metric | None = None,
     by: Sequence[str] = ("text",),
 ) -> tuple[Profile, Profile]:
@@ -90,9 +94,9 @@ def profile_texts(
     texts = spread(rows.groupBy(*on, *by).agg(*counts), *on, *by)
     if metric is not None:
         texts = metric.with_features(texts)
-    texts = materialize(
-        signatures.sketch(texts).withColumn("text_id", F.monotonically_increasing_id())
-    )
+    if signatures is not None:
+        texts = signatures.sketch(texts)
+    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
     sizes = texts.selectExpr(
         *(f"count_if({side}_rows > 0) AS {side}_count" for side in SIDES),
         *(f"sum(if({side}_rows > 0, length(`{by[0]}`), 0)) AS {side}_letters" for side in SIDES),
@@ -116,13 +120,50 @@ def link_profiles(
     by: Sequence[str] = ("text",),
 ) -> DataFrame:
     """:func:`link_texts` for sides that are profiled already."""
-    columns = [name for name in left.texts.columns if name in (*by, "features")]
     pairs = find_candidates(left, right, on, signatures).drop("hits")
+    return materialize(verify(pairs, left, right, on, metric, threshold, by))
+
+
+def verify(
+    pairs: DataFrame,
+    left: Profile,
+    right: Profile,
+    on: Sequence[str],
+    metric: Metric,
+    threshold: float,
+    by: Sequence[str] = ("text",),
+) -> DataFrame:
+    """The links among ``pairs`` of text ids. They are scored anew whenever they are read."""
     if left.is_small != right.is_small:
         # A few texts against many have few candidates, and the many need not be shuffled.
         pairs = broadcast_if_small(materialize(pairs))
-    pairs = attach_texts(pairs, left, right, on, columns)
-    return materialize(keep_similar(pairs, metric, threshold))
+    pairs = attach_texts(pairs, left, right, on, _compared_columns(left, by))
+    return keep_similar(pairs, metric, threshold)
+
+
+def score_groups(
+    left: Profile,
+    right: Profile,
+    on: Sequence[str],
+    metric: Metric,
+    threshold: float,
+    by: Sequence[str] = ("text",),
+) -> DataFrame:
+    """The links among all pairs that agree in ``on``, for groups that no signature can divide.
+
+    The texts go to the tiles of their group, where each pair meets once and is scored at once. So
+    no pair is shuffled or stored, and an aggregate over the links starts in the same stage.
+    """
+    columns = _compared_columns(left, by)
+    sides = [profile.texts.select(*on, "text_id", "copies", *columns) for profile in (left, right)]
+    loads = key_loads(stack_sides(*sides), on, F.count_if(is_left()), F.count_if(~is_left()))
+    lefts, rights = (prefixed(texts, side, on) for side, texts in zip(SIDES, sides, strict=True))
+    pairs = tiled_join(lefts, rights, on, plan_tiles(loads), rows_repeat=False)
+    return keep_similar(pairs, metric, threshold)
+
+
+def _compared_columns(profile: Profile, by: Sequence[str]) -> list[str]:
+    return [name for name in profile.texts.columns if name in (*by, "features")]
 
 
 def keep_similar(pairs: DataFrame, metric: Metric, threshold: float) -> DataFrame:
@@ -137,7 +178,17 @@ def find_candidates(
     left: Profile, right: Profile, on: Sequence[str], signatures: Signatures
 ) -> DataFrame:
     """``left_text_id, right_text_id, hits``: plausible pairs and the signatures they share."""
-    signatures = signatures.for_size(min(left.count, right.count))
+    smaller = min(left, right, key=lambda profile: profile.count)
+    parts = signatures.for_texts(smaller.texts, smaller.count, on).parts()
+    hits = union_all(_shared_signatures(left, right, on, part) for part in parts)
+    counted = spread(hits, *TEXT_PAIR).groupBy(*TEXT_PAIR, "needed").agg(F.count("*").alias("hits"))
+    return counted.where("hits >= needed").drop("needed")
+
+
+def _shared_signatures(
+    left: Profile, right: Profile, on: Sequence[str], signatures: Signatures
+) -> DataFrame:
+    """A row per plausible pair and signature that it shares, with the number ``needed``."""
 
     def emit(profile: Profile, side: str) -> DataFrame:
         return signatures.emit(profile.texts, side).select(
@@ -161,12 +212,10 @@ def find_candidates(
         # Spark's size estimates ignore how far signatures fan out; the hint keeps it from
         # broadcasting on their word.
         joined = tiled_join(lefts.hint("merge"), rights, ["signature"], grids, rows_repeat=False)
-    pair, sketches = ["left_text_id", "right_text_id"], ["left_sketch", "right_sketch"]
-    hits = joined.where(signatures.plausible(*sketches)).select(
-        *pair, signatures.least_hits(*sketches).alias("needed")
+    sketches = ["left_sketch", "right_sketch"]
+    return joined.where(signatures.plausible(*sketches)).select(
+        *TEXT_PAIR, signatures.least_hits(*sketches).alias("needed")
     )
-    counted = spread(hits, *pair).groupBy(*pair, "needed").agg(F.count("*").alias("hits"))
-    return counted.where("hits >= needed").drop("needed")
 
 
 def _hot_signatures(lefts: DataFrame, rights: DataFrame) -> DataFrame | None:

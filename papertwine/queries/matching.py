@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertwine.functions.similarity import dice
 from papertwine.functions.text import ngram_set
 from papertwine.metrics import SetMetric, register_metric
+from papertwine.operators.approximate import match_ids_approximately
 from papertwine.operators.coverage import duplicates_within
 from papertwine.operators.matching import (
     BASELINE_RULE,
@@ -21,7 +24,7 @@ from papertwine.operators.ngram_blocking import AUTHOR_NGRAMS
 from papertwine.operators.propagation import propagate_by_authors
 from papertwine.operators.review import nearest_partner
 from papertwine.operators.sides import stack_sides
-from papertwine.plans.linkage import link_without_hot_blocks
+from papertwine.plans.linkage import link_by_function, link_without_hot_blocks
 from papertwine.runtime import work_folder
 from papertwine.schema import PAIR_KEY
 from papertwine.sources.datasets import read_catalogs
@@ -115,6 +118,17 @@ def match_custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_ids(*read_catalogs(spark, data_dir), rule)
 
 
+def link_with_plain_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row pairs that match under an ordinary function: Jaccard of character counts."""
+
+    def similarity(left: str, right: str) -> float:
+        shared = sum(min(count, right.count(letter)) for letter, count in Counter(left).items())
+        return shared / (len(left) + len(right) - shared) if left or right else 1.0
+
+    catalogs = read_catalogs(spark, data_dir)
+    return link_by_function(*catalogs, similarity, triangle_inequality=True).rows
+
+
 def match_normalized_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id pairs that match once case, accents and punctuation are evened out."""
     return match_ids(*read_catalogs(spark, data_dir), MatchRule(normalized=True))
@@ -131,11 +145,8 @@ def propagate_matches_by_authors(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_levenshtein_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id pairs with edit similarity from 0.7.
-
-    A few could be spared, but every cheaper search loses too many whose edits are spread evenly.
-    """
-    return match_ids(*read_catalogs(spark, data_dir), MatchRule("levenshtein", 0.7))
+    """Nearly all id pairs with edit similarity from 0.7, each at its exact best score."""
+    return match_ids_approximately(*read_catalogs(spark, data_dir), MatchRule("levenshtein", 0.7))
 
 
 def approx_token_jaccard_match(spark: SparkSession, data_dir: str) -> DataFrame:

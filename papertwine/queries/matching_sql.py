@@ -47,6 +47,12 @@ _DICE = "2 * len(list_intersect(l.trigrams, r.trigrams)) / (len(l.trigrams) + le
 TRIGRAM_DICE_MATCHES = f"""
     WITH {sql.sides(_WITH_TRIGRAMS)} {sql.best(sql.matches(_DICE, pairs=sql.CANDIDATES))}"""
 
+_HELD = "length({0}.text) - length(replace({0}.text, letter, ''))"
+_SHARED = f"""list_sum(list_transform(
+    l.letters, lambda letter: least({_HELD.format("l")}, {_HELD.format("r")})))"""
+LETTER_COUNT_MATCHES = f"""
+    WITH {sql.sides()} {sql.matches(f"{_SHARED} / (length(l.text || r.text) - {_SHARED})")}"""
+
 _NORMALIZED = rf"trim(regexp_replace(lower(strip_accents({sql.TEXT})), '[^\pL\pN]+', ' ', 'g'))"
 NORMALIZED_MATCHES = f"""
     WITH {sql.sides(text=f"nullif({_NORMALIZED}, '')")} {sql.best(sql.edit_matches())}"""

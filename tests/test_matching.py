@@ -84,6 +84,13 @@ def test_edit_join_with_length_bands_is_exact(spark, monkeypatch, threshold):
     test_edit_join_is_exact(spark, threshold)
 
 
+@pytest.mark.parametrize("threshold", [0.2, 0.7])
+def test_edit_join_by_shuffled_pairs_of_short_segments_is_exact(spark, monkeypatch, threshold):
+    monkeypatch.setattr(edit, "MIN_PAIRED_TEXTS", 0)
+    monkeypatch.setattr(text_join, "MAX_BROADCAST_ROWS", 0)
+    test_edit_join_is_exact(spark, threshold)
+
+
 @pytest.mark.parametrize(
     ("name", "threshold", "rows_per_pair"),
     [("levenshtein", 0.7, 1.0), ("levenshtein", 0.8, 0.2), ("char_jaccard", 0.75, 1 / 3)],
@@ -187,8 +194,14 @@ def test_a_plain_function_can_be_added_as_a_metric(spark):
         and len(brute_force.text_of(a)) == len(brute_force.text_of(b))
     ]
     assert_same_rows(found.select("left_id", "right_id", "similarity"), expected)
-    with pytest.raises(ValueError, match="n-gram blocking"):
-        match_rows(*frames, MatchRule("same_length"))
+    assert_same_rows(
+        match_rows(*frames, MatchRule("same_length")).select("left_id", "right_id"),
+        [
+            (a.paper_id, b.paper_id)
+            for a, b in brute_force.same_year_pairs(left, right)
+            if len(brute_force.text_of(a)) == len(brute_force.text_of(b))
+        ],
+    )
 
 
 def test_fingerprints_tell_models_apart_but_not_instances(spark):

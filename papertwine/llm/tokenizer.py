@@ -13,13 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How byte-level BPE vocabularies that come as rank files split text before merging.
-RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_PIECE_CHARS = 20_000
-
-# That pattern always splits where white space follows something else, so a cut there is free.
-_PIECE = re.compile(
-    rf"(?s).{{1,{MAX_PIECE_CHARS}}}(?:\Z|(?<=\S)(?=[ \t\r\n]))|.{{{MAX_PIECE_CHARS}}}"
+RANK_FILE_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
 )
+PIECE_CHARS = 20_000
+
+# That pattern always splits before the first and the last of a run of white space that something
+# follows, so a cut there is free. A huge run then ends its piece, and needs no backtracking.
+_FREE_CUT = r"\Z|(?<=\S)(?=[ \t\r\n])|(?=[^\S\x1c-\x1f]\S)"
+_PIECE = re.compile(rf"(?s).{{1,{PIECE_CHARS}}}+.*?(?:{_FREE_CUT})")
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Tokenizer:
 
 
 def _rank_file_counter(vocabulary: bytes) -> Callable[[str], int]:
-    """Only an unbroken run of over ``MAX_PIECE_CHARS`` is cut where that may add a token."""
+    """A long text is counted in pieces that end at the first free cut after ``PIECE_CHARS``."""
     import tiktoken
 
     entries = map(bytes.split, vocabulary.splitlines())

@@ -55,7 +55,8 @@ def collocations(rows, rule):
 def phrasebook(seed):
     """Texts from few words and some set phrases, so that all lengths have ties and overlaps."""
     lots = random.Random(seed)
-    parts = ["a", "B", "É", "é", "😀", "�", "new york", "New York Times", "to be or not", "ha ha ha"]
+    parts = ["a", "B", "É", "é", "😀", "\ufffd"]
+    parts += ["new york", "New York Times", "to be or not", "ha ha ha"]
     gaps = [" "] * 12 + ["\t", "  ", ", ", ".", "\r\n", "\v", "\xa0", "?!"]
     return [
         (n, "".join(lots.choice(parts) + lots.choice(gaps) for _ in range(150)), lang, "web")
@@ -107,7 +108,7 @@ def test_a_start_in_a_third_of_all_windows_does_not_overflow_its_bucket(spark):
 
 def test_the_top_is_ordered_by_score_then_count_then_bytes(spark):
     rows, rule = phrasebook(3), CollocationRule(min_count=2)
-    rows += [(99, f"{word} {word}x. " * 2, "en", "web") for word in ("😁", "￮", "z", "ä")]
+    rows += [(99, f"{word} {word}x. " * 2, "en", "web") for word in ("😁", "\uffee", "z", "ä")]
     ordered = sorted(collocations(rows, rule), key=lambda row: (-row[6], -row[2], row[1].encode()))
     expected = [
         (lang, rank, *row[1:])

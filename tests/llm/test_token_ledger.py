@@ -1,6 +1,7 @@
 """Maintained totals against counting the final state from scratch."""
 
 import functools
+import json
 import os
 from collections import Counter
 
@@ -44,6 +45,8 @@ def ids(spark, *values):
 
 def test_all_kinds_of_vocabulary_count_whole_texts(spark):
     texts = [None, "", "it's <|endoftext|> 😀\n\n  x ", prose(1, 9000).replace(" ka", " \n ka")]
+    minified = json.dumps([{"id": n, "name": prose(n, 1)} for n in range(8000)], separators=",:")
+    texts += [minified, f"{minified} and{' ' * 1_100_000}more", "ab" * 15_001]
     kinds = [RANKS, Tokenizer.from_file("byte_bpe_50k.json"), PIECES]
     docs = documents(spark, list(enumerate(texts)))
     counts = docs.select("doc_id", *(kind.count(F.col("text")) for kind in kinds)).collect()

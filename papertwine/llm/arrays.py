@@ -96,12 +96,23 @@ def batches_by_cost(costs: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds(bounds_of(costs)[:-1] // limit).tolist())
 
 
-def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of those ``keys`` that the sorted ``table`` holds, and their places in it."""
+def occupancy(table: np.ndarray) -> np.ndarray:
+    """Which cells of a hash table the values fill, to rule most other values out at a glance."""
     bits = min(len(table).bit_length() + 4, 24)
     occupied = np.zeros(1 << bits, bool)
     occupied[top_bits(table, bits)] = True
-    likely = np.flatnonzero(occupied[top_bits(keys, bits)])
+    return occupied
+
+
+def find(
+    table: np.ndarray, keys: np.ndarray, occupied: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of those ``keys`` that the sorted ``table`` holds, and their places in it.
+
+    A caller that searches one table often passes its :func:`occupancy`.
+    """
+    occupied = occupancy(table) if occupied is None else occupied
+    likely = np.flatnonzero(occupied[top_bits(keys, len(occupied).bit_length() - 1)])
     places = np.minimum(np.searchsorted(table, keys[likely]), len(table) - 1)
     found = table[places] == keys[likely]
     return likely[found], places[found]

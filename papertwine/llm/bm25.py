@@ -58,16 +58,16 @@ class Bm25Index:
         firsts = self._term_blocks[terms]
         counts = self._term_blocks[terms + 1] - firsts
         costs = arrays.sums(counts, bounds, np.int64)
-        for start, end in arrays.batches_by_cost(costs + self._ranges, _BLOCKS_AT_ONCE):
+        for start, end in arrays.batches_by_cost(costs, _BLOCKS_AT_ONCE):
             span = slice(bounds[start], bounds[end])
             blocks = arrays.ranges(firsts[span], counts[span])
-            # A cell is one query in one range of entries.
-            cells = np.repeat(np.arange(end - start) * self._ranges, costs[start:end])
-            cells += self._block_range[blocks]
+            # A cell is one query in one range of entries. Only those with a block are numbered.
+            queries = np.repeat(np.arange(start, end) * self._ranges, costs[start:end])
+            used, cells = np.unique(queries + self._block_range[blocks], return_inverse=True)
             is_live = np.bincount(cells, self._block_max[blocks]) >= threshold
             live = np.flatnonzero(is_live[cells])
             for cell, entry, score in self._wand(cells[live], blocks[live], threshold):
-                yield start + cell // self._ranges, entry, score
+                yield int(used[cell] // self._ranges), entry, score
 
     def _wand(
         self, cells: np.ndarray, blocks: np.ndarray, threshold: float

@@ -1,21 +1,24 @@
 """Finding the test items of a benchmark in training documents.
 
-Questions and answers are indexed with BM25, long ones in pieces. Every document is cut into
-overlapping passages, and every passage is a query that retrieves all pieces above a threshold.
-Sharing words proves nothing, so each retrieved item is then verified: how much of its question, and
-how much of its answer, stands in that part of the document in the same order? A short excerpt
-can weigh too little in any piece, so all excerpts of the least length are also looked up by hash.
-
-Words are runs of letters and digits in lower case, so markup and punctuation hide nothing. The
-index goes to the documents, in parts of bounded size, and no document text is shuffled.
+Items are cut into short pieces and indexed with BM25. The terms are triples of words, whose posting
+lists are short even for stop words, so a larger benchmark adds little work. Every document is cut
+into overlapping passages, and every passage is a query that retrieves all pieces above a threshold.
+Sharing a few words proves nothing, so each retrieved item is then verified: how much of its
+question, and how much of its answer, stands in that part of the document in the same order?
+
+Words are runs of letters and digits in lower case, so markup and punctuation hide nothing; in
+scripts without spaces each letter is a word. The index goes to the documents, in parts of bounded
+size.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,39 +28,52 @@ from pyspark.sql import functions as F
 
 from papertwine.llm import arrays
 from papertwine.llm.bm25 import Bm25Index
-from papertwine.llm.corpus import DOCUMENT_COLUMNS
+from papertwine.llm.corpus import DOCUMENT_COLUMNS, digest
 from papertwine.llm.texts import Texts, list_array, text_function
-from papertwine.runtime import materialize
+from papertwine.runtime import broadcast_if_small, materialize, union_all, write_pass
 
 _LEAKS = (
     "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, question_overlap: DOUBLE,"
     " answer_overlap: DOUBLE, start: BIGINT, end: BIGINT>>"
 )
-_EXCERPTS_AT_ONCE = 1 << 18
+TERM_WORDS = 3
+_ITEM_COLUMNS = ["item_id", "question", "answer"]
+
+log = logging.getLogger("papertwine")
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When an item counts as leaked.
 
-    Pieces have at most ``piece_words`` words. Passages are twice as long and start that often, so
-    a copied piece lies wholly in one. A piece is retrieved at ``min_score`` times its own score.
+    Pieces are half as long as ``excerpt_words``, so every such excerpt holds a whole one. Passages
+    overlap by as much, so that piece lies wholly in a passage. A piece is retrieved at
+    ``min_score`` times its own score, by default about what one run of four words gives.
     An overlap is the share of the question's or the answer's words in runs of ``run_words`` that
     the document has too; a shorter answer must be there whole. One of the two must reach
     ``min_overlap``, and together they must cover ``min_words`` words, or all of a shorter item.
     An unbroken excerpt of ``excerpt_words`` is always a leak, however small a share of the item it
     is, and also where it runs from the question into the answer.
-    An item shorter than one run cannot be told from chance and is never reported.
+    An item shorter than one run cannot be told from chance; see :func:`unsearchable_items`.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.38
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
     excerpt_words: int = 13
-    piece_words: int = 32
+    passage_words: int = 64
     max_index_words: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if not TERM_WORDS <= self.run_words <= self.piece_words < self.passage_words:
+            raise ValueError("a run must hold three words, a piece a run, and a passage a piece")
+
+    @property
+    def piece_words(self) -> int:
+        """The words in an entry of the index."""
+        return (self.excerpt_words + 1) // 2
+
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """``item_id, question, answer`` from items that are one ``text``.
@@ -84,10 +100,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     """``doc_id, leaks`` for every row of ``docs``, against ``item_id, question, answer``.
 
     A leak has the ``item_id``, the best retrieval ``score``, both overlaps and the span of the
-    matches in code points. The score is null for an excerpt that retrieved no piece, and an overlap
-    is null where the item has no such part. Null and empty texts have no leaks, nor has any text if
-    there are no items. Repeated items count once, and items that tie are all reported. Null and
-    repeated ids are passed on; other columns are ignored.
+    matches in code points. An overlap is null where the item has no such part. Null and empty texts
+    have no leaks, nor has any text if there are no items, and no rows give no rows. Repeated items
+    count once, and items that tie are all reported. Null and repeated ids are passed on; other
+    columns are ignored. A task holds one text whole, at about thirty times its size. A warning is
+    logged if any items are too short to look for.
     """
     return _with_leaks(docs.select("doc_id", "text"), items, rule).drop("text")
 
@@ -98,21 +115,41 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return searched.where(F.size("leaks") == 0).drop("leaks")
 
 
+def unsearchable_items(items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """``item_id, question, answer`` of the items with fewer words than one run."""
+    return _with_words(items).where(F.size("words") < rule.run_words).select(_ITEM_COLUMNS)
+
+
 def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    items = materialize(
-        items.select(F.col("item_id").cast("long"), "question", "answer")
-        .distinct()
-        .select("item_id", _terms("question"), _terms("answer"))
-        .selectExpr("item_id", "concat(question, answer) AS terms", "size(question) AS asked")
-        .where(F.size("terms") >= rule.run_words)
-        .withColumn("pieces", _pieces(rule))
-    )
-    indexed = F.expr("aggregate(pieces, 0L, (total, piece) -> total + piece.size)")
-    totals = items.agg(F.count("*"), F.sum(indexed), F.sum(F.size("pieces")))
-    item_count, word_count, piece_count = totals.first()
+    def leaks_in(search: _Search) -> Column:
+        return text_function(search.leaks, f"leaks {_LEAKS}", F.col("text"))["leaks"]
+
+    # Of all parts but the last only the leaks are stored, which keeps a task from holding several.
+    key, none = digest(F.col("text")).alias("key"), F.array().cast(_LEAKS)
+    latest, earlier = None, []
+    for search in _searches(items, rule):
+        if latest is not None:
+            earlier.append(write_pass(docs.select(key, F.explode(latest).alias("leak")).distinct()))
+        latest = leaks_in(search)
+    found = docs.withColumn("leaks", none if latest is None else latest)
+    if earlier:
+        stored = union_all(earlier).groupBy("key").agg(F.collect_list("leak").alias("earlier"))
+        found = found.select("*", key).join(broadcast_if_small(write_pass(stored)), "key", "left")
+        found = found.withColumn("leaks", F.concat("leaks", F.coalesce("earlier", none)))
+    return found.select(*docs.columns, F.sort_array("leaks").alias("leaks"))
+
+
+def _searches(items: DataFrame, rule: LeakRule) -> Iterator[_Search]:
+    """The parts of the index, one at a time."""
+    items, size = materialize(_with_words(items).drop("question", "answer")), F.size("words")
+    is_searchable = size >= rule.run_words
+    totals = F.count_if(~is_searchable), F.count_if(is_searchable), F.sum(size)
+    too_short, item_count, word_count = items.agg(*totals).first()
+    if too_short:
+        log.warning("%d items are too short to look for; see unsearchable_items", too_short)
     parts = math.ceil((word_count or 0) / rule.max_index_words)
-    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "terms"), F.lit(max(parts, 1))))
-    holders = F.count("*")
+    part = F.pmod(F.xxhash64("item_id", "words"), F.lit(max(parts, 1)))
+    items, holders = items.where(is_searchable).withColumn("part", part), F.count("*")
     # Rarity is counted over all items, so that no score depends on how the index is divided.
     rarity = (
         items.select("part", F.explode(F.array_distinct("terms")).alias("term"))
@@ -122,86 +159,80 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
             F.collect_set("part").alias("parts"),
         )
     )
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for part in range(parts):
-        own = items.where(F.col("part") == part).toArrow()
-        if not own.num_rows:
-            continue
-        idf = rarity.where(F.array_contains("parts", part)).drop("parts").toArrow()
-        search = _Search(own, idf, word_count / piece_count, rule)
-        found = text_function(search.leaks, f"leaks {_LEAKS}", F.col("text"))["leaks"]
-        # Finishing one part before the next keeps a task from holding several.
-        docs = materialize(docs) if part else docs
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return docs
-
-
-def _pieces(rule: LeakRule) -> Column:
-    """The ``start`` and ``size`` of each span of an item's terms that is an entry of the index.
-
-    Question and answer are cut apart, so that a copy of one scores fully without the other. One
-    that is too short to mean anything alone is filled up with the words next to it.
-    """
-    filled = f"least(size(terms), {rule.piece_words}L)"
+        own = items.where(F.col("part") == part).drop("terms").toArrow()
+        if own.num_rows:
+            idf = rarity.where(F.array_contains("parts", part)).drop("parts").toArrow()
+            yield _Search(own, idf, rule)
 
-    def cut(start: str, size: str, filled_start: str) -> str:
-        count = f"ceil({size} / {rule.piece_words})"
-        first, last = (f"({number} * {size} DIV {count})" for number in ("n", "(n + 1)"))
-        piece = f"struct({start} + {first} AS start, {last} - {first} AS size)"
-        return f"""CASE
-            WHEN {size} = 0 THEN array()
-            WHEN {size} < {rule.min_words} THEN array(struct({filled_start} start, {filled} size))
-            ELSE transform(sequence(0L, {count} - 1), n -> {piece})
-        END"""
 
-    question = cut("0", "asked", "0L")
-    answer = cut("asked", "(size(terms) - asked)", f"size(terms) - {filled}")
-    return F.expr(f"array_union({question}, {answer})")
+def _with_words(items: DataFrame) -> DataFrame:
+    """The distinct items with their hashed ``words`` and ``terms``, and how many are ``asked``."""
 
+    def hashed(texts: Texts) -> list:
+        words = texts.tokens()
+        hashes = words.hashes()
+        starts = np.flatnonzero(arrays.whole_windows(words.bounds, TERM_WORDS))
+        terms = arrays.window_hashes(hashes, TERM_WORDS)[starts]
+        return [
+            list_array(hashes.view(np.int64), words.bounds),
+            list_array(terms.view(np.int64), np.searchsorted(starts, words.bounds)),
+        ]
+
+    def analyzed(text: Column) -> Column:
+        return text_function(hashed, "words ARRAY<BIGINT>, terms ARRAY<BIGINT>", text)
+
+    return (
+        items.select(F.col("item_id").cast("long"), "question", "answer")
+        .distinct()
+        .withColumn("whole", analyzed(F.concat_ws(" ", "question", "answer")))
+        .withColumn("asked", F.size(analyzed(F.col("question"))["words"]))
+        .select(*_ITEM_COLUMNS, "whole.*", "asked")
+    )
 
-def _terms(column: str) -> Column:
-    def hash_terms(texts: Texts) -> list:
-        words = texts.terms()
-        return [list_array(words.hashes().view(np.int64), words.bounds)]
 
-    return text_function(hash_terms, "terms ARRAY<BIGINT>", F.col(column))["terms"].alias(column)
+def _cover(bounds: np.ndarray, width: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owners, starts and ends of windows over each sequence, the last one flush with its end."""
+    lengths = np.diff(bounds)
+    counts = np.where(lengths > 0, 1 - -np.maximum(lengths - width, 0) // step, 0)
+    owners = arrays.owners(arrays.bounds_of(counts))
+    ends = np.minimum(bounds[owners] + step * arrays.ranges(0, counts) + width, bounds[owners + 1])
+    return owners, np.maximum(ends - width, bounds[owners]), ends
 
 
 class _Search:
     """One part of the index, with the items' words for verification."""
 
-    def __init__(self, items: pa.Table, rarity: pa.Table, mean_length: float, rule: LeakRule):
+    def __init__(self, items: pa.Table, rarity: pa.Table, rule: LeakRule):
         self._rule = rule
         self._ids = items["item_id"].to_pylist()
         self._asked = items["asked"].to_numpy()
-        self._words = pc.list_flatten(items["terms"]).to_numpy().view(np.uint64)
-        lengths = pc.list_value_length(items["terms"]).to_numpy().astype(np.int64)
-        self._bounds = arrays.bounds_of(lengths)
-        self._vocabulary, terms = np.unique(self._words, return_inverse=True)
-        idf = rarity["idf"].to_numpy()[np.argsort(rarity["term"].to_numpy().view(np.uint64))]
-        self._piece_bounds = arrays.bounds_of(pc.list_value_length(items["pieces"]).to_numpy())
-        starts, sizes = (field.to_numpy() for field in pc.list_flatten(items["pieces"]).flatten())
-        places = arrays.ranges(self._bounds[arrays.owners(self._piece_bounds)] + starts, sizes)
+        self._words = pc.list_flatten(items["words"]).to_numpy().view(np.uint64)
+        self._bounds = arrays.bounds_of(pc.list_value_length(items["words"]).to_numpy())
+        self._piece_items, starts, ends = _cover(self._bounds, rule.piece_words, rule.piece_words)
+        sizes = ends - starts - TERM_WORDS + 1
+        hashes = arrays.window_hashes(self._words, TERM_WORDS)[arrays.ranges(starts, sizes)]
+        self._vocabulary, terms = np.unique(hashes, return_inverse=True)
+        rows, places = arrays.find(self._vocabulary, rarity["term"].to_numpy().view(np.uint64))
+        idf = rarity["idf"].to_numpy()[rows[np.argsort(places)]]
         pieces = arrays.owners(arrays.bounds_of(sizes))
-        self._index = Bm25Index(terms[places], pieces, idf, mean_length)
-        firsts = np.flatnonzero(arrays.whole_windows(self._bounds, rule.excerpt_words))
-        excerpts = arrays.window_hashes(self._words, rule.excerpt_words)[firsts]
-        order = np.argsort(excerpts)
-        self._excerpts = excerpts[order]
-        self._excerpt_items = arrays.owner_at(self._bounds, firsts)[order]
+        self._index = Bm25Index(terms, pieces, idf, rule.piece_words - TERM_WORDS + 1)
+
+    @cached_property
+    def _occupied(self) -> np.ndarray:
+        return arrays.occupancy(self._vocabulary)
 
     def leaks(self, texts: Texts) -> list:
         """For each text, the verified items."""
-        words = texts.terms()
+        words, rule = texts.tokens(), self._rule
         hashes = words.hashes()
-        owners, starts, ends = self._passages(words.bounds)
+        step = rule.passage_words - rule.piece_words + 1
+        owners, starts, ends = _cover(words.bounds, rule.passage_words, step)
         retrieved = defaultdict(list)
-        hits = self._index.search(*self._queries(hashes, starts, ends), self._rule.min_score)
+        hits = self._index.search(*self._queries(hashes, starts, ends), rule.min_score)
         for passage, piece, score in hits:
-            item = arrays.owner_at(self._piece_bounds, piece)
+            item = self._piece_items[piece]
             retrieved[owners[passage], item].append((starts[passage], ends[passage], score))
-        for text, item, start, end in self._copied(hashes, words.bounds):
-            retrieved[text, item].append((start, end, None))
 
         leaks = [[] for _ in range(len(texts))]
         for (text, item), passages in retrieved.items():
@@ -213,45 +244,19 @@ class _Search:
                 *overlaps, first, last = verified
                 span = np.array([words.starts[start + first], words.ends[start + last]])
                 span = (span - texts.bounds[text]).tolist()
-                score = max(filter(None, scores), default=None)
-                leaks[text].append((self._ids[item], score, *overlaps, *span))
+                leaks[text].append((self._ids[item], max(scores), *overlaps, *span))
         return [leaks]
 
-    def _copied(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """``(text, item, start, end)`` for spans of words that hold all excerpts of the items."""
-        width = self._rule.excerpt_words
-        windows = arrays.window_hashes(hashes, width)
-        places, firsts = arrays.find(self._excerpts, windows)
-        whole = arrays.owner_at(bounds, places) == arrays.owner_at(bounds, places + width - 1)
-        places, firsts = places[whole], firsts[whole]
-        counts = np.searchsorted(self._excerpts, windows[places], "right") - firsts
-        for low, high in arrays.batches_by_cost(counts, _EXCERPTS_AT_ONCE):
-            items = self._excerpt_items[arrays.ranges(firsts[low:high], counts[low:high])]
-            order = np.argsort(items, kind="stable")
-            items, starts = items[order], np.repeat(places[low:high], counts[low:high])[order]
-            texts = arrays.owner_at(bounds, starts)
-            runs = arrays.run_bounds(items, texts)
-            first, last = runs[:-1], runs[1:] - 1
-            ends = starts[last] + width
-            yield from zip(texts[first], items[first], starts[first], ends, strict=True)
-
-    def _passages(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        step, lengths = self._rule.piece_words, np.diff(bounds)
-        counts = np.maximum(-(-lengths // step) - 1, lengths > 0)
-        owners = arrays.owners(arrays.bounds_of(counts))
-        starts = bounds[owners] + step * arrays.ranges(0, counts)
-        return owners, starts, np.minimum(starts + 2 * step, bounds[owners + 1])
-
     def _queries(
         self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct indexed terms of each passage, and their bounds."""
-        places, terms = arrays.find(self._vocabulary, hashes)
+        triples = arrays.window_hashes(hashes, TERM_WORDS)
+        places, terms = arrays.find(self._vocabulary, triples, self._occupied)
         firsts = np.searchsorted(places, starts)
-        counts = np.searchsorted(places, ends) - firsts
+        counts = np.maximum(np.searchsorted(places, ends - TERM_WORDS + 1) - firsts, 0)
         passages = np.arange(len(starts) + 1) << 32
-        keys = np.sort(np.repeat(passages[:-1], counts) | terms[arrays.ranges(firsts, counts)])
-        keys = keys[arrays.run_bounds(keys)[:-1]]
+        keys = np.unique(np.repeat(passages[:-1], counts) | terms[arrays.ranges(firsts, counts)])
         return keys & 0xFFFFFFFF, np.searchsorted(keys, passages)
 
     def _verify(self, item: int, stretch: np.ndarray) -> tuple | None:

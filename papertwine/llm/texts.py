@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
-from unicodedata import category
+from unicodedata import category, name
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ _ROW_BYTES = 32
 _HASHED_AT_ONCE = 1 << 15
 # More than any code point.
 _PLACE = 1 << 21
+# How the Unicode names of letters begin in the scripts that put no spaces between words.
+_UNSPACED = ("CJK", "HALFWIDTH KATAKANA", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI")
 
 
 class Words(NamedTuple):
@@ -78,6 +80,17 @@ class Texts:
         folded = self.translate(lambda char: fold(char, "LMN"))
         return self._runs(folded, folded != 0)
 
+    def tokens(self) -> Words:
+        """:meth:`terms`, except that each letter of a script without spaces stands alone."""
+        terms = self.terms()
+        alone = self.translate(lambda char: name(char, "").startswith(_UNSPACED), bool)
+        if not alone.any():
+            return terms
+        letters = np.flatnonzero(alone & terms.inside)
+        starts, ends = arrays.true_spans(terms.inside & ~alone)
+        starts, ends = np.sort(np.append(starts, letters)), np.sort(np.append(ends, letters + 1))
+        return terms._replace(starts=starts, ends=ends, bounds=np.searchsorted(starts, self.bounds))
+
     def _runs(self, codes: np.ndarray, inside: np.ndarray) -> Words:
         starts, ends = arrays.true_spans(inside)
         return Words(codes, inside, starts, ends, np.searchsorted(starts, self.bounds))

@@ -10,7 +10,13 @@ import pytest
 from papertwine.llm import arrays
 from papertwine.llm.bm25 import K1, B, Bm25Index
 from papertwine.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS, read
-from papertwine.llm.decontamination import LeakRule, drop_contaminated, find_leaks, split_items
+from papertwine.llm.decontamination import (
+    LeakRule,
+    drop_contaminated,
+    find_leaks,
+    split_items,
+    unsearchable_items,
+)
 from papertwine.llm.queries import benchmark_leaks
 from papertwine.runtime import small_frame
 from tests.llm.made_up import bag, documents, odd_rows, prose, reworded, with_clashing_columns
@@ -96,6 +102,7 @@ def test_a_long_excerpt_is_a_leak_wherever_it_starts(spark, length):
     rows += [(-at, hidden(at % 7, f"quote {' '.join(words[at : at + 12])} end")) for at in starts]
     found = find_leaks(documents(spark, rows), items(spark)).collect()
     assert {row.doc_id for row in found if row.leaks} == set(starts)
+    assert {leak.score for row in found for leak in row.leaks} == {1}
 
 
 def test_an_excerpt_may_run_from_question_into_answer_but_not_into_another_text(spark):
@@ -111,6 +118,54 @@ def test_an_excerpt_may_run_from_question_into_answer_but_not_into_another_text(
     ) == bag((cut, excerpt) for cut in (30, 57) for excerpt in excerpts)
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up quiz items in Chinese and Japanese.
+    quiz = [(30, "世界上最长的河流是哪一条？", "一般认为是尼罗河。")]
+    quiz += [(31, "いちばん高い山は何ですか", "富士山3776m")]
+    texts = [f"今天的题目如下{question}{answer}谢谢大家" for _, question, answer in quiz]
+    found = find_leaks(documents(spark, list(enumerate([*texts, "河流"]))), items(spark, quiz))
+    assert [
+        (leak.item_id, texts[doc][leak.start : leak.end])
+        for doc, leaks in sorted(found.collect())
+        for leak in leaks
+    ] == [(item_id, question + answer.rstrip("。")) for item_id, question, answer in quiz]
+
+
+def test_items_too_short_to_look_for_are_reported(spark, caplog):
+    benchmark = items(spark, [(20, None, None), (21, "Why?", "Just because.")])
+    find_leaks(documents(spark, []), benchmark)
+    assert "2 items are too short" in caplog.text
+    assert bag(unsearchable_items(benchmark).select("item_id").collect()) == [(20,), (21,)]
+
+
+def test_leaks_equal_verifying_every_item_against_every_whole_text(spark):
+    def covered(words, text, run):
+        runs = {n: " ".join(words[n : n + run]) for n in range(len(words) - run + 1)}
+        return {n + step for n in runs if f" {runs[n]} " in text for step in range(run)}
+
+    def leak(question, answer, text):
+        places = covered(question, text, 4) | {len(question) + n for n in covered(answer, text, 4)}
+        places |= covered(question + answer, text, 13)
+        asked = sum(place < len(question) for place in places)
+        overlaps = asked / len(question), (len(places) - asked) / len(answer)
+        unbroken = any(places >= set(range(start, start + 13)) for start in places)
+        return overlaps if len(places) >= 8 and (unbroken or max(overlaps) >= 0.5) else None
+
+    lots, texts = random.Random(0), []
+    for n in range(240):
+        words = reworded(f"{QUESTIONS[n % 12]} {ANSWERS[n % 12]}", n, lots.randrange(9)).split()
+        texts.append(hidden(n % 5, " ".join(words[lots.randrange(30) :][: lots.randint(5, 40)])))
+    expected = [
+        (doc, item, *overlaps)
+        for doc, text in enumerate(texts)
+        for item in range(12)
+        if (overlaps := leak(QUESTIONS[item].split(), ANSWERS[item].split(), f" {text} "))
+    ]
+    found = find_leaks(documents(spark, list(enumerate(texts))), items(spark)).collect()
+    assert 50 < len(expected) < 200
+    assert bag((doc, hit[0], *hit[2:4]) for doc, leaks in found for hit in leaks) == bag(expected)
+
+
 def test_an_item_larger_than_a_part_of_the_index(spark):
     docs, essay = documents(spark, [(1, LONG_QUESTION)]), items(spark).where("item_id = 12")
     (leak,) = find_leaks(docs, essay, LeakRule(max_index_words=300)).first().leaks

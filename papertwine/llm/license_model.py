@@ -47,7 +47,7 @@ def train(templates: Sequence[Template], background: list[list[str]]) -> License
     """A model from ``templates`` and the words of some ordinary ``background`` paragraphs."""
     shares = _template_shares([template for template in templates if template.family != UNKNOWN])
     families = sorted({template.family for template in shares})
-    vocabulary = sorted(set().union(*(_ngrams(_words(template.text)) for template in templates)))
+    vocabulary = sorted(set().union(*(_ngrams(template_words(text)) for _, text in templates)))
     background = [words for words in background if not _is_notice(_ngrams(words), shares)]
     examples = [*_variants(templates, background), *((UNKNOWN, words) for words in background)]
     random.Random(0).shuffle(examples)
@@ -65,7 +65,8 @@ def train(templates: Sequence[Template], background: list[list[str]]) -> License
     return LicenseModel(families, odds[0].tolist(), by_gram, shares, cues)
 
 
-def _words(text: str) -> list[str]:
+def template_words(text: str) -> list[str]:
+    """The runs of letters and digits in lower case, as the scan takes them."""
     return re.findall(r"[^\W_]+", text.lower())
 
 
@@ -74,7 +75,7 @@ def _ngrams(words: Sequence[str]) -> set[str]:
 
 
 def _template_shares(templates: Sequence[Template]) -> dict[Template, dict[str, float]]:
-    grams = {template: sorted(_ngrams(_words(template.text))) for template in templates}
+    grams = {template: sorted(_ngrams(template_words(template.text))) for template in templates}
     used = {(template.family, gram) for template in templates for gram in grams[template]}
     families = Counter(gram for _, gram in used)
     totals = {template: sum(1 / families[gram] for gram in own) for template, own in grams.items()}
@@ -94,7 +95,7 @@ def _variants(
     """Copies of each template with some words lost, half of them inside other text."""
     lots = random.Random(0)
     for template, variant in product(templates, range(_VARIANTS)):
-        words = _words(template.text)
+        words = template_words(template.text)
         words = [word if variant < 2 or lots.random() > _DAMAGE else "?" for word in words]
         other = lots.choice(background) if background and variant % 2 else []
         cut = lots.randint(0, len(other))

@@ -5,6 +5,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
+
+# Words that turn a notice into its opposite. The last two end "no longer" and "isn't".
+NEGATIONS = ["not", "never", "neither", "nor", "cannot", "longer", "t"]
 
 # Common ways of saying which licence applies.
 PHRASINGS = (
@@ -83,7 +87,7 @@ WORDINGS = {
         " software and associated documentation files",
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Proprietary and confidential. Unauthorized copying is strictly prohibited.",
         "No part of this publication may be reproduced without prior written permission.",

@@ -1,38 +1,43 @@
 """Scanning every paragraph of a corpus for licence notices, with DataFrame functions alone.
 
 A paragraph's n-grams are joined to the classifier's weights, whose size depends only on the
-templates, and summed into log odds. Where a family wins with enough calibrated probability, the
-paragraph is compared with that family's templates, and only a close one confirms the prediction.
+templates, and summed into log odds. Where a family beats the unknown class with enough calibrated
+probability, its templates are laid along the paragraph, and only one whose words stand there in
+order, close together and not negated confirms the prediction.
 Hard-wrapped text spreads a notice over several lines, so lines are also scored together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertwine.llm.corpus import bounded_sample, literal_table
-from papertwine.llm.license_model import LicenseModel, train
-from papertwine.llm.license_templates import UNKNOWN, Template, standard_templates
+from papertwine.llm.license_model import LicenseModel, template_words, train
+from papertwine.llm.license_templates import (
+    NEGATIONS,
+    PROPRIETARY,
+    UNKNOWN,
+    Template,
+    standard_templates,
+)
 from papertwine.runtime import with_column_once
 
 LINE_BREAK = "\n"
 BLANK_LINE = r"\n\s*\n"
 
+# How many words an n-gram of a template may lie from its place.
+SLACK_WORDS = 2
+
+_SPAN = ["doc_id", "paragraph_no", "n_paragraphs", "wording"]
 _TEMPLATES = (
-    "family STRING,"
-    " templates ARRAY<STRUCT<text: STRING, grams: ARRAY<STRUCT<feature: INT, share: DOUBLE>>>>"
+    "family STRING, templates ARRAY<STRUCT<text: STRING, words: ARRAY<STRING>,"
+    " pairs: ARRAY<STRING>, grams: ARRAY<STRUCT<feature: INT, gram: STRING, place: INT,"
+    " size: INT, share: DOUBLE>>>>"
 )
-_BEST_TEMPLATE = """array_max(transform(templates, template -> struct(
-    round(aggregate(
-        template.grams, 0D,
-        (total, gram) -> total + if(array_contains(features, gram.feature), gram.share, 0)
-    ), 9) AS similarity,
-    size(template.grams) AS length,
-    template.text
-)))"""
 
 
 def fit_licenses(
@@ -62,10 +67,12 @@ def find_notices(
 ) -> DataFrame:
     """A row for every paragraph that the classifier gives to a family.
 
-    It has ``doc_id``, ``paragraph_no`` (from 0), ``family``, ``probability``, the closest
-    ``template``, its ``similarity`` (the share of it that the paragraph holds) and whether that
-    has ``confirmed`` the family. Null and empty texts have no notices, repeated rows count once,
-    and other columns are ignored.
+    It has ``doc_id``, ``paragraph_no`` (from 0), ``family``, its ``probability`` against unknown,
+    and whether it is ``confirmed``. If so, it also has the closest ``template``, its ``similarity``
+    (the share of it that stands there) and the number of its n-grams ``matched``. A paragraph can
+    confirm several families, but each stretch of it only the one that fits best; without any, its
+    likeliest family is listed. Null and empty texts have no notices, repeated rows count once, and
+    other columns are ignored. A task holds the words of one text at a time.
 
     Where paragraphs are lines, those between two wordless lines are also scored as one, and so are
     those that break within a template's wording. Such a span has a row only if it is confirmed,
@@ -74,8 +81,10 @@ def find_notices(
     if min_probability < 0.5:
         raise ValueError("min_probability must be at least 0.5")
     spark = docs.sparkSession
-    rows = ((feature, *entry) for feature, entry in enumerate(model.weights.items()))
-    weights = literal_table(spark, rows, "feature INT, gram STRING, odds ARRAY<DOUBLE>")
+    telling = _telling_grams(model, min_similarity)
+    rows = ((n, *entry, entry[0] in telling) for n, entry in enumerate(model.weights.items()))
+    schema = "feature INT, gram STRING, odds ARRAY<DOUBLE>, is_telling BOOLEAN"
+    weights = literal_table(spark, rows, schema)
     words = F.col("words")
     following = F.slice(words, 2, F.size(words))
     bigrams = F.zip_with(words, following, lambda first, second: F.concat_ws(" ", first, second))
@@ -88,41 +97,59 @@ def find_notices(
         .select("*", F.xxhash64(words).alias("wording"))
         .withColumn("gram", F.explode_outer(F.array_union(words, bigrams)))
         .join(F.broadcast(weights), "gram")
-        .groupBy("doc_id", "paragraph_no", "n_paragraphs", "wording")
-        .agg(F.array(*odds).alias("odds"), F.collect_set("feature").alias("features"))
-        .withColumn("best", F.array_max("odds"))
+        # Only the few spans that could be confirmed take their words through the shuffle.
+        .withColumn("words", F.when(F.col("is_telling"), words))
+        .groupBy(_SPAN)
+        .agg(
+            F.array(*odds).alias("odds"),
+            F.collect_set("feature").alias("features"),
+            F.any_value("words", True).alias("words"),
+        )
     )
-    family = F.element_at(F.lit(model.families), F.expr("int(array_position(odds, best))"))
-    probability = F.expr("1 / aggregate(odds, exp(-best), (total, x) -> total + exp(x - best))")
-    return (
-        scored.withColumns({"family": family, "probability": F.round(probability, 9)})
+    predicted = (
+        scored.where(F.array_max("odds") >= 0)
+        .select("*", F.inline(F.arrays_zip(F.lit(model.families), "odds")).alias("family", "own"))
+        .withColumn("probability", F.round(1 / (1 + F.exp(-F.col("own"))), 9))
         .where(F.col("probability") >= min_probability)
         .join(F.broadcast(literal_table(spark, _template_rows(model), _TEMPLATES)), "family")
-        .withColumn("closest", F.expr(_BEST_TEMPLATE))
+    )
+    fits = predicted.select(
+        *_SPAN, "family", "own", "probability", F.inline_outer(_alignments(min_similarity))
+    )
+    fit = F.struct("similarity", "matched", "own", "family", "template")
+    in_span = Window.partitionBy(_SPAN)
+    same_stretch = in_span.orderBy("end").rangeBetween(-2 * SLACK_WORDS, 2 * SLACK_WORDS)
+    return (
+        fits.withColumns({"rival": F.max(fit).over(same_stretch), "best": F.max(fit).over(in_span)})
+        .withColumn("confirmed", F.isnotnull("similarity"))
+        .where(F.when(F.col("confirmed"), F.col("rival")).otherwise(F.col("best")) == fit)
+        .where("n_paragraphs = 1 OR confirmed")
+        .groupBy(*_SPAN, "family", "probability", "confirmed")
+        .agg(F.max(fit).alias("fit"))
         .select(
-            "doc_id",
-            "paragraph_no",
-            "n_paragraphs",
+            *_SPAN[:-1],
             "family",
             "probability",
-            F.col("closest.text").alias("template"),
-            "closest.similarity",
-            (F.col("closest.similarity") >= min_similarity).alias("confirmed"),
+            "fit.template",
+            "fit.similarity",
+            "fit.matched",
+            "confirmed",
         )
-        .where("n_paragraphs = 1 OR confirmed")
     )
 
 
 def licenses_by_document(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """One row for every ``doc_id`` of ``docs``, null included, from :func:`find_notices`.
 
-    ``license`` is the family of its likeliest confirmed notice, the earlier one in a tie, with
-    that notice's ``probability`` and ``similarity``; without one it is ``unknown`` and they are
-    null. ``families`` lists all confirmed families, and ``n_unconfirmed`` counts the predictions
-    that no template bore out.
+    ``license`` is the family of its longest confirmed notice, with that notice's ``probability``
+    and ``similarity``; without one it is ``unknown`` and they are null. Any grant of rights goes
+    before their reservation, and a tie goes to the closer, then the earlier notice. ``families``
+    lists all confirmed families, and ``n_unconfirmed`` counts the predictions that no template bore
+    out. No rows give no rows.
     """
     confirmed = F.col("confirmed")
-    rank = F.struct("probability", -F.col("paragraph_no"), "family", "similarity")
+    order = F.col("family") != PROPRIETARY, "matched", "similarity", -F.col("paragraph_no")
+    rank = F.struct(*order, "probability", "family")
     return (
         docs.select("doc_id")
         .unionByName(notices.drop("template"), allowMissingColumns=True)
@@ -143,6 +170,64 @@ def licenses_by_document(docs: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def _alignments(min_similarity: float) -> Column:
+    """Every place in ``words`` at which enough of one of the ``templates`` stands."""
+    words = F.col("words")
+
+    def share(grams: Column) -> Column:
+        return F.round(F.aggregate(grams["share"], F.lit(0.0), lambda a, b: a + b), 9)
+
+    def stretch(first: Column, end: Column) -> Column:
+        first = F.greatest(first, F.lit(0))
+        return F.slice(words, first + 1, F.greatest(end - first, F.lit(0)))
+
+    def starts(template: Column) -> Column:
+        def start(word: Column, place: Column) -> Column:
+            pair = F.concat(word, F.lit(" "), F.get(words, place + 1))
+            number = F.array_position(template["pairs"], pair).cast("int")
+            return F.when(number > 0, place + 1 - number)
+
+        return F.array_distinct(F.filter(F.transform(words, start), lambda n: n.isNotNull()))
+
+    def laid_at(template: Column, start: Column) -> Column:
+        def is_in_place(gram: Column) -> Column:
+            place = start + gram["place"]
+            near = stretch(place - SLACK_WORDS, place + gram["size"] + SLACK_WORDS)
+            return F.concat_ws(" ", F.lit(""), near, F.lit("")).contains(gram["gram"])
+
+        found, size = F.filter(template["grams"], is_in_place), F.size(template["words"])
+        lead_in = stretch(start - SLACK_WORDS, start + F.shiftright(size, 1))
+        is_negated = F.arrays_overlap(F.array_except(lead_in, template["words"]), F.lit(NEGATIONS))
+        return F.struct(
+            F.when(~is_negated, share(found)).alias("similarity"),
+            F.size(found).alias("matched"),
+            (start + size).alias("end"),
+            template["text"].alias("template"),
+        )
+
+    def may_fit(template: Column) -> Column:
+        held = F.filter(template["grams"], lambda gram: F.array_contains("features", gram.feature))
+        return share(held) >= min_similarity
+
+    tried = F.transform(
+        F.filter("templates", may_fit),
+        lambda template: F.transform(starts(template), lambda start: laid_at(template, start)),
+    )
+    return F.filter(F.flatten(tried), lambda fit: fit["similarity"] >= min_similarity)
+
+
+def _telling_grams(model: LicenseModel, min_similarity: float) -> set[str]:
+    """The longest n-grams of each template, without all of which it cannot be confirmed."""
+    telling = set()
+    for shares in model.templates.values():
+        remaining = 1.0
+        for gram in sorted(shares, key=len, reverse=True):
+            if remaining > min_similarity - 1e-9:
+                telling.add(gram)
+            remaining -= shares[gram]
+    return telling
+
+
 def _spans(docs: DataFrame, model: LicenseModel, paragraph_break: str) -> DataFrame:
     """``doc_id, paragraph_no, n_paragraphs, words`` for all that is scored as one."""
     lines = F.col("lines")
@@ -193,6 +278,18 @@ def _template_rows(model: LicenseModel) -> list[tuple[str, list[dict]]]:
     features = {gram: feature for feature, gram in enumerate(model.weights)}
     by_family = {family: [] for family in model.families}
     for template, shares in model.templates.items():
-        grams = [{"feature": features[gram], "share": share} for gram, share in shares.items()]
-        by_family[template.family].append({"text": template.text, "grams": grams})
+        words = template_words(template.text)
+        pairs = list(map(" ".join, pairwise(words)))
+        grams = [
+            {
+                "feature": features[gram],
+                "gram": f" {gram} ",
+                "place": (pairs if " " in gram else words).index(gram),
+                "size": len(gram.split()),
+                "share": share,
+            }
+            for gram, share in shares.items()
+        ]
+        row = {"text": template.text, "words": words, "pairs": pairs, "grams": grams}
+        by_family[template.family].append(row)
     return list(by_family.items())

@@ -3,11 +3,13 @@
 import functools
 import re
 import textwrap
+from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from papertwine.llm.corpus import read
-from papertwine.llm.license_model import train
+from papertwine.llm.license_model import template_words, train
 from papertwine.llm.license_templates import WORDINGS, standard_templates
 from papertwine.llm.licenses import BLANK_LINE, find_notices, fit_licenses, licenses_by_document
 from papertwine.llm.queries import document_licenses
@@ -47,6 +49,36 @@ def test_unseen_wordings(spark):
     assert [row.license for row in sorted(found)] == [family for family, _ in UNSEEN]
 
 
+def test_only_a_notice_that_stands_there_in_order_is_confirmed(spark):
+    mit, apache = "Released under the MIT License.", "the Apache License, Version 2.0."
+    scattered = "The prisoner was released under the amnesty.\nShe then joined the MIT faculty.\n"
+    cases = [
+        (f"{scattered}Her driving license had expired.", "unknown", []),
+        ("It protects all rights of citizens.\nWater rights reserved for us stay.", "unknown", []),
+        ("This code is not released under the MIT License.", "unknown", []),
+        (f"Copyright (c) 2020 Ada. All rights reserved.\n{mit}", "MIT", ["MIT", "proprietary"]),
+        (f"{mit} Bundled fonts are licensed under {apache}", "Apache", ["Apache", "MIT"]),
+        (f"See the GNU General Public License, version 2.\n\n{WORDINGS['LGPL'][0]}", "LGPL", None),
+        ("Released under the GNU AGPL v3.\n\nReleased under the GNU LGPL v3.", "AGPL", None),
+        ("Released under the GNU LGPL v3.\n\nReleased under the GNU AGPL v3.", "LGPL", None),
+    ]
+    found = sorted(scan(documents(spark, [(n, case[0]) for n, case in enumerate(cases)])))
+    assert [row.license for row in found] == [case[1] for case in cases]
+    assert [row.families for row in found[:5]] == [case[2] for case in cases[:5]]
+
+
+def test_probabilities_equal_the_regression_in_plain_python(spark):
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(UNSEEN)])
+    notices = find_notices(docs, model()).collect()
+    assert len(notices) >= 11
+    for notice in notices:
+        words = template_words(UNSEEN[notice.doc_id][1])
+        family = model().families.index(notice.family)
+        grams = {*words, *map(" ".join, pairwise(words))} & model().weights.keys()
+        odds = model().biases[family] + sum(model().weights[gram][family] for gram in grams)
+        assert notice.probability == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-9)
+
+
 def test_no_paragraph_without_a_cue_can_favour_a_family():
     cues = set(model().cues)
     others = [odds for gram, odds in model().weights.items() if cues.isdisjoint(gram.split())]

@@ -81,24 +81,24 @@ def find_notices(
     if min_probability < 0.5:
         raise ValueError("min_probability must be at least 0.5")
     spark = docs.sparkSession
-    telling = _telling_grams(model, min_similarity)
-    rows = ((n, *entry, entry[0] in telling) for n, entry in enumerate(model.weights.items()))
-    schema = "feature INT, gram STRING, odds ARRAY<DOUBLE>, is_telling BOOLEAN"
-    weights = literal_table(spark, rows, schema)
+    rows = ((feature, *entry) for feature, entry in enumerate(model.weights.items()))
+    weights = literal_table(spark, rows, "feature INT, gram STRING, odds ARRAY<DOUBLE>")
     words = F.col("words")
     following = F.slice(words, 2, F.size(words))
     bigrams = F.zip_with(words, following, lambda first, second: F.concat_ws(" ", first, second))
+    weighted = F.filter(F.concat(words, bigrams), lambda gram: gram.isin(list(model.weights)))
+    telling = sorted(_telling_grams(model, min_similarity))
+    # Only the few spans that could be confirmed take their words along, with their first n-gram.
+    evidence = F.array(F.when(F.exists("grams", lambda gram: gram.isin(telling)), words))
     # Repeated rows fall into one group, so the sums are divided by the number of copies.
     copies = F.count("*") / F.size(F.collect_set("feature"))
     odds = [F.sum(F.col("odds")[k]) / copies + bias for k, bias in enumerate(model.biases)]
     scored = (
         _spans(docs, model, paragraph_break)
         .where(F.exists(words, lambda word: word.isin(model.cues)))
-        .select("*", F.xxhash64(words).alias("wording"))
-        .withColumn("gram", F.explode_outer(F.array_union(words, bigrams)))
+        .withColumns({"wording": F.xxhash64(words), "grams": F.array_distinct(weighted)})
+        .select(*_SPAN, F.inline_outer(F.arrays_zip("grams", evidence)).alias("gram", "words"))
         .join(F.broadcast(weights), "gram")
-        # Only the few spans that could be confirmed take their words through the shuffle.
-        .withColumn("words", F.when(F.col("is_telling"), words))
         .groupBy(_SPAN)
         .agg(
             F.array(*odds).alias("odds"),

@@ -12,7 +12,7 @@ from papertwine.metrics import TfidfCosine, get_metric
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
 from papertwine.operators.sides import is_left, other_side
 from papertwine.operators.text_join import signatures_of
-from papertwine.runtime import materialize, spread, together
+from papertwine.runtime import broadcast_if_small, materialize, small_frame, spread, together
 from papertwine.schema import PAPER_KEY, PAPERS
 from papertwine.sources.clustered import ClusteredTable
 
@@ -20,9 +20,10 @@ from papertwine.sources.clustered import ClusteredTable
 class PaperIndex:
     """The stacked papers of both sources, stored with the signatures of their texts.
 
-    Arrivals fetch just the signatures that they probe and the papers behind those, and a change
-    adds just its own. So no step signs, profiles or shuffles the papers that stand. Signatures of
-    texts that have gone lead nowhere, and are left out when the table is next compacted.
+    Arrivals fetch just the signatures that they probe. Each is stored with its text's sketch, so
+    papers that share one by chance are ruled out before they are fetched. A change adds just its
+    own signatures, and no step signs, profiles or shuffles the papers that stand. Signatures of
+    texts that have gone lead nowhere, and are left out when the table is next rewritten.
     """
 
     def __init__(
@@ -41,10 +42,11 @@ class PaperIndex:
         self._search = signatures_of(self._metric, rule.threshold)
         text_id = F.xxhash64("side", *rule.keys, rule.text())
         self.papers = ClusteredTable(spark, f"{folder}/papers", key, schema, hashed=text_id)
+        signed = self._signed(small_frame(spark, [], schema), "left")
         self.signatures = ClusteredTable(
             spark,
             f"{folder}/signatures",
-            schema="signature BIGINT, text_id BIGINT",
+            schema=", ".join(f"{name} {kind}" for name, kind in signed.dtypes),
             hashed=F.col("signature"),
         )
 
@@ -55,15 +57,19 @@ class PaperIndex:
 
     def upsert(self, papers: DataFrame) -> None:
         """Put ``papers`` in place of the rows with their keys. Doing it again does no harm."""
-        if self.signatures.is_fragmented():
+        if self.signatures.needs_rewrite():
             self.signatures.replace(self._signed(self.papers.read(), "left"))
         signed = self._signed(papers, "left")
         together(lambda: self.signatures.append(signed), lambda: self.papers.upsert(papers))
 
     def near(self, arrivals: DataFrame) -> DataFrame:
-        """The stored papers that share a signature with an arrival, and so all that match one."""
+        """The stored papers that are candidates for an arrival, and so all that match one."""
         probes = self._signed(arrivals.withColumn("side", other_side()), "right")
-        return materialize(self.papers.fetch(self.signatures.fetch(probes), "text_id"))
+        probes = materialize(probes.selectExpr("signature AS probed", "sketch AS probe").distinct())
+        is_candidate = F.expr("signature = probed") & self._search.plausible("sketch", "probe")
+        postings = self.signatures.fetch(probes, "probed")
+        candidates = postings.join(broadcast_if_small(probes), is_candidate, "left_semi")
+        return materialize(self.papers.fetch(candidates, "text_id"))
 
     def match(self, arrivals: DataFrame, keep: Sequence[str] = ("paper_id",)) -> DataFrame:
         """:func:`match_arrivals` against the stored papers."""
@@ -76,6 +82,7 @@ class PaperIndex:
         return signed.select(
             F.xxhash64(*block, "signature").alias("signature"),
             F.xxhash64(*block, "text").alias("text_id"),
+            "sketch",
         )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from papertwine.operators.arrivals import PaperIndex, by_source
 from papertwine.operators.entities import resolve_entities
 from papertwine.operators.matching import EDIT_RULE, MatchRule, best_per_pair, match_ids
 from papertwine.operators.sides import split_sides, stack_sides
+from papertwine.operators.skew import lookup
 from papertwine.plans.catalog import VERSIONED_PAPERS, StoredCatalog
-from papertwine.runtime import broadcast_if_small, has_rows, materialize, together, union_all
+from papertwine.runtime import has_rows, materialize, together, union_all
 from papertwine.schema import PAIR_KEY, PAPER_COLUMNS, PAPER_KEY, SIDES
+from papertwine.sources.clustered import ClusteredTable
 from papertwine.sources.store import Table
 
 
@@ -60,25 +63,30 @@ class CatalogView(ABC):
 
 
 class StoredMatches(CatalogView):
-    """The table ``matches`` of ``left_id, right_id, similarity``."""
+    """The table ``matches`` of ``left_id, right_id, similarity``, to be fetched by either id."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: MatchRule = EDIT_RULE) -> None:
         super().__init__(spark, folder, rule)
         schema = "left_id STRING, right_id STRING, similarity DOUBLE"
-        self.matches = Table(spark, f"{folder}/matches", PAIR_KEY, schema)
+        by_left, by_right = map(F.xxhash64, PAIR_KEY)
+        self.matches = ClusteredTable(
+            spark, f"{folder}/matches", PAIR_KEY, schema, hashed=by_left, also_hashed=by_right
+        )
 
     def _build(self, left: DataFrame, right: DataFrame) -> None:
         self.matches.replace(match_ids(left, right, self.rule))
 
     def _follow(self, changed: DataFrame) -> None:
-        fresh = best_per_pair(by_source(self.index.match(changed), "id"))
-        stored = self.matches.read()
-
-        def touching(side: str) -> DataFrame:
-            ids = changed.where(F.col("side") == side).selectExpr(f"paper_id AS {side}_id")
-            return _among(stored, ids)
-
-        outcomes = materialize(match_changes(union_all(map(touching, SIDES)).distinct(), fresh))
+        lefts, rights = (
+            changed.where(F.col("side") == side).selectExpr(f"paper_id AS {side}_id")
+            for side in SIDES
+        )
+        fresh, *stored = together(
+            lambda: best_per_pair(by_source(self.index.match(changed), "id")),
+            lambda: _fetched(self.matches.fetch, lefts),
+            lambda: _fetched(self.matches.fetch_by_other, rights),
+        )
+        outcomes = materialize(match_changes(union_all(stored).distinct(), fresh))
         self.matches.upsert(
             outcomes.where("outcome IN ('added', 'rescored')").selectExpr(
                 *PAIR_KEY, "new_similarity AS similarity"
@@ -88,7 +96,7 @@ class StoredMatches(CatalogView):
 
 
 class StoredEntities(CatalogView):
-    """The table ``assignment`` of ``side, paper_id, entity_id``.
+    """The table ``assignment`` of ``side, paper_id, entity_id``, fetched by paper or by entity.
 
     An entity can split only if it has a changed paper, and merge only with one that a changed
     paper comes near. Just those are resolved again, so no links have to be stored.
@@ -97,16 +105,23 @@ class StoredEntities(CatalogView):
     def __init__(self, spark: SparkSession, folder: str, rule: MatchRule = EDIT_RULE) -> None:
         super().__init__(spark, folder, rule)
         assignment = "side STRING, paper_id STRING, entity_id STRING"
-        self.assignment = Table(spark, f"{folder}/assignment", PAPER_KEY, assignment)
+        self.assignment = ClusteredTable(
+            spark,
+            f"{folder}/assignment",
+            PAPER_KEY,
+            assignment,
+            hashed=F.xxhash64(*PAPER_KEY),
+            also_hashed=F.xxhash64("entity_id"),
+        )
 
     def _build(self, left: DataFrame, right: DataFrame) -> None:
         self.assignment.replace(resolve_entities(left, right, self.rule).drop("entity_size"))
 
     def _follow(self, changed: DataFrame) -> None:
-        key, stored = list(PAPER_KEY), self.assignment.read()
+        key, stored = list(PAPER_KEY), self.assignment
         touched = changed.select(key).union(self.index.near(changed).select(key))
-        entities = materialize(_among(stored, touched).select("entity_id").distinct())
-        members = materialize(_among(stored, entities))
+        entities = materialize(_fetched(stored.fetch, touched).select("entity_id").distinct())
+        members = materialize(_fetched(stored.fetch_by_other, entities))
         unchanged = members.join(changed, key, "left_anti")
         standing = self.catalog.table.fetch(unchanged).join(unchanged, key, "left_semi")
         papers = materialize(standing.select(changed.columns).unionByName(changed))
@@ -114,8 +129,10 @@ class StoredEntities(CatalogView):
         self.assignment.upsert(resolved.join(members, resolved.columns, "left_anti"))
 
 
-def _among(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return stored.join(broadcast_if_small(keys), keys.columns, "left_semi").select(stored.columns)
+def _fetched(fetch: Callable[[DataFrame], DataFrame], keys: DataFrame) -> DataFrame:
+    """The stored rows with these ``keys``, without any that merely share a hash with one."""
+    rows = fetch(keys)
+    return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
 
 
 def match_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,53 +1,98 @@
-"""Stored tables from which a few rows can be fetched without reading or shuffling the others."""
+"""Stored tables from which a few rows can be fetched without reading or shuffling the others.
+
+Rows are range-partitioned and sorted by a 64-bit hash, and written in small pages. Parquet keeps
+the least and greatest value of every row group and page, so a hash leads to one file of a commit,
+and there to one page. What a fetch decodes is bounded by the hashes it asks for, not by the table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.runtime import MAX_BROADCAST_ROWS, materialize
+from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, prefer_setting
 from papertwine.sources.store import Table
 
-BUCKETS = 1 << 16
-ROW_GROUP_BYTES = 1 << 20
-# With more buckets wanted than this, hardly any row group could be skipped.
-MAX_LISTED_BUCKETS = 4096
+PAGE_ROWS = 128
+ROW_GROUP_BYTES = 8 << 20
+# Listing a hash in a scan's filter costs about as much as scanning this many bytes.
+BYTES_PER_LISTED_HASH = 16 << 10
+# The most hashes that go through the driver into a filter. More are joined to the whole table.
+MAX_LISTED_HASHES = 200_000
 # A hash takes a fraction of the room of the short rows that the usual limit is meant for.
 MAX_BROADCAST_HASHES = 4 * MAX_BROADCAST_ROWS
 
+# Parquet tests the values of an IN list one by one up to this length, and beyond it only their span.
+_EXACT_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_EXACT_LIST_LENGTH = 128
+_FILING = ("_copy", "_hash")
+
 
 @dataclass(frozen=True)
 class ClusteredTable(Table):
-    """A table with a ``schema`` whose row groups are sorted by ``hashed``, a 64-bit hash."""
+    """A table with a ``schema`` that is sorted by ``hashed``, a 64-bit hash of its rows.
+
+    With ``also_hashed``, every commit holds its rows a second time in the order of that hash. They
+    can then be fetched by either, and no stop can leave the two orders in disagreement.
+    """
 
     hashed: Column = field(kw_only=True, compare=False)
+    also_hashed: Column | None = field(default=None, kw_only=True, compare=False)
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "schema", f"{self.schema}, _hash BIGINT, _bucket INT")
+        object.__setattr__(self, "schema", f"{self.schema}, _copy INT, _hash BIGINT")
         self.options.setdefault("parquet.block.size", str(ROW_GROUP_BYTES))
+        self.options.setdefault("parquet.page.row.count.limit", str(PAGE_ROWS))
+        # A single page could not be decoded without its row group's whole dictionary.
+        self.options.setdefault("parquet.enable.dictionary", "false")
 
     def read(self) -> DataFrame:
-        return super().read().drop("_hash", "_bucket")
+        return self._filed(0).drop(*_FILING)
 
     def fetch(self, wanted: DataFrame, hashed: Column | str | None = None) -> DataFrame:
         """The rows whose hash some row of ``wanted`` has, by default under the same expression."""
-        hashes = wanted.select(self.hashed if hashed is None else hashed).toDF("_hash")
-        hashes = materialize(hashes.distinct())
-        listed = F.slice(F.collect_set(_bucket()), 1, MAX_LISTED_BUCKETS + 1)
-        count, buckets = hashes.agg(F.count("*"), listed).first()
-        rows = super().read()
-        if len(buckets) <= MAX_LISTED_BUCKETS:
-            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return self._fetch(0, wanted.select(self.hashed if hashed is None else hashed))
+
+    def fetch_by_other(self, wanted: DataFrame) -> DataFrame:
+        """:meth:`fetch` under ``also_hashed``."""
+        if self.also_hashed is None:
+            raise ValueError("this table is stored in one order only")
+        return self._fetch(1, wanted.select(self.also_hashed))
+
+    def _fetch(self, copy: int, hashes: DataFrame) -> DataFrame:
+        hashes = materialize(hashes.toDF("_hash").dropna().distinct())
+        rows, count = self._filed(copy), hashes.count()
+        if count <= min(MAX_LISTED_HASHES, self.size() // BYTES_PER_LISTED_HASH):
+            prefer_setting(self.spark, _EXACT_LIST_SETTING, str(_EXACT_LIST_LENGTH))
+            listed = sorted(hashes.toArrow()["_hash"].to_pylist())
+            return rows.where(_is_among(listed)).drop(*_FILING)
         hashes = hashes.hint("broadcast" if count <= MAX_BROADCAST_HASHES else "merge")
-        return rows.join(hashes, "_hash", "left_semi").drop("_hash", "_bucket")
+        return rows.join(hashes, "_hash", "left_semi").drop(*_FILING)
+
+    def _filed(self, copy: int) -> DataFrame:
+        rows = super().read()
+        return rows if self.also_hashed is None else rows.where(F.col("_copy") == copy)
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        rows = rows.withColumn("_hash", self.hashed).withColumn("_bucket", _bucket())
-        clustered = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
-        super()._commit(clustered, kind, label)
+        if "_hash" not in rows.columns:
+            hashes = [hashed for hashed in (self.hashed, self.also_hashed) if hashed is not None]
+            # Choosing the ranges takes a pass of its own, and the rows may be costly to compute.
+            rows = materialize(rows).select("*", F.posexplode(F.array(hashes)).alias(*_FILING))
+        # The last key lets the rows of one frequent hash fill several ranges.
+        ranges = rows.repartitionByRange(*_FILING, F.xxhash64(*rows.columns))
+        super()._commit(ranges.sortWithinPartitions(*_FILING), kind, label)
+
 
+def _is_among(hashes: Sequence[int]) -> str:
+    """A test for the sorted ``hashes`` that halves them until a short list is left.
 
-def _bucket() -> Column:
-    return F.pmod("_hash", F.lit(BUCKETS)).cast("int")
+    Parquet follows the same comparisons, so each row group looks only at the lists in its range.
+    """
+    if len(hashes) <= _EXACT_LIST_LENGTH:
+        return f"_hash IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
+    half = len(hashes) // 2
+    lower, upper = _is_among(hashes[:half]), _is_among(hashes[half:])
+    return f"(_hash < {hashes[half]}L AND {lower} OR _hash >= {hashes[half]}L AND {upper})"

@@ -3,7 +3,8 @@
 A table is a folder of numbered *commits*, each an ordinary Spark output folder. A commit counts
 once Spark has marked it ``_SUCCESS``, and it is never changed or deleted afterwards. Replacing a
 table adds a full commit, which hides all earlier ones; appending and upserting add a commit that
-holds only the change. Commits before the last full one can be expired at any time.
+holds only the change. Many small changes are merged into one commit, which hides them but leaves
+the full one alone. Commits before the last full one can be expired at any time.
 """
 
 from __future__ import annotations
@@ -18,20 +19,27 @@ from pyspark.sql import functions as F
 
 from papertwine.runtime import hadoop_path
 
-# A change that finds more than this many commits folds them into a new full commit.
+# A change that finds more than this many commits first folds the earlier changes into one.
 MAX_CHANGE_COMMITS = 16
+# The full commit is rewritten along with them only once they have this share of its bytes.
+REWRITE_SHARE = 1 / 16
 
-_COMMIT_NAME = re.compile(r"(\d{8})-(full|change)(?:-(.+))?")
+_COMMIT_NAME = re.compile(r"(\d{8})-(full|merged|change)(?:-(.+))?")
 
 
 class Commit(NamedTuple):
     """One write to a table."""
 
     number: int
-    is_full: bool
+    kind: str
     label: str | None
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        """Whether it holds the whole table."""
+        return self.kind == "full"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,9 +70,21 @@ class Table:
         return any(map(self._is_finished, (c for c in self._started() if c.label == label)))
 
     def is_fragmented(self) -> bool:
-        """Whether the next change will first fold all commits into one."""
+        """Whether the next change will first fold the earlier ones into one commit."""
         return len(self._current()) > MAX_CHANGE_COMMITS
 
+    def needs_rewrite(self) -> bool:
+        """Whether those changes have grown so large that the whole table is folded in as well."""
+        commits = self._current()
+        if len(commits) <= MAX_CHANGE_COMMITS:
+            return False
+        full, changes = self._bytes(commits[:1]), self._bytes(commits[1:])
+        return not commits[0].is_full or changes >= REWRITE_SHARE * full
+
+    def size(self) -> int:
+        """The bytes of the files that make up the current content."""
+        return self._bytes(self._current())
+
     def folders(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
         return [commit.path for commit in self._current()]
@@ -112,8 +132,18 @@ class Table:
         self._write(change.withColumn("_commit", F.lit(self._next_number())), "change", label)
 
     def _compact(self) -> None:
-        if self.is_fragmented():
+        if not self.is_fragmented():
+            return
+        if self.needs_rewrite():
             self._commit(self.read(), "full", self.last_label())
+        else:
+            changes = self._current()[1:]
+            merged = self._latest_changes(changes) if self.key else self._load(changes)
+            self._commit(merged, "merged", self.last_label())
+
+    def _bytes(self, commits: Sequence[Commit]) -> int:
+        folders = (hadoop_path(self.spark, commit.path) for commit in commits)
+        return sum(system.getContentSummary(folder).getLength() for system, folder in folders)
 
     def _latest_changes(self, changes: Sequence[Commit]) -> DataFrame:
         rows = self._load(changes)
@@ -143,7 +173,8 @@ class Table:
     def _current(self) -> list[Commit]:
         commits = []
         for commit in self._finished_newest_first():
-            commits.append(commit)
+            if commit.is_full or not commits or commits[-1].kind != "merged":
+                commits.append(commit)
             if commit.is_full:
                 break
         return commits[::-1]
@@ -164,7 +195,7 @@ class Table:
         entries = file_system.listStatus(folder) if file_system.exists(folder) else []
         names = (_COMMIT_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
         return sorted(
-            Commit(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
+            Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}")
             for name in names
             if name
         )

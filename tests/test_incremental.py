@@ -3,7 +3,8 @@
 import pytest
 
 from papertwine import MatchRule
-from papertwine.operators.arrivals import PaperIndex
+from papertwine.operators.arrivals import PaperIndex, by_source
+from papertwine.operators.matching import best_per_pair, match_ids, with_fitted_metric
 from papertwine.operators.sides import stack_sides
 from papertwine.plans.catalog import StoredCatalog
 from papertwine.plans.incremental import StoredEntities, StoredMatches
@@ -78,6 +79,7 @@ def test_the_index_gives_only_papers_near_an_arrival_and_sheds_old_texts(
     spark, data_dirs, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(store, "MAX_CHANGE_COMMITS", 2)
+    monkeypatch.setattr(store, "REWRITE_SHARE", 0)
     index = PaperIndex(spark, str(tmp_path))
     index.replace(stack_sides(*read_catalogs(spark, data_dirs["small"])))
     texts = index.signatures.read().select("text_id").distinct().count()
@@ -89,6 +91,29 @@ def test_the_index_gives_only_papers_near_an_arrival_and_sheds_old_texts(
     assert index.signatures.read().select("text_id").distinct().count() == texts + 2
 
 
+def test_papers_that_only_open_like_an_arrival_are_not_fetched(spark, tmp_path):
+    endings = ["on joins over streams of records", "without any bulky fuzzy wax mock", "of it all"]
+    standing = [Paper(str(n), f"A short survey {ending}", "") for n, ending in enumerate(endings)]
+    index = PaperIndex(spark, str(tmp_path))
+    index.replace(stack_sides(papers(spark, standing), papers(spark, [])))
+    near = index.near(stack_sides(papers(spark, []), papers(spark, standing[:1])))
+    assert [row.paper_id for row in near.collect()] == ["0"]
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [("levenshtein", 0.8), ("char_jaccard", 0.9), ("token_jaccard", 0.7), ("tfidf", 0.8)],
+    ids=str,
+)
+def test_the_index_loses_no_match_under_any_metric(spark, tmp_path, rule):
+    left, right = (papers(spark, rows) for rows in made_up.catalogs())
+    rule = with_fitted_metric(MatchRule(*rule), left, right)
+    index = PaperIndex(spark, str(tmp_path), rule)
+    index.replace(stack_sides(left, right))
+    found = by_source(index.match(stack_sides(left.limit(0), right)), "id")
+    assert_same_rows(best_per_pair(found), match_ids(left, right, rule))
+
+
 def test_scores_that_drift_with_the_corpus_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="fixed model"):
         StoredMatches(spark, str(tmp_path), MatchRule("tfidf"))

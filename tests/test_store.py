@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from papertwine.runtime import small_frame
-from papertwine.sources import store
-from papertwine.sources.clustered import ClusteredTable
+from papertwine.sources import clustered, store
+from papertwine.sources.clustered import PAGE_ROWS, ClusteredTable
 from papertwine.sources.store import Table
-from tests.support import assert_same_rows, files_in
+from tests.support import assert_same_rows, files_in, stop_before_writing
 
 SCHEMA = "k STRING, v INT"
 
@@ -17,6 +17,21 @@ def rows(spark):
     return lambda *values: small_frame(spark, values, SCHEMA)
 
 
+def numbers(spark, count):
+    return spark.range(count).selectExpr("string(id) AS k", "int(id) AS v")
+
+
+def decoded_rows(collected):
+    """The rows that the Parquet scans gave when this frame was collected."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+    )
+
+
 def test_a_table_that_was_never_written(spark, tmp_path):
     assert Table(spark, str(tmp_path / "new"), schema=SCHEMA).read().count() == 0
     with pytest.raises(FileNotFoundError):
@@ -68,10 +83,8 @@ def test_fetching_reads_a_small_part_and_shuffles_nothing(spark, tmp_path, rows,
     table.upsert(rows(("7", -7)), deleted=rows(("8", 0)))
     fetched = table.fetch(rows(("7", 0), ("8", 0), ("9", 0)))
     assert sorted(fetched.collect()) == [("7", -7), ("9", 9)]
+    assert decoded_rows(fetched) < 5 * PAGE_ROWS
     plan = fetched._jdf.queryExecution().executedPlan()
-    leaves = map(plan.collectLeaves().apply, range(plan.collectLeaves().size()))
-    scans = [leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
-    assert sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 200_000
     assert "Exchange hashpartitioning" not in plan.toString()
     assert table.fetch(rows()).collect() == []
 
@@ -90,3 +103,66 @@ def test_upserts_replace_and_delete_by_key_across_compactions(
     table.upsert(rows(("a", None)))
     assert_same_rows(table.read(), [("a", None), ("b", 4), ("c", 1), ("c", 1)])
     assert len(table.folders()) == 2
+
+
+@pytest.mark.parametrize("stored", [300_000, 3_000_000])
+def test_a_thousand_keys_cost_a_page_each_at_any_size(
+    spark, tmp_path, configure, monkeypatch, stored
+):
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(clustered, "BYTES_PER_LISTED_HASH", 1)
+    table = ClusteredTable(spark, str(tmp_path), ["k"], SCHEMA, hashed=F.xxhash64("k"))
+    table.replace(numbers(spark, stored))
+    fetched = table.fetch(numbers(spark, 1000))
+    assert sorted(row.v for row in fetched.collect()) == list(range(1000))
+    assert decoded_rows(fetched) <= 1000 * PAGE_ROWS
+
+
+def test_the_rows_of_one_hash_are_written_by_several_tasks(spark, tmp_path, rows, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    table = ClusteredTable(spark, str(tmp_path), schema=SCHEMA, hashed=F.xxhash64("k"))
+    table.replace(numbers(spark, 9000).withColumn("k", F.lit("hot")))
+    files = spark.read.parquet(*table.folders()).groupBy(F.col("_metadata.file_name")).count()
+    assert max(row["count"] for row in files.collect()) < 4500
+    assert table.fetch(rows(("hot", 0))).count() == 9000
+
+
+@pytest.mark.parametrize("bytes_per_hash", [1, 10**9], ids=["listed", "joined"])
+def test_both_orders_follow_upserts_and_merges(spark, tmp_path, rows, monkeypatch, bytes_per_hash):
+    monkeypatch.setattr(clustered, "BYTES_PER_LISTED_HASH", bytes_per_hash)
+    monkeypatch.setattr(store, "MAX_CHANGE_COMMITS", 2)
+    monkeypatch.setattr(store, "REWRITE_SHARE", 100)
+    hashes = {"hashed": F.xxhash64("k"), "also_hashed": F.xxhash64("v")}
+    table = ClusteredTable(spark, str(tmp_path), ["k"], SCHEMA, **hashes)
+    table.replace(rows(("a", 1), ("b", 1), ("c", 1), ("d", None)))
+    table.upsert(rows(("a", 2)), deleted=rows(("b", 0)))
+    table.upsert(rows(("a", 3), ("e", 1)))
+    table.upsert(rows(("f", 3)))
+    assert_same_rows(table.read(), [("a", 3), ("c", 1), ("d", None), ("e", 1), ("f", 3)])
+    assert_same_rows(table.fetch(rows(("a", 0), ("b", 0), ("b", 0))), [("a", 3)])
+    by_value = table.fetch_by_other(rows(("", 1), ("", 2), ("", None)))
+    assert_same_rows(by_value, [("c", 1), ("d", None), ("e", 1)])
+
+
+@pytest.mark.parametrize("key", [(), ("k",)], ids=["appends", "upserts"])
+def test_small_changes_are_merged_without_rewriting_the_table(
+    spark, tmp_path, rows, monkeypatch, key
+):
+    monkeypatch.setattr(store, "MAX_CHANGE_COMMITS", 2)
+    table = Table(spark, str(tmp_path), key, SCHEMA)
+    write = table.upsert if key else table.append
+    table.replace(numbers(spark, 50_000))
+    (full,) = table.folders()
+    for label in "abc":
+        write(rows((label, -1)), label=label)
+    with stop_before_writing(table):
+        write(rows(("d", -1)), label="d")
+    for label in "cd":
+        write(rows((label, -1)), label=label)
+    assert table.folders()[0] == full and len(table.folders()) == 3
+    assert_same_rows(table.read().where("v < 0"), [(label, -1) for label in "abcd"])
+
+    write(numbers(spark, 60_000).where("v >= 50000"))
+    write(rows(("e", -1)))
+    assert table.folders()[0] != full
+    assert table.read().count() == 60_005

@@ -5,7 +5,8 @@ Mentions with one key are the same person if their papers are the same, are link
 key of a co-author. That joins "Z. Muller" to "Zoë Müller" and keeps namesakes apart.
 
 No pair of papers is listed. Papers with the same keys are one *team*; all teams that share two
-keys are tied to the first of them, and linked papers are tied through their texts.
+keys are tied to the first of them, and linked papers are tied through their texts. In a large
+group of near copies, the texts that hold a key get only enough links to connect them.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from papertwine.functions.text import author_names, digest, without_accents
 from papertwine.operators.components import connected_components
 from papertwine.operators.entities import link_edges, paper_nodes
-from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts
-from papertwine.operators.sides import stack_sides
+from papertwine.operators.matching import EDIT_RULE, MatchRule, with_fitted_metric
+from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.skew import key_loads, lookup, plan_tiles, tiled_join
+from papertwine.operators.spanning import links_outside_crowds, spanning_links
 from papertwine.runtime import materialize, together, union_all
 from papertwine.schema import PAPER_KEY
 
@@ -42,8 +44,10 @@ def resolve_authors(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RU
     seats = materialize(_with_teams(mentions.select(*PAPER_KEY, "key").distinct()))
 
     def through_links() -> DataFrame:
-        links = link_edges(match_texts(left, right, rule), rule.keys)
-        return _link_ties(seats, paper_nodes(papers, rule).distinct(), links)
+        texts = paper_nodes(papers, rule).distinct()
+        holders = materialize(seats.join(texts, list(PAPER_KEY)).select("node", "key", "team"))
+        held = holders.select("node", "key").distinct()
+        return _link_ties(holders, _links_by_key(left, right, held, rule))
 
     ties = union_all(together(through_links, lambda: _co_author_ties(seats)))
     components = connected_components(materialize(ties))
@@ -89,11 +93,22 @@ def _co_author_ties(seats: DataFrame) -> DataFrame:
     )
 
 
-def _link_ties(seats: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
-    holders = materialize(seats.join(texts, list(PAPER_KEY)).select("node", "key", "team"))
-    held = holders.select("node", "key").distinct()
-    shared = lookup(links, held.toDF("left_node", "key"), ["left_node"])
+def _links_by_key(left: DataFrame, right: DataFrame, held: DataFrame, rule: MatchRule) -> DataFrame:
+    """``left_node, right_node, key``: links that connect the holders of each key as all would."""
+    rule = with_fitted_metric(rule, left, right)
+    links, crowds = links_outside_crowds(left, right, rule)
+    shared = lookup(link_edges(links, rule.keys), held.toDF("left_node", "key"), ["left_node"])
     shared = lookup(shared, held.toDF("right_node", "key"), ["right_node", "key"], "left_semi")
+    if crowds is None:
+        return shared
+    # A path through a text that lacks a key does not join its mentions, so each key is a block.
+    members = crowds.withColumn("node", digest("side", *rule.keys, "text")).join(held, "node")
+    by_key = MatchRule(rule.metric, rule.threshold, ("text",), (*rule.keys, "crowd_id", "key"), ())
+    within = spanning_links(*split_sides(materialize(members)), by_key)
+    return shared.unionByName(link_edges(within, rule.keys, "key"))
+
+
+def _link_ties(holders: DataFrame, shared: DataFrame) -> DataFrame:
     between = materialize(shared.select(_node("left_node"), _node("right_node")).toDF("a", "b"))
     linked = between.selectExpr("explode(array(a, b)) AS b").distinct()
     onto_texts = holders.select(_node("team").alias("a"), _node("node").alias("b"))

@@ -36,10 +36,10 @@ def paper_nodes(papers: DataFrame, rule: MatchRule) -> DataFrame:
     return rule.texts(papers, *PAPER_KEY).select(*PAPER_KEY, node.alias("node"))
 
 
-def link_edges(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Links between texts as ``left_node, right_node, similarity``."""
+def link_edges(links: DataFrame, keys: Sequence[str], *keep: str) -> DataFrame:
+    """Links between texts as ``left_node, right_node, similarity, *keep``."""
     nodes = [digest(F.lit(side), *keys, f"{side}_text").alias(f"{side}_node") for side in SIDES]
-    return links.select(*nodes, "similarity")
+    return links.select(*nodes, "similarity", *keep)
 
 
 def edges_among(edges: DataFrame, members: DataFrame) -> DataFrame:

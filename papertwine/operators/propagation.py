@@ -1,8 +1,14 @@
-"""Accepting weaker links on the evidence of authors whom stronger links have confirmed."""
+"""Accepting weaker links on the evidence of authors whom stronger links have confirmed.
+
+Only rows that share a name can be linked this way, and few rows of a year share one, so names are
+the signatures. The rows of a *prolific* name would make too many pairs. They are searched by the
+name together with the segments of their texts, which finds the same links.
+"""
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +20,20 @@ from papertwine.metrics.base import Signatures
 from papertwine.metrics.edit import EditSimilarity
 from papertwine.metrics.letter_counts import LetterCounts
 from papertwine.operators.matching import MatchRule, distinct_rows, match_rows
+from papertwine.operators.sides import is_left, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.operators.text_join import link_profiles, pair_rows, profile_texts
+from papertwine.operators.text_join import (
+    Profile,
+    find_candidates,
+    pair_rows,
+    profile_texts,
+    verify,
+)
 from papertwine.runtime import (
     broadcast_if_small,
     has_rows,
     materialize,
+    spread,
     together,
     union_all,
     work_folder,
@@ -28,22 +42,30 @@ from papertwine.runtime import (
 from papertwine.schema import PAIR_KEY
 from papertwine.sources.store import Table
 
+# A name is prolific in a year from this many texts on both sides. Below, a text has fewer partners
+# under the name than it would have segment signatures.
+PROLIFIC_TEXTS = 500
+
 _LINK_KEY = ["left_text_id", "right_text_id"]
 _TEXT_AND_AUTHORS = ("text", "authors")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _NameSignatures(Signatures):
-    """Only rows that share a name can be linked this way, so names are the signatures."""
+    """The names of a row, but for those that are ``prolific`` in its block."""
 
     threshold: float
+    prolific: DataFrame | None = None
     letters: LetterCounts = LetterCounts(depth=6)
 
     def sketch(self, profiles: DataFrame) -> DataFrame:
         return self.letters.sketch(profiles)
 
     def emit(self, profiles: DataFrame, side: str) -> DataFrame:
-        return profiles.withColumn("signature", F.explode(author_names("authors")))
+        named = _by_name(profiles)
+        if self.prolific is not None:
+            named = named.join(self.prolific, self.prolific.columns, "left_anti")
+        return named.withColumnRenamed("name", "signature")
 
     def plausible(self, left: str, right: str) -> Column:
         return self.letters.may_reach(left, right, self.threshold)
@@ -68,10 +90,10 @@ def propagate_by_authors(
 
     def weak_pairs() -> DataFrame:
         rows = [rule.texts(side, "paper_id", "authors") for side in (left, right)]
-        names = _NameSignatures(weak)
-        profiles = profile_texts(*rows, rule.keys, names, by=_TEXT_AND_AUTHORS)
-        links = link_profiles(
-            *profiles, rule.keys, names, EditSimilarity(), weak, by=_TEXT_AND_AUTHORS
+        profiles = profile_texts(*rows, rule.keys, _NameSignatures(weak), by=_TEXT_AND_AUTHORS)
+        pairs = _sharing_a_name(*profiles, rule.keys, weak)
+        links = materialize(
+            verify(pairs, *profiles, rule.keys, EditSimilarity(), weak, _TEXT_AND_AUTHORS)
         )
         return pair_rows(_spread_trust(links, strong), *rows, rule.keys, _TEXT_AND_AUTHORS)
 
@@ -83,6 +105,32 @@ def propagate_by_authors(
     )
 
 
+def _by_name(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("name", F.explode(author_names("authors")))
+
+
+def _sharing_a_name(left: Profile, right: Profile, on: Sequence[str], weak: float) -> DataFrame:
+    """The pairs of text ids that share a name and may reach ``weak``, once each."""
+    key = [*on, "name"]
+    on_both_sides = F.least(F.count_if(is_left()), F.count_if(~is_left())).alias("texts")
+    names = stack_sides(*(_by_name(own.texts).select(key) for own in (left, right)))
+    counted = names.groupBy(key).agg(on_both_sides)
+    prolific = materialize(counted.where(F.col("texts") >= PROLIFIC_TEXTS).select(key))
+    if not has_rows(prolific):
+        return find_candidates(left, right, on, _NameSignatures(weak)).select(_LINK_KEY)
+    prolific, segments = broadcast_if_small(prolific), EditSimilarity().signatures(weak)
+
+    def under_prolific_names(profile: Profile) -> Profile:
+        named = _by_name(profile.texts).join(prolific, key, "left_semi")
+        named = spread(named.select(*key, "text_id", "text"), "text_id", "name")
+        texts = materialize(segments.sketch(named))
+        return Profile(texts, *texts.agg(F.count("*"), F.sum(F.length("text"))).first())
+
+    ordinary = find_candidates(left, right, on, _NameSignatures(weak, prolific))
+    searched = find_candidates(*map(under_prolific_names, (left, right)), key, segments)
+    return spread(ordinary.unionByName(searched).select(_LINK_KEY), *_LINK_KEY).distinct()
+
+
 def _spread_trust(links: DataFrame, strong: float) -> DataFrame:
     """The weak ``links`` that get accepted, with their ``step``: a breadth-first search."""
     shared = F.array_intersect(author_names("left_authors"), author_names("right_authors"))

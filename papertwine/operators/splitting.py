@@ -42,6 +42,8 @@ from papertwine.schema import PAPER_KEY
 STOCK_TITLE_USES = 3
 # Two spellings are one venue if more than this share of the shorter one's words is in both.
 VENUE_OVERLAP = 0.7
+# Crowds whose best known links are about as close share a search, of at most this many.
+CORE_SEARCHES = 6
 
 _ROUNDING = 1e-6
 
@@ -106,9 +108,11 @@ def _crowd_cores(members: DataFrame, rule: MatchRule) -> DataFrame | None:
 
     # The strongest link is at least as close as the best one known, and few links are.
     known = materialize(strongest(links).select("component", "best.rank.similarity"))
+    span = F.lit(rule.threshold - _ROUNDING), F.lit(1 + _ROUNDING)
+    known = known.withColumn("level", F.width_bucket("similarity", *span, F.lit(CORE_SEARCHES)))
     closest = []
-    for (similarity,) in known.select("similarity").distinct().collect():
-        alike = known.where(F.col("similarity") == similarity)
+    for level, similarity in known.groupBy("level").agg(F.min("similarity")).collect():
+        alike = known.where(F.col("level") == level)
         sides = split_sides(crowds.join(broadcast_if_small(alike), "component", "left_semi"))
         threshold = max(similarity - _ROUNDING, rule.threshold)
         closest.append(match_texts(*sides, replace(rule, threshold=threshold)))

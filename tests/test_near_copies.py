@@ -1,12 +1,17 @@
 """Jobs that only count or pick among links store no more rows than there are texts."""
 
 import random
+import string
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule
-from papertwine.operators import nearest, spanning
+from papertwine.metrics.letter_counts import LetterCounts
+from papertwine.operators import nearest, propagation, spanning, splitting, text_join
+from papertwine.operators.authors import resolve_authors
 from papertwine.operators.coverage import count_matches
 from papertwine.operators.entities import audit_entities
 from papertwine.operators.matching import match_texts, searchable_texts
@@ -91,3 +96,54 @@ def test_the_nearest_partner_has_the_best_score(spark, rule):
             best[a.paper_id] = max(similarity, best.get(a.paper_id, 0))
     found = nearest_partner(papers(spark, left), papers(spark, right), rule)
     assert_same_rows(found.drop("right_id"), best.items())
+
+
+def test_an_author_of_many_near_copies_is_resolved_without_storing_their_links(spark, stored):
+    persons = resolve_authors(issues(spark), issues(spark)).groupBy("person_id", "mentions").count()
+    assert_same_rows(persons, [("left:000000:Bartholomew Quince", 2 * ISSUES, 2 * ISSUES)])
+    assert max(frame.count() for frame in stored) < 50 * ISSUES
+
+
+def test_near_copies_join_a_name_only_along_links_that_have_it(spark, monkeypatch):
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    lots, names = random.Random(0), ["Al Li", "Al Lu", "Bo Li", "A. Li", "Al Lo", None]
+    left, right = (
+        [paper._replace(authors=lots.choice(names)) for paper in variants(n)] for n in range(2)
+    )
+    found = resolve_authors(papers(spark, left), papers(spark, right))
+    assert_same_rows(found, brute_force.persons(left, right))
+
+
+def test_prolific_names_pass_trust_on_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "PROLIFIC_TEXTS", 3)
+    monkeypatch.setattr(propagation, "find_candidates", Mock(wraps=text_join.find_candidates))
+    left, right = made_up.catalogs()
+    found = propagation.propagate_by_authors(papers(spark, left), papers(spark, right))
+    assert_same_rows(found, brute_force.propagated_links(left, right))
+    assert propagation.find_candidates.call_count == 2
+
+
+def test_the_unlike_papers_of_a_prolific_name_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(LetterCounts, "may_reach", lambda *_: F.lit(True))
+    monkeypatch.setattr(propagation, "verify", Mock(wraps=text_join.verify))
+    lots, count = random.Random(0), propagation.PROLIFIC_TEXTS
+    titles = ("".join(lots.choices(string.ascii_letters, k=70)) for _ in range(count))
+    works = papers(spark, [Paper(str(n), title, "Li") for n, title in enumerate(titles)])
+    assert propagation.propagate_by_authors(works, works).count() == count
+    assert propagation.verify.call_args.args[0].count() < 2 * count
+
+
+def test_crowds_share_a_bounded_number_of_searches(spark, monkeypatch):
+    monkeypatch.setattr(spanning, "CROWDING", 0)
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    monkeypatch.setattr(splitting, "match_texts", Mock(wraps=match_texts))
+    # Every year is a crowd whose links have a similarity of their own.
+    years = range(1980, 2000)
+    left, right = (
+        [Paper(f"{y}{end}", "o" * (y - 1950) + end, "", pub_year=y) for y in years for end in ends]
+        for ends in ("abcdefg", "hjknpqr")
+    )
+    groups = splitting.split_entities(papers(spark, left), papers(spark, right))
+    assert_same_rows(groups.groupBy("group_size").count(), [(14, 14 * len(years))])
+    thresholds = [call.args[2].threshold for call in splitting.match_texts.call_args_list]
+    assert 0 < sum(least > EDIT_RULE.threshold for least in thresholds) <= splitting.CORE_SEARCHES

@@ -18,7 +18,7 @@ from papertwine.llm.quality import fit_quality, judge_quality
 from papertwine.llm.repeats import find_repeats
 from papertwine.llm.toxicity import COMMON_INSULTS, ToxicityModel, score_toxicity
 from papertwine.llm.toxicity_training import fit_toxicity
-from papertwine.llm.warc import read_archives, resolve_revisits, write_archives
+from papertwine.llm.warc import list_archives, resolve_revisits, write_archives
 from papertwine.runtime import work_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
@@ -63,7 +63,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with copies as revisits, and describe each as it is read back."""
     folder = work_folder(spark, "archives")
     write_archives(read(spark, data_dir, "pages"), folder)
-    return resolve_revisits(read_archives(spark, folder)).select(
+    return resolve_revisits(list_archives(spark, folder)).select(
         "page_id",
         "payload_bytes",
         "payload_digest",

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import batched, groupby, repeat
@@ -49,6 +50,9 @@ _HTTP_HEAD = (
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f\s<>]")
 _PAGE_ID = re.compile(r"-?[0-9]{1,19}")
 _BATCH_ROWS = 256
+# A file is written in runs of whole records, each of at least this share of its bytes or this size.
+_RUNS_PER_FILE, _MAX_RUN_BYTES = 16, 256 << 10
+_RENAMES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,9 @@ def write_archives(
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
     is the ``response`` and the others ``revisit`` it. A null id is the smallest, equal ids go by
     URL, and repeated rows are written as repeated records. A null html is empty, a null URL is
-    ``about:blank``, and white space in a URL is percent-encoded. Other columns are ignored.
+    ``about:blank``, and white space in a URL is percent-encoded. Other columns are ignored, and
+    no rows give no records. A task holds a very long page whole. All files but each task's last
+    have about ``framing.file_bytes``, however large their records are.
     """
     if not 0 < framing.segment_bytes <= MAX_SEGMENT_BYTES:
         raise ValueError(f"segment_bytes must be from 1 to {MAX_SEGMENT_BYTES}")
@@ -92,23 +98,21 @@ def write_archives(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (member for row in _rows(batches) for member in _encode(*row, date, framing))
-        return _batches(((member[:-1],) for member in members), schema)
+        return (record_batch([[run[:-1]]], schema) for run in _runs(members, run_bytes))
 
     # A gzip member under 16 MB ends in a zero byte. Leaving that to the line separator lets
     # Spark's own writer commit the files, exactly once and on any file system.
-    schema = arrow_schema("member BINARY")
+    schema = arrow_schema("members BINARY")
+    run_bytes = max(min(framing.file_bytes // _RUNS_PER_FILE, _MAX_RUN_BYTES), 1)
     (
         rows.join(broadcast_if_small(originals), "content", "left")
         .select("page.*", "payload", "content", F.xxhash64("page"), "original")
-        .mapInArrow(encode, "member BINARY")
-        .select(F.col("member").cast("string"))
-        .write.option("maxRecordsPerFile", max(framing.file_bytes // framing.segment_bytes, 1))
+        .mapInArrow(encode, "members BINARY")
+        .select(F.col("members").cast("string"))
+        .write.option("maxRecordsPerFile", max(framing.file_bytes // run_bytes, 1))
         .text(folder, compression="none", lineSep="\0")
     )
-    file_system, parts = hadoop_path(pages.sparkSession, f"{folder}/part-*.txt")
-    for part in file_system.globStatus(parts):
-        name = part.getPath().toString().removesuffix(".txt") + ".warc.gz"
-        file_system.rename(part.getPath(), hadoop_path(pages.sparkSession, name)[1])
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -141,6 +145,35 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(unsegmented, RECORDS).unionByName(joined)
 
 
+def list_archives(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_archives` without the payloads, which lets each file be parsed just once.
+
+    Every payload is still decoded and checked: a complete one at once, leaving only its outcome to
+    be shuffled, and a segmented one after reassembly.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    fields = f"{_SEGMENTS}, payload_bytes BIGINT, payload_digest STRING, problem STRING"
+    records, checked, width = arrow_schema(RECORDS), arrow_schema(fields), len(_Segment._fields)
+
+    def check(part: _Segment) -> tuple:
+        if part.origin is not None:
+            return *part, None, None, None
+        return *part._replace(block=b""), *_decode(part, [part])[-3:]
+
+    def finish(rows: Iterator[tuple]) -> Iterator[tuple]:
+        pairs = ((_Segment._make(row[:width]), row[width:]) for row in rows)
+        for origin, group in groupby(pairs, key=lambda pair: pair[0].origin):
+            if origin is None:
+                yield from ((*part[:6], 1, None, *outcome) for part, outcome in group)
+            else:
+                yield from _reassemble(part for part, _ in group)
+
+    parts = files.mapInArrow(lambda batches: _batches(map(check, _scan(batches)), checked), fields)
+    ordered = spread(parts, F.coalesce("origin", "file")).sortWithinPartitions("origin", "number")
+    listed = ordered.mapInArrow(lambda batches: _batches(finish(_rows(batches)), records), RECORDS)
+    return listed.drop("payload")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The records without payloads, a revisit with the size and digest of the payload it repeats.
 
@@ -251,6 +284,31 @@ def _encode(
         yield warc_format.gzip_record(fields, block[start : start + framing.segment_bytes])
 
 
+def _runs(members: Iterable[bytes], least_bytes: int) -> Iterator[bytes]:
+    run = bytearray()
+    for member in members:
+        run += member
+        if len(run) >= least_bytes:
+            yield bytes(run)
+            run.clear()
+    if run:
+        yield bytes(run)
+
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files just written their suffix, which Spark's text writer cannot be told."""
+    file_system, parts = hadoop_path(spark, f"{folder}/part-*.txt")
+
+    def rename(name: str) -> None:
+        names = name, f"{name.removesuffix('.txt')}.warc.gz"
+        if not file_system.rename(*(hadoop_path(spark, each)[1] for each in names)):
+            raise OSError(f"could not rename {name}")
+
+    written = (part.getPath().toString() for part in file_system.globStatus(parts))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written))
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[_Segment]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):

@@ -8,7 +8,13 @@ import pytest
 
 from papertwine.llm.corpus import SCHEMAS, read
 from papertwine.llm.queries import archived_pages
-from papertwine.llm.warc import Framing, read_archives, resolve_revisits, write_archives
+from papertwine.llm.warc import (
+    Framing,
+    list_archives,
+    read_archives,
+    resolve_revisits,
+    write_archives,
+)
 from papertwine.llm.warc_format import (
     Damage,
     chunked,
@@ -90,6 +96,8 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path, framing, min_bytes):
     write_archives(pages(spark, ODD_PAGES), f"{tmp_path}/warc", min_bytes, framing)
     records = read_archives(spark, f"{tmp_path}/warc")
     assert summary(resolve_revisits(records)) == bag(described(ODD_PAGES, min_bytes))
+    listed = list_archives(spark, f"{tmp_path}/warc")
+    assert bag(listed.collect()) == bag(records.drop("payload").collect())
     payloads = {row[0]: (row[2] or "").encode() for row in ODD_PAGES}
     for row in records.collect():
         assert row.problem is None
@@ -123,6 +131,9 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
     (tmp_path / "two.warc").write_bytes(gzip.decompress(b"".join(members[1::2])) + cut_off)
     (tmp_path / "three.warc.gz").write_bytes(b"\x1f\x8b no gzip at all")
     records = read_archives(spark, str(tmp_path))
+    listed = list_archives(spark, str(tmp_path))
+    assert listed._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert bag(listed.collect()) == bag(records.drop("payload").collect())
     assert records.dropna(subset="payload").select("payload", "n_segments").collect() == [
         (payload, len(sound))
     ]
@@ -180,6 +191,16 @@ def test_records_of_other_writers(spark, tmp_path):
     assert records.collect() == [(None, b"some text", None)]
 
 
+@pytest.mark.parametrize("words", [5, 500])
+def test_files_have_their_size_whatever_the_size_of_a_page(spark, tmp_path, words):
+    rows = [(n, f"http://a.example/{n}", prose(n, words)) for n in range(1500)]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/w", 0, Framing(file_bytes=100_000))
+    sizes = sorted(path.stat().st_size for path in tmp_path.glob("w/part*.warc.gz"))
+    assert len(sizes) > 2
+    assert all(100_000 <= size < 125_000 for size in sizes[1:])
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(pages(spark, []), f"{tmp_path}/warc")
     assert resolve_revisits(read_archives(spark, f"{tmp_path}/warc")).collect() == []
+    assert resolve_revisits(list_archives(spark, f"{tmp_path}/warc")).collect() == []

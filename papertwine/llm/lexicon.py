@@ -4,6 +4,8 @@ The Levenshtein automaton of a word is intersected with the trie of the lexicon:
 product is the set of trie nodes that the letters so far can be edited into, each with its fewest
 edits (Schulz and Mihov, 2002). A state depends only on the letters read, so all words share one
 transition table. It is filled in as the text needs it, and all words step through it together.
+
+An edit inserts, deletes or replaces a letter, or swaps two neighbours that no other edit touches.
 """
 
 from __future__ import annotations
@@ -45,6 +47,9 @@ class LexiconAutomaton:
         self._tails: dict[int, int] = {}
         for number, term in enumerate(terms):
             self._insert(number, term)
+        self._trie_nodes = len(self._children)
+        self._swaps: dict[tuple[int, int], list[int]] = {}
+        self._add_swaps()
         self._states: list[frozenset] = []
         self._numbers: dict[frozenset, int] = {}
         self._verdicts: list[tuple[int, int]] = []
@@ -77,6 +82,15 @@ class LexiconAutomaton:
         for node in path:
             self._allowed[node] = max(self._allowed[node], len(term.weights) - 1)
 
+    def _add_swaps(self) -> None:
+        """Give each path of two letters a detour through a node that takes them in reverse."""
+        for node in range(self._trie_nodes):
+            for first, child in self._children[node].items():
+                for second, grandchild in self._children[child].items():
+                    self._swaps.setdefault((node, second), []).append(len(self._children))
+                    self._children.append({first: grandchild})
+                    self._allowed.append(self._allowed[grandchild])
+
     def _follow(self, edges: dict[int, int], key: int) -> int:
         if key not in edges:
             edges[key] = len(self._children)
@@ -95,7 +109,9 @@ class LexiconAutomaton:
         for state, symbol in (divmod(cell, width) for cell in missing):
             reached = []
             for node, edits in self._states[state]:
-                reached.append((node, edits + (not self._is_tail(node))))
+                if node < self._trie_nodes:
+                    reached.append((node, edits + (not self._is_tail(node))))
+                reached += [(detour, edits + 1) for detour in self._swaps.get((node, symbol), ())]
                 for expected, child in self._children[node].items():
                     reached.append((child, edits + (expected != symbol)))
             target = self._state_of(reached)

@@ -151,7 +151,8 @@ def score_toxicity(
 
     Only the whole text enters the score, which is from 0 to 1; ``predicted`` is 1 from
     ``threshold`` on. A hit's span counts code points. Null and empty texts score like any text
-    without hits. Null and repeated ids are passed on, and other columns are ignored.
+    without hits. Null and repeated ids are passed on, other columns are ignored, and no rows give
+    no rows. A task holds a very long text whole, as several arrays of four bytes per character.
     """
     return docs.select("doc_id", _verdict(model).alias("verdict")).select(
         "doc_id",

@@ -96,6 +96,7 @@ def _cover(examples: DataFrame, candidates: list[Term], sizes: dict[bool, int])
     """
     rows = [(number, term.text, term.is_stem) for number, term in enumerate(candidates)]
     listed = small_frame(examples.sparkSession, rows, "number INT, term STRING, is_stem BOOLEAN")
+    listed = listed.hint("broadcast" if len(rows) <= MAX_BROADCAST_ROWS else "merge")
     matches = F.expr(
         f"left(word, {MIN_TERM_LENGTH}) = left(term, {MIN_TERM_LENGTH})"
         " AND if(is_stem, startswith(word, term), word = term)"
@@ -104,7 +105,7 @@ def _cover(examples: DataFrame, candidates: list[Term], sizes: dict[bool, int])
         examples.selectExpr("example", "toxic", f"{_WORDS} AS words")
         .selectExpr("example", "toxic", "size(words) AS length", "words")
         .selectExpr("example", "toxic", "length", "explode_outer(words) AS word")
-        .join(F.broadcast(listed), matches)
+        .join(listed, matches)
         .groupBy("example", "number", "toxic", "length")
         .count()
         .toArrow()

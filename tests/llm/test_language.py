@@ -1,12 +1,17 @@
 """Output codes, their decoding, and accuracy on held-out documents."""
 
+import math
 import random
 import string
+from dataclasses import replace
 
 import numpy as np
 import pytest
+import regex
 
+from papertwine.llm import arrays
 from papertwine.llm.language import (
+    LONGEST_NGRAM,
     LanguageModel,
     code_distance,
     codewords,
@@ -83,3 +88,43 @@ def test_one_language_or_none(spark):
     untrained = fit_languages(nothing)
     assert identify_languages(docs, untrained).first()[1:] == ("und", 0, None, False)
     assert identify_languages(nothing, untrained).collect() == []
+
+
+def plain_chances(model, text):
+    """Each language's probability, worked out n-gram by n-gram and bit by bit."""
+    letters = "".join(f"{word}\0" for word in regex.findall(r"[\p{L}\p{M}]+", text.lower()))
+    totals = np.zeros(len(model.biases))
+    for start in range(len(letters)):
+        codes = np.array([ord(char) for char in letters[start : start + LONGEST_NGRAM]], np.uint64)
+        for hashes in arrays.ngram_hashes(codes, np.array([0, len(codes)]), LONGEST_NGRAM):
+            totals += model.weights[arrays.top_bits(hashes, len(model.weights).bit_length() - 1)[0]]
+    margins = totals / (len(letters) + 10) + model.biases
+    losses = [
+        sum(trust[n] * math.log1p(math.exp(-bit * margins[n])) for n, bit in enumerate(codeword))
+        for codeword, trust in zip(model.code, model.trust, strict=True)
+    ]
+    odds = [math.exp(-loss / code_distance(model.code)) for loss in losses]
+    return {name: own / sum(odds) for name, own in zip(model.languages, odds, strict=True)}
+
+
+def random_model():
+    lots, code = np.random.default_rng(0), codewords(4)
+    weights, biases = lots.normal(size=(256, 7)), lots.normal(size=7) / 10
+    return LanguageModel(list("abcd"), code, weights, biases, lots.uniform(0.5, 1.5, code.shape))
+
+
+def test_predictions_equal_those_worked_out_ngram_by_ngram(spark):
+    model = random_model()
+    texts = ["A", "Ünï, 12 日本語!", *(prose(n, 4**n) for n in range(7))]
+    found = identify_languages(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        chances = plain_chances(model, text)
+        best, second = sorted(chances, key=chances.get, reverse=True)[:2]
+        assert (row.lang_pred, row.runner_up) == (best, second)
+        assert row.score == pytest.approx(chances[best])
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    flat = {"weights": np.zeros((256, 7)), "biases": np.zeros(7), "trust": np.zeros((4, 7))}
+    found = identify_languages(documents(spark, [(1, "words")]), replace(random_model(), **flat))
+    assert found.first()[1:] == ("a", 0.25, "b", True)

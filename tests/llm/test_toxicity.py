@@ -3,6 +3,9 @@
 All insults, misspellings and quotations here are made up for the tests.
 """
 
+import math
+import random
+from collections import Counter
 from itertools import product
 
 import pyarrow as pa
@@ -28,11 +31,13 @@ WORDS = st.text("abcé", min_size=1, max_size=6)
 
 
 def distance(a, b):
-    row = list(range(len(b) + 1))
+    above, row = None, list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        above, row = row, [i]
+        two_above, above, row = above, row, [i]
         for j, y in enumerate(b, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+            if i > 1 and j > 1 and (a[i - 2], x) == (y, b[j - 2]):
+                row[j] = min(row[j], two_above[j - 2] + 1)
     return row[-1]
 
 
@@ -57,6 +62,7 @@ def test_automaton_finds_the_nearest_term(entries, words):
     [
         ("You are an idiot.", True),
         ("you are an ID1OT!!", True),
+        ("You are an idoit.", True),
         ("What a w0rthles plan.", True),
         ("Such moronic people.", True),
         ('"Hello," and you are an idiot, "goodbye".', True),
@@ -73,6 +79,33 @@ def test_misspellings_count_and_quotations_do_not(text, is_toxic):
     assert (scores[1] >= 0.7) == is_toxic
 
 
+def plain_score(lines):
+    """The score of ``(frame, factor, word)`` lines, worked out word by word."""
+    strengths, repeats = [], Counter()
+    for frame, factor, filling in lines:
+        for word in frame.format(filling).replace('"', "").split():
+            reach = [(edits_to(term, word), term.weights) for term in MODEL.terms]
+            hits = [(edits, weights[edits]) for edits, weights in reach if edits < len(weights)]
+            edits, weight = min(hits) if hits and word not in MODEL.harmless else (0, 0)
+            strengths.append(factor * weight ** (1 + repeats[word]))
+            repeats[word] += edits > 0
+    worst = max((sum(strengths[n : n + 100]) for n in range(len(strengths))), default=0)
+    features = sum(strengths), 100 * sum(strengths) / (len(strengths) + 20), worst
+    intercept, *slopes = MODEL.coefficients
+    return 1 / (1 + math.exp(-intercept - math.sumprod(slopes, map(math.log1p, features))))
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark):
+    factors = {"what a {}": 1, "you {}": 1.5, 'a "{}" sign': 0.2, "Kim said {}": 0.4}
+    factors |= {'you wrote "{}"': 0.08, prose(0, 70) + " {}": 1}
+    words = ["idiot", "idoit", "idiom", "w0rthles", "moronic", "mroon", "boron", "friend"]
+    lots, choices = random.Random(0), [(*pair, word) for pair in factors.items() for word in words]
+    texts = [lots.choices(choices, k=n % 12) for n in range(60)]
+    rows = enumerate("\n".join(frame.format(word) for frame, _, word in text) for text in texts)
+    found = score_toxicity(documents(spark, rows), MODEL).sort("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([plain_score(text) for text in texts])
+
+
 def test_a_doubtful_word_does_not_add_up_by_repetition():
     model = ToxicityModel((Term("glorbax", (0.9, 0.1)),))
     texts = [f"{prose(1, 100)} {f'{word} ' * 50}" for word in ("glorbay", "glorbay", "glorbax")]
@@ -96,7 +129,7 @@ def test_odd_rows_and_abuse_at_the_end_of_a_long_text(spark):
     scores = score_toxicity(docs, MODEL).collect()
     assert all(0 < row.score < 1 for row in scores)
     (toxic,) = [row for row in scores if row.predicted]
-    assert [long[hit.start : hit.end] for hit in toxic.hits] == ["worthless", "moron"]
+    assert [long[hit.start : hit.end] for hit in toxic.hits] == ["worthless", "idoit", "moron"]
     kept = drop_toxic(docs, MODEL)
     assert (kept.columns, kept.count()) == (DOCUMENT_COLUMNS, len(odd_rows()))
 

@@ -67,7 +67,7 @@ class PaperIndex:
         probes = self._signed(arrivals.withColumn("side", other_side()), "right")
         probes = materialize(probes.selectExpr("signature AS probed", "sketch AS probe").distinct())
         is_candidate = F.expr("signature = probed") & self._search.plausible("sketch", "probe")
-        postings = self.signatures.fetch(probes, "probed")
+        postings = self.signatures.fetch(probes, "probed", mostly_absent=True)
         candidates = postings.join(broadcast_if_small(probes), is_candidate, "left_semi")
         return materialize(self.papers.fetch(candidates, "text_id"))
 

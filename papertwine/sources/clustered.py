@@ -9,25 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, prefer_setting
+from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, prefer_setting, union_all
 from papertwine.sources.store import Table
 
 PAGE_ROWS = 128
 ROW_GROUP_BYTES = 8 << 20
 # Listing a hash in a scan's filter costs about as much as scanning this many bytes.
-BYTES_PER_LISTED_HASH = 16 << 10
+BYTES_PER_LISTED_HASH = 8 << 10
 # The most hashes that go through the driver into a filter. More are joined to the whole table.
 MAX_LISTED_HASHES = 200_000
 # A hash takes a fraction of the room of the short rows that the usual limit is meant for.
 MAX_BROADCAST_HASHES = 4 * MAX_BROADCAST_ROWS
 
-# Parquet tests the values of an IN list one by one up to this length, and beyond it only their span.
+# Parquet tests the values of an IN list one by one up to this length, and else only their span.
 _EXACT_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
-_EXACT_LIST_LENGTH = 128
+_EXACT_LIST_LENGTH = 256
+# A filter with many more lists than this is too long for Spark to compile.
+_LISTS_PER_SCAN = 64
 _FILING = ("_copy", "_hash")
 
 
@@ -52,15 +55,24 @@ class ClusteredTable(Table):
     def read(self) -> DataFrame:
         return self._filed(0).drop(*_FILING)
 
-    def fetch(self, wanted: DataFrame, hashed: Column | str | None = None) -> DataFrame:
-        """The rows whose hash some row of ``wanted`` has, by default under the same expression."""
-        return self._fetch(0, wanted.select(self.hashed if hashed is None else hashed))
+    def fetch(
+        self, wanted: DataFrame, hashed: Column | str | None = None, mostly_absent: bool = False
+    ) -> DataFrame:
+        """The rows whose hash some row of ``wanted`` has, by default under the same expression.
+
+        Hashes that are ``mostly_absent`` are first looked up in the column of hashes alone, so that
+        the pages of the other columns are read only for those that occur.
+        """
+        hashes = wanted.select(self.hashed if hashed is None else hashed)
+        if mostly_absent:
+            hashes = self._fetch(0, hashes).select("_hash")
+        return self._fetch(0, hashes).drop(*_FILING)
 
     def fetch_by_other(self, wanted: DataFrame) -> DataFrame:
         """:meth:`fetch` under ``also_hashed``."""
         if self.also_hashed is None:
             raise ValueError("this table is stored in one order only")
-        return self._fetch(1, wanted.select(self.also_hashed))
+        return self._fetch(1, wanted.select(self.also_hashed)).drop(*_FILING)
 
     def _fetch(self, copy: int, hashes: DataFrame) -> DataFrame:
         hashes = materialize(hashes.toDF("_hash").dropna().distinct())
@@ -68,9 +80,10 @@ class ClusteredTable(Table):
         if count <= min(MAX_LISTED_HASHES, self.size() // BYTES_PER_LISTED_HASH):
             prefer_setting(self.spark, _EXACT_LIST_SETTING, str(_EXACT_LIST_LENGTH))
             listed = sorted(hashes.toArrow()["_hash"].to_pylist())
-            return rows.where(_is_among(listed)).drop(*_FILING)
+            scans = list(batched(listed, _LISTS_PER_SCAN * _EXACT_LIST_LENGTH)) or [()]
+            return union_all(rows.where(_is_among(some)) for some in scans)
         hashes = hashes.hint("broadcast" if count <= MAX_BROADCAST_HASHES else "merge")
-        return rows.join(hashes, "_hash", "left_semi").drop(*_FILING)
+        return rows.join(hashes, "_hash", "left_semi")
 
     def _filed(self, copy: int) -> DataFrame:
         rows = super().read()

@@ -118,6 +118,19 @@ def test_a_thousand_keys_cost_a_page_each_at_any_size(
     assert decoded_rows(fetched) <= 1000 * PAGE_ROWS
 
 
+@pytest.mark.parametrize("mostly_absent", [False, True])
+def test_very_many_hashes_are_listed_in_filters_that_compile(
+    spark, tmp_path, configure, monkeypatch, mostly_absent
+):
+    configure("spark.sql.codegen.fallback", False)
+    monkeypatch.setattr(clustered, "BYTES_PER_LISTED_HASH", 1)
+    table = ClusteredTable(spark, str(tmp_path), schema=SCHEMA, hashed=F.xxhash64("k"))
+    table.replace(numbers(spark, 100_000).where("v % 10 = 0"))
+    fetched = table.fetch(numbers(spark, 20_000), mostly_absent=mostly_absent)
+    assert sorted(row.v for row in fetched.collect()) == list(range(0, 20_000, 10))
+    assert "Join" not in fetched._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_rows_of_one_hash_are_written_by_several_tasks(spark, tmp_path, rows, configure):
     configure("spark.sql.adaptive.enabled", False)
     table = ClusteredTable(spark, str(tmp_path), schema=SCHEMA, hashed=F.xxhash64("k"))

@@ -1,10 +1,11 @@
 """Mixing sources to target weights, by Sainte-Laguë apportionment of equal blocks of words.
 
 The mix is a sequence of shards, each with a fixed number of *seats* for one block. Seats go to
-the sources with the highest quotients ``target / (2 * seats so far + 1)``. The method favours
-neither large nor small sources, and no source loses a seat as the house grows, so every shard gets
-whole-number quotas and every prefix of the mix has the right proportions. A source's documents are
-laid end to end in a seeded order, and a seeded permutation picks the block for each of its seats.
+the sources with the highest quotients ``target / (2 * seats so far + 1)``, and a source retires
+once its seats hold its target. The method favours neither large nor small sources, and no source
+loses a seat as the house grows, so every shard gets whole-number quotas and every prefix of the mix
+has the right proportions. A source's documents are laid end to end in a seeded order, and a seeded
+permutation picks the block for each of its seats.
 
 Everything here is DataFrame functions. Documents are placed by range, never by source, so one
 source may hold any share of the corpus; only the table of sources is sorted in one task.
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertwine.functions.numbers import total
 from papertwine.llm.corpus import WORD
 from papertwine.operators.ranking import with_positions
 from papertwine.operators.skew import lookup
@@ -35,24 +37,19 @@ class Recipe:
     """How much to mix, and in which units.
 
     The mix has ``budget`` times the corpus's words and no word more than ``max_repeats`` times.
-    A source misses its target by about half a block at most. A block has ``block_words`` words, or
-    fewer so that even the smallest target gets ``min_blocks``, as long as that does not take the
-    whole mix beyond ``max_blocks``. A target that is left with fewer is met to the word instead,
-    with one partial block.
+    Every block has ``block_words`` words, but for each source's last, which stops at the target.
+    So every target is met to the word, whatever the size of the source or the corpus.
     """
 
     budget: float = 1.0
     max_repeats: int = 3
     block_words: int = 2048
-    min_blocks: int = 500
-    max_blocks: int = 1_000_000
     shard_blocks: int = 1024
     seed: int = 0
 
-    def block_size(self, words: int, smallest_target: float) -> int:
-        """The words per block in a mix of so many ``words``."""
-        fine_enough = max(int(smallest_target / self.min_blocks), words // self.max_blocks, 1)
-        return min(self.block_words, fine_enough)
+    def __post_init__(self) -> None:
+        if self.budget < 0 or min(self.max_repeats, self.block_words, self.shard_blocks) < 1:
+            raise ValueError("the budget cannot be negative; repeats and sizes must be positive")
 
 
 @dataclass(frozen=True)
@@ -119,27 +116,25 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     the others by weight. Null is a source like any other; one without a positive weight or
     without words gets nothing. A null text has no words. Every row counts as a document, even
     with a null or repeated id. Equal quotients go to the first source in code point order. Other
-    columns are ignored, and no rows give an empty mix. The same input gives the same mix.
+    columns are ignored, and no rows give an empty mix. A very long text simply spans many blocks.
+    The same input gives the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     row_id = F.monotonically_increasing_id().alias("row_id")
     texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("content"))
     sized = materialize(texts.select("doc_id", "source", "content", size, row_id))
+    block = recipe.block_words
     sources = materialize(_targets(sized, weights, recipe))
-    totals = F.count("*"), F.sum("target"), F.min(F.nullif("target", F.lit(0.0)))
-    source_count, words, smallest_target = (total or 0 for total in sources.agg(*totals).first())
-    words = round(words)
-    block = recipe.block_size(words, smallest_target)
-    claims = _claims(sources, block, recipe)
-    claimed = round(claims.agg(F.sum("claim")).first()[0] or 0)
+    claims = _claims(sources, block)
+    totals = claims.agg(F.count("*"), total("supply"), total("claim"))
+    source_count, words, seats = totals.first()
     known = claims.hint("broadcast" if source_count <= MAX_BROADCAST_ROWS else "merge")
     documents = sized.join(known.withColumnRenamed("source", "name"), F.expr("source <=> name"))
-    quotas = _quotas(claims.where("claim > 0"), source_count, claimed, block, recipe.shard_blocks)
-    blocks = _select_blocks(quotas.join(known, "source_no"), block, recipe)
+    quotas = _quotas(claims.where("claim > 0"), source_count, words, seats, recipe.shard_blocks)
     pieces = (
-        _cut(documents, block, recipe)
-        .join(blocks, ["source_no", "block"])
-        .withColumn("n_words", F.expr(f"least(n_words, supply - block * {block} - offset)"))
+        _cut(documents, recipe)
+        .join(_select_blocks(quotas.join(known, "source_no"), recipe), ["source_no", "block"])
+        .withColumn("n_words", F.expr("least(n_words, room - offset)"))
         .where("n_words > 0")
     )
     return Mix(texts, documents, sources, quotas, pieces.select("shard", "slot", *_PIECE), block)
@@ -177,21 +172,14 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _claims(sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
-    """``sources`` with the words that each may ``supply``, and those it can ``claim`` seats for.
-
-    A target too small to be rounded to blocks supplies just its words, and claims the whole blocks
-    that hold them. The method gives it exactly those, as only larger claims are left to round.
-    """
-    is_small = F.col("target") < (recipe.min_blocks * block if block > 1 else 0)
-    capacity = recipe.max_repeats * F.col("source_size")
-    supply = F.when(is_small, F.round("target").cast("long")).otherwise(capacity)
-    claim = F.when(is_small, F.ceil(supply / block) * block).otherwise(F.col("target"))
-    return sources.withColumns({"supply": supply, "claim": claim})
+def _claims(sources: DataFrame, block: int) -> DataFrame:
+    """``sources`` with the whole words that each will ``supply``, and the seats these ``claim``."""
+    supplied = sources.withColumn("supply", F.round("target").cast("long"))
+    return supplied.withColumn("claim", F.expr(f"(supply + {block - 1}) DIV {block}"))
 
 
 def _quotas(
-    sources: DataFrame, source_count: int, words: int, block: int, shard_blocks: int
+    sources: DataFrame, source_count: int, words: int, seats: int, shard_blocks: int
 ) -> DataFrame:
     """Each source's seats in each shard: those in the house up to it, less those before it.
 
@@ -199,18 +187,19 @@ def _quotas(
     that are sure, and rounding those of one as much larger gives all that are possible. Just the
     few in between have their quotients ranked, so shards do not wait for each other.
     """
-    seats = round(words / block)
     shards = math.ceil(seats / shard_blocks)
-    share = f"claim / {max(words, 1)}"
+    share = f"supply / {max(words, 1)}"
     slack = source_count / 2 + 1
     in_shard = Window.partitionBy("shard")
-    by_quotient = in_shard.orderBy(F.expr("claim / (2 * seat + 1)").desc(), "source_no")
+    sure = f"least(greatest(floor({share} * (house - {slack}) + 0.5), 0), claim - 1)"
+    quotient = F.expr("if(seat < claim, supply / (2 * seat + 1), 0)")
+    by_quotient = in_shard.orderBy(quotient.desc(), "source_no")
     before = F.lag("total", 1, 0).over(Window.partitionBy("source_no").orderBy("shard"))
-    houses = sources.selectExpr("source_no", "claim", f"explode(sequence(0L, {shards}L)) AS shard")
+    houses = sources.selectExpr("*", f"explode(sequence(0L, {shards}L)) AS shard")
     return (
         spread(houses.where(F.col("shard") < shards), "shard")
         .withColumn("house", F.least((F.col("shard") + 1) * shard_blocks, F.lit(seats)))
-        .withColumn("sure", F.expr(f"greatest(floor({share} * (house - {slack}) + 0.5), 0)"))
+        .withColumn("sure", F.expr(sure))
         .withColumn("open", F.col("house") - F.sum("sure").over(in_shard))
         .withColumn("seat", F.expr(f"explode(sequence(sure, ceil({share} * (house + {slack}))))"))
         .withColumn("won", F.row_number().over(by_quotient) <= F.col("open"))
@@ -222,36 +211,39 @@ def _quotas(
     )
 
 
-def _select_blocks(quotas: DataFrame, block: int, recipe: Recipe) -> DataFrame:
-    """The block of its source that fills each seat.
+def _select_blocks(quotas: DataFrame, recipe: Recipe) -> DataFrame:
+    """The block of its source that fills each seat, and the ``room`` that its target leaves.
 
     The seats go through the source in laps of about its length, each lap in the order of a seeded
     affine permutation. No block is drawn twice, and none of a later lap before all of this one.
-    A seat beyond the source's last allowed repeat stays empty.
+    The short block that ends the source's last allowed repeat is drawn last.
     """
-    supply = f"(supply + {block - 1}) DIV {block}"
+    block = recipe.block_words
+    whole = f"({recipe.max_repeats} * source_size DIV {block})"
     shift = f"pmod(xxhash64({recipe.seed}, source, lap_start), lap_blocks)"
     stride = f"CAST({_PRIME} % lap_blocks AS DECIMAL(18))"
+    drawn = f"lap_start + bigint(({stride} * (seat - lap_start) + {shift}) % lap_blocks)"
     return (
         spread(quotas, "shard", "source_no")
         .withColumn("seat", F.expr("explode(sequence(first_seat, first_seat + seats - 1))"))
-        .where(f"seat < {supply}")
         .withColumn("lap", F.expr(f"greatest(source_size DIV {block}, 1)"))
         .withColumn("lap_start", F.expr("seat - seat % lap"))
-        .withColumn("lap_blocks", F.expr(f"least(lap, {supply} - lap_start)"))
+        .withColumn("lap_blocks", F.expr(f"greatest(least(lap, {whole} - lap_start), 1)"))
         .selectExpr(
             "shard",
             "source_no",
-            "struct((2 * seat + 1) / claim AS turn, source_no) AS slot",
-            "supply",
-            f"lap_start + bigint(({stride} * (seat - lap_start) + {shift}) % lap_blocks) AS block",
+            "struct((2 * seat + 1) / supply AS turn, source_no) AS slot",
+            f"supply - seat * {block} AS room",
+            f"if(seat < {whole}, {drawn}, seat) AS block",
         )
+        # Spark's size estimate does not see that a quota becomes a row per seat.
+        .hint("merge")
     )
 
 
-def _cut(documents: DataFrame, block: int, recipe: Recipe) -> DataFrame:
+def _cut(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The part of each document in each block of its source, over all allowed repeats."""
-    lot = F.expr(f"xxhash64({recipe.seed}, doc_id) AS lot")
+    block, lot = recipe.block_words, F.expr(f"xxhash64({recipe.seed}, doc_id) AS lot")
     drawn = documents.where("size > 0").select(
         "source_no", lot, "doc_id", "size", "content", "row_id"
     )

@@ -42,7 +42,7 @@ def targets(sizes):
         capped |= over
 
 
-def assert_follows_targets(result, rows, block):
+def assert_follows_targets(result, rows):
     own = [(row[0], len(re.findall(WORD, row[1] or "")), row[3]) for row in rows]
     assert bag((row.doc_id, row.size, row.source) for row in result) == bag(own)
     sizes, taken = Counter(), Counter()
@@ -54,65 +54,66 @@ def assert_follows_targets(result, rows, block):
         assert 0 <= row.taken <= 3 * row.size
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(expected[row.source])
-        assert abs(taken[row.source] - row.target) <= block
+        assert abs(taken[row.source] - row.target) <= 0.5
 
 
 def test_given_documents(spark, data_dirs):
     rows = read(spark, data_dirs["small"], "documents").collect()
     result = source_mix(spark, data_dirs["small"])
-    assert_follows_targets(result.collect(), rows, block=20)
+    assert_follows_targets(result.collect(), rows)
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().toString())
 
 
 def test_odd_rows(spark):
     mix = mixed(documents(spark, odd_rows()))
-    assert_follows_targets(mix.by_document().collect(), odd_rows(), mix.block_words)
+    assert_follows_targets(mix.by_document().collect(), odd_rows())
 
 
-def test_blocks_shrink_for_a_small_source_but_not_without_bound():
-    sizes = [(10**8, 10**7), (10**8, 10**5), (10**8, 3), (10**13, 3), (30, 3)]
-    assert [Recipe().block_size(*size) for size in sizes] == [2048, 200, 100, 2048, 1]
+@pytest.mark.parametrize(("budget", "block_words"), [(1, 100), (1, 3), (0.02, 100), (2.5, 2048)])
+def test_every_target_is_met_to_the_word(spark, budget, block_words):
+    mix = mixed(corpus(spark), budget=budget, block_words=block_words, shard_blocks=7)
+    totals = mix.by_document().groupBy("source", "target").sum("taken").collect()
+    assert len(totals) == len(SIZES)
+    assert all(abs(taken - target) <= 0.5 for _, target, taken in totals)
 
 
-@pytest.mark.parametrize(("budget", "min_blocks"), [(1, 500), (1, 5), (0.02, 500), (2.5, 10)])
-def test_small_targets_are_met_when_blocks_cannot_shrink(spark, budget, min_blocks):
-    settings = {"block_words": 100, "max_blocks": 2, "shard_blocks": 7}
-    mix = mixed(corpus(spark), budget=budget, min_blocks=min_blocks, **settings)
-    totals = mix.by_document().groupBy("source", "target").sum("taken").collect()
-    assert min(row.target for row in totals) < mix.block_words / 2
-    for _, target, taken in totals:
-        is_small = target < min_blocks * mix.block_words
-        assert abs(taken - target) <= (0.5 if is_small else mix.block_words)
+def test_impossible_recipes_are_refused():
+    for settings in ({"budget": -1}, {"max_repeats": 0}, {"block_words": 0}, {"shard_blocks": 0}):
+        with pytest.raises(ValueError, match="budget"):
+            Recipe(**settings)
 
 
-def test_quotas_are_those_of_awarding_seat_by_seat(spark):
-    mix = mixed(corpus(spark), block_words=10, min_blocks=1, shard_blocks=7)
-    wanted = {row.source_no: row.target for row in mix.sources.sort("source_no").collect()}
+@pytest.mark.parametrize(("block_words", "shard_blocks"), [(10, 7), (100, 1)])
+def test_quotas_are_those_of_awarding_seat_by_seat(spark, block_words, shard_blocks):
+    mix = mixed(corpus(spark), block_words=block_words, shard_blocks=shard_blocks)
+    sources = mix.sources.sort("source_no").collect()
+    wanted = {row.source_no: int(row.target + 0.5) for row in sources}
     held, expected = Counter(), Counter()
-    for seat in range(round(sum(SIZES.values()) / 10)):
-        winner = max(wanted, key=lambda source: wanted[source] / (2 * held[source] + 1))
+    while standing := [source for source in wanted if held[source] * block_words < wanted[source]]:
+        winner = max(standing, key=lambda source: wanted[source] / (2 * held[source] + 1))
+        expected[held.total() // shard_blocks, winner] += 1
         held[winner] += 1
-        expected[seat // 7, winner] += 1
     assert {(row.shard, row.source_no): row.seats for row in mix.quotas.collect()} == expected
 
 
 def test_blocks_are_equal_and_no_word_is_read_too_often(spark):
-    mix = mixed(corpus(spark), block_words=10, min_blocks=1, shard_blocks=50)
+    mix = mixed(corpus(spark), block_words=10, shard_blocks=50)
     sizes = dict(mix.documents.select("doc_id", "size").collect())
     blocks, reads = Counter(), Counter()
     for piece in mix.pieces.collect():
         assert 0 <= piece.first_word < piece.first_word + piece.n_words <= sizes[piece.doc_id]
         blocks[piece.shard, piece.slot] += piece.n_words
         reads.update((piece.doc_id, piece.first_word + n) for n in range(piece.n_words))
-    # Three times the seven words of the smallest source leave one word for a third block.
-    assert set(blocks.values()) <= {10, 1}
-    assert len(blocks) == round(sum(SIZES.values()) / 10)
+    last = {slot.source_no: (shard, slot) for shard, slot in sorted(blocks)}
+    assert {words for block, words in blocks.items() if block not in last.values()} == {10}
+    for source in mix.sources.collect():
+        assert blocks[last[source.source_no]] == (int(source.target + 0.5) - 1) % 10 + 1
     assert max(reads.values()) == 3
 
 
 def test_passages_hold_the_words_that_the_plan_names(spark):
     rows = [*odd_rows(), (30, "one\ttwo\n", "en", "books"), (30, " uno  dos", "es", "books")]
-    mix = mixed(documents(spark, rows), budget=3, min_blocks=1, block_words=50)
+    mix = mixed(documents(spark, rows), budget=3, block_words=50)
     texts = dict(mix.texts.select("content", "text").collect())
     words = {key: re.findall(rf"{WORD}\s*", text or "", re.ASCII) for key, text in texts.items()}
     expected = [
@@ -124,7 +125,7 @@ def test_passages_hold_the_words_that_the_plan_names(spark):
 
 
 def test_each_shard_is_written_whole_and_in_reading_order(spark, tmp_path):
-    mix = mixed(corpus(spark), block_words=10, min_blocks=1, shard_blocks=50)
+    mix = mixed(corpus(spark), block_words=10, shard_blocks=50)
     mix.write_shards(f"{tmp_path}/shards")
     shards, filled = [], Counter()
     for file in tmp_path.glob("shards/*.parquet"):
@@ -141,7 +142,7 @@ def test_each_shard_is_written_whole_and_in_reading_order(spark, tmp_path):
 
 def test_only_the_seed_changes_the_choice(spark):
     def taken(docs, seed):
-        return bag(mixed(docs, seed=seed, min_blocks=20).by_document().collect())
+        return bag(mixed(docs, seed=seed, block_words=20).by_document().collect())
 
     first = taken(corpus(spark), 0)
     assert first == taken(corpus(spark).repartition(5, "text", "doc_id"), 0)

@@ -3,7 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 holds the labels and the benchmark. All stages but the last return the five document columns and
 ignore any others. Null and empty texts pass every filter and add no words to the mix, a repeated
-row is a near duplicate of itself, and no rows give no rows.
+row is a near duplicate of itself, and no rows give no rows. Every stage reads a very long text
+whole, which takes a task some tens of bytes per character. Different texts under one id are judged
+as documents of their own; of two such near duplicates, the one with the smaller digest stays.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from papertwine.llm.corpus import read
 from papertwine.llm.decontamination import drop_contaminated, split_items
 from papertwine.llm.jaccard_join import drop_near_duplicates
-from papertwine.llm.mixing import cyclic_weights, mix_sources
+from papertwine.llm.mixing import Mix, cyclic_weights, mix_sources
 from papertwine.llm.queries import SOURCE_WEIGHT_CYCLE, toxicity_model
 from papertwine.llm.repeats import remove_repeats
 from papertwine.llm.toxicity import drop_toxic
@@ -44,7 +46,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """How many words the mix takes of each document, with source weights of 5, 2, 1 in turn."""
-    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)).by_document()
+    return _plan_mix(docs).by_document()
+
+
+def _plan_mix(docs: DataFrame) -> Mix:
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 STAGES = [
@@ -71,9 +77,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def write_shards(spark: SparkSession, out_dir: str) -> None:
+    """Write the words that a finished :func:`run` has chosen to ``shards`` in its ``out_dir``."""
+    last_filter, _ = STAGES[-2]
+    _plan_mix(spark.read.parquet(f"{out_dir}/{last_filter}")).write_shards(f"{out_dir}/shards")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
-    parser.add_argument("out_dir", help="a new folder for the results of all stages")
+    parser.add_argument("out_dir", help="a new folder for the results of all stages and the shards")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.out_dir)
+    session = build_session("corpus-pipeline")
+    run(session, arguments.data_dir, arguments.out_dir)
+    write_shards(session, arguments.out_dir)

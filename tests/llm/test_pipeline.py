@@ -1,5 +1,7 @@
 """The five stages on planted cases, on odd rows and on no rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,13 @@ def test_each_stage_catches_its_case_and_nothing_else(spark, tmp_path):
     taken = dict(mix.groupBy("source").agg(F.sum("taken")).collect())
     assert taken["s0"] / taken["s1"] == pytest.approx(5 / 2, rel=0.01)
 
+    corpus_pipeline.write_shards(spark, f"{tmp_path}/out")
+    written = Counter()
+    for piece in spark.read.parquet(f"{tmp_path}/out/shards").collect():
+        assert piece.text in texts[piece.doc_id]
+        written[piece.doc_id] += len(piece.text.split())
+    assert written == Counter({row.doc_id: row.taken for row in mix.collect()})
+
 
 def test_odd_rows_with_extra_columns_at_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, odd_rows(), [(1, None, None), (None, 1, 1)], [(None, None)])

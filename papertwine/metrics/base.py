@@ -7,6 +7,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ from pyspark.sql import functions as F
 from papertwine.functions.numbers import reaches
 
 
+class Partners(NamedTuple):
+    """The other side of a search within the blocks ``on``. Few signatures may be broadcast."""
+
+    profiles: DataFrame
+    on: Sequence[str]
+    have_few_signatures: bool
+
+
 class Signatures(ABC):
     """Turns a similarity search into an equi-join: similar texts share a signature."""
 
@@ -25,6 +34,10 @@ class Signatures(ABC):
     def emit(self, profiles: DataFrame, side: str) -> DataFrame:
         """One row per text and ``signature``, with a small ``sketch`` to travel along."""
 
+    def emit_against(self, profiles: DataFrame, side: str, partners: Partners) -> DataFrame:
+        """:meth:`emit`, free to leave out signatures that none of the ``partners`` has."""
+        return self.emit(profiles, side)
+
     @abstractmethod
     def plausible(self, left: str, right: str) -> Column:
         """A cheap test on the two named sketch columns that no similar pair fails."""

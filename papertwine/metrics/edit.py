@@ -11,11 +11,17 @@ text must share, which weeds out pairs that share a segment by chance.
 At loose thresholds such segments are so short that most texts share one. The text is then cut into
 half as many *pieces*, one of which has at most one edit, and so two of its three thirds intact. A
 key made of those two disjoint segments is a third longer, and far fewer pairs share it by chance.
+
+Such a key could belong to several pieces of partners in several bands of length, which makes
+thousands of probes per text. So each key is first looked up, once, in a *directory* that tells at
+which slots and bands the other side has it, and only those are probed.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +29,9 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import EPSILON
 from papertwine.functions.similarity import bounded_edit_similarity, edit_budget, edit_similarity
-from papertwine.metrics.base import Metric, Signatures
+from papertwine.metrics.base import Metric, Partners, Signatures
 from papertwine.metrics.letter_counts import LetterCounts
+from papertwine.runtime import broadcast_if_small, materialize
 from papertwine.schema import SIDES
 
 # From this threshold up, cutting only the left side still leaves selective segments, and Spark's
@@ -33,12 +40,20 @@ TIGHT_THRESHOLD = 0.85
 # Segments from this number on share two signature slots, one per end of the text. That keeps the
 # number of probes linear in the length of very long texts.
 FIRST_SHARED_SLOT = 16
-# Below this threshold, keys of two segments take five times the probes of single ones to meet a
-# fifth of the rows. That pays from so many texts per side on, and length bands later still.
+SLOTS = FIRST_SHARED_SLOT + 2
+# A directory entry has a bit per slot and band, in so many words. Bands too far apart to fit share
+# their bits, which costs a few needless probes.
+DIRECTORY_WORDS = 8
+# Without a directory, and below this threshold, keys of two segments take five times the probes of
+# single ones to meet a fifth of the rows. That pays from so many texts per side on, and length
+# bands later still.
 PAIRED_THRESHOLD = 0.78
 MIN_PAIRED_TEXTS = 1_000_000
 MIN_BANDED_TEXTS = 50_000_000
 
+_WORD_OF_BAND = f"band % {DIRECTORY_WORDS}"
+_FIRST_BIT_OF_BAND = f"int(band DIV {DIRECTORY_WORDS} % {64 // SLOTS} * {SLOTS})"
+
 
 @dataclass(frozen=True)
 class EditSimilarity(Metric):
@@ -57,7 +72,7 @@ class EditSimilarity(Metric):
 
 
 @dataclass(frozen=True)
-class Segments:
+class Cutting(ABC):
     """How to cut a text that may be ``edit_rate`` edits per letter away from its partners.
 
     Methods that take a ``size`` take and return SQL expressions.
@@ -90,8 +105,23 @@ class Segments:
         """An upper bound on the rows :meth:`cut` makes of so many texts with so many letters."""
         return texts + letters * (self.edit_rate + 1 / self.letters_per_spare)
 
+    @abstractmethod
+    def cut(self, profiles: DataFrame) -> DataFrame:
+        """A row and a ``signature`` per key."""
+
+    @staticmethod
+    def _with_letters(profiles: DataFrame) -> DataFrame:
+        # Fixed-width bytes make a substring cost the same anywhere in the text.
+        return profiles.where("text != ''").selectExpr(
+            "*", "sketch.size AS size", "encode(text, 'UTF-32') AS letters"
+        )
+
+
+@dataclass(frozen=True)
+class Segments(Cutting):
+    """Signs every segment by itself."""
+
     def cut(self, profiles: DataFrame) -> DataFrame:
-        """A row and a ``signature`` per segment."""
         numbered = self._with_letters(profiles).selectExpr(
             "*",
             f"{self.width('size')} AS width",
@@ -122,13 +152,6 @@ class Segments:
         )
         return self._signed(places, profiles, "slot", "offset")
 
-    @staticmethod
-    def _with_letters(profiles: DataFrame) -> DataFrame:
-        # Fixed-width bytes make a substring cost the same anywhere in the text.
-        return profiles.where("text != ''").selectExpr(
-            "*", "sketch.size AS size", "encode(text, 'UTF-32') AS letters"
-        )
-
     @staticmethod
     def _signed(places: DataFrame, profiles: DataFrame, slot: str, offset: str) -> DataFrame:
         start = f"if({slot} % 2 = 0, {offset}, size - {offset} - width)"
@@ -137,7 +160,7 @@ class Segments:
 
 
 @dataclass(frozen=True)
-class SegmentPairs(Segments):
+class SegmentPairs(Cutting):
     """Cuts a text into pieces that survive one edit, each signed without each of its thirds.
 
     Counted from the nearer end, the first piece ``i`` up to which there are at most ``2i + 1``
@@ -155,37 +178,60 @@ class SegmentPairs(Segments):
         return 3 * (texts + letters * (self.edit_rate / 2 + 1 / self.letters_per_spare))
 
     def cut(self, profiles: DataFrame) -> DataFrame:
+        return self.sign(self.keys(profiles), profiles.columns)
+
+    def keys(self, profiles: DataFrame) -> DataFrame:
+        """A row per piece and ``hole``, with the piece's ``slot`` and the ``segment_pair``."""
         pieces = self._with_letters(profiles).selectExpr(
             "*",
             f"{self.width('size')} AS width",
             f"explode(sequence(0, {self.count('size')} - 1)) AS number",
         )
-        slot = f"least(number, {FIRST_SHARED_SLOT} + number % 2) AS slot"
-        keys = self._with_holes(pieces.selectExpr("*", slot), stretches=[0])
-        return self._signed(keys, profiles, "slot", "int(number / 2) * width + opening")
-
-    def probe(
-        self, profiles: DataFrame, shortest: str, longest: str, count: str, most_added: str = "size"
-    ) -> DataFrame:
-        widths = f"sequence({self.width(shortest)}, {self.width(longest)})"
-        slots = f"sequence(0, least({count} - 1, {FIRST_SHARED_SLOT + 1}))"
-        pieces = (
-            self._with_letters(profiles)
-            .selectExpr("*", f"explode({widths}) AS width")
-            .selectExpr("*", f"explode({slots}) AS slot")
+        offset = "(int(number / 2) * width + opening)"
+        return self._with_segment_pair(
+            self._with_holes(pieces, stretches=[0]).selectExpr(
+                "*",
+                f"least(number, {FIRST_SHARED_SLOT} + number % 2) AS slot",
+                f"if(number % 2 = 0, {offset}, size - span - {offset}) AS start",
+            )
         )
+
+    def places(self, profiles: DataFrame, shortest: str, longest: str) -> DataFrame:
+        """Each ``segment_pair`` of a text that a partner within the two sizes may have as a key."""
+        widths = f"explode(sequence({self.width(shortest)}, {self.width(longest)})) AS width"
+        shapes = self._with_holes(self._with_letters(profiles).selectExpr("*", widths), [-1, 0, 1])
+        starts = "explode(sequence(0, size - span)) AS start"
+        return self._with_segment_pair(shapes.where("span <= size").selectExpr("*", starts))
+
+    def slots(self, count: str, most_added: str) -> str:
+        """A bit per slot whose key can have moved to a row of :meth:`places`.
+
+        The partner has up to ``count`` pieces, and lacks at most ``most_added`` of these letters.
+        """
         # Only a key that leaves out the first third has the piece's own edit before it.
-        own_edit = "int(hole = 0)"
-        deepest = f"int(if(slot < {FIRST_SHARED_SLOT}, slot, {count} - 1) / 2)"
-        first = f"greatest(0, int(slot / 2) * (width - 2) - {own_edit} + opening)"
-        moved = f"least(2 * {deepest} + {own_edit}, {most_added})"
-        last = f"least({deepest} * width + {moved} + opening, size - span)"
-        places = (
-            self._with_holes(pieces, stretches=[-1, 0, 1])
-            .where(f"{first} <= {last}")
-            .selectExpr("*", f"explode(sequence({first}, {last})) AS offset")
-        )
-        return self._signed(places, profiles, "slot", "offset")
+        own_edit, shared = "int(hole = 0)", FIRST_SHARED_SLOT // 2
+        even_slots = sum(1 << slot for slot in range(0, SLOTS, 2))
+
+        def counted_from(end: int, offset: str) -> str:
+            first = (
+                f"greatest(0, ceil(({offset} - {own_edit}) / (width + 2)),"
+                f" ceil(({offset} - {most_added}) / width))"
+            )
+            last = (
+                f"least(floor(try_divide({offset} + {own_edit}, greatest(width - 2, 0))),"
+                f" shiftright({count} - {1 + end}, 1))"
+            )
+            lowest, highest = (f"2 * int(least({piece}, {shared}))" for piece in (first, last))
+            bits = f"(shiftleft(2, {highest}) - shiftleft(1, {lowest})) & {even_slots}"
+            return f"if({first} <= {last}, shiftleft({bits}, {end}), 0)"
+
+        offsets = "start - opening", "size - span - start - opening"
+        return f"({' | '.join(counted_from(*end) for end in enumerate(offsets))})"
+
+    @staticmethod
+    def sign(keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``columns`` and the ``signature`` of rows with a ``slot`` and a ``segment_pair``."""
+        return keys.select(*columns, F.xxhash64("slot", "segment_pair").alias("signature"))
 
     @staticmethod
     def _with_holes(pieces: DataFrame, stretches: list[int]) -> DataFrame:
@@ -200,15 +246,11 @@ class SegmentPairs(Segments):
         )
 
     @staticmethod
-    def _signed(places: DataFrame, profiles: DataFrame, slot: str, offset: str) -> DataFrame:
-        keys = places.selectExpr(
-            "*",
-            f"4 * if({slot} % 2 = 0, {offset}, size - ({offset}) - span) + 1 AS start",
-            "2 * (span - gap) AS bytes",
-        )
-        segments = "substr(letters, start, bytes), substr(letters, start + bytes + 4 * gap, bytes)"
-        signature = F.expr(f"xxhash64({slot}, hole, width, {segments})")
-        return keys.select(*profiles.columns, signature.alias("signature"))
+    def _with_segment_pair(keys: DataFrame) -> DataFrame:
+        half = "2 * (span - gap)"
+        starts = "4 * start + 1", f"4 * (start + gap) + {half} + 1"
+        segments = ", ".join(f"substr(letters, {start}, {half})" for start in starts)
+        return keys.selectExpr("*", f"xxhash64(hole, width, {segments}) AS segment_pair")
 
 
 @dataclass(frozen=True)
@@ -267,7 +309,7 @@ class CutLonger(Signatures):
     cut_side: str | None = None
 
     @property
-    def segments(self) -> Segments:
+    def segments(self) -> Segments | SegmentPairs:
         if self.paired:
             return SegmentPairs(1 - self.threshold, letters_per_spare=160)
         return Segments(1 - self.threshold, letters_per_spare=30)
@@ -280,20 +322,19 @@ class CutLonger(Signatures):
         return self.letters.sketch(profiles)
 
     def emit(self, profiles: DataFrame, side: str) -> DataFrame:
-        def marked(signed: DataFrame, is_cut: bool) -> DataFrame:
-            left_is_cut = F.lit(is_cut == (side == "left"))
-            return signed.withColumns(
-                {
-                    "signature": F.xxhash64(left_is_cut, "band", "signature"),
-                    "sketch": F.col("sketch").withField("is_cut", F.lit(is_cut)),
-                }
-            )
-
         def signed(is_cut: bool) -> DataFrame:
-            return marked(self._cuts(profiles) if is_cut else self._probes(profiles), is_cut)
+            return _marked(self._cuts(profiles) if is_cut else self._probes(profiles), side, is_cut)
 
         return signed(side == self.cut_side) if self.cut_side else signed(True).union(signed(False))
 
+    def emit_against(self, profiles: DataFrame, side: str, partners: Partners) -> DataFrame:
+        if not self.paired or self.cut_side in (None, side):
+            return self.emit(profiles, side)
+        return _marked(self._paired_probes(profiles, partners), side, is_cut=False)
+
+    def for_texts(self, profiles: DataFrame, count: int, on: Sequence[str]) -> Signatures:
+        return replace(self, paired=True)
+
     def for_size(self, texts: int) -> Signatures:
         bands = self.bands if texts >= MIN_BANDED_TEXTS else 0
         paired = self.threshold >= PAIRED_THRESHOLD or texts >= MIN_PAIRED_TEXTS
@@ -316,22 +357,86 @@ class CutLonger(Signatures):
     def _band(self, size: str) -> str:
         return f"int(ln({size}) * {self.bands / -math.log(self.threshold)}D)"
 
-    def _cuts(self, profiles: DataFrame) -> DataFrame:
-        return self.segments.cut(profiles.selectExpr("*", f"{self._band('sketch.size')} AS band"))
+    @property
+    def _longest_partner(self) -> str:
+        return f"int(sketch.size / {self.threshold}D + {EPSILON}D)"
 
-    def _probes(self, profiles: DataFrame) -> DataFrame:
-        shortest, longest = "sketch.size", f"int(sketch.size / {self.threshold}D + {EPSILON}D)"
-        bands = f"explode(sequence({self._band(shortest)}, {self._band(longest)})) AS band"
+    def _in_own_band(self, profiles: DataFrame) -> DataFrame:
+        return profiles.selectExpr("*", f"{self._band('sketch.size')} AS band")
+
+    def _partners_in_band(self) -> tuple[str, str, str]:
+        """Their least and greatest size, and the most letters of this text that they lack."""
+        shortest, longest = "sketch.size", self._longest_partner
         if self.bands:
-            step = self.threshold ** (-1 / self.bands)
-            shortest = f"greatest({shortest}, int(pow({step}D, band)))"
-            longest = f"least({longest}, int(ceil(pow({step}D, band + 1))))"
+            step = -math.log(self.threshold) / self.bands
+            shortest = f"greatest({shortest}, int(exp({step}D * band)))"
+            longest = f"least({longest}, int(ceil(exp({step}D * (band + 1)))))"
         # Each letter added to a longer partner costs another that is left out.
-        most_added = f"int((size - {self.threshold}D * {shortest}) / 2 + {EPSILON}D)"
+        return shortest, longest, f"int((size - {self.threshold}D * {shortest}) / 2 + {EPSILON}D)"
+
+    def _cuts(self, profiles: DataFrame) -> DataFrame:
+        return self.segments.cut(self._in_own_band(profiles))
+
+    def _probes(self, profiles: DataFrame) -> DataFrame:
+        if self.paired:
+            return self._paired_probes(profiles)
+        shortest, longest, most_added = self._partners_in_band()
         count = self.segments.wanted(longest)
-        banded = profiles.selectExpr("*", bands)
+        first, last = map(self._band, ("sketch.size", self._longest_partner))
+        banded = profiles.selectExpr("*", f"explode(sequence({first}, {last})) AS band")
         return self.segments.probe(banded, shortest, longest, count, most_added)
 
+    def _paired_probes(self, profiles: DataFrame, partners: Partners | None = None) -> DataFrame:
+        pieces, sizes = self.segments, ("sketch.size", self._longest_partner)
+        first, last = map(self._band, sizes)
+        ranged = profiles.selectExpr("*", f"{first} AS first_band", f"{last} AS last_band")
+        places, held = pieces.places(ranged, *sizes), "-1"
+        if partners is not None:
+            places = places.join(self._directory(partners), _entry(partners.on) == F.col("entry"))
+            held = f"(shiftright(held[{_WORD_OF_BAND}], {_FIRST_BIT_OF_BAND}) & {2**SLOTS - 1})"
+        bounds = zip(("shortest", "longest", "most_added"), self._partners_in_band(), strict=True)
+        fits = f"width BETWEEN {pieces.width('shortest')} AND {pieces.width('longest')}"
+        slots = pieces.slots("piece_count", "most_added")
+        probes = (
+            places.selectExpr("*", "explode(sequence(first_band, last_band)) AS band")
+            .where(f"{held} != 0")
+            .withColumns({name: F.expr(bound) for name, bound in bounds})
+            .selectExpr("*", f"if({fits}, {pieces.wanted('longest')}, 0) AS piece_count")
+            .selectExpr("*", f"explode(array({held} & {slots})) AS slots")
+            .where("slots != 0")
+            .selectExpr("*", f"explode(sequence(0, {SLOTS - 1})) AS slot")
+            .where("shiftright(slots, slot) & 1 = 1")
+        )
+        return pieces.sign(probes, [*profiles.columns, "band"])
+
+    def _directory(self, partners: Partners) -> DataFrame:
+        """An ``entry`` per block and key, with the slots at which it is ``held`` in each band."""
+        bit = f"shiftleft(1L, {_FIRST_BIT_OF_BAND} + slot)"
+        words = (f"bit_or(if({_WORD_OF_BAND} = {n}, {bit}, 0))" for n in range(DIRECTORY_WORDS))
+        entries = (
+            self.segments.keys(self._in_own_band(partners.profiles))
+            .groupBy(_entry(partners.on).alias("entry"))
+            .agg(F.array(*map(F.expr, words)).alias("held"))
+        )
+        if partners.have_few_signatures:
+            return F.broadcast(entries)
+        return broadcast_if_small(materialize(entries))
+
+
+def _entry(on: Sequence[str]) -> Column:
+    return F.xxhash64(*on, "segment_pair")
+
+
+def _marked(signed: DataFrame, side: str, is_cut: bool) -> DataFrame:
+    """Keep the bands apart, and the search that cuts the left side from that cutting the right."""
+    left_is_cut = F.lit(is_cut == (side == "left"))
+    return signed.withColumns(
+        {
+            "signature": F.xxhash64(left_is_cut, "band", "signature"),
+            "sketch": F.col("sketch").withField("is_cut", F.lit(is_cut)),
+        }
+    )
+
 
 def _partner_sizes(threshold: float) -> tuple[str, str]:
     """The least and the greatest size of a text that is similar to one of ``size``."""

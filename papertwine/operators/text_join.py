@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import uniform_hash
-from papertwine.metrics.base import Metric, Signatures
+from papertwine.metrics.base import Metric, Partners, Signatures
 from papertwine.operators.sides import is_left, prefixed, side_name, stack_sides
 from papertwine.operators.skew import TILE_ROWS, key_loads, plan_tiles, tiled_join
 from papertwine.runtime import (
@@ -189,33 +189,41 @@ def _shared_signatures(
     left: Profile, right: Profile, on: Sequence[str], signatures: Signatures
 ) -> DataFrame:
     """A row per plausible pair and signature that it shares, with the number ``needed``."""
+    sketches = ["left_sketch", "right_sketch"]
+    return (
+        join_signatures(left, right, on, signatures)
+        .where(signatures.plausible(*sketches))
+        .select(*TEXT_PAIR, signatures.least_hits(*sketches).alias("needed"))
+    )
 
-    def emit(profile: Profile, side: str) -> DataFrame:
-        return signatures.emit(profile.texts, side).select(
-            F.xxhash64(*on, "signature").alias("signature"),
-            F.col("text_id").alias(f"{side}_text_id"),
-            F.col("sketch").alias(f"{side}_sketch"),
-        )
+
+def join_signatures(
+    left: Profile, right: Profile, on: Sequence[str], signatures: Signatures
+) -> DataFrame:
+    """Both ids and sketches wherever two texts meet. Its size is the work that a search takes."""
 
     def has_few_signatures(profile: Profile, side: str) -> bool:
         most = signatures.most_signatures(side, profile.count, profile.letters)
         return most <= MAX_BROADCAST_ROWS
 
-    lefts, rights = emit(left, "left"), emit(right, "right")
-    if has_few_signatures(left, "left"):
-        joined = rights.join(F.broadcast(lefts), "signature")
-    elif has_few_signatures(right, "right"):
-        joined = lefts.join(F.broadcast(rights), "signature")
-    else:
-        may_be_hot = left.count * right.count > MAX_UNTILED_PAIRS
-        grids = _hot_signatures(lefts, rights) if may_be_hot else None
-        # Spark's size estimates ignore how far signatures fan out; the hint keeps it from
-        # broadcasting on their word.
-        joined = tiled_join(lefts.hint("merge"), rights, ["signature"], grids, rows_repeat=False)
-    sketches = ["left_sketch", "right_sketch"]
-    return joined.where(signatures.plausible(*sketches)).select(
-        *TEXT_PAIR, signatures.least_hits(*sketches).alias("needed")
-    )
+    def emit(profile: Profile, side: str, partners: Partners) -> DataFrame:
+        return signatures.emit_against(profile.texts, side, partners).select(
+            F.xxhash64(*on, "signature").alias("signature"),
+            F.col("text_id").alias(f"{side}_text_id"),
+            F.col("sketch").alias(f"{side}_sketch"),
+        )
+
+    few_lefts, few_rights = has_few_signatures(left, "left"), has_few_signatures(right, "right")
+    lefts = emit(left, "left", Partners(right.texts, on, few_rights))
+    rights = emit(right, "right", Partners(left.texts, on, few_lefts))
+    if few_lefts:
+        return rights.join(F.broadcast(lefts), "signature")
+    if few_rights:
+        return lefts.join(F.broadcast(rights), "signature")
+    grids = _hot_signatures(lefts, rights) if left.count * right.count > MAX_UNTILED_PAIRS else None
+    # Spark's size estimates ignore how far signatures fan out; the hint keeps it from
+    # broadcasting on their word.
+    return tiled_join(lefts.hint("merge"), rights, ["signature"], grids, rows_repeat=False)
 
 
 def _hot_signatures(lefts: DataFrame, rights: DataFrame) -> DataFrame | None:

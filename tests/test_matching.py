@@ -6,9 +6,17 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from papertwine import EDIT_RULE, MatchRule, NgramBlocking, match_ids, match_rows, register_metric
+from papertwine import (
+    EDIT_RULE,
+    MatchRule,
+    NgramBlocking,
+    match_ids,
+    match_rows,
+    register_metric,
+    runtime,
+)
 from papertwine.metrics import TfidfCosine, edit, get_metric
-from papertwine.metrics.base import FunctionMetric
+from papertwine.metrics.base import FunctionMetric, Signatures
 from papertwine.metrics.sets import covering_masks
 from papertwine.operators import skew, text_join, tfidf
 from papertwine.operators.tfidf import TfidfModel
@@ -79,14 +87,17 @@ def test_edit_join_is_exact(spark, threshold):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8])
-def test_edit_join_with_length_bands_is_exact(spark, monkeypatch, threshold):
-    monkeypatch.setattr(edit, "MIN_BANDED_TEXTS", 0)
+@pytest.mark.parametrize(("bands", "paired"), [(0, False), (4, False), (0, True), (4, True)])
+def test_edit_join_without_a_directory_is_exact(spark, monkeypatch, threshold, bands, paired):
+    monkeypatch.setattr(edit.CutLonger, "emit_against", Signatures.emit_against)
+    variant = edit.CutLonger(threshold, bands, paired)
+    monkeypatch.setattr(edit.CutLonger, "for_texts", lambda *_: variant)
     test_edit_join_is_exact(spark, threshold)
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.7])
-def test_edit_join_by_shuffled_pairs_of_short_segments_is_exact(spark, monkeypatch, threshold):
-    monkeypatch.setattr(edit, "MIN_PAIRED_TEXTS", 0)
+def test_edit_join_through_a_shuffled_directory_is_exact(spark, monkeypatch, threshold):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(text_join, "MAX_BROADCAST_ROWS", 0)
     test_edit_join_is_exact(spark, threshold)
 

@@ -31,10 +31,12 @@ from papertwine.llm.corpus import DOCUMENT_COLUMNS, digest, row_key, without_row
 from papertwine.llm.texts import Texts, arrow_schema, list_array, text_function, text_groups
 from papertwine.operators.components import connected_components
 from papertwine.operators.skew import lookup
-from papertwine.runtime import broadcast_if_small, has_rows, spread, write_pass
+from papertwine.runtime import broadcast_if_small, has_rows, spread, task_count, write_pass
 
 # A block holds about this many texts if they are short, and fewer if they are long.
 _BLOCK_TEXTS = 512
+# Blocks shrink to as few as this while a group has fewer tiles than there are tasks.
+_MIN_BLOCK_TEXTS = 128
 # With more blocks than this under one leader, it pays to connect each block within itself first.
 _MANY_BLOCKS = 8
 _MATRIX_CELLS = 1 << 22
@@ -167,10 +169,13 @@ class JaccardJoin:
         Texts that are marked as connected have the last blocks, which do not meet each other.
         """
         limit = self._rule.block_bytes
+        tile_per_task = F.lit(math.ceil(math.sqrt(2 * task_count(seats.sparkSession))))
 
         def blocks(among: Column) -> Column:
+            texts = F.count_if(among)
             load = total(F.greatest("size", F.lit(limit // _BLOCK_TEXTS)), among)
-            return F.least(F.ceil(load / limit), F.count_if(among))
+            to_share = F.least(F.ceil(texts / _MIN_BLOCK_TEXTS), tile_per_task)
+            return F.least(F.greatest(F.ceil(load / limit), to_share), texts)
 
         unconnected, connected = blocks(~F.col("is_connected")), blocks(F.col("is_connected"))
         counts = unconnected.alias("open"), (unconnected + connected).alias("blocks")

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from papertwine.llm import jaccard_join
 from papertwine.llm.corpus import DOCUMENT_COLUMNS, WORD, read
 from papertwine.llm.jaccard_join import Banding, JaccardJoin, JaccardRule, drop_near_duplicates
 from papertwine.llm.queries import near_duplicate_classes
@@ -75,6 +76,16 @@ def test_every_link_is_found_once_however_groups_are_tiled(spark, block_bytes):
     assert bag(join.classes().drop("copy_of").collect()) == bag(all_classes(rows))
 
 
+def test_a_group_that_fits_one_task_is_shared_by_several(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_MIN_BLOCK_TEXTS", 5)
+    # Only the white space differs, so all these texts have the same leader.
+    rows = [(n, prose("base", 50) + " " * n) for n in range(40)]
+    pairs = JaccardJoin(documents(spark, rows)).pairs().selectExpr("*", "spark_partition_id()")
+    found = pairs.collect()
+    assert bag(row[:3] for row in found) == bag(all_links(rows))
+    assert len({row[3] for row in found}) > 1
+
+
 def test_connecting_a_large_group_first_keeps_the_same_documents(spark):
     rows = near_copies()
     kept = drop_near_duplicates(documents(spark, rows), JaccardRule(block_bytes=3000))

@@ -311,7 +311,7 @@ class CutLonger(Signatures):
     @property
     def segments(self) -> Segments | SegmentPairs:
         if self.paired:
-            return SegmentPairs(1 - self.threshold, letters_per_spare=160)
+            return SegmentPairs(1 - self.threshold, letters_per_spare=60)
         return Segments(1 - self.threshold, letters_per_spare=30)
 
     @property

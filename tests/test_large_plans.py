@@ -1,11 +1,15 @@
 """The plans for large catalogs keep their bulk off the disk, and change no row."""
 
+import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule
+from papertwine.operators import text_join
 from papertwine.operators.evaluation import rate_rules
+from papertwine.queries import matching
 from tests.made_up import Paper
-from tests.support import papers
+from tests.support import assert_same_rows, papers
+from tests.test_tiles import treat_as_large
 
 
 def checkpoints(monkeypatch):
@@ -25,3 +29,12 @@ def test_rules_are_rated_without_storing_their_matches(spark, monkeypatch):
     rating = rate_rules(issues, issues, EDIT_RULE, [MatchRule("char_jaccard", 0.5)]).first()
     assert (rating.tp, rating.fp, rating.fn) == (3600, 0, 0)
     assert max(frame.count() for frame in stored) <= 120
+
+
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_a_plain_function_links_large_catalogs(spark, data_dirs, monkeypatch, in_tiles):
+    expected = matching.link_with_plain_function(spark, data_dirs["tiny"])
+    treat_as_large(monkeypatch)
+    if not in_tiles:
+        monkeypatch.setattr(text_join, "plan_tiling", lambda *_: None)
+    assert_same_rows(matching.link_with_plain_function(spark, data_dirs["tiny"]), expected)

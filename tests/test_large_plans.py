@@ -1,5 +1,7 @@
 """The plans for large catalogs keep their bulk off the disk, and change no row."""
 
+import random
+
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -9,7 +11,8 @@ from papertwine.operators.evaluation import rate_rules
 from papertwine.queries import matching
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
-from tests.test_tiles import treat_as_large
+from tests.test_matching import assert_join_is_exact, edited_texts
+from tests.test_tiles import assert_only_texts_are_shuffled, searched, treat_as_large
 
 
 def checkpoints(monkeypatch):
@@ -38,3 +41,11 @@ def test_a_plain_function_links_large_catalogs(spark, data_dirs, monkeypatch, in
     if not in_tiles:
         monkeypatch.setattr(text_join, "plan_tiling", lambda *_: None)
     assert_same_rows(matching.link_with_plain_function(spark, data_dirs["tiny"]), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9])
+def test_edit_search_within_tiles_is_exact(spark, monkeypatch, threshold):
+    treat_as_large(monkeypatch)
+    assert_only_texts_are_shuffled(searched(spark, "levenshtein", threshold))
+    blocks = list(edited_texts(random.Random(1), threshold))
+    assert_join_is_exact(spark, "levenshtein", threshold, blocks)

@@ -1,12 +1,13 @@
 """The plans for large catalogs keep their bulk off the disk, and change no row."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule
-from papertwine.operators import text_join
+from papertwine.operators import spanning, text_join
 from papertwine.operators.evaluation import rate_rules
 from papertwine.queries import matching
 from tests.made_up import Paper
@@ -49,3 +50,17 @@ def test_edit_search_within_tiles_is_exact(spark, monkeypatch, threshold):
     assert_only_texts_are_shuffled(searched(spark, "levenshtein", threshold))
     blocks = list(edited_texts(random.Random(1), threshold))
     assert_join_is_exact(spark, "levenshtein", threshold, blocks)
+
+
+def with_one_opening(spark, letters):
+    lots = random.Random(0)
+    endings = ("".join(lots.choices(string.ascii_letters, k=letters)) for _ in range(40))
+    titles = (f"Proceedings of the workshop on {ending}" for ending in endings)
+    return papers(spark, [Paper(f"{n:02d}", title) for n, title in enumerate(titles)])
+
+
+@pytest.mark.parametrize(("letters", "is_crowd"), [(40, False), (2, True)])
+def test_it_takes_more_than_a_common_opening_to_make_a_crowd(spark, monkeypatch, letters, is_crowd):
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    works = with_one_opening(spark, letters)
+    assert spanning.is_crowded(works, works) == is_crowd

@@ -4,12 +4,14 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from papertwine import EDIT_RULE, MatchRule
+from papertwine import EDIT_RULE, MatchRule, runtime
 from papertwine.operators import spanning, text_join
 from papertwine.operators.evaluation import rate_rules
 from papertwine.queries import matching
+from papertwine.sources.clustered import ClusteredTable, sieve
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
 from tests.test_matching import assert_join_is_exact, edited_texts
@@ -64,3 +66,17 @@ def test_it_takes_more_than_a_common_opening_to_make_a_crowd(spark, monkeypatch,
     monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
     works = with_one_opening(spark, letters)
     assert spanning.is_crowded(works, works) == is_crowd
+
+
+def test_a_large_table_is_sorted_in_ranges_that_fit_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 1000)
+    table = ClusteredTable(spark, str(tmp_path), schema="id BIGINT", hashed=F.xxhash64("id"))
+    table.replace(spark.range(10_000))
+    assert len(table.read().inputFiles()) == 10
+
+
+def test_a_sieve_keeps_the_wanted_rows_and_few_others(spark):
+    rows = spark.range(50_000).withColumn("key", F.xxhash64("id"))
+    kept = sieve(rows, "key", rows.where("id < 1000").select("key")).collect()
+    assert {row.id for row in kept} >= set(range(1000))
+    assert len(kept) < 1100

@@ -2,13 +2,14 @@
 
 import random
 import string
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule, runtime
-from papertwine.operators import spanning, text_join
+from papertwine.operators import assignment, spanning, text_join
 from papertwine.operators.evaluation import rate_rules
 from papertwine.queries import matching
 from papertwine.sources.clustered import ClusteredTable, sieve
@@ -80,3 +81,12 @@ def test_a_sieve_keeps_the_wanted_rows_and_few_others(spark):
     kept = sieve(rows, "key", rows.where("id < 1000").select("key")).collect()
     assert {row.id for row in kept} >= set(range(1000))
     assert len(kept) < 1100
+
+
+def test_papers_with_a_common_opening_are_paired_off_in_one_search(spark, monkeypatch):
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    monkeypatch.setattr(assignment, "match_texts", Mock(wraps=assignment.match_texts))
+    works = with_one_opening(spark, 40)
+    expected = [(f"{n:02d}", f"{n:02d}", 1.0) for n in range(40)]
+    assert_same_rows(assignment.one_to_one(works, works), expected)
+    assert assignment.match_texts.call_count == 1

@@ -12,9 +12,9 @@ from papertwine.metrics import TfidfCosine, get_metric
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, match_texts
 from papertwine.operators.sides import is_left, other_side
 from papertwine.operators.text_join import signatures_of
-from papertwine.runtime import broadcast_if_small, materialize, small_frame, spread, together
+from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, small_frame, spread, together
 from papertwine.schema import PAPER_KEY, PAPERS
-from papertwine.sources.clustered import ClusteredTable
+from papertwine.sources.clustered import ClusteredTable, sieve
 
 
 class PaperIndex:
@@ -42,7 +42,7 @@ class PaperIndex:
         self._search = signatures_of(self._metric, rule.threshold)
         text_id = F.xxhash64("side", *rule.keys, rule.text())
         self.papers = ClusteredTable(spark, f"{folder}/papers", key, schema, hashed=text_id)
-        signed = self._signed(small_frame(spark, [], schema), "left")
+        signed = self._signed(self._sketched(small_frame(spark, [], schema)), "left")
         self.signatures = ClusteredTable(
             spark,
             f"{folder}/signatures",
@@ -52,34 +52,47 @@ class PaperIndex:
 
     def replace(self, papers: DataFrame) -> None:
         """Make ``papers`` the whole content."""
-        self.signatures.replace(self._signed(papers, "left"))
+        self._sign_all(papers)
         self.papers.replace(papers.select(self.papers.read().columns).distinct())
 
     def upsert(self, papers: DataFrame) -> None:
         """Put ``papers`` in place of the rows with their keys. Doing it again does no harm."""
         if self.signatures.needs_rewrite():
-            self.signatures.replace(self._signed(self.papers.read(), "left"))
-        signed = self._signed(papers, "left")
+            self._sign_all(self.papers.read())
+        signed = self._signed(self._sketched(papers), "left")
         together(lambda: self.signatures.append(signed), lambda: self.papers.upsert(papers))
 
     def near(self, arrivals: DataFrame) -> DataFrame:
         """The stored papers that are candidates for an arrival, and so all that match one."""
-        probes = self._signed(arrivals.withColumn("side", other_side()), "right")
-        probes = materialize(probes.selectExpr("signature AS probed", "sketch AS probe").distinct())
+        # The probes are many times the size of their texts, so they are made anew for each use.
+        texts = materialize(self._sketched(arrivals.withColumn("side", other_side())))
+        probes = self._signed(texts, "right").selectExpr("signature AS probed", "sketch AS probe")
         is_candidate = F.expr("signature = probed") & self._search.plausible("sketch", "probe")
         postings = self.signatures.fetch(probes, "probed", mostly_absent=True)
-        candidates = postings.join(broadcast_if_small(probes), is_candidate, "left_semi")
+        if probes.count() <= MAX_BROADCAST_ROWS:
+            probes = F.broadcast(probes)
+        else:
+            postings = materialize(postings)
+            probes = sieve(probes, "probed", postings.select("signature")).hint("merge")
+        candidates = postings.join(probes, is_candidate, "left_semi")
         return materialize(self.papers.fetch(candidates, "text_id"))
 
     def match(self, arrivals: DataFrame, keep: Sequence[str] = ("paper_id",)) -> DataFrame:
         """:func:`match_arrivals` against the stored papers."""
         return match_arrivals(self.near(arrivals), arrivals, self._rule, keep)
 
-    def _signed(self, papers: DataFrame, role: str) -> DataFrame:
+    def _sign_all(self, papers: DataFrame) -> None:
+        signed = self._signed(materialize(self._sketched(papers)), "left")
+        self.signatures.fill(signed, signed.count())
+
+    def _sketched(self, papers: DataFrame) -> DataFrame:
         block = ["side", *self._rule.keys]
         texts = spread(self._rule.texts(papers, "side").dropna().distinct(), *block, "text")
-        signed = self._search.emit(self._search.sketch(self._metric.with_features(texts)), role)
-        return signed.select(
+        return self._search.sketch(self._metric.with_features(texts))
+
+    def _signed(self, texts: DataFrame, role: str) -> DataFrame:
+        block = ["side", *self._rule.keys]
+        return self._search.emit(texts, role).select(
             F.xxhash64(*block, "signature").alias("signature"),
             F.xxhash64(*block, "text").alias("text_id"),
             "sketch",

@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from papertwine import EDIT_RULE, MatchRule, runtime
-from papertwine.operators import assignment, spanning, text_join
+from papertwine import EDIT_RULE, MatchRule, match_ids, runtime
+from papertwine.operators import arrivals, assignment, spanning, text_join
 from papertwine.operators.evaluation import rate_rules
+from papertwine.operators.matching import best_per_pair
+from papertwine.operators.sides import stack_sides
 from papertwine.queries import matching
+from papertwine.sources import clustered
 from papertwine.sources.clustered import ClusteredTable, sieve
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
 from tests.test_matching import assert_join_is_exact, edited_texts
-from tests.test_tiles import assert_only_texts_are_shuffled, searched, treat_as_large
+from tests.test_tiles import assert_only_texts_are_shuffled, catalogs, searched, treat_as_large
 
 
 def checkpoints(monkeypatch):
@@ -90,3 +93,14 @@ def test_papers_with_a_common_opening_are_paired_off_in_one_search(spark, monkey
     expected = [(f"{n:02d}", f"{n:02d}", 1.0) for n in range(40)]
     assert_same_rows(assignment.one_to_one(works, works), expected)
     assert assignment.match_texts.call_count == 1
+
+
+def test_many_arrivals_are_matched_without_storing_their_probes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(clustered, "MAX_BROADCAST_HASHES", 16)
+    stored, (left, right) = checkpoints(monkeypatch), catalogs(spark)
+    index = arrivals.PaperIndex(spark, str(tmp_path))
+    index.replace(stack_sides(left, right))
+    found = arrivals.by_source(index.match(stack_sides(left.limit(0), right)), "id")
+    assert_same_rows(best_per_pair(found), match_ids(left, right))
+    assert max(frame.count() for frame in stored) < index.signatures.read().count()

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertwine.functions.numbers import reaches
+from papertwine.functions.numbers import reaches, total
 from papertwine.functions.similarity import cosine
 from papertwine.functions.text import digest, ngram_set
 from papertwine.operators.matching import EDIT_RULE
@@ -74,7 +74,10 @@ def build_index(
         store.model.replace(TfidfModel.fit(papers.select(EDIT_RULE.text())).vocabulary, build)
         store.papers.replace(_vectors(papers, ["paper_id"], blocking, store.model), build)
 
-    together(store_vectors, lambda: store.blocks.replace(_blocks(papers, blocking), build))
+    def store_blocks() -> None:
+        store.blocks.fill(_blocks(papers, blocking), _most_grams(papers, blocking), build)
+
+    together(store_vectors, store_blocks)
     blocks = store.blocks.read().select("gram").distinct().count()
     manifest = [(blocking.column, blocking.length, blocks)]
     schema = "gram_column STRING, gram_length INT, blocks BIGINT"
@@ -102,7 +105,7 @@ def look_up(
     loads = F.count_if(is_left()), F.count_if(~is_left())
     grids = plan_tiles(key_loads(stack_sides(probes, postings), _BLOCK, *loads))
     sides = prefixed(probes, "left", _BLOCK), prefixed(postings, "right", _BLOCK)
-    met = tiled_join(*sides, _BLOCK, grids, rows_repeat=False)
+    met = tiled_join(*sides, _BLOCK, grids, rows_repeat=False, rows=postings.count())
     links = materialize(met.drop(*_BLOCK).distinct())
 
     asking = _vectors(seeking, ["delivery_id", "side", "paper_id"], blocking, store.model)
@@ -130,6 +133,10 @@ def _checked_block_count(store: _Store, folder: str, blocking: NgramBlocking) ->
     return blocks
 
 
+def _most_grams(papers: DataFrame, blocking: NgramBlocking) -> int:
+    return papers.agg(total(F.length(blocking.column))).first()[0]
+
+
 def _with_value(papers: DataFrame, blocking: NgramBlocking) -> DataFrame:
     blocked = papers.dropna(subset="pub_year").where(F.length(blocking.column) >= blocking.length)
     return blocked.withColumn("value", digest("catalog", "pub_year", blocking.column))

@@ -13,6 +13,7 @@ from papertwine.operators import arrivals, assignment, spanning, text_join
 from papertwine.operators.evaluation import rate_rules
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.sides import stack_sides
+from papertwine.plans import gram_index
 from papertwine.queries import matching
 from papertwine.sources import clustered
 from papertwine.sources.clustered import ClusteredTable, sieve
@@ -104,3 +105,9 @@ def test_many_arrivals_are_matched_without_storing_their_probes(spark, tmp_path,
     found = arrivals.by_source(index.match(stack_sides(left.limit(0), right)), "id")
     assert_same_rows(best_per_pair(found), match_ids(left, right))
     assert max(frame.count() for frame in stored) < index.signatures.read().count()
+
+
+def test_the_blocks_of_an_index_are_written_only_once(spark, tmp_path, monkeypatch):
+    stored = checkpoints(monkeypatch)
+    assert gram_index.build_index(*catalogs(spark), str(tmp_path)).figures["blocks"] > 0
+    assert not any("gram" in frame.columns for frame in stored)

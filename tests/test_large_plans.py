@@ -19,7 +19,7 @@ from papertwine.sources import clustered
 from papertwine.sources.clustered import ClusteredTable, sieve
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
-from tests.test_matching import assert_join_is_exact, edited_texts
+from tests.test_matching import assert_join_is_exact, edited_texts, overlapping_sets
 from tests.test_tiles import assert_only_texts_are_shuffled, catalogs, searched, treat_as_large
 
 
@@ -111,3 +111,11 @@ def test_the_blocks_of_an_index_are_written_only_once(spark, tmp_path, monkeypat
     stored = checkpoints(monkeypatch)
     assert gram_index.build_index(*catalogs(spark), str(tmp_path)).figures["blocks"] > 0
     assert not any("gram" in frame.columns for frame in stored)
+
+
+@pytest.mark.parametrize(("metric", "threshold"), [("char_jaccard", 0.75), ("token_jaccard", 0.9)])
+def test_set_search_within_tiles_is_exact(spark, monkeypatch, metric, threshold):
+    treat_as_large(monkeypatch)
+    assert_only_texts_are_shuffled(searched(spark, metric, threshold))
+    blocks = list(overlapping_sets(random.Random(2), threshold))
+    assert_join_is_exact(spark, metric, threshold, blocks)

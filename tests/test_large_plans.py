@@ -14,11 +14,11 @@ from papertwine.operators.evaluation import rate_rules
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.sides import stack_sides
 from papertwine.plans import gram_index
-from papertwine.queries import matching
+from papertwine.queries import matching, matching_sql
 from papertwine.sources import clustered
 from papertwine.sources.clustered import ClusteredTable, sieve
 from tests.made_up import Paper
-from tests.support import assert_same_rows, papers
+from tests.support import assert_agrees_with_sql, assert_same_rows, papers
 from tests.test_matching import assert_join_is_exact, edited_texts, overlapping_sets
 from tests.test_tiles import assert_only_texts_are_shuffled, catalogs, searched, treat_as_large
 
@@ -119,3 +119,15 @@ def test_set_search_within_tiles_is_exact(spark, monkeypatch, metric, threshold)
     assert_only_texts_are_shuffled(searched(spark, metric, threshold))
     blocks = list(overlapping_sets(random.Random(2), threshold))
     assert_join_is_exact(spark, metric, threshold, blocks)
+
+
+@pytest.fixture
+def only_tiles(monkeypatch):
+    """Fails the test if a search shuffles its signatures."""
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(text_join, "join_signatures", Mock(side_effect=AssertionError))
+
+
+def test_a_metric_of_the_caller_is_searched_within_tiles(spark, data_dirs, only_tiles):
+    statement = matching_sql.TRIGRAM_DICE_MATCHES
+    assert_agrees_with_sql(spark, matching.match_custom_metric, statement, data_dirs["odd"])

@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule, match_ids, runtime
-from papertwine.operators import arrivals, assignment, spanning, text_join
+from papertwine.operators import arrivals, assignment, blocking_quality, spanning, text_join
 from papertwine.operators.evaluation import rate_rules
 from papertwine.operators.matching import best_per_pair
+from papertwine.operators.ngram_blocking import value_counts
 from papertwine.operators.sides import stack_sides
 from papertwine.plans import gram_index
 from papertwine.queries import matching, matching_sql
@@ -131,3 +133,18 @@ def only_tiles(monkeypatch):
 def test_a_metric_of_the_caller_is_searched_within_tiles(spark, data_dirs, only_tiles):
     statement = matching_sql.TRIGRAM_DICE_MATCHES
     assert_agrees_with_sql(spark, matching.match_custom_metric, statement, data_dirs["odd"])
+
+
+def test_grams_of_all_lengths_are_counted_from_one_window(spark, monkeypatch):
+    def holders(values, n):
+        return Counter(g for v in values for g in {v[i : i + n] for i in range(len(v) - n + 1)})
+
+    monkeypatch.setattr(runtime, "TASK_ROWS", 20)
+    sides = ["abababab", "abc𠮷ef", "abc𠮷ef", "ab", "a"], ["babab", "c𠮷efg\nab", "abc", ""]
+    expected = []
+    for n in (5, 2, 3):
+        lefts, rights = (holders(values, n) for values in sides)
+        expected.append((n, len(lefts | rights), sum(lefts[g] * rights[g] for g in lefts)))
+    frames = (papers(spark, [Paper("1", "", value) for value in values]) for values in sides)
+    costs = blocking_quality._gram_costs(value_counts(*frames, "authors"), (5, 2, 3))
+    assert_same_rows(costs, expected)

@@ -11,6 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule, match_ids, runtime
 from papertwine.operators import arrivals, assignment, blocking_quality, spanning, text_join
+from papertwine.operators.authors import resolve_authors
 from papertwine.operators.evaluation import rate_rules
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.ngram_blocking import value_counts
@@ -19,6 +20,7 @@ from papertwine.plans import gram_index
 from papertwine.queries import matching, matching_sql
 from papertwine.sources import clustered
 from papertwine.sources.clustered import ClusteredTable, sieve
+from tests import brute_force, made_up
 from tests.made_up import Paper
 from tests.support import assert_agrees_with_sql, assert_same_rows, papers
 from tests.test_matching import assert_join_is_exact, edited_texts, overlapping_sets
@@ -148,3 +150,7 @@ def test_grams_of_all_lengths_are_counted_from_one_window(spark, monkeypatch):
     frames = (papers(spark, [Paper("1", "", value) for value in values]) for values in sides)
     costs = blocking_quality._gram_costs(value_counts(*frames, "authors"), (5, 2, 3))
     assert_same_rows(costs, expected)
+
+
+def test_authors_are_resolved_by_links_found_within_tiles(spark, only_tiles):
+    assert_same_rows(resolve_authors(*catalogs(spark)), brute_force.persons(*made_up.catalogs()))

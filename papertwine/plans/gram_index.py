@@ -36,8 +36,8 @@ def store_grams(
     left: DataFrame, right: DataFrame, output: str, blocking: NgramBlocking = AUTHOR_NGRAMS
 ) -> JobResult:
     """Store how often each paper of either source, of any year, holds each gram."""
-    table = gram_table(left.sparkSession, output)
-    table.replace(block_index(stack_sides(left, right), PAPER_KEY, blocking))
+    table, papers = gram_table(left.sparkSession, output), stack_sides(left, right)
+    table.fill(block_index(papers, PAPER_KEY, blocking), _most_grams(papers, blocking))
     return finish("store_grams", table.read(), entries=table.read().count(), output=output)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from papertwine import EDIT_RULE, MatchRule, match_ids, runtime
+from papertwine import EDIT_RULE, MatchRule, NgramBlocking, match_ids, runtime
 from papertwine.operators import arrivals, assignment, blocking_quality, spanning, text_join
 from papertwine.operators.authors import resolve_authors
 from papertwine.operators.evaluation import rate_rules
@@ -154,3 +154,13 @@ def test_grams_of_all_lengths_are_counted_from_one_window(spark, monkeypatch):
 
 def test_authors_are_resolved_by_links_found_within_tiles(spark, only_tiles):
     assert_same_rows(resolve_authors(*catalogs(spark)), brute_force.persons(*made_up.catalogs()))
+
+
+def test_grams_are_added_up_and_written_without_a_copy(spark, tmp_path, monkeypatch):
+    stored = checkpoints(monkeypatch)
+    bylines = [("1", "abc"), ("1", "abc"), ("2", "aaa"), ("3", "ab"), ("3", "abd"), ("4", None)]
+    left = papers(spark, [Paper(paper_id, "", authors) for paper_id, authors in bylines])
+    index = gram_index.store_grams(left, left.limit(0), str(tmp_path), NgramBlocking(length=2))
+    expected = [("ab", "1", 2), ("bc", "1", 2), ("aa", "2", 2), ("ab", "3", 2), ("bd", "3", 1)]
+    assert_same_rows(index.rows.drop("side"), expected)
+    assert not any("gram" in frame.columns for frame in stored)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule, NgramBlocking, match_ids, runtime
+from papertwine.metrics import TfidfCosine
 from papertwine.operators import arrivals, assignment, blocking_quality, spanning, text_join
 from papertwine.operators.authors import resolve_authors
 from papertwine.operators.evaluation import rate_rules
@@ -24,7 +25,7 @@ from tests import brute_force, made_up
 from tests.made_up import Paper
 from tests.support import assert_agrees_with_sql, assert_same_rows, papers
 from tests.test_matching import assert_join_is_exact, edited_texts, overlapping_sets
-from tests.test_tiles import assert_only_texts_are_shuffled, catalogs, searched, treat_as_large
+from tests.test_tiles import assert_only_texts_are_shuffled, catalogs, searched, shuffles, treat_as_large
 
 
 def checkpoints(monkeypatch):
@@ -164,3 +165,11 @@ def test_grams_are_added_up_and_written_without_a_copy(spark, tmp_path, monkeypa
     expected = [("ab", "1", 2), ("bc", "1", 2), ("aa", "2", 2), ("ab", "3", 2), ("bd", "3", 1)]
     assert_same_rows(index.rows.drop("side"), expected)
     assert not any("gram" in frame.columns for frame in stored)
+
+
+def test_terms_are_joined_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    cosine = TfidfCosine().fit(EDIT_RULE.texts(catalogs(spark)[0]))
+    by_term = [line for line in shuffles(searched(spark, cosine, 0.5)) if "signature" in line]
+    assert by_term
+    assert all(f", {runtime.task_count(spark)})" not in line for line in by_term)

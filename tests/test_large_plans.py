@@ -18,7 +18,7 @@ from papertwine.operators.matching import best_per_pair
 from papertwine.operators.ngram_blocking import value_counts
 from papertwine.operators.sides import stack_sides
 from papertwine.plans import gram_index
-from papertwine.queries import matching, matching_sql
+from papertwine.queries import entities, entities_sql, matching, matching_sql
 from papertwine.sources import clustered
 from papertwine.sources.clustered import ClusteredTable, sieve
 from tests import brute_force, made_up
@@ -173,3 +173,8 @@ def test_terms_are_joined_by_as_many_tasks_as_they_need(spark, monkeypatch):
     by_term = [line for line in shuffles(searched(spark, cosine, 0.5)) if "signature" in line]
     assert by_term
     assert all(f", {runtime.task_count(spark)})" not in line for line in by_term)
+
+
+def test_verdicts_overrule_links_found_within_tiles(spark, data_dirs, only_tiles):
+    statement = entities_sql.CORRECTED_ENTITIES
+    assert_agrees_with_sql(spark, entities.apply_verdicts_to_entities, statement, data_dirs["odd"])

@@ -178,3 +178,8 @@ def test_terms_are_joined_by_as_many_tasks_as_they_need(spark, monkeypatch):
 def test_verdicts_overrule_links_found_within_tiles(spark, data_dirs, only_tiles):
     statement = entities_sql.CORRECTED_ENTITIES
     assert_agrees_with_sql(spark, entities.apply_verdicts_to_entities, statement, data_dirs["odd"])
+
+
+def test_catalogs_are_merged_by_links_found_within_tiles(spark, data_dirs, only_tiles):
+    statement = entities_sql.MERGED_CATALOG
+    assert_agrees_with_sql(spark, entities.merged_catalog, statement, data_dirs["odd"])

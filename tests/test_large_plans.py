@@ -16,6 +16,7 @@ from papertwine.operators.authors import resolve_authors
 from papertwine.operators.evaluation import rate_rules
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.ngram_blocking import value_counts
+from papertwine.operators.propagation import propagate_by_authors
 from papertwine.operators.sides import stack_sides
 from papertwine.plans import gram_index
 from papertwine.queries import entities, entities_sql, matching, matching_sql
@@ -183,3 +184,11 @@ def test_verdicts_overrule_links_found_within_tiles(spark, data_dirs, only_tiles
 def test_catalogs_are_merged_by_links_found_within_tiles(spark, data_dirs, only_tiles):
     statement = entities_sql.MERGED_CATALOG
     assert_agrees_with_sql(spark, entities.merged_catalog, statement, data_dirs["odd"])
+
+
+def test_trust_spreads_from_links_found_within_tiles(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(text_join, "_join_in_spark", Mock(wraps=text_join._join_in_spark))
+    expected = brute_force.propagated_links(*made_up.catalogs())
+    assert_same_rows(propagate_by_authors(*catalogs(spark)), expected)
+    assert text_join._join_in_spark.called

@@ -192,3 +192,8 @@ def test_trust_spreads_from_links_found_within_tiles(spark, monkeypatch):
     expected = brute_force.propagated_links(*made_up.catalogs())
     assert_same_rows(propagate_by_authors(*catalogs(spark)), expected)
     assert text_join._join_in_spark.called
+
+
+def test_entities_are_audited_by_links_found_within_tiles(spark, data_dirs, only_tiles):
+    statement = entities_sql.ENTITY_AUDIT
+    assert_agrees_with_sql(spark, entities.cluster_audit, statement, data_dirs["odd"])

@@ -197,3 +197,8 @@ def test_trust_spreads_from_links_found_within_tiles(spark, monkeypatch):
 def test_entities_are_audited_by_links_found_within_tiles(spark, data_dirs, only_tiles):
     statement = entities_sql.ENTITY_AUDIT
     assert_agrees_with_sql(spark, entities.cluster_audit, statement, data_dirs["odd"])
+
+
+def test_duplicates_are_found_within_tiles(spark, data_dirs, only_tiles):
+    statement = matching_sql.DUPLICATES_WITHIN_SOURCE
+    assert_agrees_with_sql(spark, matching.duplicates_within_source, statement, data_dirs["odd"])

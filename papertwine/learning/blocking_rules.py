@@ -19,7 +19,7 @@ from papertwine.functions.text import empty_to_null, ngram_set, simplify
 from papertwine.learning.classifier import is_held_out
 from papertwine.operators.scoring import listed_papers
 from papertwine.operators.sides import is_left, prefixed, split_sides, stack_sides
-from papertwine.runtime import materialize, small_frame, spread, together
+from papertwine.runtime import in_lots, materialize, small_frame, spread, together, width_for
 from papertwine.schema import PAIR_KEY, PAPER_FIELDS, PAPER_KEY, SIDES
 
 
@@ -109,8 +109,7 @@ def _blocks(rows: DataFrame, rules: Sequence[BlockingRule], *keep: str) -> DataF
     texts["last_surname"] = F.substring_index(texts["authors"], " ", -1)
     by_rule = F.posexplode(F.array(*(rule.blocks() for rule in rules))).alias("rule", "blocks")
     return (
-        spread(rows, *rows.columns)
-        .withColumns({name: empty_to_null(text) for name, text in texts.items()})
+        rows.withColumns({name: empty_to_null(text) for name, text in texts.items()})
         .select(*keep, by_rule)
         .select(*keep, "rule", F.explode("blocks").alias("block"))
     )
@@ -118,11 +117,18 @@ def _blocks(rows: DataFrame, rules: Sequence[BlockingRule], *keep: str) -> DataF
 
 def _costs(papers: DataFrame, rules: Sequence[BlockingRule]) -> dict[int, int]:
     """The comparisons that each rule would cause, by its number."""
-    pairs = total("count", is_left()) * total("count", ~is_left())
+    longest = F.greatest(*map(F.length, ("title", "authors", "venue")), F.lit(0))
+    most_blocks = len(rules) + sum(bool(rule.gram_column) for rule in rules) * longest
+    # A row is in a hundred blocks or so, and both sides of the shuffle are sized for those.
+    width = width_for(papers.sparkSession, papers.agg(total(most_blocks)).first()[0])
+    rows = in_lots(papers.groupBy("side", *PAPER_FIELDS).count(), width)
     sizes = (
-        _blocks(papers.groupBy("side", *PAPER_FIELDS).count(), rules, "side", "count")
+        _blocks(rows, rules, "lot", "side", "count")
+        .groupBy("lot", "rule", "block")
+        .agg(total("count", is_left()).alias("lefts"), total("count", ~is_left()).alias("rights"))
+        .repartition(width, "rule", "block")
         .groupBy("rule", "block")
-        .agg(pairs.alias("pairs"))
+        .agg(F.expr("sum(lefts) * sum(rights) AS pairs"))
     )
     return dict(sizes.groupBy("rule").sum("pairs").collect())
 
@@ -145,7 +151,8 @@ def _coverage(
             f"if(left_count <= right_count, {right}, {left}) AS partner",
         )
     )
-    blocks = _blocks(rows.withColumn("paper", F.struct(*PAPER_KEY)), rules, "paper").hint("merge")
+    rows = spread(rows, *rows.columns).withColumn("paper", F.struct(*PAPER_KEY))
+    blocks = _blocks(rows, rules, "paper").hint("merge")
     covering = (
         true_pairs.join(blocks, "paper")
         .join(blocks.withColumnRenamed("paper", "partner"), ["block", "rule", "partner"], "semi")

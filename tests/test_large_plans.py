@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from papertwine import EDIT_RULE, MatchRule, NgramBlocking, match_ids, runtime
+from papertwine.learning import blocking_rules
 from papertwine.metrics import TfidfCosine
 from papertwine.operators import arrivals, assignment, blocking_quality, spanning, text_join
 from papertwine.operators.authors import resolve_authors
@@ -202,3 +203,12 @@ def test_entities_are_audited_by_links_found_within_tiles(spark, data_dirs, only
 def test_duplicates_are_found_within_tiles(spark, data_dirs, only_tiles):
     statement = matching_sql.DUPLICATES_WITHIN_SOURCE
     assert_agrees_with_sql(spark, matching.duplicates_within_source, statement, data_dirs["odd"])
+
+
+def test_blocks_are_counted_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    rows, rules = stack_sides(*catalogs(spark)), blocking_rules.CANDIDATE_RULES
+    expected = blocking_rules._costs(rows, rules)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 3 * rows.count())
+    monkeypatch.setattr(blocking_rules, "in_lots", Mock(wraps=runtime.in_lots))
+    assert blocking_rules._costs(rows, rules) == expected
+    assert blocking_rules.in_lots.call_args.args[1] > runtime.task_count(spark)

@@ -20,14 +20,27 @@ from papertwine.operators.ngram_blocking import value_counts
 from papertwine.operators.propagation import propagate_by_authors
 from papertwine.operators.sides import stack_sides
 from papertwine.plans import gram_index
-from papertwine.queries import entities, entities_sql, matching, matching_sql
+from papertwine.queries import (
+    blocking,
+    blocking_sql,
+    entities,
+    entities_sql,
+    matching,
+    matching_sql,
+)
 from papertwine.sources import clustered
 from papertwine.sources.clustered import ClusteredTable, sieve
 from tests import brute_force, made_up
 from tests.made_up import Paper
 from tests.support import assert_agrees_with_sql, assert_same_rows, papers
 from tests.test_matching import assert_join_is_exact, edited_texts, overlapping_sets
-from tests.test_tiles import assert_only_texts_are_shuffled, catalogs, searched, shuffles, treat_as_large
+from tests.test_tiles import (
+    assert_only_texts_are_shuffled,
+    catalogs,
+    searched,
+    shuffles,
+    treat_as_large,
+)
 
 
 def checkpoints(monkeypatch):
@@ -172,7 +185,8 @@ def test_grams_are_added_up_and_written_without_a_copy(spark, tmp_path, monkeypa
 def test_terms_are_joined_by_as_many_tasks_as_they_need(spark, monkeypatch):
     monkeypatch.setattr(runtime, "TASK_ROWS", 100)
     cosine = TfidfCosine().fit(EDIT_RULE.texts(catalogs(spark)[0]))
-    by_term = [line for line in shuffles(searched(spark, cosine, 0.5)) if "signature" in line]
+    pairs = searched(spark, cosine, 0.5)
+    by_term = [line for line in shuffles(pairs) if "signature" in line]
     assert by_term
     assert all(f", {runtime.task_count(spark)})" not in line for line in by_term)
 
@@ -212,3 +226,11 @@ def test_blocks_are_counted_by_as_many_tasks_as_they_need(spark, monkeypatch):
     monkeypatch.setattr(blocking_rules, "in_lots", Mock(wraps=runtime.in_lots))
     assert blocking_rules._costs(rows, rules) == expected
     assert blocking_rules.in_lots.call_args.args[1] > runtime.task_count(spark)
+
+
+def test_shared_grams_are_counted_within_tiles(spark, data_dirs, only_tiles):
+    for query, statement in (
+        (blocking.compare_blocking_schemes, blocking_sql.SCHEME_RATINGS),
+        (blocking.ngram_candidates, blocking_sql.NGRAM_CANDIDATES),
+    ):
+        assert_agrees_with_sql(spark, query, statement, data_dirs["odd"])

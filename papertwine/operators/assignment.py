@@ -9,6 +9,7 @@ go on to further passes, however many it takes.
 
 Nor are all links of a large group of near copies listed. While there is one, the search starts at
 the highest similarity and works down, and papers that have found their partner drop out of it.
+Only the papers that such a group is connected to are searched that often.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import total
+from papertwine.functions.text import digest
 from papertwine.operators.entities import assign_entities, edges_among, link_edges, paper_nodes
 from papertwine.operators.matching import EDIT_RULE, MatchRule, match_texts, with_fitted_metric
 from papertwine.operators.ranking import first_per_group, with_positions
 from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.operators.spanning import is_crowded
+from papertwine.operators.spanning import is_crowded, links_outside_crowds
 from papertwine.runtime import has_rows, materialize, task_count, union_all, write_pass
 from papertwine.schema import PAPER_KEY
 
@@ -46,7 +48,13 @@ def one_to_one(
 ) -> DataFrame:
     """``left_id, right_id, similarity``, with no id twice on its side."""
     rule = with_fitted_metric(rule, left, right)
-    papers, accepted, threshold = stack_sides(left, right), [], 1.0
+    papers = stack_sides(left, right)
+    if rule.threshold == 1 or not is_crowded(left, right, rule):
+        return _pair_off(papers, rule, max_tangle_rows)
+    settled, papers = _settle_outside_crowds(papers, rule, max_tangle_rows)
+    if papers is None:
+        return settled
+    accepted, threshold = [settled], 1.0
     while threshold > rule.threshold and is_crowded(*split_sides(papers), rule):
         stricter = replace(rule, threshold=threshold)
         accepted.append(_pair_off(papers, stricter, max_tangle_rows))
@@ -55,9 +63,31 @@ def one_to_one(
     return union_all([*accepted, _pair_off(papers, rule, max_tangle_rows)])
 
 
+def _settle_outside_crowds(
+    papers: DataFrame, rule: MatchRule, max_tangle_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs of the entities that touch no crowd, and the papers of the others, if any."""
+    links, crowds = links_outside_crowds(*split_sides(papers), rule)
+    nodes, edges = paper_nodes(papers, rule), link_edges(links, rule.keys)
+    if crowds is None:
+        return _pair_along(nodes, edges, max_tangle_rows), None
+    nodes = write_pass(nodes.join(assign_entities(nodes, edges), list(PAPER_KEY)))
+    inside = crowds.select(digest("side", *rule.keys, "text").alias("node"))
+    touched = nodes.join(inside, "node", "left_semi").selectExpr("entity_id", "true AS waits")
+    nodes = write_pass(lookup(nodes, touched.distinct(), ["entity_id"], "left"))
+    others = nodes.where("waits IS NULL").select(*PAPER_KEY, "node")
+    settled = _pair_along(others, edges_among(edges, others), max_tangle_rows)
+    return settled, write_pass(papers.join(nodes.where("waits"), list(PAPER_KEY), "left_semi"))
+
+
 def _pair_off(papers: DataFrame, rule: MatchRule, max_tangle_rows: int) -> DataFrame:
     edges = link_edges(match_texts(*split_sides(papers), rule), rule.keys)
-    free = materialize(_on_edges(paper_nodes(papers, rule).distinct(), edges))
+    return _pair_along(paper_nodes(papers, rule), edges, max_tangle_rows)
+
+
+def _pair_along(nodes: DataFrame, edges: DataFrame, max_tangle_rows: int) -> DataFrame:
+    edges = materialize(edges)
+    free = materialize(_on_edges(nodes, edges).distinct())
     accepted = []
     while True:
         accepted.append(write_pass(_certain_pairs(free, edges)))

@@ -4,11 +4,16 @@ import random
 import string
 from unittest.mock import Mock
 
-from papertwine.operators import assignment, spanning
+from papertwine import MatchRule, match_ids
+from papertwine.metrics.base import Holding
+from papertwine.operators import assignment, spanning, text_join
+from papertwine.operators.tiles import Load, Share, plan_tiling
+from papertwine.queries.matching import TrigramDice
 from tests import brute_force
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
 from tests.test_large_plans import checkpoints
+from tests.test_tiles import catalogs, searched, shuffles, treat_as_large
 
 
 def unrelated(count, letters=40):
@@ -34,3 +39,46 @@ def test_papers_that_touch_no_crowd_are_not_searched_again(spark, monkeypatch):
     assert_same_rows(links, brute_force.greedy_links(left, right))
     again = assignment.match_texts.call_args_list[0].args[0]
     assert {row.paper_id for row in again.collect()} & {f"u{n}" for n in range(10)} == {"u0"}
+
+
+def test_large_sets_are_neither_stored_nor_shuffled(spark, monkeypatch):
+    rule = MatchRule(TrigramDice())
+    expected = match_ids(*catalogs(spark), rule)
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(text_join, "LOAD_SAMPLING", 1)
+    stored, (left, right) = checkpoints(monkeypatch), catalogs(spark)
+    left = left.union(papers(spark, unrelated(1000)))
+    links = text_join.search_texts(*map(rule.texts, (left, right)), rule.keys, rule.metric, 0.9)
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert "features" not in plan[plan.index("Join") :]
+    assert_same_rows(match_ids(left, right, rule), expected)
+    assert not any({"features", "codes"} & set(frame.columns) for frame in stored)
+
+
+def test_large_unrelated_sets_are_no_candidates(spark):
+    metric = TrigramDice()
+    texts = MatchRule(metric).texts(papers(spark, unrelated(200, letters=225)))
+    signatures = metric.signatures(0.9)
+    profiles = text_join.profile_texts(texts, texts, [], signatures, metric)
+    assert text_join.find_candidates(*profiles, [], signatures).count() == 200
+
+
+def test_meetings_that_leave_no_candidate_call_for_no_more_tiles(spark):
+    share = Share(10**4, 10**5, 10**3)
+    tiling = plan_tiling(spark, [Load(0, share, share, 10**10, passing=0.0)], Holding())
+    assert tiling.count == plan_tiling(spark, [Load(0, share, share, 0)], Holding()).count
+
+
+def test_texts_travel_to_their_tiles_once(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    links = searched(spark, "levenshtein", 0.9)
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("- Exchange ") == 2
+
+
+def test_ids_find_their_links_without_shuffling_texts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = shuffles(match_ids(*catalogs(spark)))
+    assert keys
+    assert not any("text" in line or "title" in line for line in keys)

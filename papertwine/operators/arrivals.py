@@ -16,6 +16,10 @@ from papertwine.runtime import MAX_BROADCAST_ROWS, materialize, small_frame, spr
 from papertwine.schema import PAPER_KEY, PAPERS
 from papertwine.sources.clustered import ClusteredTable, sieve
 
+# Arrivals are a bulk delivery if they are so many, and also this share of the standing papers.
+BULK_ARRIVALS = 10_000
+BULK_SHARE = 1 / 16
+
 
 class PaperIndex:
     """The stacked papers of both sources, stored with the signatures of their texts.
@@ -24,6 +28,9 @@ class PaperIndex:
     papers that share one by chance are ruled out before they are fetched. A change adds just its
     own signatures, and no step signs, profiles or shuffles the papers that stand. Signatures of
     texts that have gone lead nowhere, and are left out when the table is next rewritten.
+
+    The exception is a bulk delivery. Its probes would outweigh the stored papers, and meet ever
+    more signatures by chance as the blocks grow, so it is searched against the papers themselves.
     """
 
     def __init__(
@@ -47,13 +54,13 @@ class PaperIndex:
             spark,
             f"{folder}/signatures",
             schema=", ".join(f"{name} {kind}" for name, kind in signed.dtypes),
-            hashed=F.col("signature"),
+            hashed="signature",
         )
 
     def replace(self, papers: DataFrame) -> None:
         """Make ``papers`` the whole content."""
         self._sign_all(papers)
-        self.papers.replace(papers.select(self.papers.read().columns).distinct())
+        self.papers.fill(papers.select(self.papers.read().columns).distinct(), papers.count())
 
     def upsert(self, papers: DataFrame) -> None:
         """Put ``papers`` in place of the rows with their keys. Doing it again does no harm."""
@@ -77,17 +84,23 @@ class PaperIndex:
         candidates = postings.join(probes, is_candidate, "left_semi")
         return materialize(self.papers.fetch(candidates, "text_id"))
 
+    def to_search(self, arrivals: DataFrame) -> DataFrame:
+        """The papers :meth:`near` the arrivals, or all of them for a bulk delivery."""
+        count, standing = arrivals.count(), self.papers.read()
+        is_bulk = count >= BULK_ARRIVALS and count >= BULK_SHARE * standing.count()
+        return standing if is_bulk else self.near(arrivals)
+
     def match(self, arrivals: DataFrame, keep: Sequence[str] = ("paper_id",)) -> DataFrame:
         """:func:`match_arrivals` against the stored papers."""
-        return match_arrivals(self.near(arrivals), arrivals, self._rule, keep)
+        return match_arrivals(self.to_search(arrivals), arrivals, self._rule, keep)
 
     def _sign_all(self, papers: DataFrame) -> None:
         signed = self._signed(materialize(self._sketched(papers)), "left")
         self.signatures.fill(signed, signed.count())
 
     def _sketched(self, papers: DataFrame) -> DataFrame:
-        block = ["side", *self._rule.keys]
-        texts = spread(self._rule.texts(papers, "side").dropna().distinct(), *block, "text")
+        texts = self._rule.texts(papers, "side").dropna().distinct()
+        texts = spread(texts, *texts.columns)
         return self._search.sketch(self._metric.with_features(texts))
 
     def _signed(self, texts: DataFrame, role: str) -> DataFrame:
@@ -115,9 +128,7 @@ def match_arrivals(
     """
     filed, by_side = _filed(standing, rule)
     filed = filed.unionByName(arrivals.limit(0), allowMissingColumns=True)
-    columns = list(dict.fromkeys([*by_side.input_columns, *keep]))
-    sides = (rows.select(columns).distinct() for rows in (filed, arrivals))
-    return _name_roles(match_rows(*sides, by_side, keep))
+    return _name_roles(match_rows(filed, arrivals, by_side, keep, repeats=False))
 
 
 def by_source(pairs: DataFrame, *names: str) -> DataFrame:

@@ -6,7 +6,9 @@ from unittest.mock import Mock
 
 from papertwine import MatchRule, match_ids
 from papertwine.metrics.base import Holding
-from papertwine.operators import assignment, spanning, text_join
+from papertwine.operators import arrivals, assignment, spanning, text_join
+from papertwine.operators.matching import best_per_pair
+from papertwine.operators.sides import stack_sides
 from papertwine.operators.tiles import Load, Share, plan_tiling
 from papertwine.queries.matching import TrigramDice
 from tests import brute_force
@@ -82,3 +84,23 @@ def test_ids_find_their_links_without_shuffling_texts(spark, configure):
     keys = shuffles(match_ids(*catalogs(spark)))
     assert keys
     assert not any("text" in line or "title" in line for line in keys)
+
+
+def test_a_bulk_delivery_is_matched_without_probing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "BULK_ARRIVALS", 1, raising=False)
+    index, (left, right) = arrivals.PaperIndex(spark, str(tmp_path)), catalogs(spark)
+    index.replace(stack_sides(left, right))
+    index.near = Mock(wraps=index.near)
+    found = arrivals.by_source(index.match(stack_sides(left.limit(0), right)), "id")
+    assert_same_rows(best_per_pair(found), match_ids(left, right))
+    assert not index.near.called
+    index.match(stack_sides(left.limit(0), right.limit(2)))
+    assert index.near.called
+
+
+def test_an_index_stores_each_signature_once(spark, tmp_path):
+    index = arrivals.PaperIndex(spark, str(tmp_path))
+    index.replace(stack_sides(*catalogs(spark)))
+    files = spark.read.parquet(*index.signatures.folders())
+    assert "signature" not in files.columns
+    assert_same_rows(index.signatures.read().select("signature"), files.select("_hash"))

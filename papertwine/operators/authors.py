@@ -13,24 +13,36 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertwine.functions.numbers import total, uniform_hash
 from papertwine.functions.text import author_names, digest, without_accents
 from papertwine.operators.components import connected_components
-from papertwine.operators.entities import link_edges, paper_nodes
+from papertwine.operators.entities import link_edges
 from papertwine.operators.matching import EDIT_RULE, MatchRule, with_fitted_metric
-from papertwine.operators.sides import split_sides, stack_sides
+from papertwine.operators.sides import require_columns, split_sides, stack_sides
 from papertwine.operators.skew import key_loads, lookup, plan_tiles, tiled_join
 from papertwine.operators.spanning import links_outside_crowds, spanning_links
-from papertwine.runtime import materialize, together, union_all
-from papertwine.schema import PAPER_KEY
+from papertwine.operators.text_join import LOAD_SAMPLING
+from papertwine.runtime import broadcast_if_small, materialize, together, union_all, width_for
+from papertwine.schema import PAPER_KEY, SIDES
 
+# The teams that share two keys are kept from meeting in one task once so many are in a sample.
+FREQUENT_SAMPLES = 100
 
-def name_key(name: Column) -> Column:
-    """A name's first letter and last word, without accents and with ASCII in lower case."""
-    parts = F.concat_ws(" ", F.left(name, F.lit(1)), F.substring_index(name, " ", -1))
-    return F.translate(without_accents(parts), string.ascii_uppercase, string.ascii_lowercase)
+_DUO = ["key", "other"]
+
+
+def name_keys(names: Column) -> Column:
+    """Each name's first letter and last word, without accents and with ASCII in lower case."""
+
+    def parts(name: Column) -> Column:
+        return F.concat_ws(" ", F.left(name, F.lit(1)), F.substring_index(name, " ", -1))
+
+    # Names hold no commas, so those of a paper can lose their accents as one text.
+    plain = without_accents(F.array_join(F.transform(names, parts), ","))
+    return F.split(F.translate(plain, string.ascii_uppercase, string.ascii_lowercase), ",")
 
 
 def resolve_authors(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
@@ -38,21 +50,17 @@ def resolve_authors(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_RU
 
     A person goes by its smallest ``side:paper_id:author_name``, and ``mentions`` is its size.
     """
-    papers = stack_sides(left, right)
-    named = papers.select(*PAPER_KEY, F.explode(author_names("authors")).alias("author_name"))
-    mentions = materialize(named.distinct().withColumn("key", name_key(F.col("author_name"))))
-    seats = materialize(_with_teams(mentions.select(*PAPER_KEY, "key").distinct()))
+    papers = materialize(_with_teams(stack_sides(left, right), rule))
 
     def through_links() -> DataFrame:
-        texts = paper_nodes(papers, rule).distinct()
-        holders = materialize(seats.join(texts, list(PAPER_KEY)).select("node", "key", "team"))
-        held = holders.select("node", "key").distinct()
-        return _link_ties(holders, _links_by_key(left, right, held, rule))
+        fitted = with_fitted_metric(rule, left, right)
+        return _link_ties(papers, *links_outside_crowds(left, right, fitted), fitted)
 
-    ties = union_all(together(through_links, lambda: _co_author_ties(seats)))
+    ties = union_all(together(through_links, lambda: _co_author_ties(papers)))
     components = connected_components(materialize(ties))
+    mention = F.inline(F.arrays_zip("names", "keys")).alias("author_name", "key")
     placed = materialize(
-        mentions.join(seats, [*PAPER_KEY, "key"])
+        papers.select(*PAPER_KEY, "team", mention)
         .withColumn("node", _node("team"))
         .join(components, "node", "left")
         .select(*PAPER_KEY, "author_name", F.coalesce("component", "node").alias("person"))
@@ -69,47 +77,96 @@ def _node(owner: str) -> Column:
     return digest(F.hex(owner), "key")
 
 
-def _with_teams(keys: DataFrame) -> DataFrame:
-    """Add ``team``, a 128-bit hash of the paper's keys. A sole author is a team of one paper."""
-    of_keys = digest(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in range(2)))
-    team = F.when(F.count("*") > 1, of_keys).otherwise(digest(*PAPER_KEY))
-    return lookup(keys, keys.groupBy(*PAPER_KEY).agg(team.alias("team")), PAPER_KEY)
+def _each_key() -> Column:
+    return F.explode(F.array_distinct("keys")).alias("key")
+
 
+def _with_teams(rows: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each paper that has ``names``, with their ``keys``, its texts' ``nodes`` and its ``team``.
 
-def _co_author_ties(seats: DataFrame) -> DataFrame:
-    members = seats.select("team", "key").distinct()
+    A team is a 128-bit hash of the paper's keys. A sole author is a team of one paper.
+    """
+    require_columns(rows, [*rule.input_columns, *PAPER_KEY, "authors"])
+    node = digest("side", *rule.keys, rule.text()).alias("node")
+    names = author_names(F.array_join(F.collect_set("authors"), ","))
+    keys = F.sort_array(F.array_distinct("keys"))
+    team = F.when(F.size(keys) > 1, digest(F.array_join(keys, ","))).otherwise(digest(*PAPER_KEY))
+    return (
+        rows.select(*PAPER_KEY, "authors", node)
+        .groupBy(*PAPER_KEY)
+        .agg(names.alias("names"), F.collect_set("node").alias("nodes"))
+        .where("size(names) > 0")
+        .withColumn("keys", name_keys(F.col("names")))
+        .withColumn("team", team)
+    )
+
+
+def _co_author_ties(papers: DataFrame) -> DataFrame:
+    teams = papers.select("team", F.sort_array(F.array_distinct("keys")).alias("keys"))
+    members = teams.where("size(keys) > 1").distinct().select("team", _each_key())
     recurring = members.groupBy("key").count().where("count > 1")
     members = materialize(lookup(members, recurring, ["key"], "left_semi"))
-    grids = plan_tiles(key_loads(members, ["team"], F.count("*"), F.count("*")))
-    others = members.withColumnRenamed("key", "other")
-    duos = tiled_join(members, others, ["team"], grids, rows_repeat=False).where("key < other")
-    firsts = duos.groupBy("key", "other").agg(F.min("team").alias("first"), F.count("*").alias("n"))
+    loads = materialize(key_loads(members, ["team"], F.count("*"), F.count("*")))
+    grids, count = plan_tiles(loads), loads.agg(total(F.expr("left * (left - 1) DIV 2"))).first()[0]
+
+    def duos(seats: DataFrame) -> DataFrame:
+        others = seats.withColumnRenamed("key", "other")
+        return tiled_join(seats, others, ["team"], grids, rows_repeat=False).where("key < other")
+
+    # Any team with both keys will do as their first, so frequent ones take theirs from a sample.
+    drawn = duos(members.where(uniform_hash(0, "team") < 1 / LOAD_SAMPLING))
+    frequent = drawn.groupBy(_DUO).agg(F.min("team").alias("drawn"), F.count("*").alias("n"))
+    frequent = materialize(frequent.where(F.col("n") >= FREQUENT_SAMPLES).drop("n"))
+    least = F.min("team").over(Window.partitionBy(*_DUO, "lane"))
     return (
-        lookup(duos, firsts.where("n > 1"), ["key", "other"])
+        duos(members)
+        .join(broadcast_if_small(frequent), _DUO, "left")
+        .withColumn("lane", F.expr("if(drawn IS NULL, 0, hash(team))"))
+        .repartition(width_for(papers.sparkSession, count), *_DUO, "lane")
+        .withColumn("first", F.coalesce("drawn", least))
         .where("team != first")
-        .select("team", "first", F.explode(F.array("key", "other")).alias("key"))
+        .select("team", "first", F.explode(F.array(*_DUO)).alias("key"))
         .distinct()
         .select(_node("team").alias("a"), _node("first").alias("b"))
     )
 
 
-def _links_by_key(left: DataFrame, right: DataFrame, held: DataFrame, rule: MatchRule) -> DataFrame:
+def _between_teams(papers: DataFrame, edges: DataFrame) -> DataFrame:
+    """``edges`` without those whose papers are all of one team, and so are tied already."""
+    for side, own in zip(SIDES, split_sides(papers), strict=True):
+        texts = own.select(F.explode("nodes").alias(f"{side}_node"), "team").groupBy(f"{side}_node")
+        only_team = F.expr(f"if(min(team) = max(team), min(team), NULL) AS {side}_team")
+        edges = lookup(edges, texts.agg(only_team), [f"{side}_node"])
+    return edges.where("(left_team = right_team) IS NOT TRUE").select("left_node", "right_node")
+
+
+def _link_ties(
+    papers: DataFrame, links: DataFrame, crowds: DataFrame | None, rule: MatchRule
+) -> DataFrame:
+    edges = materialize(_between_teams(papers, link_edges(links, rule.keys)))
+    ends = edges.selectExpr("explode(array(left_node, right_node)) AS node")
+    if crowds is not None:
+        crowds = crowds.withColumn("node", digest("side", *rule.keys, "text"))
+        ends = ends.union(crowds.select("node"))
+    texts = papers.select(F.explode("nodes").alias("node"), "team", "keys")
+    texts = lookup(texts, ends.distinct(), ["node"], "left_semi")
+    holders = materialize(texts.select("node", _each_key(), "team"))
+    shared = _links_by_key(edges, crowds, holders.select("node", "key").distinct(), rule)
+    between = materialize(shared.select(_node("left_node"), _node("right_node")).toDF("a", "b"))
+    linked = between.selectExpr("explode(array(a, b)) AS b").distinct()
+    onto_texts = holders.select(_node("team").alias("a"), _node("node").alias("b"))
+    return between.unionByName(lookup(onto_texts, linked, ["b"], "left_semi"))
+
+
+def _links_by_key(
+    edges: DataFrame, crowds: DataFrame | None, held: DataFrame, rule: MatchRule
+) -> DataFrame:
     """``left_node, right_node, key``: links that connect the holders of each key as all would."""
-    rule = with_fitted_metric(rule, left, right)
-    links, crowds = links_outside_crowds(left, right, rule)
-    shared = lookup(link_edges(links, rule.keys), held.toDF("left_node", "key"), ["left_node"])
+    shared = lookup(edges, held.toDF("left_node", "key"), ["left_node"])
     shared = lookup(shared, held.toDF("right_node", "key"), ["right_node", "key"], "left_semi")
     if crowds is None:
         return shared
     # A path through a text that lacks a key does not join its mentions, so each key is a block.
-    members = crowds.withColumn("node", digest("side", *rule.keys, "text")).join(held, "node")
     by_key = MatchRule(rule.metric, rule.threshold, ("text",), (*rule.keys, "crowd_id", "key"), ())
-    within = spanning_links(*split_sides(materialize(members)), by_key)
-    return shared.unionByName(link_edges(within, rule.keys, "key"))
-
-
-def _link_ties(holders: DataFrame, shared: DataFrame) -> DataFrame:
-    between = materialize(shared.select(_node("left_node"), _node("right_node")).toDF("a", "b"))
-    linked = between.selectExpr("explode(array(a, b)) AS b").distinct()
-    onto_texts = holders.select(_node("team").alias("a"), _node("node").alias("b"))
-    return between.unionByName(lookup(onto_texts, linked, ["b"], "left_semi"))
+    within = spanning_links(*split_sides(materialize(crowds.join(held, "node"))), by_key)
+    return shared.unionByName(link_edges(within, rule.keys, "key").drop("similarity"))

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 from papertwine import MatchRule, match_ids
 from papertwine.metrics.base import Holding
-from papertwine.operators import arrivals, assignment, spanning, text_join
+from papertwine.operators import arrivals, assignment, authors, spanning, text_join
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.sides import stack_sides
 from papertwine.operators.tiles import Load, Share, plan_tiling
@@ -104,3 +104,22 @@ def test_an_index_stores_each_signature_once(spark, tmp_path):
     files = spark.read.parquet(*index.signatures.folders())
     assert "signature" not in files.columns
     assert_same_rows(index.signatures.read().select("signature"), files.select("_hash"))
+
+
+def test_links_within_one_team_need_no_ties(spark, monkeypatch):
+    monkeypatch.setattr(authors, "connected_components", Mock(wraps=authors.connected_components))
+    works = [paper._replace(authors=f"Al A{n}, Bo B{n}") for n, paper in enumerate(unrelated(20))]
+    found = authors.resolve_authors(papers(spark, works), papers(spark, works))
+    assert_same_rows(found, brute_force.persons(works, works))
+    assert authors.connected_components.call_args.args[0].count() == 0
+
+
+def test_frequent_co_authors_are_tied_like_any_others(spark, monkeypatch):
+    monkeypatch.setattr(authors, "LOAD_SAMPLING", 2)
+    monkeypatch.setattr(authors, "FREQUENT_SAMPLES", 5)
+    works = [
+        paper._replace(authors=f"Al Li, Bo Lu, Cy C{n // 2}, Di D{n}")
+        for n, paper in enumerate(unrelated(40))
+    ]
+    found = authors.resolve_authors(papers(spark, works), papers(spark, []))
+    assert_same_rows(found, brute_force.persons(works, []))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.text import digest
 from papertwine.operators.arrivals import by_source, match_arrivals
-from papertwine.operators.entities import assign_entities, link_edges
+from papertwine.operators.entities import assign_entities, link_edges, paper_nodes
 from papertwine.operators.matching import EDIT_RULE, MatchRule, with_fitted_metric
 from papertwine.operators.sides import split_sides, stack_sides
 from papertwine.operators.skew import lookup
-from papertwine.operators.spanning import spanning_links
+from papertwine.operators.spanning import links_outside_crowds, spanning_links
+from papertwine.operators.text_join import pair_rows
 from papertwine.runtime import materialize, together, union_all
 from papertwine.schema import PAIR_KEY, PAPER_KEY, SIDES
 
@@ -50,27 +51,43 @@ def corrected_entities(
         tallied.where(F.col("outcome") == outcome).select(*PAIR_KEY).distinct()
         for outcome in ("confirmed", "rejected")
     )
-    own_node, text_node = digest(*PAPER_KEY), digest("side", *rule.keys, rule.text())
+    own_node = digest(*PAPER_KEY)
     singled_out = _papers_of(rejected).withColumn("is_apart", F.lit(True))
+    texts = paper_nodes(stack_sides(left, right), rule).withColumnRenamed("node", "text_node")
     papers = materialize(
-        lookup(stack_sides(left, right), singled_out, PAPER_KEY, "left").withColumn(
-            "node", F.when(F.col("is_apart"), own_node).otherwise(text_node)
+        lookup(texts, singled_out, PAPER_KEY, "left").withColumn(
+            "node", F.when(F.col("is_apart"), own_node).otherwise(F.col("text_node"))
         )
     )
+    nodes = papers.drop("paper_id").distinct()
+    links, crowds = links_outside_crowds(left, right, rule)
+    links = link_edges(links, rule.keys, "left_copies", "right_copies")
+    links = links.withColumnsRenamed({f"{side}_node": f"{side}_text_node" for side in SIDES})
+    matches = pair_rows(links, *split_sides(nodes), [], ["text_node"]).select(_ENDS)
+    if crowds is not None:
+        matches = matches.unionByName(_edges_within(crowds, nodes, rule))
+    edges = matches.join(_edges_of(rejected), _ENDS, "left_anti").unionByName(_edges_of(confirmed))
+    members = papers.select(*PAPER_KEY, "node").unionByName(
+        _papers_of(confirmed).withColumn("node", own_node)
+    )
+    return _with_disputes(materialize(assign_entities(members, materialize(edges))), rejected)
+
+
+def _edges_within(crowds: DataFrame, nodes: DataFrame, rule: MatchRule) -> DataFrame:
+    """In each crowd, all edges of the papers that are apart, and enough to connect the rest."""
+    texts = crowds.withColumn("text_node", digest("side", *rule.keys, "text"))
+    members = materialize(texts.join(nodes, ["side", "text_node"]))
+    by_crowd = MatchRule(rule.metric, rule.threshold, ("text",), (*rule.keys, "crowd_id"), ())
 
     def among_the_rest() -> DataFrame:
-        links = spanning_links(*split_sides(papers.where("is_apart IS NULL")), rule)
+        links = spanning_links(*split_sides(members.where("is_apart IS NULL")), by_crowd)
         return link_edges(links, rule.keys).select(_ENDS)
 
     def with_those_apart() -> DataFrame:
-        links = by_source(match_arrivals(papers, papers.where("is_apart"), rule, ["node"]), "node")
-        return links.select(_ENDS).join(_edges_of(rejected), _ENDS, "left_anti")
+        pairs = match_arrivals(members, members.where("is_apart"), by_crowd, ["node"])
+        return by_source(pairs, "node").select(_ENDS)
 
-    edges = union_all([*together(among_the_rest, with_those_apart), _edges_of(confirmed)])
-    members = papers.select(*PAPER_KEY, "node").unionByName(
-        _papers_of(confirmed).withColumn("node", own_node)
-    )
-    return _with_disputes(materialize(assign_entities(members, materialize(edges))), rejected)
+    return union_all(together(among_the_rest, with_those_apart))
 
 
 def _papers_of(pairs: DataFrame) -> DataFrame:

@@ -6,15 +6,18 @@ from unittest.mock import Mock
 
 from papertwine import MatchRule, match_ids
 from papertwine.metrics.base import Holding
-from papertwine.operators import arrivals, assignment, authors, spanning, text_join
+from papertwine.operators import arrivals, assignment, authors, spanning, text_join, verdicts
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.sides import stack_sides
 from papertwine.operators.tiles import Load, Share, plan_tiling
 from papertwine.queries.matching import TrigramDice
+from papertwine.runtime import small_frame
+from papertwine.schema import LABELS
 from tests import brute_force
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
 from tests.test_large_plans import checkpoints
+from tests.test_near_copies import variants
 from tests.test_tiles import catalogs, searched, shuffles, treat_as_large
 
 
@@ -123,3 +126,26 @@ def test_frequent_co_authors_are_tied_like_any_others(spark, monkeypatch):
     ]
     found = authors.resolve_authors(papers(spark, works), papers(spark, []))
     assert_same_rows(found, brute_force.persons(works, []))
+
+
+def corrected(spark, left, right, labels):
+    sides = papers(spark, left), papers(spark, right)
+    labels = small_frame(spark, [(n, *label) for n, label in enumerate(labels)], LABELS)
+    return verdicts.corrected_entities(*sides, verdicts.tally_verdicts(*sides, labels))
+
+
+def test_verdicts_take_one_search(spark, monkeypatch):
+    stored, works = checkpoints(monkeypatch), unrelated(2)
+    found = corrected(spark, works, works, [("u0", "u0", False)])
+    assert_same_rows(found.select("paper_id", "entity_size"), [("u0", 1), ("u1", 2)] * 2)
+    assert sum("sketch" in frame.columns for frame in stored) == 1
+
+
+def test_verdicts_within_a_crowd_count_like_any_others(spark, monkeypatch):
+    left, right = variants(0), variants(1)
+    pairs = brute_force.scored_pairs(left, right, 0.9)
+    labels = [(a.paper_id, b.paper_id, False) for a, b, _ in pairs[: len(pairs) // 3]]
+    expected = corrected(spark, left, right, labels)
+    monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
+    assert spanning.is_crowded(papers(spark, left), papers(spark, right))
+    assert_same_rows(corrected(spark, left, right, labels), expected)

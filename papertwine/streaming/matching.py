@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papertwine.functions.times import microseconds
-from papertwine.operators.arrivals import PaperIndex, by_source
+from papertwine.operators.arrivals import PaperIndex, by_source, match_arrivals
 from papertwine.operators.matching import EDIT_RULE, MatchRule, with_fitted_metric
-from papertwine.operators.sides import stack_sides
+from papertwine.operators.sides import is_left, stack_sides
 from papertwine.runtime import materialize
 from papertwine.schema import FEED, PAIR_KEY
 from papertwine.sources.store import Table
@@ -88,24 +88,31 @@ class FeedMatching(StreamJob):
         self.recent = self._index.papers
 
     def write(self, batch: DataFrame, label: str) -> None:
-        batch, received = materialize(batch.distinct()), F.unix_micros("received_at")
+        batch, received = materialize(batch), F.unix_micros("received_at")
+        known, arrived = (
+            F.lit(rows.agg(F.max(received)).first()[0]).cast("long")
+            for rows in (self.recent.read(), batch)
+        )
 
-        def behind_by(delay: timedelta) -> Column:
-            newest = self.recent.read().agg(F.max(received)).first()[0]
-            return received < F.lit(newest).cast("long") - microseconds(delay)
+        def behind(newest: Column, delay: timedelta) -> Column:
+            return F.coalesce(received < newest - microseconds(delay), F.lit(False))
 
-        # Both results are written under the label before anything is forgotten, so a retry that
+        # Both results are written under the label before the index changes, so a retry that
         # finds the clock moved on leaves them as they are.
-        self.too_late.upsert(batch.where(behind_by(self.disorder)), label=label)
-        self._index.upsert(batch)
-        pairs = self._index.match(batch, keep=["paper_id", "delivery_id", "received_at"])
+        self.too_late.upsert(batch.where(behind(known, self.disorder)).distinct(), label=label)
+        # A pair within the batch is found once, by its right delivery.
+        standing = self._index.to_search(batch)
+        standing = standing.unionByName(batch.where(is_left()).select(standing.columns))
+        keep = ["paper_id", "delivery_id", "received_at"]
+        pairs = match_arrivals(standing, batch, self.rule, keep)
         apart = F.unix_micros("arrival_received_at") - F.unix_micros("standing_received_at")
         timely = pairs.where(F.abs(apart) <= microseconds(self.within))
         links = by_source(timely, "delivery_id", "id")
         links = links.select(*self.links.key, *PAIR_KEY, "similarity").distinct()
         self.links.upsert(links, label=label)
-        expired = self.recent.read().where(behind_by(self.within + self.disorder))
-        self.recent.upsert(batch.limit(0), deleted=expired)
+        is_expired = behind(F.greatest(known, arrived), self.within + self.disorder)
+        self._index.upsert(batch.where(~is_expired).distinct())
+        self.recent.upsert(batch.limit(0), deleted=self.recent.read().where(is_expired))
 
     def late_deliveries(self) -> int:
         """How many deliveries came too late to be sure of all their links."""

@@ -2,6 +2,7 @@
 
 import random
 import string
+from datetime import timedelta
 from unittest.mock import Mock
 
 from papertwine import MatchRule, match_ids
@@ -12,8 +13,9 @@ from papertwine.operators.sides import stack_sides
 from papertwine.operators.tiles import Load, Share, plan_tiling
 from papertwine.queries.matching import TrigramDice
 from papertwine.runtime import small_frame
-from papertwine.schema import LABELS
-from tests import brute_force
+from papertwine.schema import FEED, LABELS
+from papertwine.streaming.matching import FeedMatching
+from tests import brute_force, made_up
 from tests.made_up import Paper
 from tests.support import assert_same_rows, papers
 from tests.test_large_plans import checkpoints
@@ -149,3 +151,16 @@ def test_verdicts_within_a_crowd_count_like_any_others(spark, monkeypatch):
     monkeypatch.setattr(spanning, "LOAD_SAMPLING", 1)
     assert spanning.is_crowded(papers(spark, left), papers(spark, right))
     assert_same_rows(corrected(spark, left, right, labels), expected)
+
+
+def test_deliveries_that_expire_within_their_batch_are_not_indexed(spark, tmp_path):
+    def delivery(number, side, title, hours):
+        received = made_up.START + timedelta(hours=hours)
+        return made_up.Delivery(number, side, *Paper("p", title), received, received)
+
+    batch = [delivery(1, "left", "First paper", 0), delivery(2, "right", "First paper", 1)]
+    batch += [delivery(3, "left", "Later still", 900)]
+    job = FeedMatching(spark, str(tmp_path))
+    job.write(small_frame(spark, batch, FEED), "batch0")
+    assert_same_rows(job.result(), [(1, 2, "p", "p", 1.0)])
+    assert job._index.signatures.read().select("text_id").distinct().count() == 1

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import total
-from papertwine.functions.text import digest
+from papertwine.functions.text import digest, empty_to_null
 from papertwine.operators.cohorts import id_pairs, stand_ins
 from papertwine.operators.components import connected_components
 from papertwine.operators.evaluation import with_scores
@@ -24,6 +24,8 @@ from papertwine.operators.text_join import pair_rows
 from papertwine.runtime import in_parallel, materialize
 from papertwine.schema import PAIR_KEY, PAPER_KEY, SIDES
 
+_TEXT_FIELDS = ("title", "authors", "venue")
+
 
 def paper_label() -> Column:
     """``side:paper_id``. The smallest label in an entity is the entity's id."""
@@ -84,8 +86,27 @@ def merge_catalogs(papers: DataFrame, entities: DataFrame) -> DataFrame:
     """One record per entity. Each field is the most frequent value, ties to the smallest.
 
     Nulls and empty strings have no vote. Votes are counted per value first, so an entity of any
-    size is decided by two partial aggregations.
+    size is decided by two partial aggregations. Most entities have no more than two rows, which
+    can only agree or tie, so these take their smallest values without a count.
     """
+    key = list(PAPER_KEY)
+    rows = papers.join(entities, key).groupBy("entity_id")
+    values = {name: empty_to_null(name) for name in _TEXT_FIELDS} | {"pub_year": F.col("pub_year")}
+    smallest = rows.agg(*(F.min(value).alias(name) for name, value in values.items()))
+    contested = lookup(entities, rows.count().where("count > 2"), ["entity_id"], "left_semi")
+    elected = _elect_values(papers.join(materialize(contested), key))
+    elected = elected.select("entity_id", F.struct(*values).alias("elected"))
+    fields = (F.coalesce(f"elected.{name}", name).alias(name) for name in values)
+    return (
+        entities.groupBy("entity_id")
+        .agg(*count_sides("members"))
+        .join(elected, "entity_id", "left")
+        .join(smallest, "entity_id", "left")
+        .select("entity_id", *fields, "left_members", "right_members")
+    )
+
+
+def _elect_values(rows: DataFrame) -> DataFrame:
     ballots = (
         "stack(4, 'title', title, NULL, 'authors', authors, NULL, 'venue', venue, NULL,"
         " 'pub_year', NULL, pub_year) AS (field, text, number)"
@@ -95,20 +116,14 @@ def merge_catalogs(papers: DataFrame, entities: DataFrame) -> DataFrame:
         best = F.min(F.when(F.col("field") == field, F.struct(-F.col("count"), value)))
         return best[value].alias(field)
 
-    records = (
-        papers.join(entities, list(PAPER_KEY))
-        .selectExpr("entity_id", ballots)
+    return (
+        rows.selectExpr("entity_id", ballots)
         .where("text != '' OR number IS NOT NULL")
         .groupBy("entity_id", "field", "text", "number")
         .count()
         .groupBy("entity_id")
-        .agg(
-            *(winner(field, "text") for field in ("title", "authors", "venue")),
-            winner("pub_year", "number"),
-        )
+        .agg(*(winner(field, "text") for field in _TEXT_FIELDS), winner("pub_year", "number"))
     )
-    members = entities.groupBy("entity_id").agg(*count_sides("members"))
-    return records.join(members, "entity_id", "right")
 
 
 def audit_entities(

@@ -7,7 +7,15 @@ from unittest.mock import Mock
 
 from papertwine import MatchRule, match_ids
 from papertwine.metrics.base import Holding
-from papertwine.operators import arrivals, assignment, authors, spanning, text_join, verdicts
+from papertwine.operators import (
+    arrivals,
+    assignment,
+    authors,
+    entities,
+    spanning,
+    text_join,
+    verdicts,
+)
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.sides import stack_sides
 from papertwine.operators.tiles import Load, Share, plan_tiling
@@ -164,3 +172,14 @@ def test_deliveries_that_expire_within_their_batch_are_not_indexed(spark, tmp_pa
     job.write(small_frame(spark, batch, FEED), "batch0")
     assert_same_rows(job.result(), [(1, 2, "p", "p", 1.0)])
     assert job._index.signatures.read().select("text_id").distinct().count() == 1
+
+
+def test_votes_are_counted_only_among_more_than_two_rows(spark, monkeypatch):
+    monkeypatch.setattr(entities, "_elect_values", Mock(wraps=entities._elect_values))
+    left = [Paper("1", "b", "", None, 2001), Paper("2", "a", None, "", None)]
+    right = [Paper("1", "a", "Li", "", 2002), *[Paper("2", "b", "", None, 2003)] * 2]
+    rows = stack_sides(papers(spark, left), papers(spark, right))
+    mapping = rows.selectExpr("side", "paper_id", "paper_id AS entity_id").distinct()
+    expected = [("1", "a", "Li", None, 2001, 1, 1), ("2", "b", None, None, 2003, 1, 1)]
+    assert_same_rows(entities.merge_catalogs(rows, mapping), expected)
+    assert entities._elect_values.call_args.args[0].count() == 3

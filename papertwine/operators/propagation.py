@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from papertwine.functions.numbers import reaches
 from papertwine.functions.text import author_names
-from papertwine.metrics.base import Signatures
+from papertwine.metrics.base import Holding, Signatures
 from papertwine.metrics.edit import EditSimilarity
 from papertwine.metrics.letter_counts import LetterCounts
-from papertwine.operators.matching import MatchRule, distinct_rows, match_rows
+from papertwine.operators.matching import MatchRule, match_rows
 from papertwine.operators.sides import is_left, stack_sides
 from papertwine.operators.skew import lookup
 from papertwine.operators.text_join import (
     Profile,
+    candidates_in_tiles,
     find_candidates,
-    pair_rows,
+    keep_similar,
+    pair_without_texts,
     profile_texts,
     verify,
 )
@@ -70,6 +72,10 @@ class _NameSignatures(Signatures):
     def plausible(self, left: str, right: str) -> Column:
         return self.letters.may_reach(left, right, self.threshold)
 
+    def holding(self) -> Holding:
+        # Outside a tile, each candidate is shuffled with a text and its authors.
+        return Holding(signature_bytes=220, meeting_bytes=50, sketch_bytes=88)
+
 
 def propagate_by_authors(
     left: DataFrame, right: DataFrame, strong: float = 0.9, weak: float = 0.7
@@ -83,19 +89,15 @@ def propagate_by_authors(
     if not 0 < weak <= strong:
         raise ValueError(f"the weak threshold must be in (0, {strong}], got {weak}")
     rule = MatchRule("levenshtein", strong)
-    left, right = distinct_rows(left, rule), distinct_rows(right, rule)
 
     def strong_pairs() -> DataFrame:
-        return match_rows(left, right, rule).withColumn("step", F.lit(0))
+        return match_rows(left, right, rule, repeats=False).withColumn("step", F.lit(0))
 
     def weak_pairs() -> DataFrame:
         rows = [rule.texts(side, "paper_id", "authors") for side in (left, right)]
         profiles = profile_texts(*rows, rule.keys, _NameSignatures(weak), by=_TEXT_AND_AUTHORS)
-        pairs = _sharing_a_name(*profiles, rule.keys, weak)
-        links = materialize(
-            verify(pairs, *profiles, rule.keys, EditSimilarity(), weak, _TEXT_AND_AUTHORS)
-        )
-        return pair_rows(_spread_trust(links, strong), *rows, rule.keys, _TEXT_AND_AUTHORS)
+        links = _spread_trust(materialize(_sharing_a_name(*profiles, rule.keys, weak)), strong)
+        return pair_without_texts(links, *rows, rule.keys, _TEXT_AND_AUTHORS, repeats=False)
 
     found = together(strong_pairs, weak_pairs)
     return (
@@ -110,25 +112,36 @@ def _by_name(texts: DataFrame) -> DataFrame:
 
 
 def _sharing_a_name(left: Profile, right: Profile, on: Sequence[str], weak: float) -> DataFrame:
-    """The pairs of text ids that share a name and may reach ``weak``, once each."""
-    key = [*on, "name"]
+    """The links between texts that share a name and reach ``weak``, once each."""
+    key, metric = [*on, "name"], EditSimilarity()
     on_both_sides = F.least(F.count_if(is_left()), F.count_if(~is_left())).alias("texts")
     names = stack_sides(*(_by_name(own.texts).select(key) for own in (left, right)))
     counted = names.groupBy(key).agg(on_both_sides)
     prolific = materialize(counted.where(F.col("texts") >= PROLIFIC_TEXTS).select(key))
-    if not has_rows(prolific):
-        return find_candidates(left, right, on, _NameSignatures(weak)).select(_LINK_KEY)
-    prolific, segments = broadcast_if_small(prolific), EditSimilarity().signatures(weak)
+    prolific = broadcast_if_small(prolific) if has_rows(prolific) else None
+    by_name, segments = _NameSignatures(weak, prolific), metric.signatures(weak)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return verify(pairs.select(_LINK_KEY), left, right, on, metric, weak, _TEXT_AND_AUTHORS)
 
     def under_prolific_names(profile: Profile) -> Profile:
         named = _by_name(profile.texts).join(prolific, key, "left_semi")
-        named = spread(named.select(*key, "text_id", "text"), "text_id", "name")
+        named = spread(named.select(*key, "text_id", "copies", "text"), "text_id", "name")
         texts = materialize(segments.sketch(named))
         return Profile(texts, *texts.agg(F.count("*"), F.sum(F.length("text"))).first())
 
-    ordinary = find_candidates(left, right, on, _NameSignatures(weak, prolific))
+    # The pairs under a name grow with the square of its texts, so they are scored where they meet.
+    pairs = candidates_in_tiles(left, right, on, by_name, _TEXT_AND_AUTHORS)
+    if pairs is None:
+        ordinary = verified(find_candidates(left, right, on, by_name))
+    else:
+        ordinary = keep_similar(pairs.drop("hits"), metric, weak)
+    if prolific is None:
+        return ordinary
+    ordinary = materialize(ordinary)
     searched = find_candidates(*map(under_prolific_names, (left, right)), key, segments)
-    return spread(ordinary.unionByName(searched).select(_LINK_KEY), *_LINK_KEY).distinct()
+    further = spread(searched, *_LINK_KEY).join(ordinary, _LINK_KEY, "left_anti")
+    return ordinary.unionByName(verified(further))
 
 
 def _spread_trust(links: DataFrame, strong: float) -> DataFrame:

@@ -5,6 +5,8 @@ import string
 from datetime import timedelta
 from unittest.mock import Mock
 
+import pytest
+
 from papertwine import MatchRule, match_ids
 from papertwine.metrics.base import Holding
 from papertwine.operators import (
@@ -12,6 +14,7 @@ from papertwine.operators import (
     assignment,
     authors,
     entities,
+    propagation,
     spanning,
     text_join,
     verdicts,
@@ -183,3 +186,12 @@ def test_votes_are_counted_only_among_more_than_two_rows(spark, monkeypatch):
     expected = [("1", "a", "Li", None, 2001, 1, 1), ("2", "b", None, None, 2003, 1, 1)]
     assert_same_rows(entities.merge_catalogs(rows, mapping), expected)
     assert entities._elect_values.call_args.args[0].count() == 3
+
+
+@pytest.mark.parametrize("prolific_texts", [propagation.PROLIFIC_TEXTS, 3])
+def test_pairs_that_share_a_name_are_not_shuffled(spark, monkeypatch, prolific_texts):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(propagation, "PROLIFIC_TEXTS", prolific_texts)
+    monkeypatch.setattr(text_join, "join_signatures", Mock(side_effect=AssertionError))
+    expected = brute_force.propagated_links(*made_up.catalogs())
+    assert_same_rows(propagation.propagate_by_authors(*catalogs(spark)), expected)

@@ -54,15 +54,26 @@ def edges_among(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def assign_entities(members: DataFrame, edges: DataFrame) -> DataFrame:
     """``side, paper_id, entity_id, entity_size`` from :func:`paper_nodes` and their edges."""
+    alone = members.select(*PAPER_KEY, paper_label().alias("entity_id"), F.expr("1L entity_size"))
+    # An entity's id is never greater than a member's label, nor its size less than one.
+    return (
+        _linked_entities(members, edges)
+        .unionByName(alone)
+        .groupBy(*PAPER_KEY)
+        .agg(F.min("entity_id").alias("entity_id"), F.max("entity_size").alias("entity_size"))
+    )
+
+
+def _linked_entities(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """:func:`assign_entities` for just the papers that have a link."""
     edges = edges.selectExpr("left_node AS a", "right_node AS b")
-    ends = edges.selectExpr("explode(array(a, b)) AS node", "true AS linked").distinct()
-    members = materialize(lookup(members.distinct(), ends, ["node"], "left"))
+    ends = edges.selectExpr("explode(array(a, b)) AS node").distinct()
+    linked = materialize(lookup(members, ends, ["node"], "left_semi").distinct())
     # A paper with several linked texts ties them together.
-    linked = members.where("linked")
     anchors = linked.groupBy(*PAPER_KEY).agg(F.min("node").alias("b"), F.count("*").alias("texts"))
     ties = lookup(linked, anchors.where("texts > 1"), PAPER_KEY).selectExpr("node AS a", "b")
     components = connected_components(materialize(edges.unionByName(ties)))
-    placed = members.join(components, "node", "left").groupBy(*PAPER_KEY)
+    placed = linked.join(components, "node").groupBy(*PAPER_KEY)
     return name_groups(placed.agg(F.max("component").alias("group")), "entity")
 
 
@@ -134,8 +145,11 @@ def audit_entities(
     A low density marks an entity that hangs together only through a chain.
     """
     rule = with_fitted_metric(rule, left, right)
-    large = materialize(resolve_entities(left, right, rule).where(F.col("entity_size") >= min_size))
-    strength = _link_totals(stack_sides(left, right).join(large, list(PAPER_KEY)), rule)
+    papers = stack_sides(left, right)
+    edges = link_edges(spanning_links(left, right, rule), rule.keys)
+    entities = _linked_entities(paper_nodes(papers, rule), edges)
+    large = materialize(entities.where(F.col("entity_size") >= min_size))
+    strength = _link_totals(papers.join(large, list(PAPER_KEY)), rule)
     members = large.groupBy("entity_id").agg(*count_sides("members"))
     return members.join(strength, "entity_id").selectExpr(
         "* EXCEPT (weakest_link)",

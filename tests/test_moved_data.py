@@ -195,3 +195,11 @@ def test_pairs_that_share_a_name_are_not_shuffled(spark, monkeypatch, prolific_t
     monkeypatch.setattr(text_join, "join_signatures", Mock(side_effect=AssertionError))
     expected = brute_force.propagated_links(*made_up.catalogs())
     assert_same_rows(propagation.propagate_by_authors(*catalogs(spark)), expected)
+
+
+def test_an_audit_stores_no_entity_for_unlinked_papers(spark, monkeypatch):
+    stored, works = checkpoints(monkeypatch), unrelated(50)
+    copies = [works[0]._replace(paper_id=name) for name in "ab"]
+    audit = entities.audit_entities(papers(spark, works), papers(spark, copies))
+    assert_same_rows(audit, [("left:u0", 1, 2, 2, 1.0, 1.0)])
+    assert max(frame.count() for frame in stored if "paper_id" in frame.columns) == 3

@@ -11,17 +11,11 @@ from pyspark.sql import functions as F
 from papertwine.functions.numbers import ratio, total
 from papertwine.operators.arrivals import link_arrivals
 from papertwine.operators.cohorts import STAND_IN_COLUMNS, id_pairs, stand_ins
-from papertwine.operators.matching import (
-    EDIT_RULE,
-    MatchRule,
-    match_rows,
-    match_texts,
-    searchable_texts,
-)
+from papertwine.operators.matching import EDIT_RULE, MatchRule, match_rows, searchable_texts
 from papertwine.operators.sides import is_left, other_side, split_sides, stack_sides
 from papertwine.operators.skew import lookup
 from papertwine.operators.spanning import spanning_links, stream_links
-from papertwine.operators.text_join import linked_texts, pair_rows
+from papertwine.operators.text_join import linked_texts, pair_without_texts, search_texts
 from papertwine.runtime import in_parallel, materialize, union_all
 from papertwine.schema import PAIR_KEY, PAPER_KEY
 
@@ -132,14 +126,19 @@ def coverage_by_block(left: DataFrame, right: DataFrame, rule: MatchRule = EDIT_
 def duplicates_within(papers: DataFrame, rule: MatchRule = EDIT_RULE) -> DataFrame:
     """``side, first_id, second_id, similarity``: matches between different ids of one source."""
     rule = replace(rule, block_on=("side", *rule.block_on))
-    rows = papers.select("paper_id", *rule.input_columns).distinct()
-    texts = rule.texts(rows, "paper_id")
-    # Each link is found from both ends. Only one of the two is expanded to its rows.
-    links = match_texts(rows, rows, rule).where("left_text <= right_text")
+    texts, _, metric = searchable_texts(papers, papers, rule)
+    # Each link is found from both ends, and each text finds itself. Only one end is kept, and a
+    # text's own link only if it has several rows.
+    links = materialize(
+        search_texts(texts, texts, rule.keys, metric, rule.threshold)
+        .withColumn("is_own", F.expr("left_text_id = right_text_id"))
+        .where("if(is_own, left_copies > 1, left_text < right_text)")
+    )
+    rows = rule.texts(papers, "paper_id")
     first, second = F.least(*PAIR_KEY).alias("first_id"), F.greatest(*PAIR_KEY).alias("second_id")
     return (
-        pair_rows(links, texts, texts, rule.keys)
-        .where("if(left_text = right_text, left_id < right_id, left_id != right_id)")
+        pair_without_texts(links, rows, rows, rule.keys, repeats=False)
+        .where("if(is_own, left_id < right_id, left_id != right_id)")
         .groupBy("side", first, second)
         .agg(F.max("similarity").alias("similarity"))
     )

@@ -19,6 +19,7 @@ from papertwine.operators import (
     text_join,
     verdicts,
 )
+from papertwine.operators.coverage import duplicates_within
 from papertwine.operators.matching import best_per_pair
 from papertwine.operators.sides import stack_sides
 from papertwine.operators.tiles import Load, Share, plan_tiling
@@ -203,3 +204,11 @@ def test_an_audit_stores_no_entity_for_unlinked_papers(spark, monkeypatch):
     audit = entities.audit_entities(papers(spark, works), papers(spark, copies))
     assert_same_rows(audit, [("left:u0", 1, 2, 2, 1.0, 1.0)])
     assert max(frame.count() for frame in stored if "paper_id" in frame.columns) == 3
+
+
+def test_a_text_of_one_row_is_not_stored_as_its_own_duplicate(spark, monkeypatch):
+    stored, works = checkpoints(monkeypatch), unrelated(50)
+    works += [works[0]._replace(paper_id="a"), Paper("b", works[1].title + ".", "")]
+    found = duplicates_within(stack_sides(papers(spark, works), papers(spark, [])))
+    assert_same_rows(found, [("left", "a", "u0", 1.0), ("left", "b", "u1", 1 - 1 / 42)])
+    assert max(frame.count() for frame in stored if "similarity" in frame.columns) == 2
